@@ -21,5 +21,6 @@ def has_content(text: Column) -> Column:
 
 def words(text: Column) -> Column:
     """All words of a text, in any script, with letter case folded away."""
-    folded = F.lower(F.upper(text))
+    # Going through both cases equates 'ß', 'ẞ' and 'SS'. The trim keeps the optimizer from skipping the first.
+    folded = F.upper(F.trim(F.lower(text)))
     return F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)

@@ -1,6 +1,5 @@
 """Vectors for books that nobody has rated yet, estimated from what the catalogue says about them."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,25 +7,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.arrays import from_matrix, run_starts, to_entries, to_matrix
+from shelfwise.functions.arrays import from_matrix, to_entries, to_matrix
 from shelfwise.functions.genres import GENRES, voted_genres
 from shelfwise.functions.text import words
 from shelfwise.functions.vectors import elementwise
-from shelfwise.operators.grouping import merge_partials
 from shelfwise.operators.model import rank_of
+from shelfwise.operators.ridge import NO_FOLD, Design, Ridge
 from shelfwise.operators.skew import lookup, shuffle_partitions
 from shelfwise.sources import store
 from shelfwise.sources.scratch import materialize
 
-# The fold of a book that may be predicted from all examples, because it is not one of them.
-NO_FOLD = 0
-
 # The inputs of the regression: a constant, the genre shares, year and length, then the hashed words.
 _N_MEASURES = 1 + len(GENRES) + 2
 _WORD_SLOTS = 512
 _N_INPUTS = _N_MEASURES + _WORD_SLOTS
 
-_RIDGE = 3.0
+_PENALTY = 3.0
 _AUTHOR_DAMPING = 3.0
 
 
@@ -69,50 +65,46 @@ def book_profiles(catalogue: DataFrame, *keep: str) -> DataFrame:
 class ContentMapping:
     """Maps a book's profile to a vector: a ridge regression, plus the author's damped mean residual.
 
-    ``weights[f]`` and the rows of ``authors`` (author_id, fold, offset) with fold f were learned without the
-    examples of fold f. A book is predicted with those of its own fold, so never from its own vector.
+    Like the regression's weights, the rows of ``authors`` (author_id, fold, offset) were learned without the
+    examples of their fold. A book is predicted with those of its own fold, so never from its own vector.
     """
 
-    weights: np.ndarray
+    regression: Ridge
     authors: DataFrame
 
     @classmethod
     def fit(cls, examples: DataFrame, rank: int, n_folds: int = 0) -> "ContentMapping":
-        """Learn from profiles with a target vector ``features``, a ``weight`` up to 1, and a ``fold``.
+        """Learn from profiles with a ``target`` vector, a ``weight`` up to 1, and a ``fold`` from 1.
 
-        One pass gathers the normal equations of all outputs and folds; their size does not grow with the data.
+        The mapping covers ``NO_FOLD``, and the first ``n_folds`` folds.
         """
-        sums = _normal_equations(examples, rank, n_folds)
-        left_out = sums.copy()
-        left_out[NO_FOLD] = 0
-        penalty = np.diag([1e-6] + [_RIDGE] * (_N_INPUTS - 1))
-        kept = sums.sum(axis=0) - left_out
-        weights = np.linalg.solve(kept[:, :, :_N_INPUTS] + penalty, kept[:, :, _N_INPUTS:])
-
-        other_folds = F.filter(
-            F.sequence(F.lit(0), F.lit(n_folds)), lambda other: (other == NO_FOLD) | (other != F.col("fold"))
-        )
+        folds = [NO_FOLD, *range(1, n_folds + 1)]
+        regression = Ridge.fit(examples, _design(), rank, folds, _PENALTY)
+
+        other_folds = F.array_remove(F.lit(folds), F.col("fold"))
         lent = examples.where(F.col("author_id").isNotNull()).withColumn("fold", F.explode(other_folds))
-        offset = f"sum(weight * (features[{{i}}] - regressed[{{i}}])) / (sum(weight) + {_AUTHOR_DAMPING})"
-        authors = _regress(lent, weights).groupBy("author_id", "fold").agg(elementwise(offset, rank).alias("offset"))
-        return cls(weights, materialize(authors, "author-offsets"))
+        offset = f"sum(weight * (target[{{i}}] - regressed[{{i}}])) / (sum(weight) + {_AUTHOR_DAMPING})"
+        per_author = regression.predict(lent, "regressed").groupBy("author_id", "fold")
+        return cls(regression, materialize(per_author.agg(elementwise(offset, rank).alias("offset")), "authors"))
 
     def predict(self, profiles: DataFrame) -> DataFrame:
         """(book_id, fold, features) for each profile. Without a ``fold`` column, all examples are used."""
         if "fold" not in profiles.columns:
             profiles = profiles.withColumn("fold", F.lit(NO_FOLD))
-        inputs = profiles.select("book_id", "author_id", "fold", "measures", "word_slots")
-        regressed = _regress(lookup(inputs, self.authors, ["author_id", "fold"], "left"), self.weights)
-        features = elementwise("regressed[{i}] + coalesce(offset[{i}], 0)", self.weights.shape[2])
-        return regressed.select("book_id", "fold", features.alias("features"))
+        regressed = self.regression.predict(profiles, "regressed").select("book_id", "author_id", "fold", "regressed")
+        features = elementwise("regressed[{i}] + coalesce(offset[{i}], 0)", self.regression.weights[NO_FOLD].shape[1])
+        with_author = lookup(regressed, self.authors, ["author_id", "fold"], "left")
+        return with_author.select("book_id", "fold", features.alias("features"))
 
     def save(self, path: str) -> None:
         """Store what is needed to predict later books."""
         spark = self.authors.sparkSession
-        weights = pa.table({"input": np.arange(_N_INPUTS), "weights": from_matrix(self.weights[NO_FOLD])})
+        weights = {"input": np.arange(_N_INPUTS), "weights": from_matrix(self.regression.weights[NO_FOLD])}
         draft = store.Draft(spark, path)
-        draft.write(spark.createDataFrame(weights).coalesce(1), "weights")
-        draft.write(self.authors.where(F.col("fold") == NO_FOLD), "authors")
+        draft.write_all(
+            weights=spark.createDataFrame(pa.table(weights)).coalesce(1),
+            authors=self.authors.where(F.col("fold") == NO_FOLD),
+        )
         draft.commit()
 
     @classmethod
@@ -120,56 +112,17 @@ class ContentMapping:
         """The mapping that was last saved at ``path``."""
         version = store.require(spark, path)
         weights = to_matrix(version.table("weights").toArrow().sort_by("input")["weights"])
-        return cls(weights[None], version.table("authors"))
-
-
-def _normal_equations(examples: DataFrame, rank: int, n_folds: int) -> np.ndarray:
-    """Per fold, the weighted ``X'[X Y]``. Tasks send their sums row by row, and many tasks add them up."""
-    shape = (n_folds + 1, _N_INPUTS, _N_INPUTS + rank)
-
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(shape)
-        for batch in batches:
-            columns = np.hstack([_inputs(batch), to_matrix(batch["features"])])
-            columns *= np.sqrt(np.asarray(batch["weight"]))[:, None]
-            folds = np.asarray(batch["fold"])
-            for number in np.unique(folds):
-                own = columns[folds == number]
-                sums[number] += (own.T @ own)[:_N_INPUTS]
-        lines = sums.reshape(-1, shape[2])
-        filled = np.flatnonzero(lines.any(axis=1))
-        yield pa.record_batch({"line": filled, "sums": from_matrix(lines[filled])})
-
-    def add(partials: pa.Table) -> pa.Table:
-        lines = np.asarray(partials["line"])
-        starts = run_starts(lines)
-        totals = np.add.reduceat(to_matrix(partials["sums"]), starts)
-        return pa.table({"line": lines[starts], "sums": from_matrix(totals)})
-
-    schema = "line bigint, sums array<double>"
-    needed = examples.select("measures", "word_slots", "features", "weight", "fold")
-    totals = merge_partials(needed.mapInArrow(sum_partition, schema), "line", add, schema).toArrow()
-    sums = np.zeros(shape)
-    if totals.num_rows:
-        sums.reshape(-1, shape[2])[np.asarray(totals["line"])] = to_matrix(totals["sums"])
-    return sums
-
-
-def _regress(profiles: DataFrame, weights: np.ndarray) -> DataFrame:
-    """Add ``regressed``, the output of the regression of each row's fold."""
-
-    @F.arrow_udf("array<double>")
-    def regressed(measures: pa.Array, word_slots: pa.Array, folds: pa.Array) -> pa.Array:
-        inputs = _inputs(pa.record_batch({"measures": measures, "word_slots": word_slots}))
-        return from_matrix((inputs @ weights)[np.asarray(folds), np.arange(len(inputs))])
-
-    return profiles.withColumn("regressed", regressed("measures", "word_slots", "fold"))
-
-
-def _inputs(profiles: pa.RecordBatch) -> np.ndarray:
-    """The regression's inputs. A book's words are scaled to unit length, so long blurbs do not dominate."""
-    inputs = np.zeros((profiles.num_rows, _N_INPUTS))
-    inputs[:, :_N_MEASURES] = to_matrix(profiles["measures"])
-    rows, slots = to_entries(profiles["word_slots"])
-    inputs[rows, _N_MEASURES + slots] = 1 / np.sqrt(np.bincount(rows)[rows])
-    return inputs
+        return cls(Ridge(_design(), {NO_FOLD: weights}), version.table("authors"))
+
+
+def _design() -> Design:
+    """The measures, then the hashed words scaled to unit length, so that long blurbs do not dominate."""
+
+    def matrix(profiles: pa.RecordBatch, fold: int) -> np.ndarray:
+        inputs = np.zeros((profiles.num_rows, _N_INPUTS))
+        inputs[:, :_N_MEASURES] = to_matrix(profiles["measures"])
+        rows, slots = to_entries(profiles["word_slots"])
+        inputs[rows, _N_MEASURES + slots] = 1 / np.sqrt(np.bincount(rows)[rows])
+        return inputs
+
+    return Design(("measures", "word_slots"), _N_INPUTS, matrix)

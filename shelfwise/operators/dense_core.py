@@ -8,6 +8,8 @@ from shelfwise.operators.feedback import of_side, rows_per_id
 from shelfwise.operators.skew import lookup, measured
 from shelfwise.sources.scratch import RollingTable
 
+_BOTH_WAYS = "stack(2, 'user', user_id, 'book', book_id, 'book', book_id, 'user', user_id)"
+
 
 def dense_core(ratings: DataFrame, min_ratings: int = MIN_RATINGS) -> DataFrame:
     """The largest subset of the rows in which every user and every book has at least ``min_ratings``.
@@ -15,22 +17,16 @@ def dense_core(ratings: DataFrame, min_ratings: int = MIN_RATINGS) -> DataFrame:
     Removing a user can push a book below the limit, and so on, until nothing changes. Only the counts per user
     and book are rewritten on the way. The ratings are just scanned for the rows of those who last dropped out.
     """
+    links = ratings.selectExpr(f"{_BOTH_WAYS} AS (side, id, other_side, other_id)")
     state = RollingTable("core-counts")
     counts = state.replace(rows_per_id(ratings))
     is_weak = F.col("n_rows") < min_ratings
     while not counts.where(is_weak).isEmpty():
         dropped = measured(counts.where(is_weak).select("side", "id"), "dropped")
-        losses = _losses(ratings, dropped, "user", "book").unionByName(_losses(ratings, dropped, "book", "user"))
-        remaining = F.col("n_rows") - F.zeroifnull("lost")
-        survivors = counts.where(~is_weak).join(losses, ["side", "id"], "left")
-        counts = state.replace(survivors.select("side", "id", remaining.alias("n_rows")))
+        losses = lookup(links, dropped, ["side", "id"], "left_semi").selectExpr("other_side", "other_id", "-1")
+        totals = counts.where(~is_weak).union(losses).groupBy("side", "id").agg(F.sum("n_rows").alias("n_rows"))
+        # Those who dropped out earlier come to less than 0, and at 0 there is no row left to take from others.
+        counts = state.replace(totals.where(F.col("n_rows") > 0))
 
     core = lookup(ratings, of_side(counts, "user"), "user_id", "left_semi")
     return lookup(core, of_side(counts, "book"), "book_id", "left_semi").select(*ratings.columns)
-
-
-def _losses(ratings: DataFrame, dropped: DataFrame, leaving: str, losing: str) -> DataFrame:
-    """(side, id, lost): the rows that each id of one side loses with the dropped ids of the other."""
-    gone = lookup(ratings, of_side(dropped, leaving), f"{leaving}_id", "left_semi")
-    per_id = gone.groupBy(F.lit(losing).alias("side"), F.col(f"{losing}_id").alias("id"))
-    return per_id.agg(F.count("*").alias("lost"))

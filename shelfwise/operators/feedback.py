@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.ratings import has_both_ids, is_liked, is_rated, is_set
-from shelfwise.operators.numbering import number_large_groups
+from shelfwise.operators.numbering import number_globally
 from shelfwise.operators.skew import lookup
 
 SIDES = ("user", "book")
@@ -52,8 +52,10 @@ def of_side(rows: DataFrame, side: str) -> DataFrame:
 
 def matrix_indices(rows: DataFrame) -> DataFrame:
     """(side, id, n_rows, index): users and books, each numbered from 1 in id order without gaps."""
-    numbered = number_large_groups(rows_per_id(rows), "side", ["id"])
-    return numbered.select("side", "id", "n_rows", F.col("position").alias("index"))
+    books_then_users = number_globally(rows_per_id(rows), ["side", "id"], "index")
+    is_book = F.col("side") == "book"
+    before = F.when(is_book, 0).otherwise(books_then_users.where(is_book).count())
+    return books_then_users.withColumn("index", F.col("index") - before)
 
 
 def index_map(indices: DataFrame, side: str) -> DataFrame:

@@ -2,10 +2,16 @@
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.arrays import from_matrix, run_starts, to_matrix
+
+# An array of sums over ``n_rows`` rows of one id.
+SUMS_SCHEMA = "id bigint, n_rows bigint, sums array<double>"
+
 TableFunction = Callable[[pa.Table], pa.Table]
 
 
@@ -54,3 +60,16 @@ def merge_partials(
                 yield from (finish(merged) if finish else merged).to_batches()
 
     return partials.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)
+
+
+def add_up(partials: DataFrame, schema: str = SUMS_SCHEMA, finish: TableFunction | None = None) -> DataFrame:
+    """``merge_partials`` for rows of ``SUMS_SCHEMA``, which are added element by element."""
+    return merge_partials(partials, "id", _add_runs, schema, finish)
+
+
+def _add_runs(partials: pa.Table) -> pa.Table:
+    ids = np.asarray(partials["id"])
+    starts = run_starts(ids)
+    n_rows = np.add.reduceat(np.asarray(partials["n_rows"]), starts)
+    sums = np.add.reduceat(to_matrix(partials["sums"]), starts)
+    return pa.table({"id": ids[starts], "n_rows": n_rows, "sums": from_matrix(sums)})

@@ -9,6 +9,7 @@ The sums of a target are one array: the upper triangle of ``sum(weight * y y')``
 """
 
 from collections.abc import Iterator
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.arrays import from_matrix, run_starts, to_matrix
-from shelfwise.operators.grouping import merge_partials
-from shelfwise.operators.model import vectors_as
-from shelfwise.operators.skew import find_hot_keys, is_small, lookup, salt, shuffle_partitions
+from shelfwise.operators.grouping import SUMS_SCHEMA, add_up
+from shelfwise.operators.skew import HotKeys, find_hot_keys, is_small, lookup, shuffle_partitions
 from shelfwise.sources.scratch import materialize
 
-_SUMS_SCHEMA = "id bigint, n_rows bigint, sums array<double>"
 _SOLVED_SCHEMA = "id bigint, n_rows bigint, features array<double>"
 _OTHER_SIDE = {"user": "book", "book": "user"}
 
@@ -38,36 +37,34 @@ class SideFitter:
     def __init__(self, feedback: DataFrame, side: str, rank: int, reg: float):
         if reg <= 0:
             raise ValueError(f"reg must be positive for every vector to be determined, not {reg}")
-        self._other, self._rank, self._reg = _OTHER_SIDE[side], rank, reg
-        rows = feedback.select(F.col(f"{side}_id").alias("id"), f"{self._other}_id", "weight", "value")
-        self._hot_targets = find_hot_keys(rows, ["id"])
-        self._rows = materialize(self._by_target(rows), f"feedback-by-{side}")
-        self._hot_sources = find_hot_keys(self._rows, [f"{self._other}_id"])
+        self._target, self._source = f"{side}_id", f"{_OTHER_SIDE[side]}_id"
+        self._rank, self._reg = rank, reg
+        self._hot_targets = find_hot_keys(feedback, [self._target])
+        self._rows = materialize(self._by_target(feedback), f"feedback-by-{side}")
 
     def fit(self, fixed: DataFrame, shared_gram: np.ndarray | None = None) -> DataFrame:
         """(id, n_rows, features) for each target that has a row whose other end is in ``fixed``.
 
         ``shared_gram`` is added to every target's quadratic term.
         """
-        vectors = vectors_as(fixed, self._other).withColumnRenamed(f"{self._other}_features", "fixed")
-        hot = F.lit(False) if self._hot_sources is None else self._hot_sources
-        joined = lookup(self._rows, vectors, f"{self._other}_id", hot=hot).select("id", "weight", "value", "fixed")
-        if not is_small(vectors):
-            # The join scattered each target's rows, and rows are cheaper to shuffle than their sums.
-            joined = self._by_target(joined)
-        rank, reg = self._rank, self._reg
-        return merge_partials(
-            joined.mapInArrow(_sum_batches, _SUMS_SCHEMA),
-            "id",
-            _add_sums,
-            _SOLVED_SCHEMA,
-            finish=lambda sums: _solve(sums, rank, reg, shared_gram),
-        )
+        vectors = fixed.selectExpr(f"id AS {self._source}", "features AS fixed")
+        if is_small(vectors):
+            joined = self._rows.join(F.broadcast(vectors), self._source)
+        else:
+            # The join scatters each target's rows, and rows are cheaper to bring back together than their sums.
+            joined = self._by_target(lookup(self._rows, vectors, self._source, hot=self._hot_sources))
+        rows = joined.selectExpr(f"{self._target} AS id", "weight", "value", "fixed")
+        solve = partial(_solve, rank=self._rank, reg=self._reg, shared_gram=shared_gram)
+        return add_up(rows.mapInArrow(_sum_batches, SUMS_SCHEMA), _SOLVED_SCHEMA, finish=solve)
+
+    @cached_property
+    def _hot_sources(self) -> HotKeys:
+        return find_hot_keys(self._rows, [self._source])
 
     def _by_target(self, rows: DataFrame) -> DataFrame:
-        spark = rows.sparkSession
-        salted = rows.withColumn("_salt", salt(spark, self._hot_targets))
-        return salted.repartition(shuffle_partitions(spark), "id", "_salt").sortWithinPartitions("id").drop("_salt")
+        salted = rows.withColumn("_salt", self._hot_targets.salt(rows))
+        spread = salted.repartition(shuffle_partitions(rows.sparkSession), self._target, "_salt")
+        return spread.sortWithinPartitions(self._target).drop("_salt")
 
 
 def rating_sums(vector: str, rank: int) -> Column:
@@ -108,14 +105,6 @@ def _sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"id": ids[starts], "n_rows": n_rows, "sums": from_matrix(np.vstack(sums).T)})
 
 
-def _add_sums(partials: pa.Table) -> pa.Table:
-    ids = np.asarray(partials["id"])
-    starts = run_starts(ids)
-    n_rows = np.add.reduceat(np.asarray(partials["n_rows"]), starts)
-    sums = np.add.reduceat(to_matrix(partials["sums"]), starts)
-    return pa.table({"id": ids[starts], "n_rows": n_rows, "sums": from_matrix(sums)})
-
-
 def _solve(targets: pa.Table, rank: int, reg: float, shared_gram: np.ndarray | None) -> pa.Table:
     sums, n_rows = to_matrix(targets["sums"]), np.asarray(targets["n_rows"])
     quadratic = _symmetric(sums[:, :-rank], rank) + reg * n_rows[:, None, None] * np.eye(rank)

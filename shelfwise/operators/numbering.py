@@ -1,6 +1,7 @@
 """Row numbers, dense ids and ranks over groups too large for the single task that a window gives them."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +9,30 @@ from pyspark.sql import functions as F
 from shelfwise.operators.skew import find_hot_keys
 from shelfwise.sources.scratch import materialize
 
+# ``monotonically_increasing_id`` counts a partition's rows in its lower 33 bits.
+_ROWS_PER_PARTITION_ID = 1 << 33
+
+
+def number_globally(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add ``name``, which numbers all rows from 1 in the given order, without gaps.
+
+    The rows are range-partitioned and counted off within each range, and a range starts where the earlier ones
+    end. Equal rows may straddle ranges. The ranges are written out, because Spark draws their bounds anew on
+    every evaluation; their sizes, one number per shuffle partition, are all that is collected.
+    """
+    place_in_range = F.monotonically_increasing_id() % _ROWS_PER_PARTITION_ID
+    ranges = materialize(
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(*order, "_origin")
+        .sortWithinPartitions(*order)
+        .select(*rows.columns, F.spark_partition_id().alias("_range"), place_in_range.alias("_place")),
+        "ranges",
+    )
+    sizes = dict(ranges.groupBy("_range").count().collect())
+    firsts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+    first_of_range = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})[_range]")
+    return ranges.select(*rows.columns, (first_of_range + F.col("_place")).alias(name))
+
 
 def number_within(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
     """Add ``position``, the row's number from 1 within its group, and ``group_size``.
@@ -18,45 +43,18 @@ def number_within(rows: DataFrame, group: str, order: Sequence[str]) -> DataFram
     ordered = Window.partitionBy(group).orderBy(*order)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     numbers = {"position": F.row_number().over(ordered).cast("bigint"), "group_size": F.count("*").over(whole)}
-    if hot is None:
+    if not hot:
         return rows.withColumns(numbers)
-    return rows.where(~hot).withColumns(numbers).unionByName(number_large_groups(rows.where(hot), group, order))
 
-
-def number_large_groups(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
-    """``number_within`` for a bounded number of groups of any size.
-
-    The rows are range-partitioned and counted off within each range; a range then starts where the earlier
-    ones end. The ranges are written out because Spark draws their bounds anew on every evaluation.
-    """
-    ranges = materialize(
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(group, *order, "_origin")
-        .sortWithinPartitions(group, *order)
-        .select(
-            *rows.columns,
-            F.struct(group, F.spark_partition_id().alias("number")).alias("_range"),
-            F.monotonically_increasing_id().alias("_serial"),
-        ),
-        "ranges",
-    )
-    # One row per range and group: at most the number of shuffle partitions plus the number of groups.
-    sizes = ranges.groupBy("_range").agg(F.count("*").alias("size"), F.max("_serial").alias("last_serial"))
-    of_group = Window.partitionBy(F.col("_range")[group])
-    shifts = sizes.select(
-        "_range",
-        (F.sum("size").over(of_group.orderBy("_range.number")) - F.col("last_serial")).alias("_shift"),
-        F.sum("size").over(of_group).alias("group_size"),
+    heavy = number_globally(rows.where(hot.condition), [group, *order], "_serial")
+    # One row per hot group, of which there is a bounded number.
+    spans = heavy.groupBy(F.col(group).alias("_group")).agg(
+        (F.min("_serial") - 1).alias("_before"), F.count("*").alias("group_size")
     )
-    return ranges.join(F.broadcast(shifts), "_range").select(
-        *rows.columns, (F.col("_serial") + F.col("_shift")).alias("position"), "group_size"
+    heavy = heavy.join(F.broadcast(spans), F.col(group).eqNullSafe(F.col("_group"))).select(
+        *rows.columns, (F.col("_serial") - F.col("_before")).alias("position"), "group_size"
     )
-
-
-def with_dense_id(rows: DataFrame, key: str) -> DataFrame:
-    """Add ``dense_id``, which numbers rows with distinct keys from 1 in key order."""
-    numbered = number_large_groups(rows.withColumn("_all", F.lit(0)), "_all", [key])
-    return numbered.select(*rows.columns, F.col("position").alias("dense_id"))
+    return rows.where(~hot.condition).withColumns(numbers).unionByName(heavy)
 
 
 def rank_by_count(rows: DataFrame, count: str, name: str) -> DataFrame:

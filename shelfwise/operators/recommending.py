@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfwise.defaults import LIKED_STARS
 from shelfwise.operators.grouping import top_k
 from shelfwise.operators.model import FactorModel
-from shelfwise.operators.numbering import with_dense_id
+from shelfwise.operators.numbering import number_globally
 from shelfwise.operators.search import INNER_PRODUCT, VectorIndex, build_index, search_exact, search_index
 from shelfwise.operators.search.index import Cells
 from shelfwise.sources import store
@@ -73,7 +73,7 @@ class BookIndex:
     @classmethod
     def build(cls, books: DataFrame, effort: float, seed: int, n_cells: int | None = None) -> "BookIndex":
         """Index all book vectors. ``effort`` becomes the default of its searches."""
-        return cls(build_index(books, seed, n_cells), with_dense_id(books.select("id"), "id"), effort)
+        return cls(build_index(books, seed, n_cells), number_globally(books.select("id"), ["id"], "dense_id"), effort)
 
     def best_books(self, users: DataFrame, k: int, effort: float | None = None) -> DataFrame:
         """A list table of ``k`` high-scoring books per user, with exact scores."""

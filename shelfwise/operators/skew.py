@@ -1,6 +1,7 @@
 """Joins that hold up when one user, book or file owns a large share of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,14 +15,49 @@ MAX_HOT_KEYS = 1000
 _SAMPLED_ROWS_PER_HOT_KEY = 250
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The hot values, null among them, of some key columns. False if there are none."""
+
+    keys: tuple[str, ...]
+    digests: tuple[int, ...] = ()
+
+    def __bool__(self) -> bool:
+        return bool(self.digests)
+
+    @property
+    def condition(self) -> Column:
+        """Whether a row's key is hot; never null."""
+        listed = ", ".join(f"{digest}L" for digest in self.digests)
+        return F.expr(f"{_digest(self.keys)} IN ({listed})" if listed else "false")
+
+    def salt(self, rows: DataFrame) -> Column:
+        """An extra shuffle key: 0 for ordinary rows, and for hot ones anything below the number of partitions.
+
+        It comes from the row's ids and input partition. So it also spreads exact copies, and unlike ``rand``
+        it is the same when a lost task is run again.
+        """
+        ids = [name for name, kind in rows.dtypes if kind == "bigint"]
+        spread = F.pmod(F.hash(F.spark_partition_id(), *ids), F.lit(shuffle_partitions(rows.sparkSession)))
+        return F.when(self.condition, spread).otherwise(0)
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """Find the hot keys in a sample of the rows. They decide how work is spread, never what it returns."""
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
+    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(F.expr(_digest(keys)).alias("digest")).count()
+    heaviest = sizes.where(F.col("count") > HOT_KEY_ROWS * fraction).orderBy(F.desc("count"))
+    return HotKeys(tuple(keys), tuple(row.digest for row in heaviest.take(MAX_HOT_KEYS)))
+
+
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", hot: Column | None = None
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
     """Join many rows to a table that has at most a few rows per key.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The table is broadcast if it is within the
-    session's broadcast limit. Otherwise the rows of hot keys are spread over all shuffle partitions and the
-    table's rows for those keys are copied to each. ``hot`` takes an earlier result of ``find_hot_keys``.
+    session's broadcast limit. Otherwise the rows of hot keys are spread over the shuffle partitions and the
+    table's rows for those keys are copied to each. ``hot`` saves looking for the hot keys if they are known.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if how not in ("inner", "left", "left_semi", "left_anti"):
@@ -30,35 +66,11 @@ def lookup(
         return rows.join(F.broadcast(table), keys, how)
     if hot is None and not rows.isStreaming and not is_small(rows):
         hot = find_hot_keys(rows, keys)
-    if hot is None:
+    if not hot:
         return rows.join(table, keys, how)
-    last_salt = F.when(hot, shuffle_partitions(rows.sparkSession) - 1).otherwise(0)
+    last_salt = F.when(hot.condition, shuffle_partitions(rows.sparkSession) - 1).otherwise(0)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    salted = rows.withColumn("_salt", salt(rows.sparkSession, hot))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
-
-
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition on the key columns that holds for the hot keys, null included; None if there are none.
-
-    The keys are found in a sample. They decide how work is spread, never what it returns.
-    """
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
-    digest = f"xxhash64({', '.join(f'string(`{key}`)' for key in keys)})"
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(F.expr(digest).alias("digest")).count()
-    heaviest = sizes.where(F.col("count") > HOT_KEY_ROWS * fraction).orderBy(F.desc("count"))
-    digests = [f"{row.digest}L" for row in heaviest.take(MAX_HOT_KEYS)]
-    return F.expr(f"{digest} IN ({', '.join(digests)})") if digests else None
-
-
-def salt(spark: SparkSession, hot: Column | None) -> Column:
-    """An extra shuffle key: 0 for ordinary rows, and for hot rows a number taken from their input partition.
-
-    Unlike a hash of the row it also spreads exact copies, and unlike ``rand`` it is the same after a retry.
-    """
-    if hot is None:
-        return F.lit(0)
-    return F.when(hot, F.spark_partition_id() % shuffle_partitions(spark)).otherwise(0)
+    return rows.withColumn("_salt", hot.salt(rows)).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -84,3 +96,8 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _digest(keys: Sequence[str]) -> str:
+    """Keys are hashed as text, so that both sides of a join agree even if their integer types differ."""
+    return f"xxhash64({', '.join(f'string(`{key}`)' for key in keys)})"

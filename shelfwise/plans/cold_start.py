@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from shelfwise.defaults import RANK, REG, SEED
 from shelfwise.functions.draws import fold, uniform
-from shelfwise.operators.cold_start import NO_FOLD, ContentMapping, book_profiles, genre_centre_vectors
+from shelfwise.operators.cold_start import ContentMapping, book_profiles, genre_centre_vectors
 from shelfwise.operators.evaluation import rmse
 from shelfwise.operators.identity import with_numeric_id
 from shelfwise.operators.model import FactorModel, rank_of
+from shelfwise.operators.ridge import NO_FOLD
 from shelfwise.operators.training import FitSettings, TrainingSet
 from shelfwise.plans.inputs import Inputs
 from shelfwise.plans.reports import reported
@@ -40,10 +41,10 @@ def cold_start_learned_factors(
     """
     inputs = Inputs(spark, data_dir)
     catalogue = _details(inputs).join(inputs.genre_votes, "book_id", "left")
-    is_known = F.col("features").isNotNull()
+    is_known = F.col("target").isNotNull()
     profiles = (
         book_profiles(catalogue)
-        .join(inputs.books.withColumnRenamed("id", "book_id"), "book_id", "left")
+        .join(inputs.books.toDF("book_id", "target"), "book_id", "left")
         .withColumn("fold", F.when(is_known, fold("book", seed, _FOLDS, "book_id")).otherwise(NO_FOLD))
     )
     profiles = materialize(profiles, "profiles")
@@ -90,11 +91,12 @@ def _with_content_vectors(inputs: Inputs, model: FactorModel) -> DataFrame:
     trust = F.count("*") / (F.count("*") + _HALF_TRUST_RATINGS)
     rated = inputs.ratings.groupBy("book_id").agg(trust.alias("weight"))
     catalogue = rated.join(_details(inputs), "book_id", "left").join(inputs.genre_votes, "book_id", "left")
-    profiles = book_profiles(catalogue, "weight").join(model.books.withColumnRenamed("id", "book_id"), "book_id", "left")
-    profiles = materialize(profiles.withColumn("fold", F.lit(NO_FOLD)), "profiles")
+    profiles = book_profiles(catalogue, "weight").join(model.books.toDF("book_id", "target"), "book_id", "left")
+    profiles = materialize(profiles, "profiles")
 
-    mapping = ContentMapping.fit(profiles.where(F.col("features").isNotNull()), model.rank)
-    predicted = mapping.predict(profiles.where(F.col("features").isNull()))
+    is_known = F.col("target").isNotNull()
+    mapping = ContentMapping.fit(profiles.where(is_known).withColumn("fold", F.lit(1)), model.rank)
+    predicted = mapping.predict(profiles.where(~is_known))
     predicted = predicted.select(F.col("book_id").alias("id"), F.col("features").cast("array<float>"))
     return materialize(model.books.unionByName(predicted), "cold-books")
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.defaults import ITERATIONS, RANK, REG, SEED
 from shelfwise.operators.feedback import strengths_of
-from shelfwise.operators.reviews import latest_versions, with_predicted_rating
+from shelfwise.operators.review_text import with_predicted_rating
+from shelfwise.operators.reviews import latest_versions
 from shelfwise.operators.training import FitSettings, TrainingSet, continue_training, fold_in_users
 from shelfwise.plans import stages
 from shelfwise.plans.inputs import Inputs
