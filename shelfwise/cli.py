@@ -38,6 +38,7 @@ STAGES: tuple[Job, ...] = (
     stages.downsample,
     stages.split,
     stages.train,
+    stages.import_model,
     stages.evaluate,
     stages.export,
     stages.index,

@@ -1,11 +1,16 @@
 """Conversions between Arrow list columns and NumPy arrays, for use inside tasks."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 ListColumn = pa.Array | pa.ChunkedArray
 
+_BLOCK_NUMBERS = 1 << 17
+_MIN_BLOCK_ROWS = 32
+
 
 def to_matrix(vectors: ListColumn) -> np.ndarray:
     """A column of equally long lists as a double-precision matrix with one row per list."""
@@ -31,6 +36,12 @@ def from_entries(rows: np.ndarray, values: np.ndarray, n_rows: int) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, values)
 
 
+def row_blocks(n_rows: int, width: int) -> Iterator[slice]:
+    """Slices of rows such that a matrix of the given width stays in the processor's cache."""
+    step = max(_MIN_BLOCK_ROWS, _BLOCK_NUMBERS // max(width, 1))
+    return (slice(start, start + step) for start in range(0, n_rows, step))
+
+
 def run_starts(keys: np.ndarray) -> np.ndarray:
     """The positions at which a run of equal keys begins."""
     begins = np.ones(len(keys), dtype=bool)

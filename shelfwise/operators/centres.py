@@ -5,13 +5,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfwise.functions.arrays import to_matrix
+from shelfwise.functions.arrays import row_blocks, to_matrix
 from shelfwise.functions.vectors import elementwise
 
-_DISTANCES_AT_ONCE = 1 << 20
-
 
 def assign_to_centres(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
     """Add ``cell``, the number of the centre nearest to ``features``, and ``to_centre``, its distance."""
@@ -20,10 +19,9 @@ def assign_to_centres(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         points = shared.value
         half_squares = np.square(points).sum(axis=1) / 2
-        step = max(1, _DISTANCES_AT_ONCE // len(points))
         for batch in batches:
             members = to_matrix(batch["features"])
-            blocks = (members[start : start + step] for start in range(0, len(members), step))
+            blocks = (members[block] for block in row_blocks(len(members), len(points)))
             cells = np.concatenate([(block @ points.T - half_squares).argmax(axis=1) for block in blocks])
             distances = np.linalg.norm(members - points[cells], axis=1)
             batch = batch.append_column("cell", pa.array(cells, pa.int32()))
@@ -34,5 +32,6 @@ def assign_to_centres(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
 
 
 def cell_means(assigned: DataFrame, rank: int) -> DataFrame:
-    """(cell, centre): the mean vector of each cell that has members."""
-    return assigned.groupBy("cell").agg(elementwise("avg(features[{i}])", rank).alias("centre"))
+    """(cell, size, centre): the number of members and the mean vector of each cell that has any."""
+    mean = elementwise("avg(features[{i}])", rank)
+    return assigned.groupBy("cell").agg(F.count("*").alias("size"), mean.alias("centre"))

@@ -41,3 +41,13 @@ def favourite_genres(log: DataFrame, labels: DataFrame) -> DataFrame:
         F.sum("count").alias("n_liked"),
         (F.max("count") / F.sum("count")).alias("share"),
     )
+
+
+def genre_pairs(neighbour_lists: DataFrame, books: DataFrame) -> DataFrame:
+    """(genre, neighbour_genre, n_pairs) over the edges of a neighbour graph of (id, genre) books."""
+    labels = books.select("id", "genre")
+    edges = neighbour_lists.join(labels, "id").select("genre", F.inline("neighbours"))
+    # Counting first leaves a few rows per neighbour, even for a book that is everybody's neighbour.
+    pointed_at = edges.groupBy("genre", "neighbour_id").count()
+    labelled = pointed_at.join(labels.toDF("neighbour_id", "neighbour_genre"), "neighbour_id")
+    return labelled.groupBy("genre", "neighbour_genre").agg(F.sum("count").alias("n_pairs"))

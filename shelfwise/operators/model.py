@@ -3,6 +3,7 @@
 from dataclasses import dataclass, field
 from functools import cached_property
 
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,6 +63,12 @@ class FactorModel:
         draft.commit({**self.settings, **provenance})
         return FactorModel.load(self.users.sparkSession, path)
 
+    @classmethod
+    def from_mllib(cls, fitted: ALSModel) -> "FactorModel":
+        """The vectors of an MLlib model that was fitted on the users' and books' own ids."""
+        sides = (fitted.userFactors, fitted.itemFactors)
+        return cls(*(side.selectExpr("bigint(id) AS id", "features") for side in sides), {"rank": fitted.rank})
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FactorModel":
         """The model that was last saved at ``path``."""

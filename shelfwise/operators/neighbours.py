@@ -29,3 +29,11 @@ def neighbour_graph(books: DataFrame, k: int, effort: float = 1.0, seed: int = 0
     """``neighbour_lists`` as (book_id, rank, neighbour_id, distance) edges."""
     edges = neighbour_lists(books, k, effort, seed).select("id", F.posexplode("neighbours"))
     return edges.select(F.col("id").alias("book_id"), (F.col("pos") + 1).alias("rank"), "col.*")
+
+
+def neighbour_overlap(lists: DataFrame, true_lists: DataFrame) -> DataFrame:
+    """(id, overlap): the share of a vector's true neighbours that its other list holds; null if it has none."""
+    found = lists.select("id", F.col("neighbours.neighbour_id").alias("found"))
+    both = found.join(true_lists.select("id", F.col("neighbours.neighbour_id").alias("wanted")), "id")
+    overlap = F.try_divide(F.size(F.array_intersect("found", "wanted")), F.size("wanted"))
+    return both.select("id", overlap.alias("overlap"))

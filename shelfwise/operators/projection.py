@@ -1,6 +1,7 @@
 """Flattening vectors onto the plane of their two principal components."""
 
 from dataclasses import dataclass
+from typing import Protocol
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,12 @@ from shelfwise.operators.least_squares import gram_matrix
 from shelfwise.operators.model import rank_of
 
 
+class Surface(Protocol):
+    """Anything that turns ``features`` into ``x`` and ``y``."""
+
+    def place(self, vectors: DataFrame) -> DataFrame: ...
+
+
 @dataclass(frozen=True)
 class Plane:
     """An origin, and two unit directions as the rows of ``axes``."""
@@ -34,17 +41,20 @@ class Plane:
         leading = np.abs(axes).round(12).argmax(axis=1)
         return cls(np.array(origin), axes * np.sign(axes[[0, 1], leading])[:, None])
 
-    def coordinate(self, axis: int) -> Column:
-        """Where ``features`` lies along one of the two directions."""
+    def place(self, vectors: DataFrame) -> DataFrame:
+        """Replace ``features`` by ``x`` and ``y``, where it lies along the two directions."""
+        return vectors.withColumns({"x": self._coordinate(0), "y": self._coordinate(1)}).drop("features")
+
+    def _coordinate(self, axis: int) -> Column:
         terms = zip(_centred(self.origin.tolist()), self.axes[axis].tolist())
         return F.expr(" + ".join(f"{offset} * {weight!r}D" for offset, weight in terms))
 
 
-def project(vectors: DataFrame, plane: Plane | None) -> DataFrame:
-    """Replace ``features`` by ``x`` and ``y``. Without a plane there are no points."""
-    if plane is None:
+def project(vectors: DataFrame, surface: Surface | None) -> DataFrame:
+    """Place the vectors on a fitted surface. If there was nothing to fit one to, there are no points."""
+    if surface is None:
         return vectors.limit(0).withColumns({"x": F.lit(0.0), "y": F.lit(0.0)}).drop("features")
-    return vectors.withColumns({"x": plane.coordinate(0), "y": plane.coordinate(1)}).drop("features")
+    return surface.place(vectors)
 
 
 def with_grid_bins(points: DataFrame, n_bins: int) -> DataFrame:

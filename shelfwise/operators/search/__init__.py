@@ -1,8 +1,8 @@
 """Top-k search among vectors, exact or approximate, without a cross join.
 
 * ``index`` clusters the vectors into *cells* and packs nearby cells into *shards* that fit a task.
-* ``routing`` sends each query to the cells that can hold one of its best matches.
-* ``tiles`` brings a block of queries and a shard together in a task, which returns ``k`` matches per query.
+* ``routing`` sends each query to its best shard, and then to those that can still improve its list.
+* ``tiles`` brings a block of queries and a shard together in a task, and ``selection`` is what that task does.
 * ``top_k`` puts these steps together.
 """
 

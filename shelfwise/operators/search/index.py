@@ -26,9 +26,8 @@ _TRAINING_PASSES = 2
 
 @dataclass(frozen=True)
 class Cells:
-    """Per cell, in ascending order of ``numbers``: centre, distance of the farthest member, size and shard."""
+    """Per cell: centre, distance of the farthest member, size and shard. Cells are numbered shard by shard."""
 
-    numbers: np.ndarray
     centres: np.ndarray
     radii: np.ndarray
     sizes: np.ndarray
@@ -37,7 +36,7 @@ class Cells:
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The cells as a table."""
         columns = {
-            "cell": pa.array(self.numbers, pa.int32()),
+            "cell": pa.array(range(len(self.sizes)), pa.int32()),
             "centre": from_matrix(self.centres),
             "radius": pa.array(self.radii, pa.float64()),
             "size": pa.array(self.sizes, pa.int64()),
@@ -50,7 +49,7 @@ class Cells:
         """Read the table that ``to_frame`` gave."""
         table = cells.toArrow().sort_by("cell")
         radii, sizes, shards = (np.asarray(table[name]) for name in ("radius", "size", "shard"))
-        return cls(np.asarray(table["cell"]), to_matrix(table["centre"]), radii, sizes, shards)
+        return cls(to_matrix(table["centre"]), radii, sizes, shards)
 
     def shard_sizes(self) -> dict[int, int]:
         """The number of vectors in each shard."""
@@ -82,9 +81,12 @@ def build_index(vectors: DataFrame, seed: int, n_cells: int | None = None) -> Ve
     shards = np.zeros(len(numbers), dtype=np.int32)
     for shard, members in enumerate(_pack(np.arange(len(numbers)), centres[numbers], sizes)):
         shards[members] = shard
-    cells = Cells(numbers, centres[numbers], radii, sizes, shards)
-    shard_of_cell = F.broadcast(cells.to_frame(vectors.sparkSession).select("cell", "shard"))
-    return VectorIndex(cells, assigned.join(shard_of_cell, "cell").select("shard", "cell", "id", "features"))
+    order = np.argsort(shards, kind="stable")
+    cells = Cells(centres[numbers[order]], radii[order], sizes[order], shards[order])
+
+    renumbering = {"cell": numbers[order], "number": np.arange(len(order), dtype=np.int32), "shard": cells.shards}
+    placed = assigned.join(F.broadcast(vectors.sparkSession.createDataFrame(pa.table(renumbering))), "cell")
+    return VectorIndex(cells, placed.selectExpr("shard", "number AS cell", "id", "features"))
 
 
 def _train_centres(vectors: DataFrame, n_vectors: int, n_cells: int, seed: int) -> np.ndarray:

@@ -1,86 +1,91 @@
 """The two ways to compare vectors. Both are stated as a *merit*, of which more is better."""
 
-from typing import Protocol
+from abc import ABC, abstractmethod
 
 import numpy as np
 
-# Relative safety margin that keeps rounding errors from ruling out a cell.
-_MARGIN = 1e-6
+UPPER, LOWER = 1, -1
 
 
-class Measure(Protocol):
-    def lift_queries(self, queries: np.ndarray) -> np.ndarray:
-        """Query rows whose dot products with the rows of ``lift_items`` are the merits, up to rounding."""
-
-    def lift_items(self, items: np.ndarray) -> np.ndarray:
-        """See ``lift_queries``."""
+class Measure(ABC):
+    """How to score pairs of vectors, and how to tell that a whole cell is not worth scoring."""
 
+    @abstractmethod
     def term(self, query_values: np.ndarray, item_values: np.ndarray) -> np.ndarray:
         """What one dimension adds to the merit."""
 
-    def outlook(
-        self, queries: np.ndarray, centres: np.ndarray, radii: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Per query and cell: the closeness of the centre, and an upper bound on that of any member."""
+    @abstractmethod
+    def lift_queries(self, queries: np.ndarray, side: int) -> np.ndarray:
+        """Rows whose dot products with those of ``lift_items`` bound the merits from the given side.
 
-    def closeness(self, merits: np.ndarray) -> np.ndarray:
-        """Merits on the scale of ``outlook``."""
+        The bounds are off by just enough to hold even if the products are taken in single precision.
+        """
 
+    @abstractmethod
+    def lift_items(self, items: np.ndarray) -> np.ndarray:
+        """See ``lift_queries``. The last column is all ones, so a query's last number shifts all its products."""
 
-class InnerProduct:
-    """The merit is the dot product, so long vectors are favoured. This is a factor model's score."""
+    @abstractmethod
+    def rules_out(
+        self, queries: np.ndarray, floors: np.ndarray, homes: np.ndarray, centres: np.ndarray, radii: np.ndarray
+    ) -> np.ndarray:
+        """Per query and cell, whether no member can reach the query's floor. ``homes`` are the best centres."""
 
-    def lift_queries(self, queries):
-        return queries
+    def bound(self, queries: np.ndarray, items: np.ndarray, side: int) -> np.ndarray:
+        """The merit of every query with every item, erring towards the given side."""
+        return self.lift_queries(queries, side) @ self.lift_items(items).T
 
-    def lift_items(self, items):
-        return items
+
+class InnerProduct(Measure):
+    """The merit is the dot product, so long vectors are favoured. This is a factor model's score."""
 
     def term(self, query_values, item_values):
         return query_values * item_values
 
-    def outlook(self, queries, centres, radii):
-        at_centre = queries @ centres.T
-        reach = radii + _MARGIN * (radii + _lengths(centres))
-        return at_centre, at_centre + np.outer(_lengths(queries), reach)
-
-    def closeness(self, merits):
-        return merits
+    def lift_queries(self, queries, side):
+        leeway = side * _rounding(queries) * np.sqrt(_squares(queries))
+        return np.column_stack([queries, leeway, np.zeros(len(queries))])
 
+    def lift_items(self, items):
+        return np.column_stack([items, np.sqrt(_squares(items)), np.ones(len(items))])
 
-class Euclidean:
-    """The merit is the negated squared distance."""
+    def rules_out(self, queries, floors, homes, centres, radii):
+        reach = radii + _rounding(centres) * (radii + np.sqrt(_squares(centres)))
+        at_best = np.column_stack([queries, np.sqrt(_squares(queries))]) @ np.column_stack([centres, reach]).T
+        return at_best < floors[:, None]
 
-    def lift_queries(self, queries):
-        return np.column_stack([2 * queries, -np.square(queries).sum(axis=1), -np.ones(len(queries))])
 
-    def lift_items(self, items):
-        return np.column_stack([items, np.ones(len(items)), np.square(items).sum(axis=1)])
+class Euclidean(Measure):
+    """The merit is the negated squared distance."""
 
     def term(self, query_values, item_values):
         return -np.square(query_values - item_values)
 
-    def outlook(self, queries, centres, radii):
-        margin = _MARGIN * (_lengths(queries)[:, None] + _lengths(centres)) + np.finfo(float).tiny
-        to_centre = self._distances(queries, centres)
-        to_ball = to_centre - radii * (1 + _MARGIN)
-        # A member is nearer to its own centre than to the query's, so it lies beyond the plane midway.
-        to_home = to_centre.min(axis=1, keepdims=True)
-        apart = self._distances(centres[to_centre.argmin(axis=1)], centres)
-        lead = np.maximum(np.square(to_centre) - np.square(to_home) - np.square(margin), 0)
-        to_plane = lead / (2 * (apart + margin))
-        return -to_centre, margin - np.maximum(to_ball, to_plane)
+    def lift_queries(self, queries, side):
+        scale = np.full(len(queries), 2 * side * _rounding(queries) - 1)
+        return np.column_stack([2 * queries, scale, scale * _squares(queries)])
+
+    def lift_items(self, items):
+        return np.column_stack([items, _squares(items), np.ones(len(items))])
+
+    def rules_out(self, queries, floors, homes, centres, radii):
+        reach = np.sqrt(-floors)[:, None]
+        to_centre = -self.bound(queries, centres, UPPER)
+        beyond_ball = to_centre > np.square(reach + radii)
+        # A member is no farther from its own centre than from the query's, so it lies beyond the plane midway.
+        to_centre -= _squares(queries - homes)[:, None]
+        apart = np.sqrt(np.finfo(float).tiny - self.bound(homes, centres, LOWER))
+        return beyond_ball | (to_centre > 2 * reach * apart)
 
-    def closeness(self, merits):
-        return -np.sqrt(-merits)
 
-    def _distances(self, queries, items):
-        return np.sqrt(np.maximum(-self.lift_queries(queries) @ self.lift_items(items).T, 0))
+INNER_PRODUCT = InnerProduct()
+EUCLIDEAN = Euclidean()
 
 
-INNER_PRODUCT: Measure = InnerProduct()
-EUCLIDEAN: Measure = Euclidean()
+def _squares(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", vectors, vectors)
 
 
-def _lengths(vectors: np.ndarray) -> np.ndarray:
-    return np.linalg.norm(vectors, axis=1)
+def _rounding(vectors: np.ndarray) -> float:
+    """More than the relative error of a single-precision dot product of such vectors, once lifted."""
+    return (vectors.shape[1] + 4) * 2.0**-22

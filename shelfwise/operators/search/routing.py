@@ -1,84 +1,88 @@
-"""Choosing the cells that a query has to visit.
+"""Choosing the shards that a query has to visit.
 
-Both functions turn queries into *visits*: one row (id, features, floor, shard, cells) per query and shard.
-``floor`` is a merit that ``k`` of the query's matches are already known to reach.
+A *visit* is a row (id, features, floor, home, shard). ``floor`` is a merit that ``k`` of the query's matches are
+already known to reach, and ``home`` is the cell whose centre suits the query best.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from shelfwise.functions.arrays import run_starts, to_matrix
+from shelfwise.functions.arrays import row_blocks, run_starts, to_matrix
 from shelfwise.operators.search.index import Cells
-from shelfwise.operators.search.measures import Measure
+from shelfwise.operators.search.measures import UPPER, Measure
 
-_BOUNDS_AT_ONCE = 1 << 18
+NO_FLOOR = float("-inf")
 
-# The first visit covers this many times k vectors, and no less than this many cells of average size.
-_FIRST_VISIT_LISTS = 2
-_FIRST_VISIT_CELLS = 4
 
-Choice = Callable[[Cells, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+@dataclass(frozen=True)
+class Search:
+    """What every task of one search needs to know. Without a cell table, all vectors form one cell."""
 
+    measure: Measure
+    k: int
+    effort: float = 1.0
+    cell_table: Broadcast | None = None
 
-def broadcast_cells(spark: SparkSession, cells: Cells) -> Broadcast:
-    """Send the cell table to the executors, as plain arrays."""
-    return spark.sparkContext.broadcast(vars(cells))
+    def __post_init__(self):
+        if self.k < 1:
+            raise ValueError(f"k must be at least 1, not {self.k}")
+        if not 0 <= self.effort <= 1:
+            raise ValueError(f"effort must lie between 0 and 1, not {self.effort}")
 
+    @property
+    def cells(self) -> Cells:
+        return Cells(**self.cell_table.value)
 
-def first_visits(queries: DataFrame, cells: Broadcast, measure: Measure, k: int) -> DataFrame:
-    """One visit per query, to the best few cells of its best shard, from which to learn a floor."""
-    return _route(queries, cells, measure, lambda table, at_centre, at_best, floors: _best(table, at_centre, k))
+    def worth_visiting(self, visits: pa.RecordBatch, floors: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """Per visit and numbered cell, whether the cell may hold a match that reaches the floor.
 
+        At effort 1 a cell is judged by the best member that it could have, so no match is lost. With less, it is
+        judged as if it extended only that share of its radius.
+        """
+        cells, queries = self.cells, to_matrix(visits["features"])
+        homes = cells.centres[np.asarray(visits["home"])]
+        centres, radii = cells.centres[numbers], cells.radii[numbers] * self.effort
+        blocks = row_blocks(len(queries), len(numbers))
+        return ~np.vstack([self.measure.rules_out(queries[b], floors[b], homes[b], centres, radii) for b in blocks])
 
-def all_visits(
-    queries: DataFrame, cells: Broadcast, measure: Measure, k: int, effort: float
-) -> DataFrame:
-    """Visits to the cells of the first visit, and to each other cell that may reach the query's floor.
 
-    With ``effort`` 1 a cell is judged by the best member it could have, so no match is lost. With less, it is
-    judged as if it extended only that share of the way from its centre.
-    """
+def home_visits(queries: DataFrame, search: Search) -> DataFrame:
+    """One visit per (id, features) query: to the shard of its home cell, without a floor."""
 
-    def choose(table: Cells, at_centre: np.ndarray, at_best: np.ndarray, floors: np.ndarray) -> np.ndarray:
-        hope = at_best - (1 - effort) * (at_best - at_centre)
-        return (hope >= measure.closeness(floors)[:, None]) | _best(table, at_centre, k)
-
-    return _route(queries, cells, measure, choose)
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells, measure = search.cells, search.measure
+        centres = measure.lift_items(cells.centres).T
+        for batch in batches:
+            lifted = measure.lift_queries(to_matrix(batch["features"]), UPPER)
+            blocks = row_blocks(len(lifted), len(cells.centres))
+            homes = np.concatenate([(lifted[b] @ centres).argmax(axis=1) for b in blocks]).astype(np.int32)
+            floors = np.full(len(homes), NO_FLOOR)
+            yield pa.record_batch([*batch.columns, floors, homes, cells.shards[homes]], schema.names)
 
+    schema = StructType(queries.schema.fields + StructType.fromDDL("floor double, home int, shard int").fields)
+    return queries.mapInArrow(route, schema)
 
-def _best(cells: Cells, at_centre: np.ndarray, k: int) -> np.ndarray:
-    """Per query, the closest cells within the shard of the closest cell, until they hold enough vectors."""
-    wanted = max(_FIRST_VISIT_LISTS * k, _FIRST_VISIT_CELLS * cells.sizes.mean())
-    chosen = np.zeros(at_centre.shape, dtype=bool)
-    homes = cells.shards[at_centre.argmax(axis=1)]
-    for shard in np.unique(homes):
-        rows, members = np.flatnonzero(homes == shard)[:, None], np.flatnonzero(cells.shards == shard)
-        ranked = members[np.argsort(-at_centre[rows, members], axis=1)]
-        sizes = cells.sizes[ranked]
-        chosen[rows, ranked] = np.cumsum(sizes, axis=1) - sizes < wanted
-    return chosen
 
+def further_visits(after_home: DataFrame, search: Search) -> DataFrame:
+    """From home visits with the floors that they found, the visits to each other shard that is worth one."""
 
-def _route(queries: DataFrame, cells: Broadcast, measure: Measure, choose: Choice) -> DataFrame:
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = Cells(**cells.value)
-        by_shard = np.argsort(table.shards, kind="stable")
-        step = max(16, _BOUNDS_AT_ONCE // len(by_shard))
+        shards = search.cells.shards
+        numbers, first_of_shard = np.arange(len(shards)), run_starts(shards)
         for batch in batches:
-            for start in range(0, batch.num_rows, step):
-                block = batch.slice(start, step)
-                outlook = measure.outlook(to_matrix(block["features"]), table.centres, table.radii)
-                rows, places = np.nonzero(choose(table, *outlook, np.asarray(block["floor"]))[:, by_shard])
-                shards, numbers = table.shards[by_shard[places]], table.numbers[by_shard[places]]
-                starts = run_starts(rows * len(by_shard) + shards)
-                visits = block.take(rows[starts]).append_column("shard", pa.array(shards[starts]))
-                offsets = np.append(starts, len(rows)).astype(np.int32)
-                yield visits.append_column("cells", pa.ListArray.from_arrays(offsets, numbers))
-
-    added = StructType.fromDDL("shard int, cells array<int>")
-    return queries.mapInArrow(route, StructType(queries.schema.fields + added.fields))
+            for block in row_blocks(batch.num_rows, len(shards) // 64):
+                visits = batch[block]
+                cells = search.worth_visiting(visits, np.asarray(visits["floor"]), numbers)
+                wanted = np.logical_or.reduceat(cells, first_of_shard, axis=1)
+                wanted[np.arange(visits.num_rows), np.asarray(visits["shard"])] = False
+                rows, others = np.nonzero(wanted)
+                yield visits.drop_columns("shard").take(rows).append_column("shard", pa.array(others, pa.int32()))
+
+    visits = after_home.select("id", "features", "floor", "home", "shard")
+    return visits.mapInArrow(route, visits.schema)

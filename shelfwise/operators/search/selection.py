@@ -1,132 +1,191 @@
 """What a task does with its tile: multiply queries by vectors and keep each query's best matches.
 
-The matrix product only screens. The pairs that pass are scored again dimension by dimension, so a pair's merit
-is the same in every tile, and equal vectors tie exactly. Ties go to the smaller id.
+The matrix product, in single precision, only screens. The pairs that pass are scored again in double precision,
+dimension by dimension. So a pair's merit is the same in every tile, and equal vectors tie exactly.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from shelfwise.functions.arrays import from_entries, run_starts, to_entries, to_matrix
-from shelfwise.operators.search.measures import Measure
+from shelfwise.functions.arrays import from_entries, row_blocks, run_starts, to_entries, to_matrix
+from shelfwise.operators.search.measures import LOWER, UPPER
+from shelfwise.operators.search.routing import NO_FLOOR, Search
 
 # Per query: its matches and their merits, best first, and the number of vectors it was compared with.
 LISTS_SCHEMA = "id bigint, matches array<bigint>, merits array<double>, n_compared bigint"
 
-_QUERIES_AT_ONCE = 2048
-_PRODUCTS_AT_ONCE = 1 << 20
-_ROUNDING = 1e-13
+_QUERIES_AT_ONCE = 4096
+_VECTORS_AT_ONCE = 1024
+_PAIRS_AT_ONCE = 4_000_000
 
+# A query without a floor learns one from its best cells: at least three, holding a fifth of the shard as long as
+# that is between two and eight times its list's length. Of a very large cell, 32 vectors per slot are enough.
+_OPENING_CELLS = 3
+_OPENING_SHARE = 0.2
+_OPENING_LISTS = (2, 8)
+_OPENING_SPAN = 32
 
-def best_in_tile(visits: pa.Table, items: pa.Table, measure: Measure, k: int) -> pa.Table:
-    """The lists of (id, features, floor, cells, excluded) visits among (cell, match, vector) items."""
-    shard = _Shard(items, measure)
-    lists = [shard.search(batch, k) for batch in visits.combine_chunks().to_batches(_QUERIES_AT_ONCE)]
-    nobody = np.zeros(0, dtype=np.int64)
-    return pa.concat_tables(lists or [_lists(nobody, nobody, nobody, np.zeros(0), nobody, k)])
+# Single precision is used only well within its range.
+_LARGEST, _SMALLEST = 1e15, 1e-35
+
+
+def best_in_tile(visits: pa.Table, items: pa.Table, search: Search) -> pa.Table:
+    """The lists of (id, features, floor, home, excluded) visits among (cell, match, vector) items."""
+    if not visits.num_rows or not items.num_rows:
+        nothing = np.zeros(0, dtype=np.int64)
+        return _lists(visits["id"], nothing, nothing, np.zeros(0), np.zeros(visits.num_rows, dtype=np.int64))
+    shard, at_once = _Shard(items, search), min(_QUERIES_AT_ONCE, 1 + _PAIRS_AT_ONCE // (8 * search.k))
+    return pa.concat_tables(shard.best(batch) for batch in visits.combine_chunks().to_batches(at_once))
 
 
 def merge_lists(partial_lists: pa.Table, k: int) -> pa.Table:
     """One list per query from the lists of several tiles, sorted by query."""
     ids = np.asarray(partial_lists["id"])
     starts = run_starts(ids)
-    source, matches = to_entries(partial_lists["matches"])
+    (source, matches), (_, merits) = to_entries(partial_lists["matches"]), to_entries(partial_lists["merits"])
     rows = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(ids)))[source]
+    best = _best_entries(rows, matches, merits, k)
     n_compared = np.add.reduceat(np.asarray(partial_lists["n_compared"]), starts)
-    return _lists(ids[starts], rows, matches, to_entries(partial_lists["merits"])[1], n_compared, k)
+    return _lists(ids[starts], rows[best], matches[best], merits[best], n_compared)
 
 
 class _Shard:
-    """A tile's vectors, sorted by cell and id. A *place* is a position in that order."""
-
-    def __init__(self, items: pa.Table, measure: Measure):
-        items = items.sort_by([("cell", "ascending"), ("match", "ascending")])
-        vectors = to_matrix(items["vector"])
-        self.measure = measure
-        self.cells, self.ids = np.asarray(items["cell"]), np.asarray(items["match"])
-        self.by_id = np.argsort(self.ids)
+    """A tile's vectors. An *item* is a position in id order, and a *pair* is ``query row * items + item``.
+
+    For multiplying, the vectors are arranged by cell, and within a cell by how many equal ones have a smaller id.
+    A query that looks ``depth`` matches deep has no use for more copies than that, and stops short of them.
+    """
+
+    def __init__(self, items: pa.Table, search: Search):
+        items = items.sort_by("match")
+        vectors, cells = to_matrix(items["vector"]), np.asarray(items["cell"])
+        self.search, self.ids = search, np.asarray(items["match"])
         self.dimensions = np.ascontiguousarray(vectors.T)
-        self.lifted = measure.lift_items(vectors)
+        self.largest = np.abs(vectors).max()
+
+        earlier_copies = _earlier_copies(vectors)
+        self.arranged = np.lexsort((earlier_copies, cells))
+        self.earlier_copies = earlier_copies[self.arranged]
+        self.lifted = np.ascontiguousarray(search.measure.lift_items(vectors[self.arranged]).T)
+        self.cells, self.sizes = np.unique(cells, return_counts=True)
 
-    def search(self, visits: pa.RecordBatch, k: int) -> pa.Table:
-        queries = to_matrix(visits["features"])
+    def best(self, visits: pa.RecordBatch) -> pa.Table:
+        queries, floors = to_matrix(visits["features"]), np.array(visits["floor"])
         barred_rows, barred_ids = to_entries(visits["excluded"])
-        barred_places = self.by_id[np.searchsorted(self.ids, barred_ids, sorter=self.by_id)]
+        barred = barred_rows * len(self.ids) + np.searchsorted(self.ids, barred_ids)
         # Looking deeper by the number of exclusions leaves k matches once those are gone.
-        depths = k + np.bincount(barred_rows, minlength=len(queries))
-        floors = np.array(visits["floor"])
-        n_compared = np.zeros(len(queries), dtype=np.int64)
-
-        pairs = [np.zeros(0, dtype=np.int64)]
-        for rows, places in self._blocks(visits["cells"]):
-            pairs.append(self._screen(queries, rows, places, depths, floors))
-            n_compared[rows] += places.stop - places.start
-        pairs = np.concatenate(pairs)
-        pairs = pairs[~np.isin(pairs, barred_rows * len(self.ids) + barred_places, assume_unique=True)]
-
-        rows, places = np.divmod(pairs, max(len(self.ids), 1))
-        merits = self._merits(queries, rows, places)
-        return _lists(np.asarray(visits["id"]), rows, self.ids[places], merits, n_compared, k)
-
-    def _blocks(self, visited_cells: pa.Array) -> Iterator[tuple[np.ndarray, slice]]:
-        """Each cell's places with the queries that visit it, in portions that bound the product's size."""
-        rows, cells = to_entries(visited_cells)
-        order = np.argsort(cells, kind="stable")
-        starts = run_starts(cells[order])
-        for cell, visitors in zip(cells[order][starts], np.split(rows[order], starts[1:])):
-            first, end = np.searchsorted(self.cells, np.array([cell, cell + 1], dtype=self.cells.dtype))
-            if first < end:
-                step = max(16, _PRODUCTS_AT_ONCE // (end - first))
-                for start in range(0, len(visitors), step):
-                    yield visitors[start : start + step], slice(first, end)
-
-    def _screen(self, queries, rows, places: slice, depths, floors) -> np.ndarray:
-        """The pairs, coded as one number each, that may be among the best. Raises ``floors`` as it learns."""
-        asked, offered, depths = self.measure.lift_queries(queries[rows]), self.lifted[places], depths[rows]
-        products = asked @ offered.T
-        slack = _ROUNDING * np.abs(asked) @ np.abs(offered).max(axis=0)
-        if len(offered) > 4 * depths.min():
-            floors[rows] = np.maximum(floors[rows], _surely_reached(products, depths) - slack)
-        passing = products >= (floors[rows] - slack)[:, None]
-
-        if np.count_nonzero(passing) > 4 * depths.sum():
-            # No floor can thin out tied vectors, so choose among them here.
-            for row in np.flatnonzero(passing.sum(axis=1) > 4 * depths):
-                tied = np.flatnonzero(passing[row])
-                merits = self._merits(queries, rows[row], places.start + tied)
-                passing[row, tied[np.argsort(-merits, kind="stable")[depths[row] :]]] = False
-        local_rows, local_places = np.divmod(np.flatnonzero(passing), len(offered))
-        return rows[local_rows] * len(self.ids) + places.start + local_places
-
-    def _merits(self, queries: np.ndarray, rows: np.ndarray, places: np.ndarray) -> np.ndarray:
-        merits = np.zeros(len(places))
-        for query_values, item_values in zip(queries.T, self.dimensions):
-            merits += self.measure.term(query_values[rows], item_values[places])
-        return merits
-
-
-def _surely_reached(products: np.ndarray, depths: np.ndarray) -> np.ndarray:
-    """Per row, a value that at least ``depth`` entries reach: the depth-th largest of some groups' maxima."""
-    n_rows, width = products.shape
-    n_groups = min(width, max(512, 4 * int(np.median(depths))))
-    maxima = products[:, : width - width % n_groups].reshape(n_rows, -1, n_groups).max(axis=1)
-    maxima.sort(axis=1)
-    return np.where(depths <= n_groups, maxima[np.arange(n_rows), -np.minimum(depths, n_groups)], -np.inf)
-
-
-def _lists(ids, rows, matches, merits, n_compared, k: int) -> pa.Table:
-    """Order (row, match, merit) entries and cut them to ``k`` per row."""
-    order = np.lexsort((matches, -merits, rows))
-    rows = rows[order]
-    keep = np.arange(len(rows)) - np.searchsorted(rows, np.arange(len(ids)))[rows] < k
-    rows, order = rows[keep], order[keep]
-    return pa.table(
-        {
-            "id": ids,
-            "matches": from_entries(rows, matches[order], len(ids)),
-            "merits": from_entries(rows, merits[order], len(ids)),
-            "n_compared": n_compared,
-        }
-    )
+        depths = self.search.k + np.bincount(barred_rows, minlength=len(queries))
+
+        wanted = np.zeros((len(queries), len(self.cells)), dtype=bool)
+        if (unsure := floors == NO_FLOOR).any():
+            wanted[unsure] = self._opening_cells(queries[unsure], depths[unsure])
+            floors[unsure] = self._learn_floors(queries[unsure], depths[unsure], wanted[unsure])
+        if self.search.cell_table:
+            wanted |= self.search.worth_visiting(visits, floors, self.cells)
+
+        pending, n_pending = [np.zeros(0, dtype=np.int64)], 0
+        for pairs in self._screen(queries, depths, floors, wanted):
+            pending.append(pairs)
+            n_pending += len(pairs)
+            if n_pending > _PAIRS_AT_ONCE:
+                pending, n_pending = [self._rank(queries, pending, barred)[0]], 0
+        pairs, merits = self._rank(queries, pending, barred)
+        rows, items = np.divmod(pairs, len(self.ids))
+        return _lists(visits["id"], rows, self.ids[items], merits, wanted @ self.sizes)
+
+    def _opening_cells(self, queries: np.ndarray, depths: np.ndarray) -> np.ndarray:
+        """Per query and cell, whether the cell is one of the query's best few."""
+        if not self.search.cell_table:
+            return np.ones((len(queries), 1), dtype=bool)
+        at_centre = self.search.measure.bound(queries, self.search.cells.centres[self.cells], UPPER)
+        ranked, rows = np.argsort(-at_centre, axis=1), np.arange(len(queries))
+        n_vectors = np.clip(_OPENING_SHARE * len(self.ids), *np.outer(_OPENING_LISTS, depths))
+        n_needed = (np.cumsum(self.sizes[ranked], axis=1) < n_vectors[:, None]).sum(axis=1) + 1
+        last = ranked[rows, np.minimum(np.maximum(n_needed, _OPENING_CELLS), len(self.cells)) - 1]
+        return at_centre >= at_centre[rows, last][:, None]
+
+    def _learn_floors(self, queries: np.ndarray, depths: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """A merit that ``depth`` vectors reach: they fall into slots, and this is the depth-th best slot's best."""
+        width = max(256, min(4 * self.search.k, len(self.ids)))
+        n_slots = width + min(width, self.sizes.max())
+        slots = np.full((len(queries), n_slots), NO_FLOOR, dtype=self._precision(queries))
+        lifted = self.search.measure.lift_queries(queries, LOWER).astype(slots.dtype)
+        for rows, first, products in self._products(lifted, depths, wanted, 8 * width, _OPENING_SPAN * width):
+            if (n_layers := products.shape[1] // width) > 0:
+                products = products[:, : n_layers * width].reshape(len(rows), n_layers, width).max(axis=1)
+            own = slice(first % width, first % width + products.shape[1])
+            slots[rows, own] = np.maximum(slots[rows, own], products, out=products)
+        slots.sort(axis=1)
+        floors = slots[np.arange(len(queries)), -np.minimum(depths, n_slots)].astype(float) - _SMALLEST
+        return np.where(depths <= n_slots, floors, NO_FLOOR)
+
+    def _screen(self, queries, depths, floors, wanted) -> Iterator[np.ndarray]:
+        """The pairs in the wanted cells that may reach their query's floor."""
+        lifted = self.search.measure.lift_queries(queries, UPPER)
+        lifted[:, -1] += _SMALLEST - floors
+        for rows, first, products in self._products(lifted.astype(self._precision(queries)), depths, wanted):
+            local_rows, columns = np.divmod(_true_places(products >= 0), products.shape[1])
+            yield rows[local_rows] * len(self.ids) + self.arranged[first + columns]
+
+    def _products(self, lifted, depths, wanted, width=_VECTORS_AT_ONCE, span=None) -> Iterator[tuple]:
+        """(query rows, first arranged vector, products) for the wanted cells, in blocks that fit the cache."""
+        for visitors, end, size in zip(np.ascontiguousarray(wanted.T), np.cumsum(self.sizes), self.sizes):
+            rows, start = np.flatnonzero(visitors), end - size
+            stop = start + np.searchsorted(self.earlier_copies[start:end][:span], depths[rows].max(initial=0))
+            for first in range(start, stop, width):
+                rows = rows[depths[rows] > self.earlier_copies[first]]
+                offered = self.lifted[:, first : min(first + width, stop)].astype(lifted.dtype)
+                for block in row_blocks(len(rows), offered.shape[1]):
+                    with np.errstate(invalid="ignore"):
+                        products = lifted[rows[block]] @ offered
+                    yield rows[block], first, products
+
+    def _rank(self, queries, pending: list[np.ndarray], barred: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The best ``k`` allowed pairs of each query, in order, and their exact merits."""
+        pairs = np.sort(np.concatenate(pending))
+        if len(barred) and len(pairs):
+            places = np.minimum(np.searchsorted(pairs, barred), len(pairs) - 1)
+            pairs = np.delete(pairs, places[pairs[places] == barred])
+        rows, items = np.divmod(pairs, len(self.ids))
+        merits = np.zeros(len(pairs))
+        for block in row_blocks(len(pairs), len(self.dimensions)):
+            for query_values, item_values in zip(queries.T, self.dimensions):
+                merits[block] += self.search.measure.term(query_values[rows[block]], item_values[items[block]])
+        best = _best_entries(rows, items, merits, self.search.k)
+        return pairs[best], merits[best]
+
+    def _precision(self, queries: np.ndarray) -> type:
+        return np.float32 if max(self.largest, np.abs(queries).max()) < _LARGEST else np.float64
+
+
+def _earlier_copies(vectors: np.ndarray) -> np.ndarray:
+    """Per row, at most the number of equal rows before it. Rows are grouped by an arbitrary weighted sum."""
+    order = np.argsort((vectors * np.cos(np.arange(vectors.shape[1]))).sum(axis=1), kind="stable")
+    begins = np.append(True, (vectors[order[1:]] != vectors[order[:-1]]).any(axis=1))
+    places = np.arange(len(order))
+    copies = np.empty_like(order)
+    copies[order] = places - np.maximum.accumulate(np.where(begins, places, 0))
+    return copies
+
+
+def _true_places(mask: np.ndarray) -> np.ndarray:
+    """``np.flatnonzero`` for a mask that is almost all false, several times as fast."""
+    packed = np.packbits(mask)
+    filled = np.flatnonzero(packed != 0)
+    bits = np.flatnonzero(np.unpackbits(packed[filled]).view(bool))
+    return filled[bits >> 3] * 8 + (bits & 7)
+
+
+def _best_entries(rows: np.ndarray, ids: np.ndarray, merits: np.ndarray, k: int) -> np.ndarray:
+    """The positions of each row's best ``k`` entries, ties going to the smaller id. ``rows`` is sorted."""
+    costs, bounds = -merits, [*run_starts(rows).tolist(), len(rows)]
+    best = [start + np.lexsort((ids[start:end], costs[start:end]))[:k] for start, end in pairwise(bounds)]
+    return np.concatenate(best) if best else np.zeros(0, dtype=np.int64)
+
+
+def _lists(ids, rows: np.ndarray, matches: np.ndarray, merits: np.ndarray, n_compared: np.ndarray) -> pa.Table:
+    matches, merits = from_entries(rows, matches, len(ids)), from_entries(rows, merits, len(ids))
+    return pa.table({"id": ids, "matches": matches, "merits": merits, "n_compared": n_compared})

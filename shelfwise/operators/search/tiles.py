@@ -1,21 +1,22 @@
 """Spreading visits over tasks.
 
 A *tile* is one task's work: a block of the queries that visit a shard, and that shard's vectors. A shard that
-many queries visit is copied to many tiles, and one that is too large, because many vectors are equal, is cut
-into parts. So both sides of a tile are bounded, however skewed the vectors are.
+many queries visit is copied to many tiles, and one that is too large, because a single cell is, is cut into
+parts. So both sides of a tile are bounded, however skewed the vectors are.
 """
 
 import math
 from collections.abc import Mapping
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from shelfwise.operators.grouping import merge_partials
 from shelfwise.operators.search import index
-from shelfwise.operators.search.measures import Measure
-from shelfwise.operators.search.selection import LISTS_SCHEMA, best_in_tile, merge_lists
+from shelfwise.operators.search.routing import Search
+from shelfwise.operators.search.selection import LISTS_SCHEMA, best_in_tile
+from shelfwise.operators.skew import lookup, measured
 
 # Bounds on the queries of a tile and on the matches that it returns.
 TILE_QUERIES = 50_000
@@ -24,75 +25,75 @@ TILE_MATCHES = 4_000_000
 _MAX_TASKS = 100_000
 
 
-def search_tiles(
-    visits: DataFrame,
-    postings: DataFrame,
-    visits_per_shard: Mapping[int, int],
-    shard_sizes: Mapping[int, int],
-    measure: Measure,
-    k: int,
-    excluded: DataFrame | None = None,
-) -> DataFrame:
-    """One row of ``LISTS_SCHEMA`` per query: its ``k`` best matches in the cells that it visits.
-
-    ``excluded`` holds (id, match, shard) rows for the matches that a query must not get.
-    """
-    layout, n_tiles, is_whole = _lay_out(visits.sparkSession, visits_per_shard, shard_sizes, k)
-    tile = (F.col("first_tile") + F.col("block") * F.col("parts") + F.col("part")).alias("tile")
-
-    asked = visits.join(layout, "shard").select("*", _one_of("blocks", "id").alias("block"))
-    asked = asked.select("*", _each_of("parts").alias("part"))
-    if excluded is None:
-        asked = asked.withColumn("excluded", F.lit(None).cast("array<bigint>"))
-    else:
-        # A set holds ids from one part of one shard, so it is no larger than a tile's vectors.
-        per_part = (
-            excluded.join(layout, "shard")
-            .groupBy("id", "shard", _one_of("parts", "match").alias("part"))
-            .agg(F.collect_set("match").alias("excluded"))
+class Shards:
+    """(shard, cell, id, features) postings, ready to be searched. ``sizes`` gives the vectors per shard."""
+
+    def __init__(self, postings: DataFrame, sizes: Mapping[int, int]):
+        self._postings = postings.selectExpr("shard", "cell", "id AS match", "features AS vector")
+        self._parts = {shard: max(1, math.ceil(size / index.SHARD_ROWS)) for shard, size in sizes.items()}
+
+    @property
+    def are_whole(self) -> bool:
+        """Whether no shard is cut into parts, so that each visit gives exactly one list."""
+        return max(self._parts.values()) == 1
+
+    def exclusion_sets(self, excluded: DataFrame) -> DataFrame:
+        """(id, match) pairs as (id, shard, part, excluded). No set is larger than the vectors of one tile."""
+        sized = _with_constants(self._postings, shard=list(self._parts), parts=list(self._parts.values()))
+        places = measured(sized.selectExpr("match", "shard", "pmod(xxhash64(match), parts) AS part"), "places")
+        located = lookup(excluded.select("id", "match"), places, "match")
+        return located.groupBy("id", "shard", "part").agg(F.collect_set("match").alias("excluded"))
+
+    def visit(
+        self, visits: DataFrame, load: Mapping[int, int], search: Search, exclusion_sets: DataFrame | None
+    ) -> DataFrame:
+        """The best matches per visit and part, as rows of ``LISTS_SCHEMA``. ``load`` gives the visits per shard."""
+        spark = visits.sparkSession
+        blocks = _count_blocks(np.array(list(load.values())), search.k, spark.sparkContext.defaultParallelism)
+        parts = np.array([self._parts[shard] for shard in load], dtype=int)
+        tiles = blocks * parts
+        layout = {"shard": list(load), "blocks": blocks, "parts": parts, "first_tile": np.cumsum(tiles) - tiles}
+        n_tasks = int(np.clip(tiles.sum(), 1, _MAX_TASKS))
+
+        asked = _with_constants(visits, **layout).selectExpr(
+            "*", "pmod(xxhash64(id), blocks) AS block", "explode(sequence(0, parts - 1)) AS part"
         )
-        asked = asked.join(per_part, ["id", "shard", "part"], "left")
-    offered = postings.join(layout, "shard").select("*", _one_of("parts", "id").alias("part"))
-    offered = offered.select("*", _each_of("blocks").alias("block"))
-    offered = offered.withColumnsRenamed({"id": "match", "features": "vector"})
-
-    lists = (
-        _by_tile(asked.select(tile, "id", "features", "floor", "cells", "excluded"), n_tiles)
-        .cogroup(_by_tile(offered.select(tile, "cell", "match", "vector"), n_tiles))
-        .applyInArrow(lambda queries, items: best_in_tile(queries, items, measure, k), LISTS_SCHEMA)
-    )
-    return lists if is_whole else merge_partials(lists, "id", lambda rows: merge_lists(rows, k), LISTS_SCHEMA)
-
-
-def _lay_out(
-    spark: SparkSession, visits_per_shard: Mapping[int, int], shard_sizes: Mapping[int, int], k: int
-) -> tuple[DataFrame, int, bool]:
-    """The blocks, parts and first tile of each visited shard, the number of tiles, and whether one is all a
-    query needs. The table has no more rows than the index has cells.
-    """
-    per_core = math.ceil(sum(visits_per_shard.values()) / spark.sparkContext.defaultParallelism)
-    block_size = max(1, min(TILE_QUERIES, TILE_MATCHES // k, per_core))
-    rows, n_tiles = [], 0
-    for shard, n_visits in sorted(visits_per_shard.items()):
-        blocks = max(1, math.ceil(n_visits / block_size))
-        parts = max(1, math.ceil(shard_sizes[shard] / index.SHARD_ROWS))
-        rows.append({"shard": shard, "blocks": blocks, "parts": parts, "first_tile": n_tiles})
-        n_tiles += blocks * parts
-    schema = pa.schema({"shard": pa.int32(), "blocks": pa.int64(), "parts": pa.int64(), "first_tile": pa.int64()})
-    layout = F.broadcast(spark.createDataFrame(pa.Table.from_pylist(rows, schema)))
-    return layout, n_tiles, sum(row["parts"] for row in rows) <= 1
+        if exclusion_sets is None:
+            asked = asked.selectExpr("*", "CAST(NULL AS array<bigint>) AS excluded")
+        else:
+            asked = asked.join(exclusion_sets, ["id", "shard", "part"], "left")
+        offered = _with_constants(self._postings, **layout).selectExpr(
+            "*", "pmod(xxhash64(match), parts) AS part", "explode(sequence(0, blocks - 1)) AS block"
+        )
+        return (
+            _by_tile(asked, n_tasks, "id", "features", "floor", "home", "excluded")
+            .cogroup(_by_tile(offered, n_tasks, "cell", "match", "vector"))
+            .applyInArrow(lambda queries, items: best_in_tile(queries, items, search), LISTS_SCHEMA)
+        )
+
 
+def _count_blocks(load: np.ndarray, k: int, n_cores: int) -> np.ndarray:
+    """Per shard, enough blocks of queries to keep tiles within their bounds and all cores busy."""
+    to_fit = np.ceil(load / max(1, min(TILE_QUERIES, TILE_MATCHES // k)))
+    to_spread = np.minimum(load, np.round(n_cores * load / max(load.sum(), 1)))
+    return np.maximum(1, np.maximum(to_fit, to_spread)).astype(int)
 
-def _one_of(count: str, key: str) -> Column:
-    return F.pmod(F.xxhash64(key), F.col(count))
 
+def _with_constants(rows: DataFrame, shard: list[int], **per_shard) -> DataFrame:
+    """The rows of the listed shards, with a number per shard in each named column.
 
-def _each_of(count: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    The broadcast table has no more rows than an index has cells.
+    """
+    if len(shard) == 1:
+        constants = (f"{values[0]}L AS {name}" for name, values in per_shard.items())
+        return rows.where(f"shard = {shard[0]}").selectExpr("*", *constants)
+    columns = {name: pa.array(values, pa.int64()) for name, values in per_shard.items()}
+    table = rows.sparkSession.createDataFrame(pa.table({"shard": pa.array(shard, pa.int32()), **columns}))
+    return rows.join(F.broadcast(table), "shard")
 
 
-def _by_tile(rows: DataFrame, n_tiles: int):
+def _by_tile(rows: DataFrame, n_tasks: int, *columns: str) -> GroupedData:
     """Deal the tiles out to tasks in turn. Hashing would give some tasks several tiles and others none."""
-    n_tasks = max(1, min(n_tiles, _MAX_TASKS))
-    dealt = rows.withColumn("task", (F.col("tile") % n_tasks).cast("int"))
+    tile = "first_tile + block * parts + part"
+    dealt = rows.selectExpr(f"{tile} AS tile", f"int(({tile}) % {n_tasks}) AS task", *columns)
     return dealt.repartitionById(n_tasks, "task").groupBy("task", "tile")

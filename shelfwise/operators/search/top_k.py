@@ -5,34 +5,30 @@ Queries and items are (id, features) tables with distinct ids. A search returns
 (id, match) pairs that must not be returned; they are removed before the cut to ``k``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.grouping import top_k
+from shelfwise.operators.grouping import merge_partials, top_k
 from shelfwise.operators.search import index as indexing
 from shelfwise.operators.search.measures import Measure
-from shelfwise.operators.search.routing import all_visits, broadcast_cells, first_visits
-from shelfwise.operators.search.tiles import search_tiles
-from shelfwise.operators.skew import lookup, measured, use_all_cores
+from shelfwise.operators.search.routing import NO_FLOOR, Search, further_visits, home_visits
+from shelfwise.operators.search.selection import LISTS_SCHEMA, merge_lists
+from shelfwise.operators.search.tiles import Shards
 from shelfwise.sources.scratch import materialize
 
 # Up to this many comparisons, making them all is quicker than building an index to avoid some.
-FLAT_COMPARISONS = 4_000_000_000
-
-_NO_FLOOR = float("-inf")
+FLAT_COMPARISONS = 20_000_000_000
 
 
 def search_exact(
     queries: DataFrame, items: DataFrame, measure: Measure, k: int, excluded: DataFrame | None = None
 ) -> DataFrame:
     """The true top ``k``. Large inputs go through an index that skips only cells which cannot matter."""
-    _check(k)
-    n_queries, n_items = queries.count(), items.count()
+    search, n_queries, n_items = Search(measure, k), queries.count(), items.count()
     if n_items <= indexing.SHARD_ROWS and n_queries * n_items <= FLAT_COMPARISONS:
-        return _search_flat(queries, n_queries, items, n_items, measure, k, excluded)
-    if excluded is None:
-        # Equal vectors tie, so only the k smallest ids among them can be on any list.
-        items = top_k(items, ["features"], [F.asc("id")], k).drop("rank")
+        return _search_flat(queries, n_queries, items, n_items, search, excluded)
     return search_index(queries, indexing.build_index(items, seed=0), measure, k, 1.0, excluded)
 
 
@@ -46,54 +42,52 @@ def search_index(
 ) -> DataFrame:
     """Search an index. ``effort`` 1 is exact; less skips more cells and may miss some of the best matches.
 
-    At any effort the merits are exact, and a list is full unless the index holds too few vectors. A first pass
-    over each query's best cells finds a floor under its k-th merit; the second visits what may reach it.
+    At any effort the merits are exact, and a list is full unless the index holds too few vectors. A query first
+    searches its home shard. The k-th merit found there decides which other shards are worth a visit.
     """
-    _check(k, effort)
-    if not len(index.cells.numbers):
-        return _search_flat(queries, queries.count(), index.postings, 0, measure, k, None)
-    cells = broadcast_cells(queries.sparkSession, index.cells)
-    shard_sizes = index.cells.shard_sizes()
-    queries = use_all_cores(queries.select("id", "features"))
-    if excluded is not None:
-        excluded = materialize(_locate(excluded, index.postings), "excluded")
-
-    def search(visits: DataFrame) -> DataFrame:
-        if len(shard_sizes) == 1:
-            load = {0: queries.count()}
-        else:
-            visits = materialize(visits, "visits")
-            load = dict(visits.groupBy("shard").count().collect())
-        return search_tiles(visits, index.postings, load, shard_sizes, measure, k, excluded)
-
-    first = search(first_visits(queries.withColumn("floor", F.lit(_NO_FLOOR)), cells, measure, k))
-    floors = first.select("id", F.coalesce(F.get("merits", k - 1), F.lit(_NO_FLOOR)).alias("floor"))
-    return search(all_visits(queries.join(floors, "id"), cells, measure, k, effort))
+    search = Search(measure, k, effort, queries.sparkSession.sparkContext.broadcast(vars(index.cells)))
+    sizes = index.cells.shard_sizes()
+    if not sizes:
+        return _search_flat(queries, queries.count(), index.postings, 0, Search(measure, k), None)
+    shards = _without_spare_copies(index, k) if excluded is None else Shards(index.postings, sizes)
+    barred = None if excluded is None else shards.exclusion_sets(excluded)
+    homes = home_visits(queries.select("id", "features"), search)
 
+    def merged(lists: DataFrame) -> DataFrame:
+        return merge_partials(lists, "id", partial(merge_lists, k=k), LISTS_SCHEMA)
 
-def _search_flat(
-    queries: DataFrame,
-    n_queries: int,
-    items: DataFrame,
-    n_items: int,
-    measure: Measure,
-    k: int,
-    excluded: DataFrame | None,
-) -> DataFrame:
-    """Treat all items as the one cell of one shard."""
-    postings = items.withColumns({"shard": F.lit(0), "cell": F.lit(0)})
-    visits = queries.withColumns({"floor": F.lit(_NO_FLOOR), "shard": F.lit(0), "cells": F.array(F.lit(0))})
-    located = None if excluded is None else _locate(excluded, postings)
-    return search_tiles(visits, postings, {0: n_queries}, {0: n_items}, measure, k, located)
+    if len(sizes) == 1:
+        lists = shards.visit(homes, {0: queries.count()}, search, barred)
+        return lists if shards.are_whole else merged(lists)
 
+    def visit(visits: DataFrame) -> DataFrame:
+        return shards.visit(visits, dict(visits.groupBy("shard").count().collect()), search, barred)
 
-def _locate(excluded: DataFrame, postings: DataFrame) -> DataFrame:
-    shard_of_item = measured(postings.select(F.col("id").alias("match"), "shard"), "shards")
-    return lookup(excluded.select("id", "match"), shard_of_item, "match")
+    barred = None if barred is None else materialize(barred, "exclusions")
+    homes = materialize(homes, "home-visits")
+    at_home = materialize(visit(homes) if shards.are_whole else merged(visit(homes)), "home-lists")
+    floors = at_home.select("id", F.coalesce(F.get("merits", k - 1), F.lit(NO_FLOOR)).alias("floor"))
+    further = materialize(further_visits(homes.drop("floor").join(floors, "id"), search), "further-visits")
+    return merged(at_home.unionByName(visit(further)))
 
 
-def _check(k: int, effort: float = 1.0) -> None:
-    if k < 1:
-        raise ValueError(f"k must be at least 1, not {k}")
-    if not 0 <= effort <= 1:
-        raise ValueError(f"effort must lie between 0 and 1, not {effort}")
+def _search_flat(
+    queries: DataFrame, n_queries: int, items: DataFrame, n_items: int, search: Search, excluded: DataFrame | None
+) -> DataFrame:
+    """Treat all items as the one cell of one shard."""
+    shards = Shards(items.selectExpr("0 AS shard", "0 AS cell", "id", "features"), {0: n_items})
+    visits = queries.selectExpr("id", "features", f"double('{NO_FLOOR}') AS floor", "0 AS home", "0 AS shard")
+    return shards.visit(visits, {0: n_queries}, search, None if excluded is None else shards.exclusion_sets(excluded))
+
+
+def _without_spare_copies(index: indexing.VectorIndex, k: int) -> Shards:
+    """Thin out oversized shards. Equal vectors tie, so only the ``k`` smallest ids among them can be listed."""
+    sizes = index.cells.shard_sizes()
+    oversized = [shard for shard, size in sizes.items() if size > indexing.SHARD_ROWS]
+    if not oversized:
+        return Shards(index.postings, sizes)
+    is_oversized = F.col("shard").isin(oversized)
+    thinned = top_k(index.postings.where(is_oversized), ["features"], [F.asc("id")], k).drop("rank")
+    thinned = materialize(thinned, "thinned-postings")
+    sizes.update(thinned.groupBy("shard").count().collect())
+    return Shards(index.postings.where(~is_oversized).unionByName(thinned), sizes)

@@ -1,5 +1,7 @@
 """Jobs that explore the learned space: genres, neighbours, clusters and two-dimensional maps."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,12 +9,21 @@ from shelfwise.defaults import NEIGHBOURS, SEARCH_EFFORT, SEED
 from shelfwise.functions.genres import top_genre, top_votes
 from shelfwise.functions.vectors import spread
 from shelfwise.operators.clustering import cluster_vectors
-from shelfwise.operators.genres import favourite_genres, genre_labels, labelled_vectors, newest_documents
+from shelfwise.operators.genres import (
+    favourite_genres,
+    genre_labels,
+    genre_pairs,
+    labelled_vectors,
+    newest_documents,
+    with_genre,
+)
 from shelfwise.operators.model import rank_of
-from shelfwise.operators.neighbours import neighbour_graph, neighbour_lists
+from shelfwise.operators.neighbours import neighbour_graph, neighbour_lists, neighbour_overlap
 from shelfwise.operators.projection import Plane, project, with_grid_bins
 from shelfwise.operators.sampling import sample_exactly
+from shelfwise.operators.sheet import Sheet
 from shelfwise.plans.inputs import Inputs
+from shelfwise.session import side_by_side
 from shelfwise.sources import store
 from shelfwise.sources.genre_json import read_genre_json
 from shelfwise.sources.scratch import materialize
@@ -22,12 +33,15 @@ __all__ = [
     "book_neighbours_approximate",
     "book_neighbours_exact",
     "cluster_book_factors",
+    "cluster_genre_profile",
+    "compare_book_maps",
     "dominant_genre",
     "genre_density_grid",
     "label_book_factors",
     "map_books_by_genre",
     "neighbour_genre_mix",
     "project_books_and_users",
+    "unfold_book_map",
     "user_favourite_genre",
 ]
 
@@ -68,12 +82,7 @@ def neighbour_genre_mix(spark: SparkSession, data_dir: str, *, k: int = NEIGHBOU
     """Measure how well genres separate: per genre, the genres of its books' nearest labelled neighbours."""
     inputs = Inputs(spark, data_dir)
     books = materialize(labelled_vectors(inputs.books, inputs.genre_labels), "labelled-books")
-    labels = books.select("id", "genre")
-    edges = neighbour_lists(books, k).join(labels, "id").select("genre", F.inline("neighbours"))
-    # Counting first leaves a few rows per neighbour, even for a book that is everybody's neighbour.
-    pointed_at = edges.groupBy("genre", "neighbour_id").count()
-    labelled = pointed_at.join(labels.toDF("neighbour_id", "neighbour_genre"), "neighbour_id")
-    mix = labelled.groupBy("genre", "neighbour_genre").agg(F.sum("count").alias("n_pairs"))
+    mix = genre_pairs(neighbour_lists(books, k), books)
     return mix.withColumn("share", F.col("n_pairs") / F.sum("n_pairs").over(Window.partitionBy("genre")))
 
 
@@ -82,6 +91,21 @@ def cluster_book_factors(spark: SparkSession, data_dir: str, *, n_clusters: int
     return cluster_vectors(Inputs(spark, data_dir).books, n_clusters, seed).withColumnRenamed("id", "book_id")
 
 
+def cluster_genre_profile(spark: SparkSession, data_dir: str, *, n_clusters: int = 10, seed: int = SEED) -> DataFrame:
+    """Name the clusters by their genres: each genre's books, its share of the cluster, and its lift.
+
+    ``lift`` is that share over the genre's share of the whole catalogue, so above 1 the genre marks the cluster.
+    """
+    inputs = Inputs(spark, data_dir)
+    members = cluster_vectors(inputs.books, n_clusters, seed).withColumnRenamed("id", "book_id")
+    counts = with_genre(members, inputs.genre_labels).groupBy("cluster_no", "genre").agg(F.count("*").alias("n_books"))
+    in_cluster, in_genre, in_all = (
+        F.sum("n_books").over(Window.partitionBy(*keys)) for keys in (["cluster_no"], ["genre"], [])
+    )
+    share = F.col("n_books") / in_cluster
+    return counts.withColumns({"share": share, "lift": share / (in_genre / in_all)})
+
+
 def project_books_and_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place all books and users on the plane of the book vectors' two principal components."""
     model = Inputs(spark, data_dir).model
@@ -105,3 +129,39 @@ def map_books_by_genre(
     drawn = sample_exactly(materialize(labelled_vectors(inputs.books, labels), "labelled-books"), "id", size, seed)
     points = project(drawn, Plane.fit(drawn)).withColumnRenamed("id", "book_id")
     return store.publish(points, f"{workspace_or_scratch(spark, workspace)}/book_map", {"size": size, "seed": seed})
+
+
+def unfold_book_map(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:
+    """Store (book_id, genre, x, y) for all books on a curved sheet, which parts genres that a plane overlays."""
+    inputs = Inputs(spark, data_dir)
+    points = project(inputs.books, Sheet.fit(inputs.books)).withColumnRenamed("id", "book_id")
+    labelled = with_genre(points, inputs.genre_labels).select("book_id", "genre", "x", "y")
+    return store.publish(labelled, f"{workspace_or_scratch(spark, workspace)}/unfolded_book_map")
+
+
+def compare_book_maps(spark: SparkSession, data_dir: str, *, k: int = NEIGHBOURS) -> DataFrame:
+    """Tell how far a map of the labelled books can be trusted, for the plane, the sheet and the learned space.
+
+    ``neighbours_kept`` is the mean share of a book's ``k`` nearest neighbours that stay so on the map, and
+    ``same_genre_share`` is the share of its neighbours on the map that have its genre.
+    """
+    inputs = Inputs(spark, data_dir)
+    books = materialize(labelled_vectors(inputs.books, inputs.genre_labels), "labelled-books")
+    true_lists = materialize(neighbour_lists(books, k), "neighbours")
+    surfaces = {"learned_space": None, "plane": Plane, "sheet": Sheet}
+
+    def assess(layout: str) -> DataFrame:
+        lists = true_lists
+        if surface := surfaces[layout]:
+            points = project(books, surface.fit(books)).select("id", F.array("x", "y").alias("features"))
+            lists = materialize(neighbour_lists(materialize(points, "points"), k), "neighbours")
+        kept = neighbour_overlap(lists, true_lists).select("overlap")
+        same = F.when(F.col("genre") == F.col("neighbour_genre"), F.col("n_pairs")).otherwise(0)
+        return kept.unionByName(genre_pairs(lists, books), allowMissingColumns=True).agg(
+            F.lit(layout).alias("layout"),
+            F.count("overlap").alias("n_books"),
+            F.avg("overlap").alias("neighbours_kept"),
+            (F.sum(same) / F.sum("n_pairs")).alias("same_genre_share"),
+        )
+
+    return reduce(DataFrame.unionByName, side_by_side(spark, assess, surfaces))

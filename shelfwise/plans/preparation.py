@@ -11,7 +11,7 @@ from shelfwise.operators.dense_core import dense_core
 from shelfwise.operators.feedback import index_map, matrix_indices, strengths_of, with_indices
 from shelfwise.operators.genres import with_genre
 from shelfwise.operators.sampling import smallest_sample
-from shelfwise.operators.splitting import active_histories, is_odd_row, of_seen_books
+from shelfwise.operators.splitting import active_histories, cohort, is_odd_row, of_seen_books
 from shelfwise.plans import stages
 from shelfwise.plans.inputs import Inputs
 from shelfwise.sources import store
@@ -20,6 +20,7 @@ from shelfwise.sources.workspace import Dataset, workspace_or_scratch
 
 __all__ = [
     "alternate_history_halves",
+    "assign_user_cohorts",
     "dense_rating_core",
     "downsample_users",
     "drop_unseen_books",
@@ -67,6 +68,20 @@ def split_train_val_test(
     return stages.split(spark, dataset.folder, seed=seed, source=table_path(data_dir, "interactions"))
 
 
+def assign_user_cohorts(
+    spark: SparkSession, data_dir: str, *, seed: int = SEED, min_ratings: int = MIN_RATINGS
+) -> DataFrame:
+    """List the active users with the cohort that the split gives them and the ratings that it holds out.
+
+    This takes one aggregation, so a seed can be checked, for instance for a very heavy user landing in
+    validation, before the log is split.
+    """
+    per_user = Inputs(spark, data_dir).ratings.groupBy("user_id").agg(F.count("*").alias("n_ratings"))
+    active = per_user.where(F.col("n_ratings") >= min_ratings).select("user_id", cohort(seed).alias("cohort"), "n_ratings")
+    held_out = "CASE cohort WHEN 'val' THEN (n_ratings + 1) div 2 WHEN 'test' THEN n_ratings div 2 ELSE 0 END"
+    return active.withColumn("n_held_out", F.expr(held_out))
+
+
 def alternate_history_halves(spark: SparkSession, data_dir: str, *, min_ratings: int = MIN_RATINGS) -> DataFrame:
     """Hold out every other rating of every active user, for evaluating on all users and not on a cohort."""
     return active_histories(Inputs(spark, data_dir).ratings, min_ratings).withColumn("held_out", is_odd_row())

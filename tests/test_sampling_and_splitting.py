@@ -137,3 +137,10 @@ def test_the_dense_core_follows_a_long_cascade(spark):
     chain = [(link, link + step, 4) for link in range(12) for step in (0, 1)]
     core = dense_core(spark.createDataFrame(solid + chain, RATINGS_SCHEMA), min_ratings=2)
     assert sorted(sorted_rows(core)) == sorted(solid)
+
+
+def test_cohorts_foretell_the_split(spark, hostile):
+    held_out = F.when(F.col("split") != "train", F.col("split"))
+    per_user = preparation.split_train_val_test(spark, hostile).groupBy("user_id")
+    expected = per_user.agg(F.coalesce(F.max(held_out), F.lit("train")), F.count("*"), F.count(held_out))
+    assert_same_rows(preparation.assign_user_cohorts(spark, hostile), expected)

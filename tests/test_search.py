@@ -10,6 +10,7 @@ from hypothesis.extra.numpy import arrays
 from shelfwise.functions.arrays import from_matrix
 from shelfwise.operators.recommending import BookIndex, best_books
 from shelfwise.operators.search import EUCLIDEAN, INNER_PRODUCT, build_index, search_exact, search_index
+from shelfwise.operators.search.routing import Search
 from shelfwise.operators.search.selection import best_in_tile
 from shelfwise.plans import evaluation_sql, exploration, fast_search
 from shelfwise.plans.inputs import Inputs
@@ -52,11 +53,11 @@ def awkward_vectors(n: int, seed: int) -> np.ndarray:
 @both_measures
 @settings(max_examples=150, deadline=None, derandomize=True, database=None)
 @given(data=st.data())
-def test_a_tile_keeps_the_true_best_of_the_visited_cells(measure, data):
-    values = st.sampled_from([0.0, 1.0, -1.0, 0.5]) | st.floats(-1e6, 1e6, width=32)
+def test_a_tile_keeps_the_true_best_of_any_finite_vectors(measure, data):
+    scale = data.draw(st.sampled_from([-100, -60, 0, 20, 49, 127]))
+    values = st.sampled_from([0.0, 1.0, -1.0, 0.5]) | st.floats(-(2.0**scale), 2.0**scale, width=32)
     queries = data.draw(arrays(np.float32, st.tuples(st.integers(1, 5), st.just(3)), elements=values))
     items = data.draw(arrays(np.float32, st.tuples(st.integers(1, 80), st.just(3)), elements=values))
-    cells = data.draw(arrays(np.int32, len(items), elements=st.integers(0, 2)))
     barred = [sorted(data.draw(st.sets(st.integers(0, len(items) - 1)))) for _ in queries]
     k = data.draw(st.integers(1, 6))
 
@@ -64,14 +65,12 @@ def test_a_tile_keeps_the_true_best_of_the_visited_cells(measure, data):
         "id": np.arange(len(queries)),
         "features": from_matrix(queries),
         "floor": np.full(len(queries), -np.inf),
-        "cells": pa.array([[0, 2]] * len(queries), pa.list_(pa.int32())),
         "excluded": pa.array(barred, pa.list_(pa.int64())),
     }
-    offered = {"cell": cells, "match": np.arange(len(items)), "vector": from_matrix(items)}
-    lists = best_in_tile(pa.table(visits), pa.table(offered), measure, k)
+    offered = {"cell": np.zeros(len(items)), "match": np.arange(len(items)), "vector": from_matrix(items)}
+    lists = best_in_tile(pa.table(visits), pa.table(offered), Search(measure, k))
 
-    unvisited = np.flatnonzero(cells == 1).tolist()
-    out_of_reach = {(query, item) for query, own in enumerate(barred) for item in own + unvisited}
+    out_of_reach = {(query, item) for query, own in enumerate(barred) for item in own}
     expected = true_lists(true_merits(measure, queries, items), k, out_of_reach)
     assert lists["matches"].to_pylist() == list(expected.values())
 
