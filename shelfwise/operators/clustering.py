@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.vectors import distance, elementwise
 from shelfwise.operators.centres import assign_to_centres
-from shelfwise.operators.skew import shuffle_partitions
 
 _MAX_ITERATIONS = 25
+_VECTORS_PER_TASK = 50_000
+_MAX_TASKS = 10_000
 
 
 def cluster_vectors(vectors: DataFrame, n_clusters: int, seed: int) -> DataFrame:
@@ -20,9 +21,10 @@ def cluster_vectors(vectors: DataFrame, n_clusters: int, seed: int) -> DataFrame
     0 in the order of their smallest id.
     """
     vectors = vectors.select("id", "features")
-    if vectors.isEmpty():
+    n_vectors = vectors.count()
+    if not n_vectors:
         return vectors.select("id", F.lit(0).alias("cluster_no"), F.lit(0.0).alias("distance"))
-    centres = _fit_centres(vectors, n_clusters, seed)
+    centres = _fit_centres(vectors, n_vectors, n_clusters, seed)
     rank = centres.shape[1]
     while True:
         assigned = assign_to_centres(vectors, centres)
@@ -46,9 +48,10 @@ def cluster_vectors(vectors: DataFrame, n_clusters: int, seed: int) -> DataFrame
     return members.select("id", "cluster_no", distance("features", "mean", rank).alias("distance"))
 
 
-def _fit_centres(vectors: DataFrame, n_clusters: int, seed: int) -> np.ndarray:
+def _fit_centres(vectors: DataFrame, n_vectors: int, n_clusters: int, seed: int) -> np.ndarray:
     """MLlib draws its start by partition and position, so the rows are put into a fixed arrangement first."""
-    arranged = vectors.repartition(shuffle_partitions(vectors.sparkSession), "id").sortWithinPartitions("id")
+    n_tasks = min(_MAX_TASKS, 1 + n_vectors // _VECTORS_PER_TASK)
+    arranged = vectors.repartition(n_tasks, "id").sortWithinPartitions("id")
     points = arranged.select(array_to_vector("features").alias("features"))
     fitted = KMeans(k=max(n_clusters, 2), seed=seed, maxIter=_MAX_ITERATIONS, tol=0.0).fit(points)
     return np.array(fitted.clusterCenters())[:n_clusters]

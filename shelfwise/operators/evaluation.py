@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfwise.defaults import LIKED_STARS
 from shelfwise.functions import ranking
 from shelfwise.functions.ratings import has_both_ids, is_liked
-from shelfwise.operators.feedback import liked_pairs
+from shelfwise.operators.feedback import liked_pairs, of_users
 from shelfwise.operators.model import FactorModel
 from shelfwise.operators.recommending import best_books, shortened
 from shelfwise.operators.skew import lookup
@@ -32,6 +32,8 @@ def lists_to_evaluate(
     exclude: DataFrame | None = None,
 ) -> DataFrame:
     """The true top ``k`` of each user in ``rows`` who has a vector, less the books below ``min_score``."""
+    if exclude is not None:
+        exclude = of_users(exclude, rows)
     return shortened(best_books(model.users_among(rows), model.books, k, exclude), min_score=min_score)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.ratings import has_both_ids, is_liked, is_rated, is_set
 from shelfwise.operators.numbering import number_globally
-from shelfwise.operators.skew import lookup
+from shelfwise.operators.skew import lookup, measured
 
 SIDES = ("user", "book")
 PAIR = ("user_id", "book_id")
@@ -21,6 +21,12 @@ def liked_pairs(ratings: DataFrame, *by: str) -> DataFrame:
     return ratings.where(has_both_ids() & is_liked()).select(*by, *PAIR).distinct()
 
 
+def of_users(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows whose user also occurs in ``others``."""
+    users = measured(others.select("user_id").distinct(), "users")
+    return lookup(rows, users, "user_id", "left_semi").select(*rows.columns)
+
+
 def strengths_of(log: DataFrame, shelved: float = 1.0, read: float = 1.0, reviewed: float = 1.0) -> DataFrame:
     """One implicit-feedback strength per pair: the sum of the weights of what the user did with the book."""
     pairs = (

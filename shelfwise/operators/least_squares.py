@@ -9,21 +9,27 @@ The sums of a target are one array: the upper triangle of ``sum(weight * y y')``
 """
 
 from collections.abc import Iterator
-from functools import cached_property, partial
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.arrays import from_matrix, run_starts, to_matrix
-from shelfwise.operators.grouping import SUMS_SCHEMA, add_up
-from shelfwise.operators.skew import HotKeys, find_hot_keys, is_small, lookup, shuffle_partitions
+from shelfwise.functions.arrays import from_matrix, row_blocks, run_starts, to_entries, to_matrix
+from shelfwise.operators.grouping import SUMS_SCHEMA, TableFunction, add_up
+from shelfwise.operators.skew import HotKeys, find_hot_keys, is_small, lookup
 from shelfwise.sources.scratch import materialize
 
 _SOLVED_SCHEMA = "id bigint, n_rows bigint, features array<double>"
 _OTHER_SIDE = {"user": "book", "book": "user"}
 
+# The rows of a block, and the fewest that are worth a task of their own.
+_BLOCK_ROWS = 2_000_000
+_MIN_BLOCK_ROWS = 40_000
+_MAX_BLOCKS = 100_000
+
 
 def star_feedback(ratings: DataFrame) -> DataFrame:
     """Ratings as (user_id, book_id, weight, value) feedback."""
@@ -31,87 +37,96 @@ def star_feedback(ratings: DataFrame) -> DataFrame:
     return ratings.select("user_id", "book_id", F.lit(1.0).alias("weight"), value)
 
 
-class SideFitter:
-    """Feedback arranged for fitting the vectors of one side, as often as the other side's change."""
+class SideEquations:
+    """Feedback arranged for summing up one side's equations, as often as the other side's vectors change.
+
+    Targets are dealt out to blocks, a hot one to many. The rows that a block has for one fixed vector are kept
+    together as a *bundle*, so that the vector travels once per block and not once per row.
+    """
 
-    def __init__(self, feedback: DataFrame, side: str, rank: int, reg: float):
-        if reg <= 0:
-            raise ValueError(f"reg must be positive for every vector to be determined, not {reg}")
-        self._target, self._source = f"{side}_id", f"{_OTHER_SIDE[side]}_id"
-        self._rank, self._reg = rank, reg
-        self._hot_targets = find_hot_keys(feedback, [self._target])
-        self._rows = materialize(self._by_target(feedback), f"feedback-by-{side}")
+    def __init__(self, feedback: DataFrame, side: str):
+        rows = feedback.selectExpr(f"{side}_id AS target", f"{_OTHER_SIDE[side]}_id AS id", "weight", "value")
+        n_rows, n_cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+        self._n_blocks = min(_MAX_BLOCKS, 1 + max(n_rows // _BLOCK_ROWS, min(n_cores - 1, n_rows // _MIN_BLOCK_ROWS)))
+        self._rows = rows
 
-    def fit(self, fixed: DataFrame, shared_gram: np.ndarray | None = None) -> DataFrame:
-        """(id, n_rows, features) for each target that has a row whose other end is in ``fixed``.
+        salt = find_hot_keys(rows, ["target"]).salt(rows, 16 * self._n_blocks)
+        blocks = rows.withColumn("block", F.pmod(F.hash("target", salt), F.lit(self._n_blocks)))
+        links = F.collect_list(F.struct("target", "weight", "value")).alias("links")
+        bundles = blocks.repartitionById(self._n_blocks, "block").groupBy("block", "id").agg(links)
+        self._bundles = materialize(bundles.select("block", "id", "links.target", "links.weight", "links.value"), side)
 
-        ``shared_gram`` is added to every target's quadratic term.
-        """
-        vectors = fixed.selectExpr(f"id AS {self._source}", "features AS fixed")
-        if is_small(vectors):
-            joined = self._rows.join(F.broadcast(vectors), self._source)
+    def partial_sums(self, fixed: DataFrame) -> DataFrame:
+        """Rows of ``SUMS_SCHEMA``, mostly one per target, over the feedback whose other end is in ``fixed``."""
+        if is_small(fixed):
+            joined = self._bundles.join(F.broadcast(fixed), "id")
         else:
-            # The join scatters each target's rows, and rows are cheaper to bring back together than their sums.
-            joined = self._by_target(lookup(self._rows, vectors, self._source, hot=self._hot_sources))
-        rows = joined.selectExpr(f"{self._target} AS id", "weight", "value", "fixed")
-        solve = partial(_solve, rank=self._rank, reg=self._reg, shared_gram=shared_gram)
-        return add_up(rows.mapInArrow(_sum_batches, SUMS_SCHEMA), _SOLVED_SCHEMA, finish=solve)
+            joined = lookup(self._bundles, fixed, "id", hot=self._hot_fixed).repartitionById(self._n_blocks, "block")
+        return joined.drop("id", "block").mapInArrow(_sum_bundles, SUMS_SCHEMA)
 
     @cached_property
-    def _hot_sources(self) -> HotKeys:
-        return find_hot_keys(self._rows, [self._source])
-
-    def _by_target(self, rows: DataFrame) -> DataFrame:
-        salted = rows.withColumn("_salt", self._hot_targets.salt(rows))
-        spread = salted.repartition(shuffle_partitions(rows.sparkSession), self._target, "_salt")
-        return spread.sortWithinPartitions(self._target).drop("_salt")
-
-
-def rating_sums(vector: str, rank: int) -> Column:
-    """The sums for star ratings as an aggregate expression, which a stream can keep as state."""
-    moments = [f"sum(double(rating) * {vector}[{i}])" for i in range(rank)]
-    return F.expr(f"array({', '.join(_product_sums(vector, rank) + moments)})")
+    def _hot_fixed(self) -> HotKeys:
+        return find_hot_keys(self._rows, ["id"])
 
 
-def solve_sums(sums: DataFrame, rank: int, reg: float) -> DataFrame:
-    """Turn (id, n_rows, sums) into (id, n_rows, features)."""
+def solve(partial_sums: DataFrame, rank: int, reg: float, shared_gram: np.ndarray | None = None) -> DataFrame:
+    """(id, n_rows, features) per target. ``shared_gram`` is added to every target's quadratic term."""
+    solution = _solver(rank, reg, shared_gram)
+    return add_up(partial_sums, _SOLVED_SCHEMA, finish=lambda totals: solution(totals).drop_columns("sums"))
 
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _solve(pa.Table.from_batches([batch]), rank, reg, None).to_batches()
 
-    return sums.mapInArrow(solve, _SOLVED_SCHEMA)
+def solve_keeping_sums(partial_sums: DataFrame, rank: int, reg: float) -> DataFrame:
+    """(id, n_rows, sums, features) per target, so that later feedback can be added to the sums."""
+    return add_up(partial_sums, f"{SUMS_SCHEMA}, features array<double>", finish=_solver(rank, reg, None))
 
 
 def gram_matrix(vectors: DataFrame, rank: int) -> np.ndarray:
     """``sum(y y')`` over all ``features`` of a table."""
-    triangle = vectors.selectExpr(f"array({', '.join(_product_sums('features', rank))})").first()[0]
-    return _symmetric(np.array([[total or 0.0 for total in triangle]]), rank)[0]
+    products = (f"zeroifnull(sum(double(features[{i}]) * features[{j}]))" for i, j in zip(*np.triu_indices(rank)))
+    return _symmetric(np.array(vectors.selectExpr(f"array({', '.join(products)})").first()), rank)[0]
 
 
-def _product_sums(vector: str, rank: int) -> list[str]:
-    return [f"sum(double({vector}[{i}]) * {vector}[{j}])" for i, j in zip(*np.triu_indices(rank))]
-
-
-def _sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sums over each run of rows with the same target."""
+def _sum_bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum per target over about a block's worth of bundles at a time."""
+    held, n_links = [], 0
     for batch in batches:
-        ids, dimensions = np.asarray(batch["id"]), np.ascontiguousarray(to_matrix(batch["fixed"]).T)
-        starts = run_starts(ids)
-        weighted = dimensions * np.asarray(batch["weight"])
+        held.append(batch)
+        n_links += len(batch["target"].values)
+        if n_links > 2 * _BLOCK_ROWS:
+            yield from _sums_per_target(pa.Table.from_batches(held))
+            held, n_links = [], 0
+    if held:
+        yield from _sums_per_target(pa.Table.from_batches(held))
+
+
+def _sums_per_target(bundles: pa.Table) -> Iterator[pa.RecordBatch]:
+    fixed = to_matrix(bundles["features"])
+    bundle_of_link, targets = to_entries(bundles["target"])
+    weights, values = (np.asarray(pc.list_flatten(bundles[name])) for name in ("weight", "value"))
+    by_target = np.argsort(targets)
+    for block in row_blocks(len(targets), fixed.shape[1]):
+        links = by_target[block]
+        ids, dimensions = targets[links], np.ascontiguousarray(fixed.take(bundle_of_link[links], axis=0).T)
+        starts, weighted = run_starts(ids), dimensions * weights[links]
         sums = [np.add.reduceat(dimensions[i:] * weighted[i], starts, axis=1) for i in range(len(dimensions))]
-        sums.append(np.add.reduceat(dimensions * np.asarray(batch["value"]), starts, axis=1))
+        sums.append(np.add.reduceat(dimensions * values[links], starts, axis=1))
         n_rows = np.diff(starts, append=len(ids))
         yield pa.record_batch({"id": ids[starts], "n_rows": n_rows, "sums": from_matrix(np.vstack(sums).T)})
 
 
-def _solve(targets: pa.Table, rank: int, reg: float, shared_gram: np.ndarray | None) -> pa.Table:
-    sums, n_rows = to_matrix(targets["sums"]), np.asarray(targets["n_rows"])
-    quadratic = _symmetric(sums[:, :-rank], rank) + reg * n_rows[:, None, None] * np.eye(rank)
-    if shared_gram is not None:
-        quadratic += shared_gram
-    vectors = np.linalg.solve(quadratic, sums[:, -rank:, None])[:, :, 0]
-    return pa.table({"id": targets["id"], "n_rows": n_rows, "features": from_matrix(vectors)})
+def _solver(rank: int, reg: float, shared_gram: np.ndarray | None) -> TableFunction:
+    if reg <= 0:
+        raise ValueError(f"reg must be positive for every vector to be determined, not {reg}")
+
+    def with_solution(totals: pa.Table) -> pa.Table:
+        sums, n_rows = to_matrix(totals["sums"]), np.asarray(totals["n_rows"])
+        quadratic = _symmetric(sums, rank) + reg * n_rows[:, None, None] * np.eye(rank)
+        if shared_gram is not None:
+            quadratic += shared_gram
+        vectors = np.linalg.solve(quadratic, sums[:, -rank:, None])[:, :, 0]
+        return totals.append_column("features", from_matrix(vectors))
+
+    return with_solution
 
 
 def _symmetric(triangles: np.ndarray, rank: int) -> np.ndarray:

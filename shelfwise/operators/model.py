@@ -19,11 +19,6 @@ def rank_of(vectors: DataFrame) -> int:
     return first[0] if first else RANK
 
 
-def vectors_as(vectors: DataFrame, side: str) -> DataFrame:
-    """An (id, features) table as (``<side>_id``, ``<side>_features``), ready to be joined."""
-    return vectors.select(F.col("id").alias(f"{side}_id"), F.col("features").alias(f"{side}_features"))
-
-
 @dataclass(frozen=True)
 class FactorModel:
     """Two (id, features) tables, and the settings they were made with."""
@@ -43,8 +38,8 @@ class FactorModel:
         A row whose user or book has no vector is dropped, or kept with a null score if ``keep_cold``.
         """
         how = "left" if keep_cold else "inner"
-        joined = lookup(pairs, vectors_as(self.books, "book"), "book_id", how)
-        joined = lookup(joined, vectors_as(self.users, "user"), "user_id", how)
+        joined = lookup(pairs, self.books.selectExpr("id AS book_id", "features AS book_features"), "book_id", how)
+        joined = lookup(joined, self.users.selectExpr("id AS user_id", "features AS user_features"), "user_id", how)
         return joined.select(*pairs.columns, dot("user_features", "book_features", self.rank).alias(name))
 
     def users_among(self, rows: DataFrame) -> DataFrame:

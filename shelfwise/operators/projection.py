@@ -38,7 +38,7 @@ class Plane:
         centred = vectors.selectExpr(f"array({', '.join(_centred(origin))}) AS features")
         _, directions = np.linalg.eigh(gram_matrix(centred, rank))
         axes = np.vstack([directions.T[::-1], np.zeros(rank)])[:2]
-        leading = np.abs(axes).round(12).argmax(axis=1)
+        leading = (np.abs(axes) >= np.abs(axes).max(axis=1, keepdims=True) - 1e-12).argmax(axis=1)
         return cls(np.array(origin), axes * np.sign(axes[[0, 1], leading])[:, None])
 
     def place(self, vectors: DataFrame) -> DataFrame:

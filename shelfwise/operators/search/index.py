@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.arrays import from_matrix, to_matrix
 from shelfwise.functions.draws import uniform
 from shelfwise.operators.centres import assign_to_centres, cell_means
+from shelfwise.operators.skew import measured
 from shelfwise.sources.scratch import materialize
 
 # The cell table is the only part of an index that is collected or broadcast: 6 MB at rank 10, at most.
@@ -96,7 +97,7 @@ def _train_centres(vectors: DataFrame, n_vectors: int, n_cells: int, seed: int)
     precision, so that they do not depend on how the rows are ordered or partitioned.
     """
     draw = uniform("index", seed, "id")
-    sample = vectors.where(draw < _TRAINING_ROWS_PER_CELL * n_cells / n_vectors)
+    sample = measured(vectors.where(draw < _TRAINING_ROWS_PER_CELL * n_cells / n_vectors), "index-sample")
     starts = sample.orderBy(draw, "id").limit(n_cells).select("features").toArrow()
     centres = np.unique(to_matrix(starts["features"]), axis=0)
     for _ in range(_TRAINING_PASSES):

@@ -75,7 +75,7 @@ class Shards:
 def _count_blocks(load: np.ndarray, k: int, n_cores: int) -> np.ndarray:
     """Per shard, enough blocks of queries to keep tiles within their bounds and all cores busy."""
     to_fit = np.ceil(load / max(1, min(TILE_QUERIES, TILE_MATCHES // k)))
-    to_spread = np.minimum(load, np.round(n_cores * load / max(load.sum(), 1)))
+    to_spread = np.minimum(load, np.rint(n_cores * load / max(load.sum(), 1)))
     return np.maximum(1, np.maximum(to_fit, to_spread)).astype(int)
 
 

@@ -26,8 +26,8 @@ def search_exact(
     queries: DataFrame, items: DataFrame, measure: Measure, k: int, excluded: DataFrame | None = None
 ) -> DataFrame:
     """The true top ``k``. Large inputs go through an index that skips only cells which cannot matter."""
-    search, n_queries, n_items = Search(measure, k), queries.count(), items.count()
-    if n_items <= indexing.SHARD_ROWS and n_queries * n_items <= FLAT_COMPARISONS:
+    search, n_items = Search(measure, k), items.count()
+    if n_items <= indexing.SHARD_ROWS and (n_queries := queries.count()) * n_items <= FLAT_COMPARISONS:
         return _search_flat(queries, n_queries, items, n_items, search, excluded)
     return search_index(queries, indexing.build_index(items, seed=0), measure, k, 1.0, excluded)
 

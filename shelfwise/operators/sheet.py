@@ -60,7 +60,8 @@ class Sheet:
 
         shifts = {name: dot("features", f"{name}_ruler", rank) - F.col(f"{name}_zero") for name in "xy"}
         coordinates = ((F.col(name) + F.tanh(2 * shift) / 2).alias(name) for name, shift in shifts.items())
-        return assign_to_centres(vectors, knots).join(frames, "cell").select(*vectors.columns, *coordinates).drop("features")
+        framed = assign_to_centres(vectors, knots).join(frames, "cell")
+        return framed.select(*vectors.columns, *coordinates).drop("features")
 
 
 def _pulled(knots: np.ndarray, vectors: DataFrame, reach: float) -> np.ndarray:

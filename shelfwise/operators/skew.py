@@ -31,14 +31,14 @@ class HotKeys:
         listed = ", ".join(f"{digest}L" for digest in self.digests)
         return F.expr(f"{_digest(self.keys)} IN ({listed})" if listed else "false")
 
-    def salt(self, rows: DataFrame) -> Column:
-        """An extra shuffle key: 0 for ordinary rows, and for hot ones anything below the number of partitions.
+    def salt(self, rows: DataFrame, n_salts: int) -> Column:
+        """An extra shuffle key: 0 for ordinary rows, and for hot ones anything below ``n_salts``.
 
         It comes from the row's ids and input partition. So it also spreads exact copies, and unlike ``rand``
         it is the same when a lost task is run again.
         """
         ids = [name for name, kind in rows.dtypes if kind == "bigint"]
-        spread = F.pmod(F.hash(F.spark_partition_id(), *ids), F.lit(shuffle_partitions(rows.sparkSession)))
+        spread = F.pmod(F.hash(F.spark_partition_id(), *ids), F.lit(n_salts))
         return F.when(self.condition, spread).otherwise(0)
 
 
@@ -64,13 +64,14 @@ def lookup(
         raise ValueError(f"cannot look up with a {how} join")
     if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
-    if hot is None and not rows.isStreaming and not is_small(rows):
+    if hot is None and not is_small(rows):
         hot = find_hot_keys(rows, keys)
     if not hot:
         return rows.join(table, keys, how)
-    last_salt = F.when(hot.condition, shuffle_partitions(rows.sparkSession) - 1).otherwise(0)
+    n_salts = shuffle_partitions(rows.sparkSession)
+    last_salt = F.when(hot.condition, n_salts - 1).otherwise(0)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return rows.withColumn("_salt", hot.salt(rows)).join(copies, [*keys, "_salt"], how).drop("_salt")
+    return rows.withColumn("_salt", hot.salt(rows, n_salts)).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def is_small(rows: DataFrame) -> bool:

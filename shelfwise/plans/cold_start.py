@@ -80,7 +80,8 @@ def cold_start_simulation(
     cold = FactorModel(warm.users, _with_content_vectors(inputs, warm), warm.settings)
 
     pairs = inputs.heldout.select("user_id", "book_id", "rating", withheld.alias("withheld"))
-    scores = store.publish(cold.score(full.score(pairs, "full_score"), "cold_score", keep_cold=True), f"{target}/scores")
+    scores = cold.score(full.score(pairs, "full_score"), "cold_score", keep_cold=True)
+    scores = store.publish(scores, f"{target}/scores")
     errors = (rmse(f"{name}_score").alias(f"{name}_rmse") for name in ("full", "cold"))
     reported("Error on withheld books", lambda: scores.where("withheld").agg(F.count("*").alias("n_rows"), *errors))
     return scores

@@ -77,9 +77,9 @@ def assign_user_cohorts(
     validation, before the log is split.
     """
     per_user = Inputs(spark, data_dir).ratings.groupBy("user_id").agg(F.count("*").alias("n_ratings"))
-    active = per_user.where(F.col("n_ratings") >= min_ratings).select("user_id", cohort(seed).alias("cohort"), "n_ratings")
+    active = per_user.where(F.col("n_ratings") >= min_ratings).withColumn("cohort", cohort(seed))
     held_out = "CASE cohort WHEN 'val' THEN (n_ratings + 1) div 2 WHEN 'test' THEN n_ratings div 2 ELSE 0 END"
-    return active.withColumn("n_held_out", F.expr(held_out))
+    return active.selectExpr("user_id", "cohort", "n_ratings", f"{held_out} AS n_held_out")
 
 
 def alternate_history_halves(spark: SparkSession, data_dir: str, *, min_ratings: int = MIN_RATINGS) -> DataFrame:

@@ -4,6 +4,8 @@ Each works off the files that are there and returns its stored table. Run again
 on from where it stopped, and takes in only the files added since. With an ``interval`` it keeps running.
 """
 
+from pathlib import PurePosixPath
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.defaults import REG
@@ -35,10 +37,14 @@ def watch(
 def stream_ingest_interactions(
     spark: SparkSession, data_dir: str, *, files_per_batch: int | None = None, workspace: str | None = None
 ) -> DataFrame:
-    """Append the delivered CSV files to a typed table as a stream, noting each row's file."""
+    """Append the delivered CSV files to a typed table as a stream, noting each row's file.
+
+    Lines that have changed are laid out anew and start a new table; ``watch`` follows a growing folder of files.
+    """
     workspace = workspace_or_scratch(spark, workspace)
     inbox = Inputs(spark, data_dir).interaction_files(workspace)
-    return watch(spark, inbox, f"{inbox.rpartition('/')[0]}/streamed", files_per_batch=files_per_batch)
+    target = f"{workspace}/streamed_interactions/delivery_{PurePosixPath(inbox).parent.name}"
+    return watch(spark, inbox, target, files_per_batch=files_per_batch)
 
 
 def stream_user_eligibility(

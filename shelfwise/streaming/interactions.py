@@ -1,4 +1,4 @@
-"""Jobs over a stream of interactions. Both keep sums per user as state, added up before the shuffle."""
+"""Jobs over a stream of interactions. Both keep sums per user, which are added up before the shuffle."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from shelfwise.defaults import MIN_RATINGS, REG
 from shelfwise.functions.ratings import is_liked
 from shelfwise.operators.feedback import ratings_of
-from shelfwise.operators.least_squares import rating_sums, solve_sums
-from shelfwise.operators.model import rank_of, vectors_as
-from shelfwise.operators.skew import lookup
+from shelfwise.operators.least_squares import SideEquations, solve_keeping_sums, star_feedback
+from shelfwise.operators.model import rank_of
 from shelfwise.streaming.sinks import BatchedTable, run_batches
 
 
@@ -29,17 +28,17 @@ def refresh_user_vectors(
 ) -> DataFrame:
     """Keep (user_id, n_ratings, features) at ``target``, fitted to all ratings so far against fixed books.
 
-    The state is each user's least-squares sums, whose size does not depend on the number of ratings. Only the
-    users who occur in a batch are solved again.
+    The table also holds each user's least-squares sums, whose size does not depend on the number of ratings. A batch
+    adds to the sums of its own users and solves only those again. The books are joined batch by batch, and not in
+    the stream, because only there can the ratings of a book that is suddenly hot be spread over many tasks.
     """
     rank = rank_of(books)
-    rated = lookup(ratings_of(log), vectors_as(books, "book"), "book_id")
-    sums = rated.groupBy(F.col("user_id").alias("id")).agg(
-        F.count("*").alias("n_rows"), rating_sums("book_features", rank).alias("sums")
-    )
+    schema = "user_id bigint, n_ratings bigint, sums array<double>, features array<double>"
+    users = BatchedTable(log.sparkSession, target, schema, keys=["user_id"])
 
-    def to_vectors(changed: DataFrame, _: int) -> DataFrame:
-        return solve_sums(changed, rank, reg).toDF("user_id", "n_ratings", "features")
+    def to_users(ratings: DataFrame, _: int) -> DataFrame:
+        arrived = SideEquations(star_feedback(ratings), "user").partial_sums(books)
+        earlier = users.read(among=ratings).drop("features").toDF(*arrived.columns)
+        return solve_keeping_sums(arrived.union(earlier), rank, reg).toDF("user_id", "n_ratings", "sums", "features")
 
-    schema = "user_id bigint, n_ratings bigint, features array<double>"
-    return run_batches(sums, BatchedTable(log.sparkSession, target, schema, keys=["user_id"]), to_vectors, interval)
+    return run_batches(ratings_of(log), users, to_users, interval).drop("sums")

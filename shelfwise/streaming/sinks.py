@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from shelfwise.operators.grouping import latest
+from shelfwise.operators.skew import measured
 from shelfwise.sources import store
 
 # The most versions that a reader has to combine.
@@ -29,10 +30,12 @@ class BatchedTable:
         self._spark, self._keys, self._order = spark, keys, order
         self._schema = StructType.fromDDL(f"{schema}, _batch bigint")
 
-    def read(self) -> DataFrame:
-        """The table as of the last committed batch."""
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The table as of the last committed batch, or only its rows whose keys occur in ``among``."""
         layers, _ = self._state()
         rows = self._read_layers(layers)
+        if among is not None:
+            rows = rows.join(measured(among.select(*self._keys).distinct(), "keys"), list(self._keys), "left_semi")
         return (self._resolved(rows) if len(layers) > 1 else rows).drop("_batch")
 
     def holds(self, batch_id: int) -> bool:

@@ -1,5 +1,6 @@
 """The staged experiment, restarts, model comparisons and the command line."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -12,6 +13,7 @@ from shelfwise.sources import store
 from tests.hostile_tables import HEADER
 from tests.support import assert_same_rows, frame_of, run_sql, sorted_rows, to_pandas, write_tables
 
+MODEL_FOLDER, METRICS_FOLDER = "model_rank10_reg0.01", "metrics_rank10_reg0.01"
 METRICS = ("rmse", "precision_at_k", "mean_ap")
 
 
@@ -53,7 +55,7 @@ def test_a_stopped_experiment_resumes_and_reports_its_stored_model(spark, tiny,
         experiments.run_experiment_end_to_end(spark, tiny, workspace=workspace)
     before = finished_versions(workspace)
     report = experiments.run_experiment_end_to_end(spark, tiny, workspace=workspace).collect()
-    assert finished_versions(workspace) - before == {"model_rank10_reg0.01/v00000002", "metrics_rank10_reg0.01/v00000001"}
+    assert finished_versions(workspace) - before == {f"{MODEL_FOLDER}/v00000002", f"{METRICS_FOLDER}/v00000001"}
 
     log = frame_of(tiny, ingestion_sql.INGESTED_INTERACTIONS)
     sizes = log[(log.rating > 0) & log.book_id.notna()].groupby("user_id").size()
@@ -71,12 +73,13 @@ def test_only_the_stages_after_a_change_run_again(spark, csv_source, tmp_path):
     workspace = tmp_path / "work"
 
     def rerun(**settings) -> set[str]:
-        return outputs_written_by(lambda: experiments.experiment(spark, str(csv_source), str(workspace), **settings), workspace)
+        run = partial(experiments.experiment, spark, str(csv_source), str(workspace), **settings)
+        return outputs_written_by(run, workspace)
 
     everything = rerun()
-    assert everything == {"interactions", "sample", "splits", "model_rank10_reg0.01", "metrics_rank10_reg0.01"}
+    assert everything == {"interactions", "sample", "splits", MODEL_FOLDER, METRICS_FOLDER}
     assert rerun() == set()
-    assert rerun(k=5) == {"metrics_rank10_reg0.01"}
+    assert rerun(k=5) == {METRICS_FOLDER}
     assert rerun(k=5, seed=1) == everything - {"interactions"}
     (csv_source / "more.csv").write_text(f"{HEADER}\n1,99,1,5,0")
     assert rerun(k=5, seed=1) == everything
@@ -104,7 +107,8 @@ def test_the_stages_chain_from_the_command_line(spark, csv_source, tmp_path):
 def test_the_command_line_parses_lists_and_optional_values():
     parser = cli.build_parser()
     options = parser.parse_args(["tune_rank_and_regularisation", "tables", "--regs", "0.1", "1", "--workspace", "w"])
-    assert (options.data_dir, options.regs, options.ranks, options.workspace) == ("tables", [0.1, 1.0], (5, 10, 20), "w")
+    assert (options.data_dir, options.workspace) == ("tables", "w")
+    assert (options.regs, options.ranks) == ([0.1, 1.0], (5, 10, 20))
     assert all(job.__name__ in parser.format_help() for job in cli.JOBS)
 
 
@@ -125,7 +129,8 @@ def test_tuning_reports_its_saved_models_and_skips_finished_settings(spark, tiny
         return experiments.tune_rank_and_regularisation(spark, tiny, ranks=[3], regs=regs, workspace=workspace)
 
     tune(1.0)
-    assert outputs_written_by(lambda: tune(0.1, 1.0), workspace) == {"model_rank3_reg0.1", "metrics_rank3_reg0.1", "tuning"}
+    written = outputs_written_by(lambda: tune(0.1, 1.0), workspace)
+    assert written == {"model_rank3_reg0.1", "metrics_rank3_reg0.1", "tuning"}
     results = store.read(spark, f"{workspace}/100_percent/tuning").collect()
     assert [row for row in results if row.is_best] == [min(results, key=lambda row: row.rmse)]
     heldout = sorted_rows(run_sql(tiny, "FROM heldout_ratings"))

@@ -26,7 +26,8 @@ ROWS_WITHOUT_DATA = {
 
 def test_ranking_metrics_equal_those_of_mllib(spark):
     draw = random.Random(3)
-    cases = [(draw.sample(range(30), draw.randint(0, 12)), draw.sample(range(30), draw.randint(1, 15))) for _ in range(60)]
+    books = range(30)
+    cases = [(draw.sample(books, draw.randint(0, 12)), draw.sample(books, draw.randint(1, 15))) for _ in range(60)]
     lists = spark.createDataFrame([(user, case[0]) for user, case in enumerate(cases)], "user_id int, books array<int>")
     pairs = [(user, book) for user, case in enumerate(cases) for book in case[1]]
     user_hits = hits_in_lists(spark.createDataFrame(pairs, "user_id int, book_id int"), lists)

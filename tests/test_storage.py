@@ -11,7 +11,7 @@ from shelfwise.sources import scratch, store
 from shelfwise.sources.catalog import read_table
 from shelfwise.sources.files import OwnFolder
 from shelfwise.sources.interaction_csv import read_interaction_csv, write_interaction_lines
-from tests.support import assert_same_rows, run_sql, sorted_rows, write_tables
+from tests.support import assert_same_rows, run_sql, write_tables
 
 
 def test_a_failed_write_leaves_the_earlier_output_readable(spark, tmp_path):
