@@ -25,20 +25,21 @@ def cluster_vectors(vectors: DataFrame, n_clusters: int, seed: int) -> DataFrame
     if not n_vectors:
         return vectors.select("id", F.lit(0).alias("cluster_no"), F.lit(0.0).alias("distance"))
     centres = _fit_centres(vectors, n_vectors, n_clusters, seed)
-    rank = centres.shape[1]
+    assigned, rank = assign_to_centres(vectors, centres), centres.shape[1]
+    digest = F.xxhash64("features")
     while True:
-        assigned = assign_to_centres(vectors, centres)
         summaries = assigned.groupBy("cell").agg(
             F.min("id").alias("first_id"),
             elementwise("avg(features[{i}])", rank).alias("mean"),
-            F.max("to_centre").alias("radius"),
+            (F.min(digest) != F.max(digest)).alias("is_mixed"),
         )
         clusters = sorted(summaries.collect(), key=lambda cluster: cluster.first_id)
-        if len(clusters) >= n_clusters or not any(cluster.radius for cluster in clusters):
+        mixed = [cluster.cell for cluster in clusters if cluster.is_mixed]
+        if len(clusters) >= n_clusters or not mixed:
             break
-        # k-means left a cluster empty: restart it at the vector that is served worst.
-        worst = assigned.orderBy(F.desc("to_centre"), "id").first().features
-        centres = np.vstack([centres[[cluster.cell for cluster in clusters]], worst])
+        # k-means left a cluster empty: give it the worst-served vector that another cluster can spare.
+        worst = assigned.where(F.col("cell").isin(mixed)).orderBy(F.desc("to_centre"), "id").select(digest).first()[0]
+        assigned = assigned.withColumn("cell", F.when(digest == worst, -len(clusters)).otherwise(F.col("cell")))
 
     numbered = vectors.sparkSession.createDataFrame(
         [(cluster.cell, number, cluster.mean) for number, cluster in enumerate(clusters)],

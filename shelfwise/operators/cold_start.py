@@ -93,7 +93,7 @@ class ContentMapping:
             profiles = profiles.withColumn("fold", F.lit(NO_FOLD))
         regressed = self.regression.predict(profiles, "regressed").select("book_id", "author_id", "fold", "regressed")
         features = elementwise("regressed[{i}] + coalesce(offset[{i}], 0)", self.regression.weights[NO_FOLD].shape[1])
-        with_author = lookup(regressed, self.authors, ["author_id", "fold"], "left")
+        with_author = lookup(regressed, self.authors, ["author_id", "fold"], "left", hot=profiles)
         return with_author.select("book_id", "fold", features.alias("features"))
 
     def save(self, path: str) -> None:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.defaults import MIN_RATINGS
-from shelfwise.operators.feedback import of_side, rows_per_id
-from shelfwise.operators.skew import lookup, measured
+from shelfwise.operators.feedback import SIDES, of_side, rows_per_id
+from shelfwise.operators.skew import lookup, lookup_each, measured
 from shelfwise.sources.scratch import RollingTable
 
 _BOTH_WAYS = "stack(2, 'user', user_id, 'book', book_id, 'book', book_id, 'user', user_id)"
@@ -28,5 +28,5 @@ def dense_core(ratings: DataFrame, min_ratings: int = MIN_RATINGS) -> DataFrame:
         # Those who dropped out earlier come to less than 0, and at 0 there is no row left to take from others.
         counts = state.replace(totals.where(F.col("n_rows") > 0))
 
-    core = lookup(ratings, of_side(counts, "user"), "user_id", "left_semi")
-    return lookup(core, of_side(counts, "book"), "book_id", "left_semi").select(*ratings.columns)
+    members = {f"{side}_id": of_side(counts, side) for side in SIDES}
+    return lookup_each(ratings, members, "left_semi").select(*ratings.columns)

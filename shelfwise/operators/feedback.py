@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.ratings import has_both_ids, is_liked, is_rated, is_set
 from shelfwise.operators.numbering import number_globally
-from shelfwise.operators.skew import lookup, measured
+from shelfwise.operators.skew import lookup, lookup_each, measured
 
 SIDES = ("user", "book")
 PAIR = ("user_id", "book_id")
@@ -71,4 +71,4 @@ def index_map(indices: DataFrame, side: str) -> DataFrame:
 
 def with_indices(rows: DataFrame, user_map: DataFrame, book_map: DataFrame) -> DataFrame:
     """Add ``user_index`` and ``book_index`` from the two index maps."""
-    return lookup(lookup(rows, user_map, "user_id"), book_map, "book_id")
+    return lookup_each(rows, {"user_id": user_map, "book_id": book_map})

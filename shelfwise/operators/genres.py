@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.genres import NO_GENRE, UNKNOWN_GENRE, top_genre
 from shelfwise.operators.feedback import liked_pairs
 from shelfwise.operators.grouping import latest
-from shelfwise.operators.identity import with_numeric_id
+from shelfwise.operators.identity import by_numeric_id
 from shelfwise.operators.skew import lookup, measured
 
 
@@ -18,12 +18,12 @@ def newest_documents(documents: DataFrame) -> DataFrame:
 
 def genre_labels(votes: DataFrame, book_map: DataFrame) -> DataFrame:
     """(book_id, genre) under numeric ids, for the mapped books among (book_id, genres) records."""
-    return with_numeric_id(votes.select("book_id", top_genre(F.col("genres")).alias("genre")), book_map, "book")
+    return by_numeric_id(votes.select("book_id", top_genre(F.col("genres")).alias("genre")), book_map)
 
 
-def with_genre(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add the genre of each row's book; ``UNKNOWN_GENRE`` if the book has no label."""
-    joined = lookup(rows, measured(labels, "genre-labels"), "book_id", "left")
+def with_genre(rows: DataFrame, labels: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """Add the genre of each row's book; ``UNKNOWN_GENRE`` if the book has no label. ``hot`` is as for ``lookup``."""
+    joined = lookup(rows, measured(labels, "genre-labels"), "book_id", "left", hot)
     return joined.select(*rows.columns, F.coalesce("genre", F.lit(UNKNOWN_GENRE)).alias("genre"))
 
 
@@ -35,7 +35,7 @@ def labelled_vectors(books: DataFrame, labels: DataFrame) -> DataFrame:
 def favourite_genres(log: DataFrame, labels: DataFrame) -> DataFrame:
     """(user_id, genre, n_liked, share): the most frequent genre among the books that each user likes."""
     named = measured(labels.where(F.col("genre") != NO_GENRE), "genre-labels")
-    per_genre = lookup(liked_pairs(log), named, "book_id").groupBy("user_id", "genre").count()
+    per_genre = lookup(liked_pairs(log), named, "book_id", hot=log).groupBy("user_id", "genre").count()
     return per_genre.groupBy("user_id").agg(
         F.min_by("genre", F.struct(-F.col("count"), "genre")).alias("genre"),
         F.sum("count").alias("n_liked"),

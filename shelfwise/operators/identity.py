@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.text import strict_integer
-from shelfwise.operators.skew import lookup
+from shelfwise.operators.skew import lookup, lookup_each
 
 
 def typed_id_map(raw_map: DataFrame, side: str) -> DataFrame:
@@ -29,18 +29,16 @@ def check_one_to_one(id_map: DataFrame, side: str) -> None:
         raise ValueError(f"the {side} id map is not one-to-one; it repeats {examples}")
 
 
-def with_numeric_id(rows: DataFrame, id_map: DataFrame, side: str, keep_unmapped: bool = False) -> DataFrame:
-    """Replace the external ``<side>_id`` by the numeric one. Unmapped rows go, or stay with a null id."""
-    column = f"{side}_id"
-    numbers = id_map.select(F.col("external_id").alias(column), F.col("id").alias("_number"))
-    joined = lookup(rows, numbers, column, "left" if keep_unmapped else "inner")
-    return joined.withColumn(column, F.col("_number")).select(*rows.columns)
+def by_numeric_id(records: DataFrame, book_map: DataFrame) -> DataFrame:
+    """Catalogue records, one per book, under numeric instead of external ``book_id``. Unmapped books go."""
+    joined = records.join(_numbers(book_map, "book"), "book_id")
+    return joined.withColumn("book_id", F.col("book_number")).select(*records.columns)
 
 
 def with_numeric_ids(rows: DataFrame, user_map: DataFrame, book_map: DataFrame) -> DataFrame:
-    """Replace both external ids by numeric ones, or by null where there is none."""
-    with_user = with_numeric_id(rows, user_map, "user", keep_unmapped=True)
-    return with_numeric_id(with_user, book_map, "book", keep_unmapped=True)
+    """Replace the external ``user_id`` and ``book_id`` by numeric ones, or by null where there is none."""
+    joined = lookup_each(rows, {"user_id": _numbers(user_map, "user"), "book_id": _numbers(book_map, "book")}, "left")
+    return joined.withColumns({"user_id": F.col("user_number"), "book_id": F.col("book_number")}).select(*rows.columns)
 
 
 def with_external_id(rows: DataFrame, id_map: DataFrame, side: str) -> DataFrame:
@@ -49,3 +47,7 @@ def with_external_id(rows: DataFrame, id_map: DataFrame, side: str) -> DataFrame
     joined = lookup(rows, id_map.withColumnRenamed("id", column), column)
     further = [name for name in id_map.columns if name not in ("id", "external_id")]
     return joined.withColumn(column, F.col("external_id")).select(*rows.columns, *further)
+
+
+def _numbers(id_map: DataFrame, side: str) -> DataFrame:
+    return id_map.selectExpr(f"external_id AS {side}_id", f"id AS {side}_number")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.defaults import RANK
 from shelfwise.functions.vectors import dot
-from shelfwise.operators.skew import lookup
+from shelfwise.operators.skew import lookup_each
 from shelfwise.sources import store
 
 
@@ -32,14 +32,19 @@ class FactorModel:
         """The length of the vectors."""
         return self.settings.get("rank") or rank_of(self.books)
 
-    def score(self, pairs: DataFrame, name: str = "score", keep_cold: bool = False) -> DataFrame:
+    def score(
+        self, pairs: DataFrame, name: str = "score", keep_cold: bool = False, hot: DataFrame | None = None
+    ) -> DataFrame:
         """Add the unclipped score of each (user_id, book_id) row.
 
         A row whose user or book has no vector is dropped, or kept with a null score if ``keep_cold``.
+        ``hot`` is as for ``skew.lookup``.
         """
-        how = "left" if keep_cold else "inner"
-        joined = lookup(pairs, self.books.selectExpr("id AS book_id", "features AS book_features"), "book_id", how)
-        joined = lookup(joined, self.users.selectExpr("id AS user_id", "features AS user_features"), "user_id", how)
+        vectors = {
+            "book_id": self.books.selectExpr("id AS book_id", "features AS book_features"),
+            "user_id": self.users.selectExpr("id AS user_id", "features AS user_features"),
+        }
+        joined = lookup_each(pairs, vectors, "left" if keep_cold else "inner", hot)
         return joined.select(*pairs.columns, dot("user_features", "book_features", self.rank).alias(name))
 
     def users_among(self, rows: DataFrame) -> DataFrame:

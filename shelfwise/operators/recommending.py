@@ -32,9 +32,9 @@ def best_readers(model: FactorModel, k: int) -> DataFrame:
     return ranked_rows(lists, "id", "matches", "merits").toDF("book_id", "rank", "user_id", "score")
 
 
-def rerank(model: FactorModel, candidates: DataFrame, k: int, min_score: float = LIKED_STARS) -> DataFrame:
-    """(user_id, rank, book_id, score): the ``k`` best of each user's given, distinct candidates."""
-    good = model.score(candidates).where(F.col("score") >= min_score)
+def best_of_scored(candidates: DataFrame, k: int, min_score: float = LIKED_STARS) -> DataFrame:
+    """(user_id, rank, book_id, score): each user's ``k`` best scored candidates that reach ``min_score``."""
+    good = candidates.where(F.col("score") >= min_score)
     best = top_k(good, ["user_id"], [F.desc("score"), F.asc("book_id")], k)
     return best.select("user_id", "rank", "book_id", "score")
 

@@ -19,6 +19,8 @@ from shelfwise.operators.search.measures import UPPER, Measure
 
 NO_FLOOR = float("-inf")
 
+_VISITS_AT_ONCE = 512
+
 
 @dataclass(frozen=True)
 class Search:
@@ -76,8 +78,8 @@ def further_visits(after_home: DataFrame, search: Search) -> DataFrame:
         shards = search.cells.shards
         numbers, first_of_shard = np.arange(len(shards)), run_starts(shards)
         for batch in batches:
-            for block in row_blocks(batch.num_rows, len(shards) // 64):
-                visits = batch[block]
+            for start in range(0, batch.num_rows, _VISITS_AT_ONCE):
+                visits = batch.slice(start, _VISITS_AT_ONCE)
                 cells = search.worth_visiting(visits, np.asarray(visits["floor"]), numbers)
                 wanted = np.logical_or.reduceat(cells, first_of_shard, axis=1)
                 wanted[np.arange(visits.num_rows), np.asarray(visits["shard"])] = False

@@ -1,6 +1,6 @@
 """Joins that hold up when one user, book or file owns a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,21 +51,29 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", hot: HotKeys | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    hot: HotKeys | DataFrame | None = None,
 ) -> DataFrame:
     """Join many rows to a table that has at most a few rows per key.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The table is broadcast if it is within the
     session's broadcast limit. Otherwise the rows of hot keys are spread over the shuffle partitions and the
-    table's rows for those keys are copied to each. ``hot`` saves looking for the hot keys if they are known.
+    table's rows for those keys are copied to each.
+
+    Finding the hot keys computes ``rows`` once more. Where that is costly, pass as ``hot`` the keys themselves, or
+    a cheaper DataFrame in which the same keys are hot, such as the scan that the rows come from.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"cannot look up with a {how} join")
     if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
-    if hot is None and not is_small(rows):
-        hot = find_hot_keys(rows, keys)
+    if not isinstance(hot, HotKeys):
+        source = rows if hot is None else hot
+        hot = HotKeys(tuple(keys)) if is_small(source) else find_hot_keys(source, keys)
     if not hot:
         return rows.join(table, keys, how)
     n_salts = shuffle_partitions(rows.sparkSession)
@@ -74,6 +82,16 @@ def lookup(
     return rows.withColumn("_salt", hot.salt(rows, n_salts)).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def lookup_each(
+    rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner", hot: DataFrame | None = None
+) -> DataFrame:
+    """``lookup`` in one table per key column, without repeating the earlier joins to find hot keys."""
+    joined = rows
+    for key, table in tables.items():
+        joined = lookup(joined, table, key, how, rows if hot is None else hot)
+    return joined
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the optimizer's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

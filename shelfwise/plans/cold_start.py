@@ -7,7 +7,7 @@ from shelfwise.defaults import RANK, REG, SEED
 from shelfwise.functions.draws import fold, uniform
 from shelfwise.operators.cold_start import ContentMapping, book_profiles, genre_centre_vectors
 from shelfwise.operators.evaluation import rmse
-from shelfwise.operators.identity import with_numeric_id
+from shelfwise.operators.identity import by_numeric_id
 from shelfwise.operators.model import FactorModel, rank_of
 from shelfwise.operators.ridge import NO_FOLD
 from shelfwise.operators.training import FitSettings, TrainingSet
@@ -103,4 +103,4 @@ def _with_content_vectors(inputs: Inputs, model: FactorModel) -> DataFrame:
 
 
 def _details(inputs: Inputs) -> DataFrame:
-    return with_numeric_id(inputs.table("book_details"), inputs.book_map, "book")
+    return by_numeric_id(inputs.table("book_details"), inputs.book_map)

@@ -140,7 +140,8 @@ def rating_error_by_history_size(spark: SparkSession, data_dir: str, *, panel: s
 def rating_error_by_genre(spark: SparkSession, data_dir: str, *, panel: str = "val") -> DataFrame:
     """Show for which genres the model predicts too many or too few stars."""
     inputs = Inputs(spark, data_dir)
-    per_genre = with_genre(inputs.model.score(inputs.panel(panel)), inputs.genre_labels).groupBy("genre")
+    heldout = inputs.panel(panel)
+    per_genre = with_genre(inputs.model.score(heldout), inputs.genre_labels, hot=heldout).groupBy("genre")
     return per_genre.agg(
         F.count("*").alias("n_scored"),
         F.avg("rating").alias("mean_rating"),

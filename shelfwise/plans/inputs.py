@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.feedback import ratings_of
 from shelfwise.operators.genres import genre_labels
-from shelfwise.operators.identity import mapped_ids, with_numeric_id
+from shelfwise.operators.identity import by_numeric_id, mapped_ids
 from shelfwise.operators.model import FactorModel
 from shelfwise.sources import store
 from shelfwise.sources.catalog import read_table, table_path
@@ -91,7 +91,7 @@ class Inputs:
     @cached_property
     def genre_votes(self) -> DataFrame:
         """(book_id, genres) under numeric ids."""
-        return with_numeric_id(self.table("book_genres"), self.book_map, "book")
+        return by_numeric_id(self.table("book_genres"), self.book_map)
 
     @cached_property
     def genre_labels(self) -> DataFrame:

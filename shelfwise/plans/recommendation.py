@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfwise.defaults import EVALUATED_BOOKS, SHOWN_BOOKS
 from shelfwise.operators.feedback import unread_pairs
 from shelfwise.operators.identity import with_external_id
-from shelfwise.operators.recommending import best_books, best_readers, list_entries, rerank
+from shelfwise.operators.recommending import best_books, best_of_scored, best_readers, list_entries
 from shelfwise.operators.skew import measured
 from shelfwise.plans.inputs import Inputs
 from shelfwise.sources import store
@@ -45,7 +45,7 @@ def recommend_unseen_books(spark: SparkSession, data_dir: str, *, k: int = SHOWN
 def rerank_unread_shelf(spark: SparkSession, data_dir: str, *, k: int = SHOWN_BOOKS) -> DataFrame:
     """Suggest what to read next: the best ``k`` of each user's own unread books that they are likely to like."""
     inputs = Inputs(spark, data_dir)
-    return rerank(inputs.model, unread_pairs(inputs.log), k)
+    return best_of_scored(inputs.model.score(unread_pairs(inputs.log), hot=inputs.log), k)
 
 
 def recommend_readers_for_books(spark: SparkSession, data_dir: str, *, k: int = SHOWN_BOOKS) -> DataFrame:

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from shelfwise.operators.cold_start import ContentMapping, book_profiles
-from shelfwise.operators.identity import with_numeric_id
+from shelfwise.operators.identity import by_numeric_id
 from shelfwise.plans import cold_start, ingestion_sql, training
 from shelfwise.plans.inputs import Inputs
 from shelfwise.plans.inputs_sql import BOOK_MAP, RATINGS
@@ -67,7 +67,7 @@ def test_a_books_own_vector_never_reaches_its_prediction(spark, hostile, tmp_pat
 def test_the_saved_mapping_predicts_later_books(spark, tiny, tmp_path):
     cold = cold_start.cold_start_learned_factors(spark, tiny, workspace=tmp_path).where("is_cold")
     inputs = Inputs(spark, tiny)
-    details = with_numeric_id(inputs.table("book_details"), inputs.book_map, "book")
+    details = by_numeric_id(inputs.table("book_details"), inputs.book_map)
     later = details.join(inputs.genre_votes, "book_id", "left").join(cold.select("book_id"), "book_id")
     predicted = ContentMapping.load(spark, f"{tmp_path}/content_mapping").predict(book_profiles(later))
     assert_same_rows(predicted.select("book_id", "features"), cold.select("book_id", "features"))
