@@ -18,6 +18,7 @@ EVALUATED_BOOKS = 500
 SHOWN_BOOKS = 10
 NEIGHBOURS = 15
 
-# Approximate search: effort between 0 and 1 (1 is exact), and candidates fetched per user.
-SEARCH_EFFORT = 0.6
+# Approximate search: effort between 0 and 1 (1 is exact) for lists and for neighbours, and candidates per user.
+SEARCH_EFFORT = 0.7
+NEIGHBOUR_EFFORT = 0.5
 CANDIDATES = 1000

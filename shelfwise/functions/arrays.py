@@ -1,4 +1,4 @@
-"""Conversions between Arrow list columns and NumPy arrays, for use inside tasks."""
+"""Conversions between Arrow list columns and NumPy arrays, and other array helpers for use inside tasks."""
 
 from collections.abc import Iterator
 
@@ -42,6 +42,13 @@ def row_blocks(n_rows: int, width: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, n_rows, step))
 
 
+def best_partners(rows: np.ndarray, partners: np.ndarray) -> np.ndarray:
+    """For each row, the number of the first partner with which its dot product is largest."""
+    columns = np.ascontiguousarray(partners.T)
+    best = [(rows[block] @ columns).argmax(axis=1) for block in row_blocks(len(rows), len(partners))]
+    return np.concatenate(best).astype(np.int32)
+
+
 def run_starts(keys: np.ndarray) -> np.ndarray:
     """The positions at which a run of equal keys begins."""
     begins = np.ones(len(keys), dtype=bool)

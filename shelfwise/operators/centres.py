@@ -8,24 +8,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfwise.functions.arrays import row_blocks, to_matrix
+from shelfwise.functions.arrays import best_partners, to_matrix
 from shelfwise.functions.vectors import elementwise
 
 
-def assign_to_centres(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Add ``cell``, the number of the centre nearest to ``features``, and ``to_centre``, its distance."""
+def assign_to_centres(vectors: DataFrame, centres: np.ndarray, stretch: np.ndarray | None = None) -> DataFrame:
+    """Add ``cell``, the number of the centre nearest to ``features``, and ``to_centre``, its distance.
+
+    With ``stretch``, the centres are compared with the vectors multiplied by that matrix.
+    """
     shared = vectors.sparkSession.sparkContext.broadcast(centres)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         points = shared.value
-        half_squares = np.square(points).sum(axis=1) / 2
+        lifted = np.column_stack([points, -np.square(points).sum(axis=1) / 2])
         for batch in batches:
             members = to_matrix(batch["features"])
-            blocks = (members[block] for block in row_blocks(len(members), len(points)))
-            cells = np.concatenate([(block @ points.T - half_squares).argmax(axis=1) for block in blocks])
+            members = members if stretch is None else members @ stretch
+            cells = best_partners(np.column_stack([members, np.ones(len(members))]), lifted)
             distances = np.linalg.norm(members - points[cells], axis=1)
-            batch = batch.append_column("cell", pa.array(cells, pa.int32()))
-            yield batch.append_column("to_centre", pa.array(distances))
+            yield batch.append_column("cell", pa.array(cells)).append_column("to_centre", pa.array(distances))
 
     added = StructType.fromDDL("cell int, to_centre double")
     return vectors.mapInArrow(assign, StructType(vectors.schema.fields + added.fields))

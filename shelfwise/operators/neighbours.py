@@ -15,7 +15,7 @@ def neighbour_lists(vectors: DataFrame, k: int, effort: float = 1.0, seed: int =
     if effort == 1:
         lists = search_exact(vectors, vectors, EUCLIDEAN, k + 1)
     else:
-        lists = search_index(vectors, build_index(vectors, seed), EUCLIDEAN, k + 1, effort)
+        lists = search_index(vectors, build_index(vectors, EUCLIDEAN, seed), k + 1, effort)
     found = F.zip_with(
         "matches",
         "merits",

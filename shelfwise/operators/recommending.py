@@ -6,6 +6,7 @@ row makes it hundreds of times cheaper to shuffle than one row per entry.
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,7 +74,7 @@ class BookIndex:
     @classmethod
     def build(cls, books: DataFrame, effort: float, seed: int, n_cells: int | None = None) -> "BookIndex":
         """Index all book vectors. ``effort`` becomes the default of its searches."""
-        return cls(build_index(books, seed, n_cells), number_globally(books.select("id"), ["id"], "dense_id"), effort)
+        return cls(index_books(books, seed, n_cells), number_globally(books.select("id"), ["id"], "dense_id"), effort)
 
     def best_books(self, users: DataFrame, k: int, effort: float | None = None) -> DataFrame:
         """A list table of ``k`` high-scoring books per user, with exact scores."""
@@ -86,18 +87,24 @@ class BookIndex:
         draft.write(self.vectors.cells.to_frame(spark).coalesce(1), "cells")
         id_map = draft.write(self.id_map, "id_map")
         draft.write(self.vectors.postings.join(id_map, "id").drop("id"), "postings")
-        draft.commit({"effort": self.effort, **provenance})
+        draft.commit({"effort": self.effort, "stretch": self.vectors.cells.stretch.tolist(), **provenance})
         return BookIndex.load(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "BookIndex":
         """The index that was last saved at ``path``."""
         version = store.require(spark, path)
-        cells, id_map = Cells.from_frame(version.table("cells")), version.table("id_map")
+        cells = Cells.from_frame(version.table("cells"), np.array(version.settings["stretch"]))
+        id_map = version.table("id_map")
         postings = version.table("postings").join(id_map, "dense_id").drop("dense_id")
-        return cls(VectorIndex(cells, postings), id_map, version.settings["effort"])
+        return cls(VectorIndex(INNER_PRODUCT, cells, postings), id_map, version.settings["effort"])
+
+
+def index_books(books: DataFrame, seed: int, n_cells: int | None = None) -> VectorIndex:
+    """An index for finding the books that score highest for a user."""
+    return build_index(books, INNER_PRODUCT, seed, n_cells)
 
 
 def approximate_best_books(users: DataFrame, index: VectorIndex, k: int, effort: float) -> DataFrame:
     """A list table from an index of book vectors; at ``effort`` 1 it equals that of ``best_books``."""
-    return search_index(users, index, INNER_PRODUCT, k, effort).toDF(*_LIST_COLUMNS)
+    return search_index(users, index, k, effort).toDF(*_LIST_COLUMNS)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.arrays import from_matrix, to_matrix
 from shelfwise.functions.draws import uniform
 from shelfwise.operators.centres import assign_to_centres, cell_means
+from shelfwise.operators.search.measures import Measure
 from shelfwise.operators.skew import measured
 from shelfwise.sources.scratch import materialize
 
@@ -27,12 +28,20 @@ _TRAINING_PASSES = 2
 
 @dataclass(frozen=True)
 class Cells:
-    """Per cell: centre, distance of the farthest member, size and shard. Cells are numbered shard by shard."""
+    """Per cell: centre, distance of the farthest member, size and shard. Cells are numbered shard by shard.
+
+    Centres and distances describe the vectors as multiplied by ``stretch``.
+    """
 
     centres: np.ndarray
     radii: np.ndarray
     sizes: np.ndarray
     shards: np.ndarray
+    stretch: np.ndarray
+
+    def align(self, queries: np.ndarray) -> np.ndarray:
+        """Queries that have the same merits with the stretched vectors as these have with the true ones."""
+        return queries @ np.linalg.inv(self.stretch)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The cells as a table."""
@@ -46,11 +55,11 @@ class Cells:
         return spark.createDataFrame(pa.table(columns))
 
     @classmethod
-    def from_frame(cls, cells: DataFrame) -> "Cells":
+    def from_frame(cls, cells: DataFrame, stretch: np.ndarray) -> "Cells":
         """Read the table that ``to_frame`` gave."""
         table = cells.toArrow().sort_by("cell")
         radii, sizes, shards = (np.asarray(table[name]) for name in ("radius", "size", "shard"))
-        return cls(to_matrix(table["centre"]), radii, sizes, shards)
+        return cls(to_matrix(table["centre"]), radii, sizes, shards, stretch)
 
     def shard_sizes(self) -> dict[int, int]:
         """The number of vectors in each shard."""
@@ -61,11 +70,12 @@ class Cells:
 class VectorIndex:
     """The cells, and ``postings``: (shard, cell, id, features) for every indexed vector."""
 
+    measure: Measure
     cells: Cells
     postings: DataFrame
 
 
-def build_index(vectors: DataFrame, seed: int, n_cells: int | None = None) -> VectorIndex:
+def build_index(vectors: DataFrame, measure: Measure, seed: int, n_cells: int | None = None) -> VectorIndex:
     """Cluster (id, features) rows into at most ``n_cells`` cells; by default twice the root of their number."""
     n_vectors = vectors.count()
     if n_cells is None:
@@ -74,8 +84,8 @@ def build_index(vectors: DataFrame, seed: int, n_cells: int | None = None) -> Ve
         raise ValueError(f"n_cells must lie between 1 and {MAX_CELLS}, not {n_cells}")
 
     vectors = vectors.select("id", "features")
-    centres = _train_centres(vectors, n_vectors, n_cells, seed) if n_vectors else np.zeros((1, 1))
-    assigned = materialize(assign_to_centres(vectors, centres), "postings")
+    centres, stretch = _train_centres(vectors, measure, n_vectors, n_cells, seed)
+    assigned = materialize(assign_to_centres(vectors, centres, stretch), "postings")
     extents = assigned.groupBy("cell").agg(F.max("to_centre").alias("radius"), F.count("*").alias("size"))
     numbers, radii, sizes = (np.asarray(column) for column in extents.toArrow().sort_by("cell").columns)
 
@@ -83,27 +93,32 @@ def build_index(vectors: DataFrame, seed: int, n_cells: int | None = None) -> Ve
     for shard, members in enumerate(_pack(np.arange(len(numbers)), centres[numbers], sizes)):
         shards[members] = shard
     order = np.argsort(shards, kind="stable")
-    cells = Cells(centres[numbers[order]], radii[order], sizes[order], shards[order])
+    cells = Cells(centres[numbers[order]], radii[order], sizes[order], shards[order], stretch)
 
     renumbering = {"cell": numbers[order], "number": np.arange(len(order), dtype=np.int32), "shard": cells.shards}
     placed = assigned.join(F.broadcast(vectors.sparkSession.createDataFrame(pa.table(renumbering))), "cell")
-    return VectorIndex(cells, placed.selectExpr("shard", "number AS cell", "id", "features"))
+    return VectorIndex(measure, cells, placed.selectExpr("shard", "number AS cell", "id", "features"))
 
 
-def _train_centres(vectors: DataFrame, n_vectors: int, n_cells: int, seed: int) -> np.ndarray:
-    """A few k-means passes over a sample.
+def _train_centres(
+    vectors: DataFrame, measure: Measure, n_vectors: int, n_cells: int, seed: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The centres, from a few k-means passes over a sample, and the stretch under which they were found.
 
     Rough centres cost some pruning but no accuracy. They start from a draw by id and are rounded to single
     precision, so that they do not depend on how the rows are ordered or partitioned.
     """
+    if not n_vectors:
+        return np.zeros((1, 1)), np.eye(1)
     draw = uniform("index", seed, "id")
     sample = measured(vectors.where(draw < _TRAINING_ROWS_PER_CELL * n_cells / n_vectors), "index-sample")
     starts = sample.orderBy(draw, "id").limit(n_cells).select("features").toArrow()
-    centres = np.unique(to_matrix(starts["features"]), axis=0)
+    stretch = measure.stretch(to_matrix(starts["features"]))
+    centres = np.unique(to_matrix(starts["features"]), axis=0) @ stretch
     for _ in range(_TRAINING_PASSES):
-        means = cell_means(assign_to_centres(sample, centres), centres.shape[1]).toArrow()
-        centres = np.unique(to_matrix(means["centre"]).astype(np.float32), axis=0).astype(np.float64)
-    return centres
+        means = cell_means(assign_to_centres(sample, centres, stretch), len(stretch)).toArrow()
+        centres = np.unique(to_matrix(means["centre"]).astype(np.float32), axis=0) @ stretch
+    return centres, stretch
 
 
 def _pack(cells: np.ndarray, centres: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:

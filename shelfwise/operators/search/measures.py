@@ -31,6 +31,10 @@ class Measure(ABC):
     ) -> np.ndarray:
         """Per query and cell, whether no member can reach the query's floor. ``homes`` are the best centres."""
 
+    def stretch(self, sample: np.ndarray) -> np.ndarray:
+        """The symmetric matrix by which vectors like these are multiplied before they are clustered."""
+        return np.eye(sample.shape[1])
+
     def bound(self, queries: np.ndarray, items: np.ndarray, side: int) -> np.ndarray:
         """The merit of every query with every item, erring towards the given side."""
         return self.lift_queries(queries, side) @ self.lift_items(items).T
@@ -54,6 +58,16 @@ class InnerProduct(Measure):
         at_best = np.column_stack([queries, np.sqrt(_squares(queries))]) @ np.column_stack([centres, reach]).T
         return at_best < floors[:, None]
 
+    def stretch(self, sample):
+        """Make cells thin in the directions that decide the scores, which lets a search skip several times more.
+
+        Queries get the inverse, so no dot product changes. The two sides of a factor model lean the same ways, so
+        the items tell which directions these are; the fourth root hedges against queries that do not.
+        """
+        strengths, directions = np.linalg.eigh(sample.T @ sample)
+        shares = strengths / max(strengths.sum(), np.finfo(float).tiny)
+        return (directions * (shares + 1e-4) ** 0.25) @ directions.T
+
 
 class Euclidean(Measure):
     """The merit is the negated squared distance."""
@@ -70,12 +84,14 @@ class Euclidean(Measure):
 
     def rules_out(self, queries, floors, homes, centres, radii):
         reach = np.sqrt(-floors)[:, None]
-        to_centre = -self.bound(queries, centres, UPPER)
-        beyond_ball = to_centre > np.square(reach + radii)
+        lifted = -self.lift_items(centres).T
+        to_centre, limit = self.lift_queries(queries, UPPER) @ lifted, reach + radii
+        beyond_ball = to_centre > np.square(limit, out=limit)
         # A member is no farther from its own centre than from the query's, so it lies beyond the plane midway.
         to_centre -= _squares(queries - homes)[:, None]
-        apart = np.sqrt(np.finfo(float).tiny - self.bound(homes, centres, LOWER))
-        return beyond_ball | (to_centre > 2 * reach * apart)
+        apart = np.sqrt(np.matmul(self.lift_queries(homes, LOWER), lifted, out=limit), out=limit)
+        with np.errstate(invalid="ignore"):
+            return beyond_ball | (to_centre > np.multiply(apart, 2 * reach, out=limit))
 
 
 INNER_PRODUCT = InnerProduct()

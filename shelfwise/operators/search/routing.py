@@ -13,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from shelfwise.functions.arrays import row_blocks, run_starts, to_matrix
+from shelfwise.functions.arrays import best_partners, row_blocks, run_starts, to_matrix
 from shelfwise.operators.search.index import Cells
 from shelfwise.operators.search.measures import UPPER, Measure
 
@@ -47,8 +47,8 @@ class Search:
         At effort 1 a cell is judged by the best member that it could have, so no match is lost. With less, it is
         judged as if it extended only that share of its radius.
         """
-        cells, queries = self.cells, to_matrix(visits["features"])
-        homes = cells.centres[np.asarray(visits["home"])]
+        cells = self.cells
+        queries, homes = cells.align(to_matrix(visits["features"])), cells.centres[np.asarray(visits["home"])]
         centres, radii = cells.centres[numbers], cells.radii[numbers] * self.effort
         blocks = row_blocks(len(queries), len(numbers))
         return ~np.vstack([self.measure.rules_out(queries[b], floors[b], homes[b], centres, radii) for b in blocks])
@@ -59,11 +59,9 @@ def home_visits(queries: DataFrame, search: Search) -> DataFrame:
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells, measure = search.cells, search.measure
-        centres = measure.lift_items(cells.centres).T
+        centres = measure.lift_items(cells.centres)
         for batch in batches:
-            lifted = measure.lift_queries(to_matrix(batch["features"]), UPPER)
-            blocks = row_blocks(len(lifted), len(cells.centres))
-            homes = np.concatenate([(lifted[b] @ centres).argmax(axis=1) for b in blocks]).astype(np.int32)
+            homes = best_partners(measure.lift_queries(cells.align(to_matrix(batch["features"])), UPPER), centres)
             floors = np.full(len(homes), NO_FLOOR)
             yield pa.record_batch([*batch.columns, floors, homes, cells.shards[homes]], schema.names)
 

@@ -100,7 +100,8 @@ class _Shard:
         """Per query and cell, whether the cell is one of the query's best few."""
         if not self.search.cell_table:
             return np.ones((len(queries), 1), dtype=bool)
-        at_centre = self.search.measure.bound(queries, self.search.cells.centres[self.cells], UPPER)
+        table = self.search.cells
+        at_centre = self.search.measure.bound(table.align(queries), table.centres[self.cells], UPPER)
         ranked, rows = np.argsort(-at_centre, axis=1), np.arange(len(queries))
         n_vectors = np.clip(_OPENING_SHARE * len(self.ids), *np.outer(_OPENING_LISTS, depths))
         n_needed = (np.cumsum(self.sizes[ranked], axis=1) < n_vectors[:, None]).sum(axis=1) + 1
@@ -181,9 +182,13 @@ def _true_places(mask: np.ndarray) -> np.ndarray:
 
 def _best_entries(rows: np.ndarray, ids: np.ndarray, merits: np.ndarray, k: int) -> np.ndarray:
     """The positions of each row's best ``k`` entries, ties going to the smaller id. ``rows`` is sorted."""
-    costs, bounds = -merits, [*run_starts(rows).tolist(), len(rows)]
-    best = [start + np.lexsort((ids[start:end], costs[start:end]))[:k] for start, end in pairwise(bounds)]
-    return np.concatenate(best) if best else np.zeros(0, dtype=np.int64)
+    costs, best = -merits, [np.zeros(0, dtype=np.int64)]
+    for start, end in pairwise([*run_starts(rows).tolist(), len(rows)]):
+        own = np.arange(start, end)
+        if len(own) > k + 100:
+            own = own[costs[start:end] <= np.partition(costs[start:end], k - 1)[k - 1]]
+        best.append(own[np.lexsort((ids[own], costs[own]))[:k]])
+    return np.concatenate(best)
 
 
 def _lists(ids, rows: np.ndarray, matches: np.ndarray, merits: np.ndarray, n_compared: np.ndarray) -> pa.Table:

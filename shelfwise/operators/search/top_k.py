@@ -29,26 +29,21 @@ def search_exact(
     search, n_items = Search(measure, k), items.count()
     if n_items <= indexing.SHARD_ROWS and (n_queries := queries.count()) * n_items <= FLAT_COMPARISONS:
         return _search_flat(queries, n_queries, items, n_items, search, excluded)
-    return search_index(queries, indexing.build_index(items, seed=0), measure, k, 1.0, excluded)
+    return search_index(queries, indexing.build_index(items, measure, seed=0), k, 1.0, excluded)
 
 
 def search_index(
-    queries: DataFrame,
-    index: indexing.VectorIndex,
-    measure: Measure,
-    k: int,
-    effort: float,
-    excluded: DataFrame | None = None,
+    queries: DataFrame, index: indexing.VectorIndex, k: int, effort: float, excluded: DataFrame | None = None
 ) -> DataFrame:
     """Search an index. ``effort`` 1 is exact; less skips more cells and may miss some of the best matches.
 
     At any effort the merits are exact, and a list is full unless the index holds too few vectors. A query first
     searches its home shard. The k-th merit found there decides which other shards are worth a visit.
     """
-    search = Search(measure, k, effort, queries.sparkSession.sparkContext.broadcast(vars(index.cells)))
+    search = Search(index.measure, k, effort, queries.sparkSession.sparkContext.broadcast(vars(index.cells)))
     sizes = index.cells.shard_sizes()
     if not sizes:
-        return _search_flat(queries, queries.count(), index.postings, 0, Search(measure, k), None)
+        return _search_flat(queries, queries.count(), index.postings, 0, Search(index.measure, k), None)
     shards = _without_spare_copies(index, k) if excluded is None else Shards(index.postings, sizes)
     barred = None if excluded is None else shards.exclusion_sets(excluded)
     homes = home_visits(queries.select("id", "features"), search)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from shelfwise.sources.scratch import materialize
 
@@ -17,9 +18,9 @@ _SAMPLED_ROWS_PER_HOT_KEY = 250
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values, null among them, of some key columns. False if there are none."""
+    """The hot values, null among them, of some key columns, as values of a SQL hash. False if there are none."""
 
-    keys: tuple[str, ...]
+    hash_sql: str = ""
     digests: tuple[int, ...] = ()
 
     def __bool__(self) -> bool:
@@ -29,7 +30,7 @@ class HotKeys:
     def condition(self) -> Column:
         """Whether a row's key is hot; never null."""
         listed = ", ".join(f"{digest}L" for digest in self.digests)
-        return F.expr(f"{_digest(self.keys)} IN ({listed})" if listed else "false")
+        return F.expr(f"{self.hash_sql} IN ({listed})" if listed else "false")
 
     def salt(self, rows: DataFrame, n_salts: int) -> Column:
         """An extra shuffle key: 0 for ordinary rows, and for hot ones anything below ``n_salts``.
@@ -45,9 +46,13 @@ class HotKeys:
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Find the hot keys in a sample of the rows. They decide how work is spread, never what it returns."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(F.expr(_digest(keys)).alias("digest")).count()
+    # Integers are widened, so that both sides of a join hash alike even if their types differ.
+    integers = {field.name for field in rows.schema if isinstance(field.dataType, IntegralType)}
+    widened = (f"bigint(`{key}`)" if key in integers else f"`{key}`" for key in keys)
+    hash_sql = f"xxhash64({', '.join(widened)})"
+    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(F.expr(hash_sql).alias("digest")).count()
     heaviest = sizes.where(F.col("count") > HOT_KEY_ROWS * fraction).orderBy(F.desc("count"))
-    return HotKeys(tuple(keys), tuple(row.digest for row in heaviest.take(MAX_HOT_KEYS)))
+    return HotKeys(hash_sql, tuple(row.digest for row in heaviest.take(MAX_HOT_KEYS)))
 
 
 def lookup(
@@ -73,7 +78,7 @@ def lookup(
         return rows.join(F.broadcast(table), keys, how)
     if not isinstance(hot, HotKeys):
         source = rows if hot is None else hot
-        hot = HotKeys(tuple(keys)) if is_small(source) else find_hot_keys(source, keys)
+        hot = HotKeys() if is_small(source) else find_hot_keys(source, keys)
     if not hot:
         return rows.join(table, keys, how)
     n_salts = shuffle_partitions(rows.sparkSession)
@@ -115,8 +120,3 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _digest(keys: Sequence[str]) -> str:
-    """Keys are hashed as text, so that both sides of a join agree even if their integer types differ."""
-    return f"xxhash64({', '.join(f'string(`{key}`)' for key in keys)})"

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.defaults import NEIGHBOURS, SEARCH_EFFORT, SEED
+from shelfwise.defaults import NEIGHBOUR_EFFORT, NEIGHBOURS, SEED
 from shelfwise.functions.genres import top_genre, top_votes
 from shelfwise.functions.vectors import spread
 from shelfwise.operators.clustering import cluster_vectors
@@ -72,7 +72,7 @@ def book_neighbours_exact(spark: SparkSession, data_dir: str, *, k: int = NEIGHB
 
 
 def book_neighbours_approximate(
-    spark: SparkSession, data_dir: str, *, k: int = NEIGHBOURS, effort: float = SEARCH_EFFORT, seed: int = SEED
+    spark: SparkSession, data_dir: str, *, k: int = NEIGHBOURS, effort: float = NEIGHBOUR_EFFORT, seed: int = SEED
 ) -> DataFrame:
     """Build the nearest-neighbour graph of the books from the most promising cells of an index only."""
     return neighbour_graph(Inputs(spark, data_dir).books, k, effort, seed)

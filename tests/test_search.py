@@ -99,10 +99,10 @@ def test_more_effort_compares_more_and_finds_more(spark, measure):
     draw = np.random.default_rng(5)
     queries, items = draw.normal(size=(200, 4)), draw.normal(size=(6000, 4))
     truth = true_lists(true_merits(measure, queries, items), 30)
-    index = build_index(vector_table(spark, items), seed=42)
+    index = build_index(vector_table(spark, items), measure, seed=42)
     recalls, work = [], []
     for effort in (0.0, 0.6, 1.0):
-        rows = search_index(vector_table(spark, queries), index, measure, 30, effort).collect()
+        rows = search_index(vector_table(spark, queries), index, 30, effort).collect()
         assert all(len(row.matches) == 30 for row in rows)
         recalls.append(np.mean([len(set(row.matches) & set(truth[row.id])) / 30 for row in rows]))
         work.append(np.mean([row.n_compared for row in rows]))
