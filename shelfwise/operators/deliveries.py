@@ -7,13 +7,12 @@ from shelfwise.functions.text import matches
 from shelfwise.operators.feedback import PAIR
 from shelfwise.operators.grouping import latest
 from shelfwise.operators.skew import lookup, measured
-from shelfwise.sources.catalog import LOG_COLUMNS
+from shelfwise.sources.catalog import LOG_COLUMNS, LOG_TYPES
 from shelfwise.sources.scratch import materialize
 
-# What a valid field looks like, inside one optional pair of double quotes, and its type.
-_ID = ("[0-9]{1,18}", "bigint")
-_FLAG = ("[01]", "int")
-_FIELDS = {"user_id": _ID, "book_id": _ID, "is_read": _FLAG, "rating": ("[0-5]", "int"), "is_reviewed": _FLAG}
+# What a valid field looks like, inside one optional pair of double quotes.
+_ID, _FLAG = "[0-9]{1,18}", "[01]"
+_FIELDS = {"user_id": _ID, "book_id": _ID, "is_read": _FLAG, "rating": "[0-5]", "is_reviewed": _FLAG}
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -38,7 +37,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
 def accepted_rows(checked: DataFrame) -> DataFrame:
     """The valid lines as typed log rows, each with its file name and line number."""
     values = F.split(F.replace("raw_line", F.lit('"')), ",")
-    typed = [F.get(values, i).try_cast(_FIELDS[name][1]).alias(name) for i, name in enumerate(LOG_COLUMNS)]
+    typed = [F.get(values, i).try_cast(LOG_TYPES[name]).alias(name) for i, name in enumerate(LOG_COLUMNS)]
     return checked.where(F.col("reason").isNull()).select("file_name", "line_no", *typed)
 
 
@@ -47,8 +46,9 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull())
 
 
-def counts_per_file(checked: DataFrame) -> DataFrame:
+def counts_per_file(accepted: DataFrame, rejected: DataFrame) -> DataFrame:
     """(file_name, n_accepted, n_rejected)."""
+    checked = accepted.select("file_name").unionByName(rejected, allowMissingColumns=True)
     return checked.groupBy("file_name").agg(
         F.count_if(F.col("reason").isNull()).alias("n_accepted"), F.count("reason").alias("n_rejected")
     )
@@ -70,7 +70,7 @@ def merge_into_log(log: DataFrame, accepted: DataFrame) -> DataFrame:
 
 
 def _field_pattern(name: str) -> str:
-    content = _FIELDS[name][0]
+    content = _FIELDS[name]
     return f'(?:{content}|"{content}")'
 
 

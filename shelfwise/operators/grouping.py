@@ -25,9 +25,13 @@ def top_k(
 ) -> DataFrame:
     """Each key's first ``k`` rows, numbered from 1 in the column ``name``.
 
-    Up to ``spark.sql.optimizer.windowGroupLimitThreshold``, Spark cuts every input partition to ``k`` rows per
-    key before the shuffle, so a hot key sends on no more than any other.
+    Every input partition is first cut to ``k`` rows per key, so a hot key sends on no more than any other. Up to a
+    limit on ``k`` Spark does that by itself, before the shuffle; beyond it, it takes a shuffle of its own.
     """
+    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        place = F.row_number().over(Window.partitionBy(*keys, "_origin").orderBy(*order))
+        rows = rows.withColumn("_origin", F.spark_partition_id()).withColumn(name, place)
+        rows = rows.where(F.col(name) <= k).drop("_origin", name)
     window = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumn(name, F.row_number().over(window)).where(F.col(name) <= k)
 

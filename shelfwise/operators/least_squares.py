@@ -26,8 +26,8 @@ _SOLVED_SCHEMA = "id bigint, n_rows bigint, features array<double>"
 _OTHER_SIDE = {"user": "book", "book": "user"}
 
 # The rows of a block, and the fewest that are worth a task of their own.
-_BLOCK_ROWS = 2_000_000
-_MIN_BLOCK_ROWS = 40_000
+BLOCK_ROWS = 2_000_000
+_FEWEST_ROWS = 40_000
 _MAX_BLOCKS = 100_000
 
 
@@ -47,7 +47,7 @@ class SideEquations:
     def __init__(self, feedback: DataFrame, side: str):
         rows = feedback.selectExpr(f"{side}_id AS target", f"{_OTHER_SIDE[side]}_id AS id", "weight", "value")
         n_rows, n_cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-        self._n_blocks = min(_MAX_BLOCKS, 1 + max(n_rows // _BLOCK_ROWS, min(n_cores - 1, n_rows // _MIN_BLOCK_ROWS)))
+        self._n_blocks = min(_MAX_BLOCKS, 1 + max(n_rows // BLOCK_ROWS, min(n_cores - 1, n_rows // _FEWEST_ROWS)))
         self._rows = rows
 
         salt = find_hot_keys(rows, ["target"]).salt(rows, 16 * self._n_blocks)
@@ -92,7 +92,7 @@ def _sum_bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         held.append(batch)
         n_links += len(batch["target"].values)
-        if n_links > 2 * _BLOCK_ROWS:
+        if n_links > 2 * BLOCK_ROWS:
             yield from _sums_per_target(pa.Table.from_batches(held))
             held, n_links = [], 0
     if held:

@@ -9,10 +9,10 @@ from pyspark.sql.types import IntegralType
 
 from shelfwise.sources.scratch import materialize
 
-# A key with more rows than this is hot. Only the heaviest are listed, so that the list stays small: a key
-# left off it has at most a thousandth of the rows, which adaptive execution evens out.
+# A key is hot if it has more rows than this and would fill over a quarter of an average shuffle partition. So
+# there are at most four hot keys per partition, and no other key can overload a task.
 HOT_KEY_ROWS = 25_000
-MAX_HOT_KEYS = 1000
+_HOT_KEYS_PER_PARTITION = 4
 _SAMPLED_ROWS_PER_HOT_KEY = 250
 
 
@@ -50,9 +50,12 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     integers = {field.name for field in rows.schema if isinstance(field.dataType, IntegralType)}
     widened = (f"bigint(`{key}`)" if key in integers else f"`{key}`" for key in keys)
     hash_sql = f"xxhash64({', '.join(widened)})"
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(F.expr(hash_sql).alias("digest")).count()
-    heaviest = sizes.where(F.col("count") > HOT_KEY_ROWS * fraction).orderBy(F.desc("count"))
-    return HotKeys(hash_sql, tuple(row.digest for row in heaviest.take(MAX_HOT_KEYS)))
+    sample = rows.select(*keys).sample(fraction, seed=0).selectExpr(f"{hash_sql} AS digest")
+    sizes = sample.rollup("digest").count().where(F.col("count") > HOT_KEY_ROWS * fraction)
+    most = _HOT_KEYS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    heaviest = dict(sizes.orderBy(F.desc("count")).take(most + 1))
+    total = heaviest.pop(None, 0)
+    return HotKeys(hash_sql, tuple(digest for digest, size in heaviest.items() if size > total / most))
 
 
 def lookup(

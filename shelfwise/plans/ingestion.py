@@ -42,14 +42,13 @@ def validate_interaction_lines(spark: SparkSession, data_dir: str, *, workspace:
     """
     checked = deliveries.check_lines(Inputs(spark, data_dir).table("interaction_lines"))
     draft = store.Draft(spark, f"{workspace_or_scratch(spark, workspace)}/validated_delivery")
-    draft.write_all(
-        accepted=deliveries.accepted_rows(checked),
-        quarantine=deliveries.rejected_lines(checked),
-        counts_per_file=deliveries.counts_per_file(checked),
+    accepted, quarantine = draft.write_all(
+        accepted=deliveries.accepted_rows(checked), quarantine=deliveries.rejected_lines(checked)
     )
-    version = draft.commit()
-    logger.info("Accepted and rejected lines are counted per file in %s/counts_per_file", version.folder)
-    return version.table("quarantine")
+    draft.write(deliveries.counts_per_file(accepted, quarantine), "counts_per_file")
+    draft.commit()
+    logger.info("Accepted and rejected lines are counted per file in %s/counts_per_file", draft.folder)
+    return quarantine
 
 
 def merge_interaction_delivery(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.functions.genres import VOTES_TYPE
 
+LOG_TYPES = {"user_id": "bigint", "book_id": "bigint", "is_read": "int", "rating": "int", "is_reviewed": "int"}
+LOG_COLUMNS = tuple(LOG_TYPES)
+
 SCHEMAS = {
     # The shelf log, under numeric ids. Any column may be null, and rows may repeat.
-    "interactions": "user_id bigint, book_id bigint, is_read int, rating int, is_reviewed int",
+    "interactions": ", ".join(f"{name} {kind}" for name, kind in LOG_TYPES.items()),
     # A later delivery of the log, as the lines of headered CSV files.
     "interaction_lines": "file_name string, line_no bigint, raw_line string",
     # Evaluation labels, in the panels 'val' and 'test'.
@@ -36,8 +39,6 @@ SCHEMAS = {
     ),
 }
 
-LOG_COLUMNS = ("user_id", "book_id", "is_read", "rating", "is_reviewed")
-
 _BATCH_BYTES = 16 << 30
 
 

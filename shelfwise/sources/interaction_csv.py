@@ -8,24 +8,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.text import strict_integer
-from shelfwise.sources.catalog import LOG_COLUMNS, batch_limit
+from shelfwise.sources.catalog import LOG_COLUMNS, LOG_TYPES, batch_limit
 
 LINES_PER_PIECE = 1_000_000
 
-_TYPES = {"user_id": "bigint", "book_id": "bigint", "is_read": "int", "rating": "int", "is_reviewed": "int"}
-_FIELDS = ", ".join(f"{name} string" for name in LOG_COLUMNS)
-_OPTIONS = {"header": True, "escape": '"', "mode": "PERMISSIVE", "recursiveFileLookup": True}
+# Spark's reader skips headers and blank lines but hands over each line whole, because no line holds these
+# separators. Its own splitting fails the job on a single line with more than ``maxColumns`` fields.
+_WHOLE_LINES = {"header": True, "sep": "\r", "quote": "\n", "recursiveFileLookup": True}
+
+# A field enclosed in double quotes. Group 1 is its content if that is a number; no other content matters.
+_QUOTED_FIELD = '(?<![^,])"(?:([+-]?[0-9]+)|(?:[^"]++|"")*+)"(?![^,])'
 
 
 def read_interaction_csv(spark: SparkSession, source: str) -> DataFrame:
     """The typed rows of a CSV file, or of all files below a folder."""
-    return spark.read.schema(_FIELDS).options(**_OPTIONS).csv(source).select(*_typed_fields())
+    return _typed(spark.read.schema("line string").options(**_WHOLE_LINES).csv(source))
 
 
 def stream_interaction_csv(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
     """The typed rows of the files arriving below a folder, each with the name of its file."""
-    fields = spark.readStream.schema(_FIELDS).options(**_OPTIONS, **batch_limit(files_per_batch)).csv(inbox)
-    return fields.select(_file_name(F.col("_metadata.file_path")).alias("file_name"), *_typed_fields())
+    lines = spark.readStream.schema("line string").options(**_WHOLE_LINES, **batch_limit(files_per_batch)).csv(inbox)
+    return _typed(lines.withColumn("file_name", _file_name(F.col("_metadata.file_path"))), "file_name")
 
 
 def write_interaction_lines(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
@@ -50,15 +53,19 @@ def write_interaction_lines(lines: DataFrame, folder: str, lines_per_piece: int
     )
 
 
-def _typed_fields() -> list[Column]:
-    return [strict_integer(F.col(name), _TYPES[name]).alias(name) for name in LOG_COLUMNS]
+def _typed(lines: DataFrame, *keep: str) -> DataFrame:
+    """Bind the first five fields of each ``line`` to the log's columns."""
+    line = F.col("line")
+    unquoted = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "$1")).otherwise(line)
+    split = lines.withColumn("fields", F.split(unquoted, ",", len(LOG_TYPES) + 1))
+    typed = (strict_integer(F.get("fields", i), kind).alias(name) for i, (name, kind) in enumerate(LOG_TYPES.items()))
+    return split.select(*keep, *typed)
 
 
 def _file_name(uri: Column) -> Column:
     """The name of a plain file, or that of the whole file if this is one of its pieces."""
-    path = _unescape(uri)
-    whole_file = F.regexp_extract(path, "/file_name=([^/]+)/piece=[0-9]+/[^/]+$", 1)
-    return F.when(whole_file != "", _unescape(whole_file)).otherwise(F.substring_index(path, "/", -1))
+    whole_file = F.regexp_extract(F.substring_index(uri, "/", -3), "^file_name=([^/]+)/piece=[0-9]+/", 1)
+    return _unescape(F.when(whole_file != "", _unescape(whole_file)).otherwise(F.substring_index(uri, "/", -1)))
 
 
 def _unescape(text: Column) -> Column:

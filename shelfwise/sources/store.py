@@ -25,6 +25,9 @@ from shelfwise.sources import files
 
 MAIN_TABLE = "rows"
 
+# The setting in which a version that holds only changes names the earlier versions that it still needs.
+BUILDS_ON = "builds_on"
+
 _MANIFEST = "_manifest.json"
 _DIGITS = 8
 
@@ -114,7 +117,12 @@ def is_up_to_date(spark: SparkSession, path: str, settings: Settings) -> bool:
 
 def read(spark: SparkSession, path: str) -> DataFrame:
     """The current table of an output, or the plain Parquet table that another tool wrote at ``path``."""
-    return require(spark, path).table() if _version_names(spark, path) else spark.read.parquet(path)
+    if not _version_names(spark, path):
+        return spark.read.parquet(path)
+    version = require(spark, path)
+    if BUILDS_ON in version.settings:
+        raise ValueError(f"{path} is kept by a stream; read it with BatchedTable.open(spark, path).read()")
+    return version.table()
 
 
 def identity(spark: SparkSession, path: str) -> str:
@@ -128,7 +136,7 @@ def superseded(spark: SparkSession, path: str) -> list[str]:
     version = current(spark, path)
     if version is None:
         return []
-    needed = set(version.settings.get("builds_on", ()))
+    needed = set(version.settings.get(BUILDS_ON, ()))
     folders = (f"{path}/{name}" for name in _version_names(spark, path) if name not in needed)
     return [folder for folder in folders if folder < version.folder]
 

@@ -29,6 +29,12 @@ class BatchedTable:
         self.path = path
         self._spark, self._keys, self._order = spark, keys, order
         self._schema = StructType.fromDDL(f"{schema}, _batch bigint")
+        self._definition = {"schema": schema, "keys": list(keys), "order": list(order)}
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "BatchedTable":
+        """The table that a stream keeps at ``path``, for reading from another job."""
+        return cls(spark, path, **store.require(spark, path).settings["definition"])
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The table as of the last committed batch, or only its rows whose keys occur in ``among``."""
@@ -50,13 +56,13 @@ class BatchedTable:
         rows = rows.withColumn("_batch", F.lit(batch_id)).to(self._schema)
         if len(layers) >= MAX_LAYERS:
             rows, layers = self._resolved(rows.unionByName(self._read_layers(layers))), []
-        store.publish(rows, self.path, {"batch_id": batch_id, "builds_on": layers})
+        store.publish(rows, self.path, {"definition": self._definition, "batch_id": batch_id, store.BUILDS_ON: layers})
 
     def _state(self) -> tuple[list[str], int]:
         version = store.current(self._spark, self.path)
         if version is None:
             return [], -1
-        return [*version.settings["builds_on"], version.name], version.settings["batch_id"]
+        return [*version.settings[store.BUILDS_ON], version.name], version.settings["batch_id"]
 
     def _read_layers(self, layers: list[str]) -> DataFrame:
         folders = [f"{self.path}/{name}/{store.MAIN_TABLE}" for name in layers]

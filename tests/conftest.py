@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from shelfwise.operators import skew, training
+from shelfwise.operators import least_squares, skew, training
 from shelfwise.operators.search import index, tiles, top_k
 from shelfwise.session import get_session
 from tests import hostile_tables
@@ -60,6 +60,7 @@ def as_if_large(spark, monkeypatch):
     """Shrink every size limit, so that small tables take the paths meant for very large ones."""
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 40)
     monkeypatch.setattr(training, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(least_squares, "BLOCK_ROWS", 1000)
     monkeypatch.setattr(index, "SHARD_ROWS", 150)
     monkeypatch.setattr(tiles, "TILE_QUERIES", 200)
     monkeypatch.setattr(top_k, "FLAT_COMPARISONS", 0)
@@ -67,6 +68,7 @@ def as_if_large(spark, monkeypatch):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "97",
+        "spark.sql.optimizer.windowGroupLimitThreshold": "5",
     }
     for name, value in settings.items():
         spark.conf.set(name, value)

@@ -21,7 +21,7 @@ ODD_CSV_LINES = [
     *("+1,-2,1,-1,0", "007,0008,1,5,1", "1,2,01,05,0", "1,2,2,4,0", "1,2,1,6,0", "1,2,1,4,\\", "1,2,1,1_0,0"),
     *("999999999999999999,2,1,4,0", "9223372036854775807,9223372036854775808,1,2147483648,-2147483648"),
     "1,2,1,4,0," + "z" * 9000,
-    "1,2,1,4,0" + "," * 9000,
+    "1,2,1,4,0" + "," * 30_000,
 ]
 
 ODD_JSON_LINES = [

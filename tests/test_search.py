@@ -110,6 +110,12 @@ def test_more_effort_compares_more_and_finds_more(spark, measure):
     assert work[0] < work[1] < work[2] < len(items) / 4
 
 
+def test_queries_that_need_no_other_shard(spark, as_if_large):
+    items = np.arange(600.0)[:, None] * np.ones(2)
+    lists = search_exact(vector_table(spark, items[:1]), vector_table(spark, items), EUCLIDEAN, 2)
+    assert found_lists(lists) == {0: [0, 1]}
+
+
 def test_inner_product_prefers_the_long_vector_to_the_similar_one(spark):
     users, books = vector_table(spark, np.array([[1, 0]])), vector_table(spark, np.array([[1, 0], [4, 4]]))
     assert best_books(users, books, 2).first().books == [1, 0]

@@ -95,3 +95,17 @@ def test_the_genre_folders_together_hold_the_whole_log(spark, hostile, tmp_path)
     genres = [row.genre for row in preparation.write_genre_subsets(spark, hostile, workspace=tmp_path).collect()]
     subsets = spark.read.parquet(*(f"{tmp_path}/genre_subsets/v00000001/rows/genre={genre}" for genre in genres))
     assert_same_rows(subsets, run_sql(hostile, "FROM interactions"))
+
+
+def test_a_delivery_without_any_usable_genre_line_is_reported(spark, tmp_path):
+    folder = write_tables(tmp_path / "data", genre_lines=[(1, ""), (2, "{}")])
+    assert ingestion.ingest_genre_documents(spark, folder, workspace=tmp_path).isEmpty()
+    assert store.require(spark, f"{tmp_path}/genre_votes").settings == {"n_lines": 2, "n_skipped": 2}
+
+
+def test_a_line_with_stray_quotes_gives_one_row_and_spares_the_next(spark, tmp_path):
+    # The broken lines are made up for the test.
+    lines = ["header", '1,"2,1,4,0', "7,8,1,5,0", '1,2"",1,"4"x,0', '"', "7,8,1,5,0"]
+    (tmp_path / "log.csv").write_text("\n".join(lines))
+    rows = read_interaction_csv(spark, str(tmp_path)).collect()
+    assert len(rows) == 5 and rows.count((7, 8, 1, 5, 0)) == 2

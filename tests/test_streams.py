@@ -110,5 +110,7 @@ def test_a_batched_table_compacts_its_layers_and_ignores_replays(spark, tmp_path
     for number, rows in enumerate(batches):
         table.apply(spark.createDataFrame(rows, schema), number)
     table.apply(spark.createDataFrame([(1, 9, "replayed")], schema), 3)
-    assert sorted_rows(table.read()) == [(1, 5, "a"), (2, 0, "c"), (3, 1, "e")]
+    assert sorted_rows(sinks.BatchedTable.open(spark, str(tmp_path)).read()) == [(1, 5, "a"), (2, 0, "c"), (3, 1, "e")]
+    with pytest.raises(ValueError, match="kept by a stream"):
+        store.read(spark, str(tmp_path))
     assert [Path(folder).name for folder in store.superseded(spark, str(tmp_path))] == ["v00000001", "v00000002"]
