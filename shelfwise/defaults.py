@@ -22,3 +22,7 @@ NEIGHBOURS = 15
 SEARCH_EFFORT = 0.7
 NEIGHBOUR_EFFORT = 0.5
 CANDIDATES = 1000
+
+# The number of books on a scatter plot, and the seed of their draw.
+MAP_BOOKS = 400_000
+MAP_SEED = 66

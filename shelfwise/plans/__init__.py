@@ -2,7 +2,8 @@
 
 Every job listed in a module's ``__all__`` takes ``(spark, data_dir)``, reads the tables of that data folder and
 returns a DataFrame. Its settings are keyword arguments. A job that stores something takes a ``workspace`` folder
-and uses scratch space without one. ``stages`` holds the steps of the experiment as functions of paths.
+and uses scratch space without one. A job that uses the folder's stored model takes a ``model_path``, to use a model
+that a training job saved instead. ``stages`` holds the steps of the experiment as functions of paths.
 
 The ``*_sql`` modules state the results of the jobs beside them a second time, in plain DuckDB SQL, for the tests
 to compare with.

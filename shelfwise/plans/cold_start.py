@@ -26,20 +26,20 @@ _FOLDS = 4
 _HALF_TRUST_RATINGS = 20
 
 
-def cold_start_genre_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def cold_start_genre_factors(spark: SparkSession, data_dir: str, *, model_path: str | None = None) -> DataFrame:
     """Estimate vectors for the books that the model lacks from the mean vectors of their genres."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_path)
     return genre_centre_vectors(inputs.books, inputs.genre_votes)
 
 
 def cold_start_learned_factors(
-    spark: SparkSession, data_dir: str, *, seed: int = SEED, workspace: str | None = None
+    spark: SparkSession, data_dir: str, *, seed: int = SEED, model_path: str | None = None, workspace: str | None = None
 ) -> DataFrame:
     """Learn and save a mapping from catalogue data to book vectors, and predict every catalogued book's vector.
 
     A book that has a stored vector is predicted without it, so the difference is an honest error estimate.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_path)
     catalogue = _details(inputs).join(inputs.genre_votes, "book_id", "left")
     is_known = F.col("target").isNotNull()
     profiles = (

@@ -45,40 +45,47 @@ __all__ = [
 
 
 def evaluate_model_exact(
-    spark: SparkSession, data_dir: str, *, k: int = EVALUATED_BOOKS, panel: str = "val"
+    spark: SparkSession, data_dir: str, *, k: int = EVALUATED_BOOKS, panel: str = "val", model_path: str | None = None
 ) -> DataFrame:
     """Report the model's RMSE, precision and mean average precision on one panel, and the time that took."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_path)
     return reported("Exact ranking and evaluation", lambda: model_quality(inputs.model, inputs.panel(panel), k))
 
 
-def evaluate_val_and_test(spark: SparkSession, data_dir: str, *, k: int = EVALUATED_BOOKS) -> DataFrame:
+def evaluate_val_and_test(
+    spark: SparkSession, data_dir: str, *, k: int = EVALUATED_BOOKS, model_path: str | None = None
+) -> DataFrame:
     """Give the model's RMSE, precision and mean average precision for all panels side by side."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_path)
     return model_quality(inputs.model, inputs.heldout, k, by=["panel"])
 
 
 def evaluate_unseen_lists(
-    spark: SparkSession, data_dir: str, *, k: int = EVALUATED_BOOKS, panel: str = "val"
+    spark: SparkSession, data_dir: str, *, k: int = EVALUATED_BOOKS, panel: str = "val", model_path: str | None = None
 ) -> DataFrame:
     """Evaluate lists that leave out what the user rated in training, as a served list would."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_path)
     return _user_hits(inputs, panel, k, exclude=inputs.ratings).agg(*ranking_means(k))
 
 
 def ranking_report(
-    spark: SparkSession, data_dir: str, *, lengths: Sequence[int] = (10, 100, 500), panel: str = "val"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lengths: Sequence[int] = (10, 100, 500),
+    panel: str = "val",
+    model_path: str | None = None,
 ) -> DataFrame:
     """Give precision, recall, truncated mean average precision and NDCG at several list lengths."""
-    return quality_at_lengths(_user_hits(Inputs(spark, data_dir), panel, max(lengths)), lengths)
+    return quality_at_lengths(_user_hits(Inputs(spark, data_dir, model_path), panel, max(lengths)), lengths)
 
 
 def per_user_ranking_metrics(
-    spark: SparkSession, data_dir: str, *, k: int = EVALUATED_BOOKS, panel: str = "val"
+    spark: SparkSession, data_dir: str, *, k: int = EVALUATED_BOOKS, panel: str = "val", model_path: str | None = None
 ) -> DataFrame:
     """Give the ranking quality for each user of a panel, to find whom the model fails."""
     hits = F.col("hits")
-    return _user_hits(Inputs(spark, data_dir), panel, k).select(
+    return _user_hits(Inputs(spark, data_dir, model_path), panel, k).select(
         "user_id",
         "n_relevant",
         "n_listed",
@@ -90,23 +97,23 @@ def per_user_ranking_metrics(
 
 
 def recommendation_and_truth_lists(
-    spark: SparkSession, data_dir: str, *, k: int = EVALUATED_BOOKS, panel: str = "val"
+    spark: SparkSession, data_dir: str, *, k: int = EVALUATED_BOOKS, panel: str = "val", model_path: str | None = None
 ) -> DataFrame:
     """Pair each user's ranked list with their relevant books, as arrays that any ranking metric can take."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_path)
     heldout = inputs.panel(panel)
     lists = lists_to_evaluate(inputs.model, liked_pairs(heldout), k)
     return lists.select("user_id", F.col("books").alias("predicted"), "scores").join(truth_lists(heldout), "user_id")
 
 
 def recommendation_exposure(
-    spark: SparkSession, data_dir: str, *, k: int = EVALUATED_BOOKS, panel: str = "val"
+    spark: SparkSession, data_dir: str, *, k: int = EVALUATED_BOOKS, panel: str = "val", model_path: str | None = None
 ) -> DataFrame:
     """Count how often each book is recommended against how often it was rated.
 
     This shows how much of the catalogue the lists cover, and which obscure books crowd them.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_path)
     entries = list_entries(lists_to_evaluate(inputs.model, inputs.panel(panel), k))
     listed = entries.groupBy("book_id").agg(F.count("*").alias("n_lists"), F.min("rank").alias("best_rank"))
     rated = inputs.ratings.groupBy("book_id").agg(F.count("*").alias("n_ratings"))
@@ -114,9 +121,11 @@ def recommendation_exposure(
     return books.join(listed, "book_id", "left").join(rated, "book_id", "left").fillna(0, ["n_lists", "n_ratings"])
 
 
-def rating_error_by_history_size(spark: SparkSession, data_dir: str, *, panel: str = "val") -> DataFrame:
+def rating_error_by_history_size(
+    spark: SparkSession, data_dir: str, *, panel: str = "val", model_path: str | None = None
+) -> DataFrame:
     """Break the rating error, and the rows that cannot be scored, down by the users' number of ratings."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_path)
     error = F.col("score") - F.col("rating")
     scored = inputs.model.score(inputs.panel(panel).where(has_both_ids()), keep_cold=True)
     per_user = scored.groupBy("user_id").agg(
@@ -137,9 +146,11 @@ def rating_error_by_history_size(spark: SparkSession, data_dir: str, *, panel: s
     )
 
 
-def rating_error_by_genre(spark: SparkSession, data_dir: str, *, panel: str = "val") -> DataFrame:
+def rating_error_by_genre(
+    spark: SparkSession, data_dir: str, *, panel: str = "val", model_path: str | None = None
+) -> DataFrame:
     """Show for which genres the model predicts too many or too few stars."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_path)
     heldout = inputs.panel(panel)
     per_genre = with_genre(inputs.model.score(heldout), inputs.genre_labels, hot=heldout).groupBy("genre")
     return per_genre.agg(

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.defaults import NEIGHBOUR_EFFORT, NEIGHBOURS, SEED
+from shelfwise.defaults import MAP_BOOKS, MAP_SEED, NEIGHBOUR_EFFORT, NEIGHBOURS, SEED
 from shelfwise.functions.genres import top_genre, top_votes
 from shelfwise.functions.vectors import spread
 from shelfwise.operators.clustering import cluster_vectors
@@ -53,9 +53,9 @@ def dominant_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("book_id", top_genre(votes).alias("genre"), top_votes(votes).alias("votes"))
 
 
-def label_book_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_book_factors(spark: SparkSession, data_dir: str, *, model_path: str | None = None) -> DataFrame:
     """Give each book vector its dominant genre and spread it over plain columns, for outside analysis."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_path)
     labelled = labelled_vectors(inputs.books, inputs.genre_labels)
     return labelled.select(F.col("id").alias("book_id"), "genre", *spread("features", rank_of(inputs.books)))
 
@@ -66,37 +66,52 @@ def user_favourite_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     return favourite_genres(inputs.log, inputs.genre_labels)
 
 
-def book_neighbours_exact(spark: SparkSession, data_dir: str, *, k: int = NEIGHBOURS) -> DataFrame:
+def book_neighbours_exact(
+    spark: SparkSession, data_dir: str, *, k: int = NEIGHBOURS, model_path: str | None = None
+) -> DataFrame:
     """Find every book's ``k`` nearest books in the learned space: the graph behind similar-book lists."""
-    return neighbour_graph(Inputs(spark, data_dir).books, k)
+    return neighbour_graph(Inputs(spark, data_dir, model_path).books, k)
 
 
 def book_neighbours_approximate(
-    spark: SparkSession, data_dir: str, *, k: int = NEIGHBOURS, effort: float = NEIGHBOUR_EFFORT, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = NEIGHBOURS,
+    effort: float = NEIGHBOUR_EFFORT,
+    seed: int = SEED,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Build the nearest-neighbour graph of the books from the most promising cells of an index only."""
-    return neighbour_graph(Inputs(spark, data_dir).books, k, effort, seed)
+    return neighbour_graph(Inputs(spark, data_dir, model_path).books, k, effort, seed)
 
 
-def neighbour_genre_mix(spark: SparkSession, data_dir: str, *, k: int = NEIGHBOURS) -> DataFrame:
+def neighbour_genre_mix(
+    spark: SparkSession, data_dir: str, *, k: int = NEIGHBOURS, model_path: str | None = None
+) -> DataFrame:
     """Measure how well genres separate: per genre, the genres of its books' nearest labelled neighbours."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_path)
     books = materialize(labelled_vectors(inputs.books, inputs.genre_labels), "labelled-books")
     mix = genre_pairs(neighbour_lists(books, k), books)
     return mix.withColumn("share", F.col("n_pairs") / F.sum("n_pairs").over(Window.partitionBy("genre")))
 
 
-def cluster_book_factors(spark: SparkSession, data_dir: str, *, n_clusters: int = 10, seed: int = SEED) -> DataFrame:
+def cluster_book_factors(
+    spark: SparkSession, data_dir: str, *, n_clusters: int = 10, seed: int = SEED, model_path: str | None = None
+) -> DataFrame:
     """Group the books into compact clusters in the learned space, to compare with genres or browse by taste."""
-    return cluster_vectors(Inputs(spark, data_dir).books, n_clusters, seed).withColumnRenamed("id", "book_id")
+    books = Inputs(spark, data_dir, model_path).books
+    return cluster_vectors(books, n_clusters, seed).withColumnRenamed("id", "book_id")
 
 
-def cluster_genre_profile(spark: SparkSession, data_dir: str, *, n_clusters: int = 10, seed: int = SEED) -> DataFrame:
+def cluster_genre_profile(
+    spark: SparkSession, data_dir: str, *, n_clusters: int = 10, seed: int = SEED, model_path: str | None = None
+) -> DataFrame:
     """Name the clusters by their genres: each genre's books, its share of the cluster, and its lift.
 
     ``lift`` is that share over the genre's share of the whole catalogue, so above 1 the genre marks the cluster.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_path)
     members = cluster_vectors(inputs.books, n_clusters, seed).withColumnRenamed("id", "book_id")
     counts = with_genre(members, inputs.genre_labels).groupBy("cluster_no", "genre").agg(F.count("*").alias("n_books"))
     in_cluster, in_genre, in_all = (
@@ -106,46 +121,58 @@ def cluster_genre_profile(spark: SparkSession, data_dir: str, *, n_clusters: int
     return counts.withColumns({"share": share, "lift": share / (in_genre / in_all)})
 
 
-def project_books_and_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_books_and_users(spark: SparkSession, data_dir: str, *, model_path: str | None = None) -> DataFrame:
     """Place all books and users on the plane of the book vectors' two principal components."""
-    model = Inputs(spark, data_dir).model
+    model = Inputs(spark, data_dir, model_path).model
     return project(model.vectors(), Plane.fit(model.books))
 
 
-def genre_density_grid(spark: SparkSession, data_dir: str, *, n_bins: int = 50) -> DataFrame:
+def genre_density_grid(
+    spark: SparkSession, data_dir: str, *, n_bins: int = 50, model_path: str | None = None
+) -> DataFrame:
     """Count books per genre on a grid over the projected plane, to plot the whole catalogue without sampling."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_path)
     points = with_grid_bins(project(inputs.books, Plane.fit(inputs.books)), n_bins)
     squares = labelled_vectors(points, inputs.genre_labels).groupBy("bin_x", "bin_y", "genre")
     return squares.agg(F.count("*").alias("n_books"))
 
 
 def map_books_by_genre(
-    spark: SparkSession, data_dir: str, *, size: int = 400_000, seed: int = 66, workspace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    size: int = MAP_BOOKS,
+    seed: int = MAP_SEED,
+    model_path: str | None = None,
+    workspace: str | None = None,
 ) -> DataFrame:
     """Store (book_id, genre, x, y) for a scatter plot of ``size`` books, labelled from the raw genre documents."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_path)
     labels = genre_labels(newest_documents(read_genre_json(spark, inputs.genre_files())), inputs.book_map)
     drawn = sample_exactly(materialize(labelled_vectors(inputs.books, labels), "labelled-books"), "id", size, seed)
     points = project(drawn, Plane.fit(drawn)).withColumnRenamed("id", "book_id")
     return store.publish(points, f"{workspace_or_scratch(spark, workspace)}/book_map", {"size": size, "seed": seed})
 
 
-def unfold_book_map(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:
+def unfold_book_map(
+    spark: SparkSession, data_dir: str, *, model_path: str | None = None, workspace: str | None = None
+) -> DataFrame:
     """Store (book_id, genre, x, y) for all books on a curved sheet, which parts genres that a plane overlays."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_path)
     points = project(inputs.books, Sheet.fit(inputs.books)).withColumnRenamed("id", "book_id")
     labelled = with_genre(points, inputs.genre_labels).select("book_id", "genre", "x", "y")
     return store.publish(labelled, f"{workspace_or_scratch(spark, workspace)}/unfolded_book_map")
 
 
-def compare_book_maps(spark: SparkSession, data_dir: str, *, k: int = NEIGHBOURS) -> DataFrame:
+def compare_book_maps(
+    spark: SparkSession, data_dir: str, *, k: int = NEIGHBOURS, model_path: str | None = None
+) -> DataFrame:
     """Tell how far a map of the labelled books can be trusted, for the plane, the sheet and the learned space.
 
     ``neighbours_kept`` is the mean share of a book's ``k`` nearest neighbours that stay so on the map, and
     ``same_genre_share`` is the share of its neighbours on the map that have its genre.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_path)
     books = materialize(labelled_vectors(inputs.books, inputs.genre_labels), "labelled-books")
     true_lists = materialize(neighbour_lists(books, k), "neighbours")
     surfaces = {"learned_space": None, "plane": Plane, "sheet": Sheet}

@@ -19,10 +19,11 @@ from shelfwise.sources.scratch import scratch_path
 
 @dataclass(frozen=True)
 class Inputs:
-    """Lazy access to one data folder."""
+    """Lazy access to one data folder. A model saved at ``model_path`` stands in for the folder's stored model."""
 
     spark: SparkSession
     data_dir: str
+    model_path: str | None = None
 
     def table(self, name: str) -> DataFrame:
         """A table as it is stored."""
@@ -66,16 +67,18 @@ class Inputs:
     @cached_property
     def users(self) -> DataFrame:
         """The stored model's user vectors."""
-        return self.table("user_factors")
+        return self.model.users if self.model_path else self.table("user_factors")
 
     @cached_property
     def books(self) -> DataFrame:
         """The stored model's book vectors."""
-        return self.table("book_factors")
+        return self.model.books if self.model_path else self.table("book_factors")
 
     @cached_property
     def model(self) -> FactorModel:
         """The stored model."""
+        if self.model_path:
+            return FactorModel.load(self.spark, self.model_path)
         return FactorModel(self.users, self.books)
 
     @cached_property

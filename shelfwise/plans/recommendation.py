@@ -22,45 +22,56 @@ __all__ = [
 ]
 
 
-def score_heldout_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_heldout_pairs(spark: SparkSession, data_dir: str, *, model_path: str | None = None) -> DataFrame:
     """Predict the rating of every held-out row, dropping those whose user or book has no vector."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_path)
     return inputs.model.score(inputs.heldout)
 
 
 def recommend_top_books(
-    spark: SparkSession, data_dir: str, *, k: int = EVALUATED_BOOKS, panel: str = "val"
+    spark: SparkSession, data_dir: str, *, k: int = EVALUATED_BOOKS, panel: str = "val", model_path: str | None = None
 ) -> DataFrame:
     """Give each user of a panel the exact best ``k`` books of the whole catalogue, shelved ones included."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_path)
     return list_entries(best_books(inputs.model.users_among(inputs.panel(panel)), inputs.books, k))
 
 
-def recommend_unseen_books(spark: SparkSession, data_dir: str, *, k: int = SHOWN_BOOKS) -> DataFrame:
+def recommend_unseen_books(
+    spark: SparkSession, data_dir: str, *, k: int = SHOWN_BOOKS, model_path: str | None = None
+) -> DataFrame:
     """Give every user the best ``k`` books that are not yet on their shelves."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_path)
     return list_entries(best_books(inputs.users, inputs.books, k, exclude=inputs.log))
 
 
-def rerank_unread_shelf(spark: SparkSession, data_dir: str, *, k: int = SHOWN_BOOKS) -> DataFrame:
+def rerank_unread_shelf(
+    spark: SparkSession, data_dir: str, *, k: int = SHOWN_BOOKS, model_path: str | None = None
+) -> DataFrame:
     """Suggest what to read next: the best ``k`` of each user's own unread books that they are likely to like."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_path)
     return best_of_scored(inputs.model.score(unread_pairs(inputs.log), hot=inputs.log), k)
 
 
-def recommend_readers_for_books(spark: SparkSession, data_dir: str, *, k: int = SHOWN_BOOKS) -> DataFrame:
+def recommend_readers_for_books(
+    spark: SparkSession, data_dir: str, *, k: int = SHOWN_BOOKS, model_path: str | None = None
+) -> DataFrame:
     """Find each book's ``k`` most promising readers, for promoting the book."""
-    return best_readers(Inputs(spark, data_dir).model, k)
+    return best_readers(Inputs(spark, data_dir, model_path).model, k)
 
 
 def publish_recommendations(
-    spark: SparkSession, data_dir: str, *, k: int = SHOWN_BOOKS, workspace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = SHOWN_BOOKS,
+    model_path: str | None = None,
+    workspace: str | None = None,
 ) -> DataFrame:
     """Publish every user's best ``k`` books under external ids and with titles, replacing the last edition.
 
     Books without an external id are left out before ranking, so they cause no gaps in the lists.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_path)
     titles = inputs.table("book_details").select(F.col("book_id").alias("external_id"), "title")
     catalogue = measured(inputs.book_map.join(titles, "external_id", "left"), "titles")
     users = inputs.users.join(inputs.user_map, "id", "left_semi")

@@ -67,12 +67,13 @@ def stream_refresh_user_vectors(
     reg: float = REG,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    model_path: str | None = None,
     workspace: str | None = None,
 ) -> DataFrame:
     """Refit users' vectors as their ratings arrive, so that recommendations stay fresh between training runs."""
     log = stream_table(spark, data_dir, "interactions", files_per_batch)
     target = f"{workspace_or_scratch(spark, workspace)}/fresh_user_vectors"
-    return refresh_user_vectors(log, Inputs(spark, data_dir).books, target, reg, interval)
+    return refresh_user_vectors(log, Inputs(spark, data_dir, model_path).books, target, reg, interval)
 
 
 def stream_upsert_review_ratings(
@@ -95,10 +96,12 @@ def stream_daily_model_error(
     *,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    model_path: str | None = None,
     workspace: str | None = None,
 ) -> DataFrame:
     """Track the stored model's daily error and coverage on arriving ratings, to see when it needs retraining."""
-    inputs, reviews = Inputs(spark, data_dir), stream_table(spark, data_dir, "book_reviews", files_per_batch)
+    inputs = Inputs(spark, data_dir, model_path)
+    reviews = stream_table(spark, data_dir, "book_reviews", files_per_batch)
     target = f"{workspace_or_scratch(spark, workspace)}/daily_model_error"
     return track_daily_error(reviews, inputs.model, inputs.user_map, inputs.book_map, target, interval)
 

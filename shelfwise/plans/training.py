@@ -58,17 +58,20 @@ def continue_model_training(
     *,
     reg: float = REG,
     iterations: int = ITERATIONS,
+    model_path: str | None = None,
     workspace: str | None = None,
 ) -> DataFrame:
     """Refresh the stored model on today's ratings, starting from its user vectors, and save it as a new model."""
-    inputs, dataset = Inputs(spark, data_dir), Dataset.of_percent(workspace_or_scratch(spark, workspace))
+    inputs, dataset = Inputs(spark, data_dir, model_path), Dataset.of_percent(workspace_or_scratch(spark, workspace))
     model = continue_training(inputs.ratings, inputs.users, reg, iterations)
     return model.save(dataset.model(model.rank, reg, "refreshed_model")).vectors()
 
 
-def fold_in_new_users(spark: SparkSession, data_dir: str, *, reg: float = REG) -> DataFrame:
+def fold_in_new_users(
+    spark: SparkSession, data_dir: str, *, reg: float = REG, model_path: str | None = None
+) -> DataFrame:
     """Give users whom the stored model lacks a vector from their ratings, without retraining."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_path)
     return fold_in_users(inputs.model, inputs.ratings, reg)
 
 
