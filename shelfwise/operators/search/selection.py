@@ -87,6 +87,10 @@ class _Shard:
             wanted |= self.search.worth_visiting(visits, floors, self.cells)
 
         pending, n_pending = [np.zeros(0, dtype=np.int64)], 0
+        # For a query that scores 0 with everything, no floor screens anything out, but the first ids are the answer.
+        for row in np.flatnonzero(~self.search.measure.lift_queries(queries, UPPER).any(axis=1)):
+            wanted[row] = False
+            pending.append(row * len(self.ids) + np.arange(min(depths[row], len(self.ids))))
         for pairs in self._screen(queries, depths, floors, wanted):
             pending.append(pairs)
             n_pending += len(pairs)

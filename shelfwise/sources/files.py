@@ -15,8 +15,11 @@ def children(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     system, location = _open(spark, folder)
     if not system.isDirectory(location):
         return []
-    wanted = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
-    return sorted(status.getPath().getName() for status in system.listStatus(location, wanted))
+    hadoop, java = spark._jvm.org.apache.hadoop, spark._jvm.java
+    paths = hadoop.fs.FileUtil.stat2Paths(system.listStatus(location, hadoop.fs.GlobFilter(pattern)))
+    # One text for all paths, because each call into the JVM takes its time and a stream makes many versions.
+    listing = hadoop.util.StringUtils.join("\r\n", java.util.Arrays.asList(paths))
+    return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
 
 def read_text(spark: SparkSession, path: str) -> str:
