@@ -1,9 +1,11 @@
-"""Expressions over a book's struct of genre votes."""
+"""Expressions over a book's genre votes. Ties go to the first name in code-point order."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The genres that readers vote on, in alphabetical order, which is also the order that breaks ties.
+# The genres that readers vote on, unless others are given.
 GENRES = (
     "adventure",
     "biography",
@@ -16,30 +18,43 @@ GENRES = (
     "poetry",
     "romance",
 )
-VOTES_TYPE = "struct<" + ", ".join(f"{genre}: bigint" for genre in GENRES) + ">"
 
 # Labels for a book whose record holds no count, and for a book without a record.
 NO_GENRE = "none"
 UNKNOWN_GENRE = "unknown"
 
 
-def top_votes(votes: Column) -> Column:
+def votes_type(genres: Sequence[str] = GENRES) -> str:
+    """The type of a struct with one count per genre."""
+    return "struct<" + ", ".join(f"`{genre}`: bigint" for genre in genres) + ">"
+
+
+def top_votes(votes: Column, genres: Sequence[str] = GENRES) -> Column:
     """The largest count, a missing one counting as 0; null if all of them are missing."""
-    any_count = F.coalesce(*(votes[genre] for genre in GENRES)).isNotNull()
-    return F.when(any_count, F.array_max(_counts(votes)))
+    any_count = F.coalesce(*(votes[genre] for genre in genres)).isNotNull()
+    return F.when(any_count, F.array_max(_counts(votes, genres)))
+
+
+def top_genre(votes: Column, genres: Sequence[str] = GENRES) -> Column:
+    """The genre that has the largest count, or ``NO_GENRE`` if all counts are missing."""
+    genres = sorted(genres)
+    place = F.array_position(_counts(votes, genres), top_votes(votes, genres)).cast("int")
+    return F.coalesce(F.get(F.lit(genres), place - 1), F.lit(NO_GENRE))
 
 
-def top_genre(votes: Column) -> Column:
-    """The first genre that has the largest count, or ``NO_GENRE`` if all counts are missing."""
-    place = F.array_position(_counts(votes), top_votes(votes)).cast("int")
-    return F.coalesce(F.get(F.lit(list(GENRES)), place - 1), F.lit(NO_GENRE))
+def top_genre_of_map(votes: Column, other_names: Sequence[str]) -> Column:
+    """``top_genre`` for a map from names to counts. The ``other_names`` compete with 0 where the map lacks them."""
+    names = F.array_union(F.map_keys(votes), F.lit(list(other_names)).cast("array<string>"))
+    ranked = F.transform(names, lambda name: F.struct(F.bitwise_not(F.zeroifnull(votes[name])), name.alias("name")))
+    has_count = F.exists(F.map_values(votes), lambda count: count.isNotNull())
+    return F.when(has_count, F.array_min(ranked)["name"]).otherwise(NO_GENRE)
 
 
-def voted_genres(votes: Column) -> Column:
+def voted_genres(votes: Column, genres: Sequence[str] = GENRES) -> Column:
     """The (genre, votes) structs of all genres with a positive count."""
-    entries = (F.struct(F.lit(genre).alias("genre"), votes[genre].alias("votes")) for genre in GENRES)
+    entries = (F.struct(F.lit(genre).alias("genre"), votes[genre].alias("votes")) for genre in genres)
     return F.filter(F.array(*entries), lambda entry: entry["votes"] > 0)
 
 
-def _counts(votes: Column) -> Column:
-    return F.array(*(F.coalesce(votes[genre], F.lit(0)) for genre in GENRES))
+def _counts(votes: Column, genres: Sequence[str]) -> Column:
+    return F.array(*(F.coalesce(votes[genre], F.lit(0)) for genre in genres))

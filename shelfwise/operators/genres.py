@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.genres import NO_GENRE, UNKNOWN_GENRE, top_genre
+from shelfwise.functions.genres import NO_GENRE, UNKNOWN_GENRE, top_genre, top_genre_of_map
 from shelfwise.operators.feedback import liked_pairs
 from shelfwise.operators.grouping import latest
 from shelfwise.operators.identity import by_numeric_id
@@ -18,7 +18,27 @@ def newest_documents(documents: DataFrame) -> DataFrame:
 
 def genre_labels(votes: DataFrame, book_map: DataFrame) -> DataFrame:
     """(book_id, genre) under numeric ids, for the mapped books among (book_id, genres) records."""
-    return by_numeric_id(votes.select("book_id", top_genre(F.col("genres")).alias("genre")), book_map)
+    genre = top_genre(F.col("genres"), votes.schema["genres"].dataType.names)
+    return by_numeric_id(votes.select("book_id", genre.alias("genre")), book_map)
+
+
+def genre_names(documents: DataFrame) -> DataFrame:
+    """(genre, n_documents) for every name in the usable documents, whose votes are maps."""
+    usable = documents.where(F.col("book_id").isNotNull())
+    return usable.select(F.explode(F.map_keys("genres")).alias("genre")).groupBy("genre").agg(
+        F.count("*").alias("n_documents")
+    )
+
+
+def open_genre_labels(documents: DataFrame, names: DataFrame, book_map: DataFrame) -> DataFrame:
+    """``genre_labels`` for documents whose votes are maps, among all their ``genre_names``.
+
+    Of the names that a book lacks only the first can win, so one name more than the largest map holds is enough.
+    """
+    largest = documents.agg(F.max(F.array_size(F.map_keys("genres")))).first()[0] or 0
+    first_names = [row.genre for row in names.orderBy("genre").take(largest + 1)]
+    genre = top_genre_of_map(F.col("genres"), first_names)
+    return by_numeric_id(newest_documents(documents).select("book_id", genre.alias("genre")), book_map)
 
 
 def with_genre(rows: DataFrame, labels: DataFrame, hot: DataFrame | None = None) -> DataFrame:

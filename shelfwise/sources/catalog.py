@@ -6,7 +6,7 @@ catalogue and the review feed use. The two id maps link them.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.functions.genres import VOTES_TYPE
+from shelfwise.functions.genres import votes_type
 
 LOG_TYPES = {"user_id": "bigint", "book_id": "bigint", "is_read": "int", "rating": "int", "is_reviewed": "int"}
 LOG_COLUMNS = tuple(LOG_TYPES)
@@ -25,7 +25,7 @@ SCHEMAS = {
     "user_id_map": "user_id_csv bigint, user_id string",
     "book_id_map": "book_id_csv string, book_id string",
     # Readers' genre votes under external ids: typed, and as the lines of a JSON-lines file.
-    "book_genres": f"book_id string, genres {VOTES_TYPE}",
+    "book_genres": f"book_id string, genres {votes_type()}",
     "genre_lines": "line_no bigint, raw_line string",
     # Catalogue data under external ids.
     "book_details": (
@@ -41,6 +41,9 @@ SCHEMAS = {
 
 _BATCH_BYTES = 16 << 30
 
+# By default Spark silently skips a file that is a week older than the newest, as a moved or back-filled one may be.
+_ANY_AGE = "36500d"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table."""
@@ -54,11 +57,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table's files in place as a stream. Files added to its folder later arrive as new rows."""
-    reader = spark.readStream.schema(SCHEMAS[name]).options(**batch_limit(files_per_batch))
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**stream_options(files_per_batch))
     # A stream's path must be a folder or a pattern. The braces make a pattern that a single file matches too.
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
-def batch_limit(files_per_batch: int | None) -> dict[str, object]:
-    """The file source option that bounds a micro-batch: by a number of files if given, else by bytes."""
-    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BATCH_BYTES}
+def stream_options(files_per_batch: int | None) -> dict[str, object]:
+    """The file source options that take in files of any age, and bound a micro-batch by files or else by bytes."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BATCH_BYTES}
+    return {**limit, "maxFileAge": _ANY_AGE}

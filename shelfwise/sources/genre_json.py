@@ -1,17 +1,19 @@
 """Genre votes as JSON-lines files, in which a later line about a book replaces an earlier one."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.genres import VOTES_TYPE
+from shelfwise.functions.genres import GENRES, votes_type
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_ENVELOPE = f"documents array<struct<book_id: string, genres: {VOTES_TYPE}>>, complete boolean"
 
 
-def read_genre_json(spark: SparkSession, source: str) -> DataFrame:
+def read_genre_json(spark: SparkSession, source: str, genres: Sequence[str] | None = GENRES) -> DataFrame:
     """One row (book_id, genres, position) per line; book_id is null if the line is unusable.
 
+    The votes are a struct of the given ``genres``, or with None a map of whatever names the line has.
     ``position`` orders the lines by file path, then by place in the file, however Spark splits the files.
     """
     position = F.struct(
@@ -20,7 +22,7 @@ def read_genre_json(spark: SparkSession, source: str) -> DataFrame:
         F.monotonically_increasing_id().alias("serial"),
     )
     lines = spark.read.text(source, recursiveFileLookup=True)
-    parsed = lines.select(_document(F.col("value")).alias("document"), position.alias("position"))
+    parsed = lines.select(_document(F.col("value"), genres).alias("document"), position.alias("position"))
     return parsed.select("document.book_id", "document.genres", "position")
 
 
@@ -29,12 +31,19 @@ def write_genre_lines(lines: DataFrame, folder: str) -> None:
     lines.orderBy("line_no").select("raw_line").write.text(folder)
 
 
-def _document(line: Column) -> Column:
+def _document(line: Column, genres: Sequence[str] | None) -> Column:
     """The line's object, or null unless the line is exactly one complete object.
 
     On its own, ``from_json`` ignores whatever follows an object and may keep fields of a cut-off one. Inside
-    an envelope, either fault stops the parser before it reaches the closing mark.
+    an envelope, either fault stops the parser before it reaches the closing mark. A line could close one envelope's
+    bracket by itself, but not both kinds.
     """
-    wrapped = F.concat(F.lit('{"documents": ['), line, F.lit('], "complete": true}'))
-    envelope = F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)
-    return F.when(envelope["complete"] & (F.size(envelope["documents"]) == 1), F.get(envelope["documents"], 0))
+
+    def opened(before: str, after: str, content_type: str) -> Column:
+        wrapped = F.concat(F.lit(f'{{"content": {before}'), line, F.lit(f'{after}, "complete": true}}'))
+        return F.from_json(wrapped, f"content {content_type}, complete boolean", _STRICT_JSON)
+
+    votes = "map<string, bigint>" if genres is None else votes_type(genres)
+    listed = opened("[", "]", f"array<struct<book_id: string, genres: {votes}>>")
+    is_alone = listed["complete"] & (F.size(listed["content"]) == 1) & opened("", "", "struct<book_id: string>")["complete"]
+    return F.when(is_alone, F.get(listed["content"], 0))

@@ -1,34 +1,35 @@
 """The interaction log as headered CSV files, read in a batch or as they arrive.
 
-Reading is lenient: every line that is not blank gives one row, fields bind by position, and a field that is
-not a plain integer becomes null. ``operators.deliveries`` is the strict counterpart.
+Reading is lenient: every line after a file's first gives one row unless it holds only spaces, fields bind by
+position, and a field that is not a plain integer becomes null. ``operators.deliveries`` is the strict counterpart.
+The files are read as text, because Spark's CSV reader drops lines of control characters and fails on very wide ones.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.text import strict_integer
-from shelfwise.sources.catalog import LOG_COLUMNS, LOG_TYPES, batch_limit
+from shelfwise.sources.catalog import LOG_COLUMNS, LOG_TYPES, stream_options
 
 LINES_PER_PIECE = 1_000_000
 
-# Spark's reader skips headers and blank lines but hands over each line whole, because no line holds these
-# separators. Its own splitting fails the job on a single line with more than ``maxColumns`` fields.
-_WHOLE_LINES = {"header": True, "sep": "\r", "quote": "\n", "recursiveFileLookup": True}
-
 # A field enclosed in double quotes. Group 1 is its content if that is a number; no other content matters.
 _QUOTED_FIELD = '(?<![^,])"(?:([+-]?[0-9]+)|(?:[^"]++|"")*+)"(?![^,])'
 
 
 def read_interaction_csv(spark: SparkSession, source: str) -> DataFrame:
     """The typed rows of a CSV file, or of all files below a folder."""
-    return _typed(spark.read.schema("line string").options(**_WHOLE_LINES).csv(source))
+    return _typed(spark.read.text(source, recursiveFileLookup=True))
 
 
 def stream_interaction_csv(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
     """The typed rows of the files arriving below a folder, each with the name of its file."""
-    lines = spark.readStream.schema("line string").options(**_WHOLE_LINES, **batch_limit(files_per_batch)).csv(inbox)
-    return _typed(lines.withColumn("file_name", _file_name(F.col("_metadata.file_path"))), "file_name")
+    lines = spark.readStream.options(**stream_options(files_per_batch)).text(inbox, recursiveFileLookup=True)
+    return _typed(lines, _file_name(F.col("_metadata.file_path")).alias("file_name"))
 
 
 def write_interaction_lines(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
@@ -53,13 +54,30 @@ def write_interaction_lines(lines: DataFrame, folder: str, lines_per_piece: int
     )
 
 
-def _typed(lines: DataFrame, *keep: str) -> DataFrame:
-    """Bind the first five fields of each ``line`` to the log's columns."""
-    line = F.col("line")
+def _typed(lines: DataFrame, *keep: Column) -> DataFrame:
+    """Drop headers and blank lines, and bind the first five fields of each other line to the log's columns."""
+    line = F.col("value")
     unquoted = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "$1")).otherwise(line)
-    split = lines.withColumn("fields", F.split(unquoted, ",", len(LOG_TYPES) + 1))
-    typed = (strict_integer(F.get("fields", i), kind).alias(name) for i, (name, kind) in enumerate(LOG_TYPES.items()))
-    return split.select(*keep, *typed)
+    file_number = F.xxhash64("_metadata.file_path").bitwiseOR(1)
+    split = lines.select(
+        *keep,
+        F.split(unquoted, ",", len(LOG_TYPES) + 1).alias("fields"),
+        (F.trim(line) == "").alias("is_blank"),
+        F.when(F.col("_metadata.file_block_start") == 0, file_number).otherwise(0).alias("opening"),
+    )
+    typed = {name: strict_integer(F.get("fields", i), kind) for i, (name, kind) in enumerate(LOG_TYPES.items())}
+    rows = split.withColumns(typed).drop("fields")
+    return rows.mapInArrow(_without_headers, rows.drop("is_blank", "opening").schema)
+
+
+def _without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task reads split after split. ``opening`` tells apart those that begin a file, and is 0 for all others."""
+    previous = 0
+    for batch in batches:
+        opening, is_blank = np.asarray(batch["opening"]), np.asarray(batch["is_blank"])
+        is_header = (opening != 0) & (opening != np.append(previous, opening[:-1]))
+        previous = opening[-1]
+        yield batch.drop_columns(["is_blank", "opening"]).filter(~(is_header | is_blank))
 
 
 def _file_name(uri: Column) -> Column:

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.functions.genres import VOTES_TYPE, top_genre, top_votes
+from shelfwise.functions.genres import top_genre, top_votes, votes_type
 from shelfwise.functions.text import strict_integer
 from shelfwise.operators.splitting import split_by_user
 from shelfwise.plans import evaluation, fast_search
@@ -21,7 +21,7 @@ def test_the_top_genre_counts_missing_votes_as_zero_and_breaks_ties_by_name(spar
         ({}, ("none", None)),
         (None, ("none", None)),
     ]
-    votes = spark.createDataFrame([(counts,) for counts, _ in cases], f"genres {VOTES_TYPE}")
+    votes = spark.createDataFrame([(counts,) for counts, _ in cases], f"genres {votes_type()}")
     assert votes.select(top_genre(votes.genres), top_votes(votes.genres)).collect() == [label for _, label in cases]
 
 
