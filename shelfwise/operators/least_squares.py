@@ -9,26 +9,23 @@ The sums of a target are one array: the upper triangle of ``sum(weight * y y')``
 """
 
 from collections.abc import Iterator
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.arrays import from_matrix, row_blocks, run_starts, to_entries, to_matrix
 from shelfwise.operators.grouping import SUMS_SCHEMA, TableFunction, add_up
-from shelfwise.operators.skew import HotKeys, find_hot_keys, is_small, lookup
-from shelfwise.sources.scratch import materialize
+from shelfwise.operators.skew import find_hot_keys, is_small, lookup
 
 _SOLVED_SCHEMA = "id bigint, n_rows bigint, features array<double>"
-_OTHER_SIDE = {"user": "book", "book": "user"}
+OTHER_SIDE = {"user": "book", "book": "user"}
 
 # The rows of a block, and the fewest that are worth a task of their own.
 BLOCK_ROWS = 2_000_000
 _FEWEST_ROWS = 40_000
-_MAX_BLOCKS = 100_000
 
 
 def star_feedback(ratings: DataFrame) -> DataFrame:
@@ -37,36 +34,49 @@ def star_feedback(ratings: DataFrame) -> DataFrame:
     return ratings.select("user_id", "book_id", F.lit(1.0).alias("weight"), value)
 
 
-class SideEquations:
-    """Feedback arranged for summing up one side's equations, as often as the other side's vectors change.
+def count_blocks(spark: SparkSession, n_rows: int) -> int:
+    """How many blocks keep each within ``BLOCK_ROWS``, and all cores busy if there is enough to do."""
+    return 1 + max(n_rows // BLOCK_ROWS, min(spark.sparkContext.defaultParallelism - 1, n_rows // _FEWEST_ROWS))
+
+
+def partial_sums(feedback: DataFrame, side: str, fixed: DataFrame) -> DataFrame:
+    """Rows of ``SUMS_SCHEMA``, mostly one per target, over the feedback whose other end is in ``fixed``.
 
     Targets are dealt out to blocks, a hot one to many. The rows that a block has for one fixed vector are kept
     together as a *bundle*, so that the vector travels once per block and not once per row.
     """
+    rows = feedback.selectExpr(f"{side}_id AS target", f"{OTHER_SIDE[side]}_id AS id", "weight", "value")
+    n_blocks = count_blocks(rows.sparkSession, rows.count())
+    salt = find_hot_keys(rows, ["target"]).salt(rows, 16 * n_blocks)
+    blocks = rows.withColumn("block", F.pmod(F.hash("target", salt), F.lit(n_blocks)))
+    links = F.collect_list(F.struct("target", "weight", "value")).alias("links")
+    bundles = blocks.repartitionById(n_blocks, "block").groupBy("block", "id").agg(links)
+    joined = lookup(bundles.select("block", "id", "links.target", "links.weight", "links.value"), fixed, "id", hot=rows)
+    in_blocks = joined if is_small(fixed) else joined.repartitionById(n_blocks, "block")
+    return in_blocks.drop("id", "block").mapInArrow(_sum_bundles, SUMS_SCHEMA)
+
+
+def sum_links(
+    targets: np.ndarray, fixed: np.ndarray, sources: np.ndarray, weights: np.ndarray, values: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(targets, numbers of links, sums), stretch by stretch, of links that are sorted by target.
+
+    A link's fixed vector is ``fixed[source]``. A target may go on in the next stretch.
+    """
+    for links in row_blocks(len(targets), fixed.shape[1]):
+        ids, dimensions = targets[links], np.ascontiguousarray(fixed.take(sources[links], axis=0).T)
+        starts, weighted = run_starts(ids), dimensions * weights[links]
+        sums = [np.add.reduceat(dimensions[i:] * weighted[i], starts, axis=1) for i in range(len(dimensions))]
+        sums.append(np.add.reduceat(dimensions * values[links], starts, axis=1))
+        yield ids[starts], np.diff(starts, append=len(ids)), np.vstack(sums).T
 
-    def __init__(self, feedback: DataFrame, side: str):
-        rows = feedback.selectExpr(f"{side}_id AS target", f"{_OTHER_SIDE[side]}_id AS id", "weight", "value")
-        n_rows, n_cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-        self._n_blocks = min(_MAX_BLOCKS, 1 + max(n_rows // BLOCK_ROWS, min(n_cores - 1, n_rows // _FEWEST_ROWS)))
-        self._rows = rows
-
-        salt = find_hot_keys(rows, ["target"]).salt(rows, 16 * self._n_blocks)
-        blocks = rows.withColumn("block", F.pmod(F.hash("target", salt), F.lit(self._n_blocks)))
-        links = F.collect_list(F.struct("target", "weight", "value")).alias("links")
-        bundles = blocks.repartitionById(self._n_blocks, "block").groupBy("block", "id").agg(links)
-        self._bundles = materialize(bundles.select("block", "id", "links.target", "links.weight", "links.value"), side)
-
-    def partial_sums(self, fixed: DataFrame) -> DataFrame:
-        """Rows of ``SUMS_SCHEMA``, mostly one per target, over the feedback whose other end is in ``fixed``."""
-        if is_small(fixed):
-            joined = self._bundles.join(F.broadcast(fixed), "id")
-        else:
-            joined = lookup(self._bundles, fixed, "id", hot=self._hot_fixed).repartitionById(self._n_blocks, "block")
-        return joined.drop("id", "block").mapInArrow(_sum_bundles, SUMS_SCHEMA)
 
-    @cached_property
-    def _hot_fixed(self) -> HotKeys:
-        return find_hot_keys(self._rows, ["id"])
+def solutions(sums: np.ndarray, n_rows: np.ndarray, rank: int, reg: float, shared_gram: np.ndarray | None) -> np.ndarray:
+    """The vector that each row of complete sums determines."""
+    quadratic = _symmetric(sums, rank) + reg * n_rows[:, None, None] * np.eye(rank)
+    if shared_gram is not None:
+        quadratic += shared_gram
+    return np.linalg.solve(quadratic, sums[:, -rank:, None])[:, :, 0]
 
 
 def solve(partial_sums: DataFrame, rank: int, reg: float, shared_gram: np.ndarray | None = None) -> DataFrame:
@@ -103,15 +113,9 @@ def _sums_per_target(bundles: pa.Table) -> Iterator[pa.RecordBatch]:
     fixed = to_matrix(bundles["features"])
     bundle_of_link, targets = to_entries(bundles["target"])
     weights, values = (np.asarray(pc.list_flatten(bundles[name])) for name in ("weight", "value"))
-    by_target = np.argsort(targets)
-    for block in row_blocks(len(targets), fixed.shape[1]):
-        links = by_target[block]
-        ids, dimensions = targets[links], np.ascontiguousarray(fixed.take(bundle_of_link[links], axis=0).T)
-        starts, weighted = run_starts(ids), dimensions * weights[links]
-        sums = [np.add.reduceat(dimensions[i:] * weighted[i], starts, axis=1) for i in range(len(dimensions))]
-        sums.append(np.add.reduceat(dimensions * values[links], starts, axis=1))
-        n_rows = np.diff(starts, append=len(ids))
-        yield pa.record_batch({"id": ids[starts], "n_rows": n_rows, "sums": from_matrix(np.vstack(sums).T)})
+    order = np.argsort(targets)
+    for ids, n_rows, sums in sum_links(targets[order], fixed, bundle_of_link[order], weights[order], values[order]):
+        yield pa.record_batch({"id": ids, "n_rows": n_rows, "sums": from_matrix(sums)})
 
 
 def _solver(rank: int, reg: float, shared_gram: np.ndarray | None) -> TableFunction:
@@ -119,11 +123,7 @@ def _solver(rank: int, reg: float, shared_gram: np.ndarray | None) -> TableFunct
         raise ValueError(f"reg must be positive for every vector to be determined, not {reg}")
 
     def with_solution(totals: pa.Table) -> pa.Table:
-        sums, n_rows = to_matrix(totals["sums"]), np.asarray(totals["n_rows"])
-        quadratic = _symmetric(sums, rank) + reg * n_rows[:, None, None] * np.eye(rank)
-        if shared_gram is not None:
-            quadratic += shared_gram
-        vectors = np.linalg.solve(quadratic, sums[:, -rank:, None])[:, :, 0]
+        vectors = solutions(to_matrix(totals["sums"]), np.asarray(totals["n_rows"]), rank, reg, shared_gram)
         return totals.append_column("features", from_matrix(vectors))
 
     return with_solution

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfwise.defaults import MIN_RATINGS, REG
 from shelfwise.functions.ratings import is_liked
 from shelfwise.operators.feedback import ratings_of
-from shelfwise.operators.least_squares import SideEquations, solve_keeping_sums, star_feedback
+from shelfwise.operators.least_squares import partial_sums, solve_keeping_sums, star_feedback
 from shelfwise.operators.model import rank_of
 from shelfwise.streaming.sinks import BatchedTable, run_batches
 
@@ -37,7 +37,7 @@ def refresh_user_vectors(
     users = BatchedTable(log.sparkSession, target, schema, keys=["user_id"])
 
     def to_users(ratings: DataFrame, _: int) -> DataFrame:
-        arrived = SideEquations(star_feedback(ratings), "user").partial_sums(books)
+        arrived = partial_sums(star_feedback(ratings), "user", books)
         earlier = users.read(among=ratings).drop("features").toDF(*arrived.columns)
         return solve_keeping_sums(arrived.union(earlier), rank, reg).toDF("user_id", "n_ratings", "sums", "features")
 

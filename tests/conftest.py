@@ -5,8 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from shelfwise.operators import least_squares, skew, training
-from shelfwise.operators.search import index, tiles, top_k
+from shelfwise.operators import alternation, least_squares, skew
+from shelfwise.operators.search import index, tiles
 from shelfwise.session import get_session
 from tests import hostile_tables
 from tests.support import write_tables
@@ -59,11 +59,10 @@ def data_dir(request) -> str:
 def as_if_large(spark, monkeypatch):
     """Shrink every size limit, so that small tables take the paths meant for very large ones."""
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 40)
-    monkeypatch.setattr(training, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(alternation, "PIECE_LINKS", 50)
     monkeypatch.setattr(least_squares, "BLOCK_ROWS", 1000)
     monkeypatch.setattr(index, "SHARD_ROWS", 150)
     monkeypatch.setattr(tiles, "TILE_QUERIES", 200)
-    monkeypatch.setattr(top_k, "FLAT_COMPARISONS", 0)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
