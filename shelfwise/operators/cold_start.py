@@ -7,21 +7,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.arrays import from_matrix, to_entries, to_matrix
+from shelfwise.functions.arrays import from_matrix, to_matrix
 from shelfwise.functions.genres import GENRES, voted_genres
 from shelfwise.functions.text import words
 from shelfwise.functions.vectors import elementwise
 from shelfwise.operators.model import rank_of
-from shelfwise.operators.ridge import NO_FOLD, Design, Ridge
+from shelfwise.operators.ridge import NO_FOLD, Ridge, with_inputs
 from shelfwise.operators.skew import lookup, shuffle_partitions
 from shelfwise.sources import store
 from shelfwise.sources.scratch import materialize
 
-# The inputs of the regression: a constant, the genre shares, year and length, then the hashed words.
-_N_MEASURES = 1 + len(GENRES) + 2
-_WORD_SLOTS = 512
-_N_INPUTS = _N_MEASURES + _WORD_SLOTS
-
 _PENALTY = 3.0
 _AUTHOR_DAMPING = 3.0
 
@@ -44,21 +39,19 @@ def genre_centre_vectors(books: DataFrame, votes: DataFrame) -> DataFrame:
 
 
 def book_profiles(catalogue: DataFrame, *keep: str) -> DataFrame:
-    """(book_id, author_id, measures, word_slots) from details and ``genres``; any of these may be null."""
+    """(book_id, author_id, slots, inputs) from details and ``genres``; any of these may be null."""
     counts = [F.greatest(F.col("genres")[genre], F.lit(0)).cast("double") for genre in GENRES]
     spread = catalogue.repartition(shuffle_partitions(catalogue.sparkSession), "book_id")
     voted = spread.withColumn("_votes", F.greatest(sum(counts), F.lit(1.0)))
     year, pages = F.col("publication_year"), F.col("num_pages")
-    measures = F.array(
-        F.lit(1.0),
+    measures = (
         *(count / F.col("_votes") for count in counts),
         F.when(year.between(1800, 2100), (year - 2000) / 50).otherwise(0.0),
         F.when(pages.between(1, 10_000), F.log(pages / 300)).otherwise(0.0),
     )
     language = F.concat_ws(":", F.lit("language"), F.lower(F.trim("language_code")))
     terms = F.array_append(words(F.concat_ws(" ", "title", "description")), language)
-    slots = F.array_distinct(F.transform(terms, lambda term: F.pmod(F.hash(term), F.lit(_WORD_SLOTS))))
-    return voted.select("book_id", "author_id", measures.alias("measures"), slots.alias("word_slots"), *keep)
+    return with_inputs(voted, terms, measures).select("book_id", "author_id", "slots", "inputs", *keep)
 
 
 @dataclass(frozen=True)
@@ -79,7 +72,7 @@ class ContentMapping:
         The mapping covers ``NO_FOLD``, and the first ``n_folds`` folds.
         """
         folds = [NO_FOLD, *range(1, n_folds + 1)]
-        regression = Ridge.fit(examples, _design(), rank, folds, _PENALTY)
+        regression = Ridge.fit(examples, rank, folds, _PENALTY)
 
         other_folds = F.array_remove(F.lit(folds), F.col("fold"))
         lent = examples.where(F.col("author_id").isNotNull()).withColumn("fold", F.explode(other_folds))
@@ -92,37 +85,25 @@ class ContentMapping:
         if "fold" not in profiles.columns:
             profiles = profiles.withColumn("fold", F.lit(NO_FOLD))
         regressed = self.regression.predict(profiles, "regressed").select("book_id", "author_id", "fold", "regressed")
-        features = elementwise("regressed[{i}] + coalesce(offset[{i}], 0)", self.regression.weights[NO_FOLD].shape[1])
+        features = elementwise("regressed[{i}] + coalesce(offset[{i}], 0)", self.regression.weights.shape[2])
         with_author = lookup(regressed, self.authors, ["author_id", "fold"], "left", hot=profiles)
         return with_author.select("book_id", "fold", features.alias("features"))
 
     def save(self, path: str) -> None:
         """Store what is needed to predict later books."""
         spark = self.authors.sparkSession
-        weights = {"input": np.arange(_N_INPUTS), "weights": from_matrix(self.regression.weights[NO_FOLD])}
+        weights = {"slot": self.regression.slots, "weights": from_matrix(self.regression.weights[:, NO_FOLD])}
         draft = store.Draft(spark, path)
         draft.write_all(
             weights=spark.createDataFrame(pa.table(weights)).coalesce(1),
             authors=self.authors.where(F.col("fold") == NO_FOLD),
         )
-        draft.commit()
+        draft.commit({"rank": self.regression.weights.shape[2]})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ContentMapping":
         """The mapping that was last saved at ``path``."""
         version = store.require(spark, path)
-        weights = to_matrix(version.table("weights").toArrow().sort_by("input")["weights"])
-        return cls(Ridge(_design(), {NO_FOLD: weights}), version.table("authors"))
-
-
-def _design() -> Design:
-    """The measures, then the hashed words scaled to unit length, so that long blurbs do not dominate."""
-
-    def matrix(profiles: pa.RecordBatch, fold: int) -> np.ndarray:
-        inputs = np.zeros((profiles.num_rows, _N_INPUTS))
-        inputs[:, :_N_MEASURES] = to_matrix(profiles["measures"])
-        rows, slots = to_entries(profiles["word_slots"])
-        inputs[rows, _N_MEASURES + slots] = 1 / np.sqrt(np.bincount(rows)[rows])
-        return inputs
-
-    return Design(("measures", "word_slots"), _N_INPUTS, matrix)
+        stored = version.table("weights").toArrow().sort_by("slot")
+        weights = to_matrix(stored["weights"]).reshape(-1, 1, version.settings["rank"])
+        return cls(Ridge(np.asarray(stored["slot"]), [NO_FOLD], weights), version.table("authors"))

@@ -127,3 +127,13 @@ def test_the_end_of_a_long_review_counts(spark, tmp_path):
 def test_without_anything_to_learn_from_the_rating_is_neutral(spark, tmp_path, reviews):
     result = training.infer_ratings_from_reviews(spark, review_folder(tmp_path, reviews))
     assert [row.predicted_rating for row in result.collect()] == [3.0] * len(reviews)
+
+
+def test_thousands_of_rare_words_all_count(spark, tmp_path):
+    draw = np.random.default_rng(0)
+    reviews = [
+        (1 + 4 * tone, " ".join(f"word{2 * word + tone}" for word in draw.integers(3000, size=4)))
+        for tone in [0, 1] * 6000
+    ]
+    rated = to_pandas(training.infer_ratings_from_reviews(spark, review_folder(tmp_path, reviews)))
+    assert root_mean_square(rated.predicted_rating - rated.given_rating) < 0.4 * rated.given_rating.std()
