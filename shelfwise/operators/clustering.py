@@ -6,12 +6,15 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.arrays import to_matrix
 from shelfwise.functions.vectors import distance, elementwise
-from shelfwise.operators.centres import assign_to_centres
+from shelfwise.operators.centres import assign_to_centres, cell_means
 
-_MAX_ITERATIONS = 25
+# k-means goes on until no other cluster's mean is nearer than their own for this share of the vectors.
+SETTLED_SHARE = 0.99
+
+FIRST_ITERATIONS = 25
 _VECTORS_PER_TASK = 50_000
-_MAX_TASKS = 10_000
 
 
 def cluster_vectors(vectors: DataFrame, n_clusters: int, seed: int) -> DataFrame:
@@ -24,7 +27,7 @@ def cluster_vectors(vectors: DataFrame, n_clusters: int, seed: int) -> DataFrame
     n_vectors = vectors.count()
     if not n_vectors:
         return vectors.select("id", F.lit(0).alias("cluster_no"), F.lit(0.0).alias("distance"))
-    centres = _fit_centres(vectors, n_vectors, n_clusters, seed)
+    centres = _settled(vectors, _fit_centres(vectors, n_vectors, n_clusters, seed))
     assigned, rank = assign_to_centres(vectors, centres), centres.shape[1]
     digest = F.xxhash64("features")
     while True:
@@ -51,8 +54,23 @@ def cluster_vectors(vectors: DataFrame, n_clusters: int, seed: int) -> DataFrame
 
 def _fit_centres(vectors: DataFrame, n_vectors: int, n_clusters: int, seed: int) -> np.ndarray:
     """MLlib draws its start by partition and position, so the rows are put into a fixed arrangement first."""
-    n_tasks = min(_MAX_TASKS, 1 + n_vectors // _VECTORS_PER_TASK)
+    n_tasks = 1 + n_vectors // _VECTORS_PER_TASK
     arranged = vectors.repartition(n_tasks, "id").sortWithinPartitions("id")
     points = arranged.select(array_to_vector("features").alias("features"))
-    fitted = KMeans(k=max(n_clusters, 2), seed=seed, maxIter=_MAX_ITERATIONS, tol=0.0).fit(points)
+    fitted = KMeans(k=max(n_clusters, 2), seed=seed, maxIter=FIRST_ITERATIONS, tol=0.0).fit(points)
     return np.array(fitted.clusterCenters())[:n_clusters]
+
+
+def _settled(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Move the centres to their clusters' means until doing so once more would leave ``SETTLED_SHARE`` in place."""
+    while True:
+        assigned = assign_to_centres(vectors, centres)
+        cells, means = cell_means(assigned, centres.shape[1]).toArrow(), centres.copy()
+        means[np.asarray(cells["cell"])] = to_matrix(cells["centre"])
+        again = assign_to_centres(assigned.selectExpr("features", "cell AS before", "to_centre AS earlier"), means)
+        share, is_closer = again.selectExpr(
+            "avg(int(cell = before))", "sum(to_centre * to_centre) < sum(earlier * earlier)"
+        ).first()
+        if share >= SETTLED_SHARE or not is_closer:
+            return centres
+        centres = means

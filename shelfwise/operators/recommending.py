@@ -14,7 +14,14 @@ from shelfwise.defaults import LIKED_STARS
 from shelfwise.operators.grouping import top_k
 from shelfwise.operators.model import FactorModel
 from shelfwise.operators.numbering import number_globally
-from shelfwise.operators.search import INNER_PRODUCT, VectorIndex, build_index, search_exact, search_index
+from shelfwise.operators.search import (
+    INNER_PRODUCT,
+    VectorIndex,
+    build_index,
+    search_exact,
+    search_exhaustive,
+    search_index,
+)
 from shelfwise.operators.search.index import Cells
 from shelfwise.sources import store
 
@@ -27,6 +34,11 @@ def best_books(users: DataFrame, books: DataFrame, k: int, exclude: DataFrame |
     return search_exact(users, books, INNER_PRODUCT, k, excluded).toDF(*_LIST_COLUMNS)
 
 
+def best_books_of_all(users: DataFrame, books: DataFrame, k: int) -> DataFrame:
+    """The lists of ``best_books``, found by scoring every book for every user."""
+    return search_exhaustive(users, books, INNER_PRODUCT, k).toDF(*_LIST_COLUMNS)
+
+
 def best_readers(model: FactorModel, k: int) -> DataFrame:
     """(book_id, rank, user_id, score): each book's ``k`` highest-scoring users."""
     lists = search_exact(model.books, model.users, INNER_PRODUCT, k)
@@ -63,8 +75,8 @@ def ranked_rows(lists: DataFrame, key: str, entries: str, values: str) -> DataFr
 class BookIndex:
     """A stored search index over book vectors.
 
-    In storage the postings address books by position, and ``id_map`` (id, dense_id) says which book that is.
-    Loading translates the positions back: once per book, which is far less work than once per candidate.
+    The postings are stored in one folder per shard, in cell order, so a search reads only the shards that it visits.
+    ``id_map`` (id, dense_id) numbers the books without gaps, for tools that address them by position.
     """
 
     vectors: VectorIndex
@@ -84,9 +96,9 @@ class BookIndex:
         """Replace index and id map together, and return the index as loaded from ``path``."""
         spark = self.id_map.sparkSession
         draft = store.Draft(spark, path)
-        draft.write(self.vectors.cells.to_frame(spark).coalesce(1), "cells")
-        id_map = draft.write(self.id_map, "id_map")
-        draft.write(self.vectors.postings.join(id_map, "id").drop("id"), "postings")
+        draft.write_all(cells=self.vectors.cells.to_frame(spark).coalesce(1), id_map=self.id_map)
+        postings = self.vectors.postings.hint("rebalance", "shard").sortWithinPartitions("shard", "cell")
+        draft.write(postings, "postings", partition_by=["shard"])
         draft.commit({"effort": self.effort, "stretch": self.vectors.cells.stretch.tolist(), **provenance})
         return BookIndex.load(spark, path)
 
@@ -95,9 +107,8 @@ class BookIndex:
         """The index that was last saved at ``path``."""
         version = store.require(spark, path)
         cells = Cells.from_frame(version.table("cells"), np.array(version.settings["stretch"]))
-        id_map = version.table("id_map")
-        postings = version.table("postings").join(id_map, "dense_id").drop("dense_id")
-        return cls(VectorIndex(INNER_PRODUCT, cells, postings), id_map, version.settings["effort"])
+        vectors = VectorIndex(INNER_PRODUCT, cells, version.table("postings"))
+        return cls(vectors, version.table("id_map"), version.settings["effort"])
 
 
 def index_books(books: DataFrame, seed: int, n_cells: int | None = None) -> VectorIndex:

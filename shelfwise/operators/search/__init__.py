@@ -8,6 +8,14 @@
 
 from shelfwise.operators.search.index import VectorIndex, build_index
 from shelfwise.operators.search.measures import EUCLIDEAN, INNER_PRODUCT
-from shelfwise.operators.search.top_k import search_exact, search_index
+from shelfwise.operators.search.top_k import search_exact, search_exhaustive, search_index
 
-__all__ = ["EUCLIDEAN", "INNER_PRODUCT", "VectorIndex", "build_index", "search_exact", "search_index"]
+__all__ = [
+    "EUCLIDEAN",
+    "INNER_PRODUCT",
+    "VectorIndex",
+    "build_index",
+    "search_exact",
+    "search_exhaustive",
+    "search_index",
+]

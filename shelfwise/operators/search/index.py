@@ -13,17 +13,12 @@ from shelfwise.functions.arrays import from_matrix, to_matrix
 from shelfwise.functions.draws import uniform
 from shelfwise.operators.centres import assign_to_centres, cell_means
 from shelfwise.operators.search.measures import Measure
-from shelfwise.operators.skew import measured
 from shelfwise.sources.scratch import materialize
 
-# The cell table is the only part of an index that is collected or broadcast: 6 MB at rank 10, at most.
-MAX_CELLS = 65_536
-
 # The most vectors that one task searches.
 SHARD_ROWS = 100_000
 
-_TRAINING_ROWS_PER_CELL = 64
-_TRAINING_PASSES = 2
+_TRAINING_PASSES = 1
 
 
 @dataclass(frozen=True)
@@ -76,12 +71,15 @@ class VectorIndex:
 
 
 def build_index(vectors: DataFrame, measure: Measure, seed: int, n_cells: int | None = None) -> VectorIndex:
-    """Cluster (id, features) rows into at most ``n_cells`` cells; by default twice the root of their number."""
+    """Cluster (id, features) rows into at most ``n_cells`` cells; by default twice the root of their number.
+
+    The cell table is the only part of an index that is collected or broadcast: 6 MB for a billion vectors of rank 10.
+    """
     n_vectors = vectors.count()
     if n_cells is None:
-        n_cells = min(MAX_CELLS, 2 * math.isqrt(n_vectors) + 1)
-    if not 1 <= n_cells <= MAX_CELLS:
-        raise ValueError(f"n_cells must lie between 1 and {MAX_CELLS}, not {n_cells}")
+        n_cells = 2 * math.isqrt(n_vectors) + 1
+    if n_cells < 1:
+        raise ValueError(f"n_cells must be at least 1, not {n_cells}")
 
     vectors = vectors.select("id", "features")
     centres, stretch = _train_centres(vectors, measure, n_vectors, n_cells, seed)
@@ -103,20 +101,18 @@ def build_index(vectors: DataFrame, measure: Measure, seed: int, n_cells: int |
 def _train_centres(
     vectors: DataFrame, measure: Measure, n_vectors: int, n_cells: int, seed: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The centres, from a few k-means passes over a sample, and the stretch under which they were found.
+    """The centres, from k-means over all vectors, and the stretch under which they were found.
 
     Rough centres cost some pruning but no accuracy. They start from a draw by id and are rounded to single
     precision, so that they do not depend on how the rows are ordered or partitioned.
     """
     if not n_vectors:
         return np.zeros((1, 1)), np.eye(1)
-    draw = uniform("index", seed, "id")
-    sample = measured(vectors.where(draw < _TRAINING_ROWS_PER_CELL * n_cells / n_vectors), "index-sample")
-    starts = sample.orderBy(draw, "id").limit(n_cells).select("features").toArrow()
+    starts = vectors.orderBy(uniform("index", seed, "id"), "id").limit(n_cells).select("features").toArrow()
     stretch = measure.stretch(to_matrix(starts["features"]))
     centres = np.unique(to_matrix(starts["features"]), axis=0) @ stretch
     for _ in range(_TRAINING_PASSES):
-        means = cell_means(assign_to_centres(sample, centres, stretch), len(stretch)).toArrow()
+        means = cell_means(assign_to_centres(vectors, centres, stretch), len(stretch)).toArrow()
         centres = np.unique(to_matrix(means["centre"]).astype(np.float32), axis=0) @ stretch
     return centres, stretch
 

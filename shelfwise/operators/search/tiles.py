@@ -82,14 +82,15 @@ def _count_blocks(load: np.ndarray, k: int, n_cores: int) -> np.ndarray:
 def _with_constants(rows: DataFrame, shard: list[int], **per_shard) -> DataFrame:
     """The rows of the listed shards, with a number per shard in each named column.
 
-    The broadcast table has no more rows than an index has cells.
+    The filter lets a scan skip the folders of other shards. The broadcast table has no more rows than there are cells.
     """
     if len(shard) == 1:
         constants = (f"{values[0]}L AS {name}" for name, values in per_shard.items())
         return rows.where(f"shard = {shard[0]}").selectExpr("*", *constants)
     columns = {name: pa.array(values, pa.int64()) for name, values in per_shard.items()}
     table = rows.sparkSession.createDataFrame(pa.table({"shard": pa.array(shard, pa.int32()), **columns}))
-    return rows.join(F.broadcast(table), "shard")
+    is_listed = f"shard IN ({', '.join(map(str, shard))})" if shard else "false"
+    return rows.where(is_listed).join(F.broadcast(table), "shard")
 
 
 def _by_tile(rows: DataFrame, n_tasks: int, *columns: str) -> GroupedData:

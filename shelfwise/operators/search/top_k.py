@@ -18,20 +18,22 @@ from shelfwise.operators.search.selection import LISTS_SCHEMA, merge_lists
 from shelfwise.operators.search.tiles import Shards
 from shelfwise.sources.scratch import materialize
 
-# Up to this many comparisons, making them all is quicker than building an index to avoid some.
-FLAT_COMPARISONS = 20_000_000_000
-
 
 def search_exact(
     queries: DataFrame, items: DataFrame, measure: Measure, k: int, excluded: DataFrame | None = None
 ) -> DataFrame:
-    """The true top ``k``. Large inputs go through an index that skips only cells which cannot matter."""
-    search, n_items = Search(measure, k), items.count()
-    if n_items <= indexing.SHARD_ROWS and (n_queries := queries.count()) * n_items <= FLAT_COMPARISONS:
-        return _search_flat(queries, n_queries, items, n_items, search, excluded)
+    """The true top ``k``, through an index that skips only the cells which cannot matter."""
     return search_index(queries, indexing.build_index(items, measure, seed=0), k, 1.0, excluded)
 
 
+def search_exhaustive(queries: DataFrame, items: DataFrame, measure: Measure, k: int) -> DataFrame:
+    """The same lists from comparing every query with every item, tile by tile: the yardstick for what an index saves."""
+    shards = Shards(items.selectExpr("0 AS shard", "0 AS cell", "id", "features"), {0: items.count()})
+    visits = queries.selectExpr("id", "features", f"double('{NO_FLOOR}') AS floor", "0 AS home", "0 AS shard")
+    lists = shards.visit(visits, {0: queries.count()}, Search(measure, k), None)
+    return lists if shards.are_whole else _merged(lists, k)
+
+
 def search_index(
     queries: DataFrame, index: indexing.VectorIndex, k: int, effort: float, excluded: DataFrame | None = None
 ) -> DataFrame:
@@ -43,36 +45,28 @@ def search_index(
     search = Search(index.measure, k, effort, queries.sparkSession.sparkContext.broadcast(vars(index.cells)))
     sizes = index.cells.shard_sizes()
     if not sizes:
-        return _search_flat(queries, queries.count(), index.postings, 0, Search(index.measure, k), None)
+        return search_exhaustive(queries, index.postings, index.measure, k)
     shards = _without_spare_copies(index, k) if excluded is None else Shards(index.postings, sizes)
     barred = None if excluded is None else shards.exclusion_sets(excluded)
     homes = home_visits(queries.select("id", "features"), search)
 
-    def merged(lists: DataFrame) -> DataFrame:
-        return merge_partials(lists, "id", partial(merge_lists, k=k), LISTS_SCHEMA)
-
     if len(sizes) == 1:
         lists = shards.visit(homes, {0: queries.count()}, search, barred)
-        return lists if shards.are_whole else merged(lists)
+        return lists if shards.are_whole else _merged(lists, k)
 
     def visit(visits: DataFrame) -> DataFrame:
         return shards.visit(visits, dict(visits.groupBy("shard").count().collect()), search, barred)
 
     barred = None if barred is None else materialize(barred, "exclusions")
     homes = materialize(homes, "home-visits")
-    at_home = materialize(visit(homes) if shards.are_whole else merged(visit(homes)), "home-lists")
+    at_home = materialize(visit(homes) if shards.are_whole else _merged(visit(homes), k), "home-lists")
     floors = at_home.select("id", F.coalesce(F.get("merits", k - 1), F.lit(NO_FLOOR)).alias("floor"))
     further = materialize(further_visits(homes.drop("floor").join(floors, "id"), search), "further-visits")
-    return merged(at_home.unionByName(visit(further)))
+    return _merged(at_home.unionByName(visit(further)), k)
 
 
-def _search_flat(
-    queries: DataFrame, n_queries: int, items: DataFrame, n_items: int, search: Search, excluded: DataFrame | None
-) -> DataFrame:
-    """Treat all items as the one cell of one shard."""
-    shards = Shards(items.selectExpr("0 AS shard", "0 AS cell", "id", "features"), {0: n_items})
-    visits = queries.selectExpr("id", "features", f"double('{NO_FLOOR}') AS floor", "0 AS home", "0 AS shard")
-    return shards.visit(visits, {0: n_queries}, search, None if excluded is None else shards.exclusion_sets(excluded))
+def _merged(lists: DataFrame, k: int) -> DataFrame:
+    return merge_partials(lists, "id", partial(merge_lists, k=k), LISTS_SCHEMA)
 
 
 def _without_spare_copies(index: indexing.VectorIndex, k: int) -> Shards:

@@ -2,7 +2,7 @@
 
 A plane shows two directions of the learned space and piles up everything that differs only in the others. A sheet
 starts as that plane and bends towards the data, so it keeps more neighbours together and more genres apart. Each
-pass is one aggregation; only the sheet's knots, whose number is bounded, are collected.
+pass is one aggregation; only the sheet's knots are collected, whose number grows with the root of the data.
 """
 
 import math
@@ -18,8 +18,10 @@ from shelfwise.functions.vectors import dot
 from shelfwise.operators.centres import assign_to_centres, cell_means
 from shelfwise.operators.projection import Plane
 
-_MAX_SIDE = 64
+# By default a sheet has this many knots per root of the number of vectors, but enough vectors for each knot.
+_KNOTS_PER_ROOT = 20
 _VECTORS_PER_KNOT = 10
+
 _PASSES = 10
 
 # A knot is pulled by the vectors of nearby knots. That reach, in knots, shrinks pass by pass down to this.
@@ -33,14 +35,15 @@ class Sheet:
     knots: np.ndarray
 
     @classmethod
-    def fit(cls, vectors: DataFrame) -> "Sheet | None":
-        """Bend the principal plane towards the vectors; None without vectors. Nothing is random."""
+    def fit(cls, vectors: DataFrame, side: int | None = None) -> "Sheet | None":
+        """Bend the principal plane, as ``side`` by ``side`` knots, towards the vectors; None without any."""
         vectors = vectors.select("features")
         plane = Plane.fit(vectors)
         if plane is None:
             return None
         n_vectors, *spreads = plane.place(vectors).agg(F.count("*"), F.stddev_pop("x"), F.stddev_pop("y")).first()
-        side = min(_MAX_SIDE, max(2, math.isqrt(n_vectors // _VECTORS_PER_KNOT)))
+        n_knots = min(_KNOTS_PER_ROOT * math.isqrt(n_vectors), n_vectors // _VECTORS_PER_KNOT)
+        side = max(2, side or math.isqrt(n_knots))
         along_x, along_y = (np.outer(np.linspace(-2, 2, side) * spreads[i], plane.axes[i]) for i in (0, 1))
         knots = plane.origin + along_x[:, None] + along_y[None, :]
         for reach in np.geomspace(max(side / 5, _FINAL_REACH), _FINAL_REACH, _PASSES):

@@ -1,5 +1,7 @@
 """Exact search equals brute force on every path, and approximate search recovers nearly all of it."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -193,12 +195,20 @@ def test_approximate_neighbours_are_nearly_the_nearest(spark, data_dir):
     assert (edges.distance <= np.sort(apart, axis=1)[sources, 15] + 1e-12).mean() >= 0.95
 
 
-def test_the_sweep_shows_what_effort_buys(spark, small):
+def test_the_sweep_shows_what_effort_buys(spark, small, as_if_large):
     sweep = fast_search.search_efficiency_sweep(
         spark, small, k=50, cell_factors=[2], efforts=[0, 1], candidate_counts=[50]
     )
-    exact, hasty, thorough = sweep.collect()
-    assert exact.recall == thorough.recall == 1 > hasty.recall
-    assert hasty.mean_books_scored < thorough.mean_books_scored < exact.mean_books_scored
-    assert thorough.mean_ap == pytest.approx(exact.mean_ap)
-    assert exact.n_users == hasty.n_users > 0
+    exhaustive, pruned, hasty, thorough = sweep.collect()
+    assert exhaustive.mean_books_scored == len(stored_vectors(small, "book")) > pruned.mean_books_scored
+    assert exhaustive.recall == pruned.recall == thorough.recall == 1 > hasty.recall
+    assert hasty.mean_books_scored < thorough.mean_books_scored < exhaustive.mean_books_scored
+    assert thorough.mean_ap == pytest.approx(exhaustive.mean_ap)
+    assert exhaustive.n_users == hasty.n_users > 0 and pruned.build_seconds > 0
+
+
+def test_a_stored_index_is_read_only_where_it_is_visited(spark, small, tmp_path, as_if_large):
+    fast_search.build_search_index(spark, small, workspace=tmp_path)
+    lists = BookIndex.load(spark, f"{tmp_path}/search_index").best_books(Inputs(spark, small).users.limit(2), 200)
+    plan = lists._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    assert re.search(r"/postings\]\nPartitionFilters: \[.*shard#\d+ (IN|=)", plan) and "id_map" not in plan
