@@ -4,29 +4,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.defaults import MIN_RATINGS
-from shelfwise.operators.feedback import SIDES, of_side, rows_per_id
-from shelfwise.operators.skew import lookup, lookup_each, measured
+from shelfwise.operators.feedback import PAIR, SIDES, of_side
+from shelfwise.operators.skew import lookup, lookup_each, measured, shuffle_partitions
 from shelfwise.sources.scratch import RollingTable
 
 _BOTH_WAYS = "stack(2, 'user', user_id, 'book', book_id, 'book', book_id, 'user', user_id)"
+_END = ["side", "id"]
 
 
 def dense_core(ratings: DataFrame, min_ratings: int = MIN_RATINGS) -> DataFrame:
     """The largest subset of the rows in which every user and every book has at least ``min_ratings``.
 
-    Removing a user can push a book below the limit, and so on, until nothing changes. Only the counts per user
-    and book are rewritten on the way. The ratings are just scanned for the rows of those who last dropped out.
+    Removing a user can push a book below the limit, and so on, until nothing changes. The ratings are read once
+    before that and once after. In between there are only the counts per id, and weighted links in buckets by id.
+    A step reads the buckets of those who last dropped out, and the links shrink whenever half of them are gone.
     """
-    links = ratings.selectExpr(f"{_BOTH_WAYS} AS (side, id, other_side, other_id)")
-    state = RollingTable("core-counts")
-    counts = state.replace(rows_per_id(ratings))
+    bucket = F.pmod(F.hash(*_END), F.lit(shuffle_partitions(ratings.sparkSession)))
+    stored_links, stored_counts = RollingTable("core-links", partition_by="bucket"), RollingTable("core-counts")
+    pairs = ratings.groupBy(*PAIR).agg(F.count("*").alias("n_rows"))
+    links = pairs.selectExpr(f"{_BOTH_WAYS} AS (side, id, other_side, other_id)", "n_rows").withColumn("bucket", bucket)
+    links = stored_links.replace(links.hint("rebalance", "bucket"))
+    counts, n_stored = stored_counts.replace(_totals(links)), None
+
     is_weak = F.col("n_rows") < min_ratings
-    while not counts.where(is_weak).isEmpty():
-        dropped = measured(counts.where(is_weak).select("side", "id"), "dropped")
-        losses = lookup(links, dropped, ["side", "id"], "left_semi").selectExpr("other_side", "other_id", "-1")
-        totals = counts.where(~is_weak).union(losses).groupBy("side", "id").agg(F.sum("n_rows").alias("n_rows"))
+    while True:
+        n_alive, weak_buckets = counts.agg(F.sum("n_rows"), F.collect_set(F.when(is_weak, bucket))).first()
+        if not weak_buckets:
+            break
+        n_stored = n_stored or n_alive
+        if 2 * n_alive < n_stored:
+            links, n_stored = stored_links.replace(lookup(links, counts.select(*_END), _END, "left_semi")), n_alive
+        dropped = measured(counts.where(is_weak).select(*_END), "dropped")
+        lost = lookup(links.where(F.col("bucket").isin(weak_buckets)), dropped, _END, "left_semi")
+        totals = _totals(counts.where(~is_weak).union(lost.selectExpr("other_side", "other_id", "-n_rows")))
         # Those who dropped out earlier come to less than 0, and at 0 there is no row left to take from others.
-        counts = state.replace(totals.where(F.col("n_rows") > 0))
+        counts = stored_counts.replace(totals.where(F.col("n_rows") > 0))
 
     members = {f"{side}_id": of_side(counts, side) for side in SIDES}
     return lookup_each(ratings, members, "left_semi").select(*ratings.columns)
+
+
+def _totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_END).agg(F.sum("n_rows").alias("n_rows"))

@@ -52,21 +52,21 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 class RollingTable:
     """The state of a loop. Each generation replaces the one before, so plans and disk use stay small."""
 
-    def __init__(self, label: str):
-        self._label = label
+    def __init__(self, label: str, partition_by: str | None = None):
+        self._label, self._partition_by = label, partition_by
         self._newest: OwnFolder | None = None
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Write the next generation, which may be computed from the last one, and remove the last one."""
         spark = rows.sparkSession
         folder = OwnFolder(spark, scratch_path(spark, self._label))
-        written = _write_and_read(rows, f"{folder.path}/rows")
+        written = _write_and_read(rows, f"{folder.path}/rows", self._partition_by)
         if self._newest:
             self._newest.remove()
         self._newest = folder
         return written
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _write_and_read(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
