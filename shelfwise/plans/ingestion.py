@@ -1,8 +1,11 @@
 """Jobs that turn raw deliveries into typed tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions.genres import GENRES
 from shelfwise.operators import deliveries
 from shelfwise.operators.feedback import SIDES
 from shelfwise.operators.genres import newest_documents
@@ -14,8 +17,7 @@ from shelfwise.plans.reports import logger
 from shelfwise.session import side_by_side
 from shelfwise.sources import store
 from shelfwise.sources.genre_json import read_genre_json
-from shelfwise.sources.id_map_csv import read_id_map_csv, write_id_map_csv
-from shelfwise.sources.scratch import scratch_path
+from shelfwise.sources.id_map_csv import read_id_map_csv
 from shelfwise.sources.workspace import workspace_or_scratch
 
 __all__ = [
@@ -46,16 +48,16 @@ def validate_interaction_lines(spark: SparkSession, data_dir: str, *, workspace:
         accepted=deliveries.accepted_rows(checked), quarantine=deliveries.rejected_lines(checked)
     )
     draft.write(deliveries.counts_per_file(accepted, quarantine), "counts_per_file")
-    draft.commit()
-    logger.info("Accepted and rejected lines are counted per file in %s/counts_per_file", draft.folder)
-    return quarantine
+    stored = draft.commit()
+    logger.info("Accepted and rejected lines are counted per file in %s/counts_per_file", stored.folder)
+    return stored.table("quarantine")
 
 
 def merge_interaction_delivery(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:
     """Upsert the delivery's valid lines into the workspace's copy of the log, and return the merged log.
 
-    The first merge starts from the data folder's log, which is never changed. Each merge writes a new version of
-    the copy, with the invalid lines beside it as ``quarantine``, so readers see the old log or the new one.
+    The first merge starts from the data folder's log, which is never changed. Each merge replaces the copy's
+    ``rows`` and, beside them, the invalid lines as ``quarantine``, so readers see the old log or the new one.
     """
     inputs, target = Inputs(spark, data_dir), f"{workspace_or_scratch(spark, workspace)}/merged_interactions"
     stored = store.current(spark, target)
@@ -66,20 +68,21 @@ def merge_interaction_delivery(spark: SparkSession, data_dir: str, *, workspace:
     return draft.commit().table()
 
 
-def ingest_genre_documents(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:
+def ingest_genre_documents(
+    spark: SparkSession, data_dir: str, *, genres: Sequence[str] = GENRES, workspace: str | None = None
+) -> DataFrame:
     """Read the JSON-lines genre documents into a table of each book's newest counts, one column per genre.
 
     The number of unusable lines is logged and kept in the output's settings.
     """
     tally = Observation()
-    documents = read_genre_json(spark, Inputs(spark, data_dir).genre_files()).observe(
+    documents = read_genre_json(spark, Inputs(spark, data_dir).genre_files(), genres).observe(
         tally, F.count("*").alias("n_lines"), F.count_if(F.col("book_id").isNull()).alias("n_skipped")
     )
     draft = store.Draft(spark, f"{workspace_or_scratch(spark, workspace)}/genre_votes")
-    votes = draft.write(newest_documents(documents).select("book_id", "genres.*"))
-    draft.commit(tally.get)
+    draft.write(newest_documents(documents).select("book_id", "genres.*"))
     logger.info("Skipped %(n_skipped)d of %(n_lines)d genre lines", tally.get)
-    return votes
+    return draft.commit(tally.get).table()
 
 
 def convert_id_maps(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:
@@ -90,15 +93,13 @@ def convert_id_maps(spark: SparkSession, data_dir: str, *, workspace: str | None
     inputs = Inputs(spark, data_dir)
     draft = store.Draft(spark, f"{workspace_or_scratch(spark, workspace)}/id_maps")
 
-    def convert(side: str) -> DataFrame:
-        folder = scratch_path(spark, f"{side}-id-csv")
-        write_id_map_csv(inputs.table(f"{side}_id_map"), folder)
-        id_map = draft.write(typed_id_map(read_id_map_csv(spark, folder, side, multi_line=True), side), f"{side}_ids")
-        check_one_to_one(id_map, side)
-        return id_map.select(F.lit(side).alias("side"), "external_id", "id")
+    def convert(side: str) -> None:
+        raw_map = read_id_map_csv(spark, inputs.id_map_files(side), side, multi_line=True)
+        check_one_to_one(draft.write(typed_id_map(raw_map, side), f"{side}_ids"), side)
 
-    users, books = side_by_side(spark, convert, SIDES)
-    draft.commit()
+    side_by_side(spark, convert, SIDES)
+    stored = draft.commit()
+    users, books = (stored.table(f"{side}_ids").select(F.lit(side).alias("side"), "*") for side in SIDES)
     return users.unionByName(books)
 
 

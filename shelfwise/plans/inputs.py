@@ -13,6 +13,7 @@ from shelfwise.operators.model import FactorModel
 from shelfwise.sources import store
 from shelfwise.sources.catalog import read_table, table_path
 from shelfwise.sources.genre_json import write_genre_lines
+from shelfwise.sources.id_map_csv import write_id_map_csv
 from shelfwise.sources.interaction_csv import write_interaction_lines
 from shelfwise.sources.scratch import scratch_path
 
@@ -49,6 +50,22 @@ class Inputs:
         write_genre_lines(self.table("genre_lines"), folder)
         return folder
 
+    def id_map_files(self, side: str) -> str:
+        """Lay the id map of the users or the books out as CSV files in scratch space, and return their folder."""
+        folder = scratch_path(self.spark, f"{side}-id-csv")
+        write_id_map_csv(self.table(f"{side}_id_map"), folder)
+        return folder
+
+    def saved_model(self, workspace: str) -> str:
+        """The path of the stored model as a saved model, which is put into the workspace unless already there."""
+        if self.model_path:
+            return self.model_path
+        target, tables = f"{workspace}/stored_model", ("user_factors", "book_factors")
+        settings = {"input": [store.identity(self.spark, table_path(self.data_dir, name)) for name in tables]}
+        if not store.is_up_to_date(self.spark, target, settings):
+            self.model.save(target, **settings)
+        return target
+
     @cached_property
     def log(self) -> DataFrame:
         """The whole interaction log."""

@@ -4,12 +4,11 @@ Each works off the files that are there and returns its stored table. Run again
 on from where it stopped, and takes in only the files added since. With an ``interval`` it keeps running.
 """
 
-from pathlib import PurePosixPath
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.defaults import REG
 from shelfwise.plans.inputs import Inputs
+from shelfwise.sources import store
 from shelfwise.sources.catalog import stream_table
 from shelfwise.sources.interaction_csv import stream_interaction_csv
 from shelfwise.sources.workspace import workspace_or_scratch
@@ -43,7 +42,7 @@ def stream_ingest_interactions(
     """
     workspace = workspace_or_scratch(spark, workspace)
     inbox = Inputs(spark, data_dir).interaction_files(workspace)
-    target = f"{workspace}/streamed_interactions/delivery_{PurePosixPath(inbox).parent.name}"
+    target = f"{workspace}/streamed_interactions/delivery_{store.identity(spark, inbox.rpartition('/')[0])}"
     return watch(spark, inbox, target, files_per_batch=files_per_batch)
 
 

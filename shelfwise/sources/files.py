@@ -10,13 +10,27 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def children(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The sorted names in a folder that match a glob pattern; none if the folder is missing."""
+def holds_anything(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a file, or a folder that is not empty."""
+    system, location = _open(spark, path)
+    return system.exists(location) and system.listStatusIterator(location).hasNext()
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths of a folder's entries whose names match a glob pattern; none if the folder is missing."""
     system, location = _open(spark, folder)
     if not system.isDirectory(location):
         return []
     wanted = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
-    return sorted(status.getPath().getName() for status in system.listStatus(location, wanted))
+    return sorted(f"{folder}/{status.getPath().getName()}" for status in system.listStatus(location, wanted))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path at which there is nothing yet."""
+    (system, old), (_, new) = _open(spark, source), _open(spark, target)
+    system.mkdirs(system.makeQualified(new).getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

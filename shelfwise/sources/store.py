@@ -1,14 +1,16 @@
-"""Outputs that a rerun replaces in one step.
+"""Outputs at fixed paths, which a rerun replaces in one step and any Parquet reader can open.
 
-An output is a folder of numbered versions, each holding one or more plain Parquet tables::
+An output with one table is that table's folder. One with several has a folder for each::
 
-    model_rank10_reg0.01/v00000002/users/part-...parquet
-    model_rank10_reg0.01/v00000002/books/part-...parquet
-    model_rank10_reg0.01/v00000002/_manifest.json
+    interactions/part-...parquet
+    interactions/_manifest.json
+    model_rank10_reg0.01/{users,books}/part-...parquet
+    model_rank10_reg0.01/_manifest.json
 
-The manifest is written last, and readers take the highest version that has one. So a stopped job leaves the
-earlier output readable, tables that belong together change together, and a job may read the output that it
-is replacing. Nothing here deletes or overwrites a file. An output has one writer at a time.
+A new version is written to a hidden folder beside the output and renamed into place when it is whole. So a stopped
+job leaves the earlier output readable, tables that belong together change together, and a job may read the output
+that it is replacing. The replaced version is moved to the hidden folder, not deleted. An output has one writer at
+a time, and its file system must be able to rename a folder in one step.
 """
 
 import json
@@ -25,11 +27,7 @@ from shelfwise.sources import files
 
 MAIN_TABLE = "rows"
 
-# The setting in which a version that holds only changes names the earlier versions that it still needs.
-BUILDS_ON = "builds_on"
-
 _MANIFEST = "_manifest.json"
-_DIGITS = 8
 
 Settings = Mapping[str, Any]
 
@@ -44,42 +42,43 @@ class Version:
     settings: Settings
     schemas: Mapping[str, Any]
 
-    @property
-    def name(self) -> str:
-        return self.folder.rpartition("/")[2]
-
     def table(self, name: str = MAIN_TABLE) -> DataFrame:
         """Read one of the version's tables."""
         schema = StructType.fromJson(self.schemas[name])
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}").select(*schema.names)
+        location = self.folder if list(self.schemas) == [MAIN_TABLE] else f"{self.folder}/{name}"
+        return self.spark.read.schema(schema).parquet(location).select(*schema.names)
 
 
 class Draft:
     """The next version of an output. Readers see none of it before ``commit``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        taken = _version_names(spark, path)
-        number = int(taken[-1][1:]) + 1 if taken else 1
-        self.folder = f"{path}/v{number:0{_DIGITS}d}"
-        self._spark = spark
+        self._spark, self._path, self._token = spark, str(path).rstrip("/"), uuid.uuid4().hex
+        _swap(spark, self._path)
+        if current(spark, self._path) is None and files.holds_anything(spark, self._path):
+            raise FileExistsError(f"{path} was not written by this library, and is not replaced")
+        self.folder = f"{_backstage(self._path)}/draft-{self._token}"
         self._schemas: dict[str, Any] = {}
 
     def write(self, rows: DataFrame, name: str = MAIN_TABLE, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add a table and return it as read back."""
+        """Add a table and return it as read back, for use until the commit."""
         location = f"{self.folder}/{name}"
         rows.write.parquet(location, partitionBy=list(partition_by) or None)
         self._schemas[name] = rows.schema.jsonValue()
         return self._spark.read.schema(rows.schema).parquet(location).select(*rows.columns)
 
     def write_all(self, **tables: DataFrame) -> list[DataFrame]:
-        """Add several independent tables at the same time, and return them as read back."""
+        """``write`` several independent tables at the same time."""
         return side_by_side(self._spark, lambda name: self.write(tables[name], name), tables)
 
     def commit(self, settings: Settings | None = None) -> Version:
         """Make this the current version, recording the settings that produced it."""
-        manifest = {"token": uuid.uuid4().hex, "settings": dict(settings or {}), "schemas": self._schemas}
-        files.create_text(self._spark, f"{self.folder}/{_MANIFEST}", json.dumps(manifest))
-        return Version(self._spark, self.folder, **manifest)
+        manifest = {"token": self._token, "settings": dict(settings or {}), "schemas": self._schemas}
+        content = f"{self.folder}/{MAIN_TABLE}" if list(self._schemas) == [MAIN_TABLE] else self.folder
+        files.create_text(self._spark, f"{content}/{_MANIFEST}", json.dumps(manifest))
+        files.move(self._spark, content, f"{_backstage(self._path)}/next")
+        _swap(self._spark, self._path)
+        return Version(self._spark, self._path, **manifest)
 
 
 def publish(
@@ -87,22 +86,22 @@ def publish(
 ) -> DataFrame:
     """Replace the output at ``path`` by one table, and return it as read back."""
     draft = Draft(rows.sparkSession, path)
-    written = draft.write(rows, partition_by=partition_by)
-    draft.commit(settings)
-    return written
+    draft.write(rows, partition_by=partition_by)
+    return draft.commit(settings).table()
 
 
 def current(spark: SparkSession, path: str) -> Version | None:
-    """The newest finished version, if there is one."""
-    for name in reversed(_version_names(spark, path)):
-        manifest = f"{path}/{name}/{_MANIFEST}"
-        if files.exists(spark, manifest):
-            return Version(spark, f"{path}/{name}", **json.loads(files.read_text(spark, manifest)))
-    return None
+    """The output at ``path``, if there is one. A commit that was stopped between its two renames is finished first."""
+    path = str(path).rstrip("/")
+    if not files.exists(spark, path):
+        _move_in(spark, path)
+    if not files.exists(spark, f"{path}/{_MANIFEST}"):
+        return None
+    return Version(spark, path, **json.loads(files.read_text(spark, f"{path}/{_MANIFEST}")))
 
 
 def require(spark: SparkSession, path: str) -> Version:
-    """The newest finished version; an error if there is none."""
+    """The output at ``path``; an error if there is none."""
     version = current(spark, path)
     if version is None:
         raise FileNotFoundError(f"no finished output at {path}")
@@ -110,19 +109,15 @@ def require(spark: SparkSession, path: str) -> Version:
 
 
 def is_up_to_date(spark: SparkSession, path: str, settings: Settings) -> bool:
-    """Whether the current version was made with exactly these settings, so that a restart may keep it."""
+    """Whether the output was made with exactly these settings, so that a restart may keep it."""
     version = current(spark, path)
     return version is not None and version.settings == json.loads(json.dumps(settings))
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:
-    """The current table of an output, or the plain Parquet table that another tool wrote at ``path``."""
-    if not _version_names(spark, path):
-        return spark.read.parquet(path)
-    version = require(spark, path)
-    if BUILDS_ON in version.settings:
-        raise ValueError(f"{path} is kept by a stream; read it with BatchedTable.open(spark, path).read()")
-    return version.table()
+    """The main table of an output, or the plain Parquet table that another tool wrote at ``path``."""
+    version = current(spark, path)
+    return version.table() if version else spark.read.parquet(path)
 
 
 def identity(spark: SparkSession, path: str) -> str:
@@ -132,14 +127,22 @@ def identity(spark: SparkSession, path: str) -> str:
 
 
 def superseded(spark: SparkSession, path: str) -> list[str]:
-    """The folders that the current version no longer needs, for a retention policy to expire."""
-    version = current(spark, path)
-    if version is None:
-        return []
-    needed = set(version.settings.get(BUILDS_ON, ()))
-    folders = (f"{path}/{name}" for name in _version_names(spark, path) if name not in needed)
-    return [folder for folder in folders if folder < version.folder]
+    """The hidden folders that hold the output's replaced versions, for a retention policy to expire."""
+    return files.matching(spark, _backstage(str(path).rstrip("/")), "replaced-*")
+
+
+def _backstage(path: str) -> str:
+    parent, slash, name = path.rpartition("/")
+    return f"{parent}{slash}_versions/{name}"
+
+
+def _swap(spark: SparkSession, path: str) -> None:
+    """If a committed version is waiting, put it in the place of the current one."""
+    if files.exists(spark, path) and files.exists(spark, f"{_backstage(path)}/next"):
+        files.move(spark, path, f"{_backstage(path)}/replaced-{uuid.uuid4().hex}")
+    _move_in(spark, path)
 
 
-def _version_names(spark: SparkSession, path: str) -> list[str]:
-    return files.children(spark, path, "v" + "[0-9]" * _DIGITS)
+def _move_in(spark: SparkSession, path: str) -> None:
+    if files.exists(spark, f"{_backstage(path)}/next"):
+        files.move(spark, f"{_backstage(path)}/next", path)

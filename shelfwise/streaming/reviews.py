@@ -28,11 +28,12 @@ def upsert_ratings(
     spark = reviews.sparkSession
     schema = f"user_id bigint, book_id bigint, {_VERSION_COLUMNS}"
     ratings = BatchedTable(spark, target, schema, keys=PAIR, order=_NEWEST_FIRST_BY)
+    unmapped = unmapped_reviews(spark, target)
 
     def to_ratings(batch: DataFrame, batch_id: int) -> DataFrame:
         linked = with_numeric_ids(batch.withColumn("external", F.struct(*PAIR)), user_map, book_map)
         strays = linked.where(~has_both_ids()).select("external.*", "rating", *_NEWEST_FIRST_BY)
-        unmapped_reviews(spark, target).apply(strays, batch_id)
+        unmapped.apply(strays, batch_id)
         newest = latest(linked.where(has_both_ids()).drop("external"), PAIR, _NEWEST_FIRST_BY)
         return newest.withColumn("rating", F.when(has_stars(), F.col("rating")).otherwise(0))
 
@@ -56,7 +57,7 @@ def track_daily_error(
     rated = reviews.where(has_stars() & F.col("updated_at").isNotNull())
     first_deliveries = _first_sightings(rated.select("review_id", *PAIR, "rating", "updated_at"))
     schema = "review_date date, n_ratings bigint, n_scored bigint, squared_error double, rmse double"
-    days = BatchedTable(reviews.sparkSession, target, schema, keys=["review_date"])
+    days = BatchedTable(reviews.sparkSession, target, schema, keys=["review_date"], n_buckets=1)
 
     def to_days(batch: DataFrame, _: int) -> DataFrame:
         scored = model.score(with_numeric_ids(batch, user_map, book_map), keep_cold=True)
@@ -85,7 +86,7 @@ def track_weekly_top_books(
     fans = _first_sightings(likes.select(F.date_sub(day, F.weekday(day)).alias("week_start"), *PAIR))
     counts = fans.groupBy("week_start", "book_id").agg(F.count("*").alias("n_users"))
     schema = "week_start date, rank int, book_id string, n_users bigint"
-    lists = BatchedTable(reviews.sparkSession, target, schema, keys=["week_start", "rank"])
+    lists = BatchedTable(reviews.sparkSession, target, schema, keys=["week_start", "rank"], n_buckets=1)
 
     def to_lists(changed: DataFrame, _: int) -> DataFrame:
         contenders = changed.unionByName(lists.read().drop("rank")).groupBy("week_start", "book_id")

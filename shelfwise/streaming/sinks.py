@@ -1,75 +1,165 @@
 """Running a stream into stored tables, each row exactly once."""
 
+import json
+import uuid
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from shelfwise.operators.grouping import latest
-from shelfwise.operators.skew import measured
-from shelfwise.sources import store
+from shelfwise.operators.skew import measured, shuffle_partitions
+from shelfwise.sources import files, store
 
-# The most versions that a reader has to combine.
-MAX_LAYERS = 16
+# So many layers of one tier are merged into one layer of the next tier.
+LAYERS_PER_TIER = 8
+
+# A layer that is no longer needed stays for so many batches, for readers that began before.
+GRACE_BATCHES = 16
+
+_COMMIT = "_commit.json"
 
 
 class BatchedTable:
-    """An output to which each micro-batch adds one version that holds only that batch's rows.
+    """A table to which each micro-batch adds one *layer*, a Parquet folder that holds that batch's rows.
 
-    With ``keys``, reading keeps one row per key: the greatest by ``order``, then that of the last batch. Once
-    there are ``MAX_LAYERS`` versions to combine, the next is written in full. The batch number is committed with
-    the rows, so a batch that is replayed after a restart changes nothing.
+    With ``keys``, reading keeps one row per key: the greatest by ``order``, then that of the last batch. Keys are
+    hashed into buckets, by default one per shuffle partition. A batch reads and merges only the buckets that it
+    touches, and only layers of like age, so a row is rewritten a logarithmic number of times. Without keys, rows are
+    appended and never rewritten. The batch number is committed with the rows, so a replayed batch changes nothing.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = (), order: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str] = (),
+        order: Sequence[str] = (),
+        n_buckets: int | None = None,
     ):
         self.path = path
-        self._spark, self._keys, self._order = spark, keys, order
+        self._spark, self._keys, self._order = spark, list(keys), list(order)
         self._schema = StructType.fromDDL(f"{schema}, _batch bigint")
-        self._definition = {"schema": schema, "keys": list(keys), "order": list(order)}
+        n_buckets = n_buckets or shuffle_partitions(spark)
+        definition = {"schema": schema, "keys": self._keys, "order": self._order, "n_buckets": n_buckets}
+        # ``buckets`` lists, for each bucket, the name and tier of its layers, oldest first.
+        self._state = _last_commit(spark, path) or {"definition": definition, "batch_id": -1, "buckets": {}}
+        self._own_layers: dict[str, tuple[files.OwnFolder, int]] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "BatchedTable":
-        """The table that a stream keeps at ``path``, for reading from another job."""
-        return cls(spark, path, **store.require(spark, path).settings["definition"])
+        """The table that a stream keeps at ``path`` as it is now, for reading from another job."""
+        commit = _last_commit(spark, path)
+        if commit is None:
+            raise FileNotFoundError(f"no stream has written to {path}")
+        return cls(spark, path, **commit["definition"])
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The table as of the last committed batch, or only its rows whose keys occur in ``among``."""
-        layers, _ = self._state()
-        rows = self._read_layers(layers)
-        if among is not None:
-            rows = rows.join(measured(among.select(*self._keys).distinct(), "keys"), list(self._keys), "left_semi")
-        return (self._resolved(rows) if len(layers) > 1 else rows).drop("_batch")
+        if not self._keys:
+            layers = (layer for layer in _layers(self._spark, self.path) if _is_committed(self._spark, layer))
+            return self._scan([f"{layer}/rows" for layer in layers]).drop("_batch")
+        buckets = self._state["buckets"]
+        if among is not None and buckets:
+            wanted = measured(among.select(*self._keys).distinct(), "keys")
+            buckets = {bucket: buckets.get(bucket, []) for bucket in self._buckets_of(wanted)}
+            rows = self._read_buckets(buckets).join(wanted, self._keys, "left_semi")
+        else:
+            rows = self._read_buckets(buckets)
+        has_rivals = any(len(layers) > 1 for layers in buckets.values())
+        return (self._resolved(rows) if has_rivals else rows).drop("_batch")
 
     def holds(self, batch_id: int) -> bool:
         """Whether the batch is in the table already."""
-        return batch_id <= self._state()[1]
+        return batch_id <= self._state["batch_id"]
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows, at most one per key, unless the batch is in the table already."""
-        layers, last_batch = self._state()
-        if batch_id <= last_batch:
+        if self.holds(batch_id):
             return
+        name = f"batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        layer = files.OwnFolder(self._spark, f"{self.path}/{name}")
         rows = rows.withColumn("_batch", F.lit(batch_id)).to(self._schema)
-        if len(layers) >= MAX_LAYERS:
-            rows, layers = self._resolved(rows.unionByName(self._read_layers(layers))), []
-        store.publish(rows, self.path, {"definition": self._definition, "batch_id": batch_id, store.BUILDS_ON: layers})
+        state = {**self._state, "batch_id": batch_id}
+        if self._keys:
+            state["buckets"] = self._upsert(rows, name)
+        else:
+            rows.write.parquet(f"{layer.path}/rows")
+        files.create_text(self._spark, f"{layer.path}/{_COMMIT}", json.dumps(state))
+        self._state = state
+        if self._keys:
+            self._own_layers[name] = layer, batch_id
+            self._retire_own_layers()
+
+    def superseded(self) -> list[str]:
+        """The layers that are no longer needed. A run removes its own; those of earlier runs are left to expire."""
+        needed, newest = self._needed_layers(), f"{self.path}/batch-{self._state['batch_id']:012d}"
+        earlier = (layer for layer in _layers(self._spark, self.path) if layer < newest)
+        return [layer for layer in earlier if self._keys and layer.rpartition("/")[2] not in needed]
+
+    def _upsert(self, rows: DataFrame, name: str) -> dict[str, list]:
+        """Write the rows, and those of the layers that are due for merging, and return the buckets' new layers."""
+        buckets, merged = dict(self._state["buckets"]), {}
+        rows = rows.persist()
+        try:
+            for bucket in self._buckets_of(rows):
+                before = kept = buckets.get(bucket, [])
+                tier, n_rivals = 0, LAYERS_PER_TIER - 1
+                while [own for _, own in kept[-n_rivals:]] == [tier] * n_rivals:
+                    kept, tier = kept[:-n_rivals], tier + 1
+                merged[bucket], buckets[bucket] = before[len(kept) :], [*kept, [name, tier]]
+            layer = self._resolved(rows.unionByName(self._read_buckets(merged))) if any(merged.values()) else rows
+            layer = layer.withColumn("bucket", self._bucket).hint("rebalance", "bucket")
+            layer.write.parquet(f"{self.path}/{name}/rows", partitionBy="bucket")
+        finally:
+            rows.unpersist()
+        return buckets
+
+    def _retire_own_layers(self) -> None:
+        needed, now = self._needed_layers(), self._state["batch_id"]
+        for name, (layer, last_needed) in list(self._own_layers.items()):
+            if name in needed:
+                self._own_layers[name] = layer, now
+            elif now - last_needed > GRACE_BATCHES:
+                layer.remove()
+                del self._own_layers[name]
+
+    def _needed_layers(self) -> set[str]:
+        return {name for layers in self._state["buckets"].values() for name, _ in layers}
+
+    @cached_property
+    def _bucket(self) -> Column:
+        keys = (F.col(key).cast(self._schema[key].dataType) for key in self._keys)
+        return F.pmod(F.xxhash64(*keys), F.lit(self._state["definition"]["n_buckets"])).cast("string")
 
-    def _state(self) -> tuple[list[str], int]:
-        version = store.current(self._spark, self.path)
-        if version is None:
-            return [], -1
-        return [*version.settings[store.BUILDS_ON], version.name], version.settings["batch_id"]
+    def _buckets_of(self, rows: DataFrame) -> list[str]:
+        return rows.agg(F.collect_set(self._bucket)).first()[0]
 
-    def _read_layers(self, layers: list[str]) -> DataFrame:
-        folders = [f"{self.path}/{name}/{store.MAIN_TABLE}" for name in layers]
-        return self._spark.read.schema(self._schema).parquet(*folders)
+    def _read_buckets(self, buckets: dict[str, list]) -> DataFrame:
+        return self._scan([f"{self.path}/{name}/rows/bucket={key}" for key in buckets for name, _ in buckets[key]])
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).option("recursiveFileLookup", True).parquet(*folders)
 
     def _resolved(self, rows: DataFrame) -> DataFrame:
-        return latest(rows, self._keys, [*self._order, "_batch"]) if self._keys else rows
+        return latest(rows, self._keys, [*self._order, "_batch"])
+
+
+def _layers(spark: SparkSession, path: str) -> list[str]:
+    return files.matching(spark, path, "batch-*")
+
+
+def _is_committed(spark: SparkSession, layer: str) -> bool:
+    return files.exists(spark, f"{layer}/{_COMMIT}")
+
+
+def _last_commit(spark: SparkSession, path: str) -> dict | None:
+    newest = next((layer for layer in reversed(_layers(spark, path)) if _is_committed(spark, layer)), None)
+    return newest and json.loads(files.read_text(spark, f"{newest}/{_COMMIT}"))
 
 
 def run_batches(

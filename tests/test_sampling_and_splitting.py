@@ -1,7 +1,6 @@
 """User samples, splits and the dense core."""
 
 import math
-from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -89,7 +88,7 @@ def test_hot_users_are_split_like_any_other(spark, hostile, as_if_large):
 
 def test_each_split_is_a_parquet_table_of_its_own(spark, tiny, tmp_path):
     splits = preparation.split_train_val_test(spark, tiny, workspace=tmp_path)
-    folder = Path(store.require(spark, f"{tmp_path}/100_percent/splits").folder) / "rows"
+    folder = tmp_path / "100_percent" / "splits"
     for name in ("train", "val", "test"):
         alone = spark.read.parquet(str(folder / f"split={name}"))
         assert_same_rows(alone, splits.where(F.col("split") == name).drop("split"))

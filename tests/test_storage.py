@@ -1,13 +1,15 @@
-"""Versioned outputs, scratch space, and the side tables of the ingestion jobs."""
+"""Replaceable outputs, scratch space, and the side tables of the ingestion jobs."""
 
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from shelfwise.plans import ingestion, ingestion_sql, preparation
-from shelfwise.sources import scratch, store
+from shelfwise.sources import files, scratch, store
 from shelfwise.sources.catalog import read_table
 from shelfwise.sources.files import OwnFolder
 from shelfwise.sources.interaction_csv import read_interaction_csv, write_interaction_lines
@@ -24,12 +26,36 @@ def test_a_failed_write_leaves_the_earlier_output_readable(spark, tmp_path):
     assert store.read(spark, path).count() == 5
 
 
-def test_replacing_an_output_removes_nothing(spark, tmp_path):
+@pytest.mark.parametrize("partition_by", [(), ("half",)])
+def test_any_reader_finds_one_copy_at_the_outputs_path_and_nothing_is_deleted(spark, tmp_path, partition_by):
+    path = str(tmp_path / "numbers")
+    for n_rows in (5, 3):
+        store.publish(spark.range(n_rows).selectExpr("id", "id % 2 AS half"), path, partition_by=partition_by)
+    assert spark.read.parquet(path).count() == pq.read_table(path).num_rows == 3
+    assert [pq.read_table(folder).num_rows for folder in store.superseded(spark, path)] == [5]
+
+
+@pytest.mark.parametrize("n_moves", [0, 1, 2])
+def test_a_commit_stopped_at_any_rename_leaves_the_old_or_the_new_output(spark, tmp_path, monkeypatch, n_moves):
+    path, move, allowed = str(tmp_path / "numbers"), files.move, iter(range(n_moves))
+    store.publish(spark.range(3), path)
+
+    def move_until_stopped(*arguments):
+        if next(allowed, None) is None:
+            raise OSError("made-up failure")
+        move(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up failure"):
+        patch.setattr(files, "move", move_until_stopped)
+        store.publish(spark.range(5), path)
+    assert store.read(spark, path).count() == (3 if n_moves < 2 else 5)
+    assert store.publish(spark.range(7), path).count() == 7
+
+
+def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("kept")
-    earlier = store.publish(spark.range(3), str(tmp_path))
-    store.publish(spark.range(1), str(tmp_path))
-    assert earlier.count() == 3 and (tmp_path / "notes.txt").read_text() == "kept"
-    assert store.superseded(spark, str(tmp_path)) == [f"{tmp_path}/v00000001"]
+    with pytest.raises(FileExistsError):
+        store.publish(spark.range(1), str(tmp_path))
 
 
 def test_an_existing_folder_cannot_be_claimed_for_removal(spark, tmp_path):
@@ -69,8 +95,9 @@ def test_every_checked_line_is_accepted_or_quarantined(spark, hostile, tmp_path)
 
 
 def test_merging_a_delivery_again_changes_no_data(spark, hostile, tmp_path):
-    first, second = (ingestion.merge_interaction_delivery(spark, hostile, workspace=tmp_path) for _ in range(2))
-    assert_same_rows(second.drop("outcome"), first.drop("outcome"))
+    first = ingestion.merge_interaction_delivery(spark, hostile, workspace=tmp_path).drop("outcome").toArrow()
+    second = ingestion.merge_interaction_delivery(spark, hostile, workspace=tmp_path)
+    assert_same_rows(second.drop("outcome"), first)
     assert second.where("outcome = 'inserted'").isEmpty()
     set_aside = store.require(spark, f"{tmp_path}/merged_interactions").table("quarantine")
     assert_same_rows(set_aside, run_sql(hostile, ingestion_sql.QUARANTINED_LINES))
@@ -93,7 +120,7 @@ def test_an_id_map_with_repeats_is_refused(spark, tmp_path, rows):
 
 def test_the_genre_folders_together_hold_the_whole_log(spark, hostile, tmp_path):
     genres = [row.genre for row in preparation.write_genre_subsets(spark, hostile, workspace=tmp_path).collect()]
-    subsets = spark.read.parquet(*(f"{tmp_path}/genre_subsets/v00000001/rows/genre={genre}" for genre in genres))
+    subsets = spark.read.parquet(*(f"{tmp_path}/genre_subsets/genre={genre}" for genre in genres))
     assert_same_rows(subsets, run_sql(hostile, "FROM interactions"))
 
 
@@ -109,3 +136,29 @@ def test_a_line_with_stray_quotes_gives_one_row_and_spares_the_next(spark, tmp_p
     (tmp_path / "log.csv").write_text("\n".join(lines))
     rows = read_interaction_csv(spark, str(tmp_path)).collect()
     assert len(rows) == 5 and rows.count((7, 8, 1, 5, 0)) == 2
+
+
+def test_only_headers_and_lines_of_spaces_give_no_row(spark, tmp_path):
+    # The broken lines are made up for the test.
+    (tmp_path / "a.csv").write_text("header\n\t\n\x01\x02\n \t \n\n   \n7,8,1,5,0\nheader\n")
+    (tmp_path / "b.csv").write_text("\n7,8,1,5,0")
+    assert Counter(read_interaction_csv(spark, str(tmp_path)).collect()) == {(None,) * 5: 4, (7, 8, 1, 5, 0): 2}
+
+
+def test_a_file_read_in_several_splits_loses_only_its_header(spark, tmp_path, as_if_large):
+    (tmp_path / "log.csv").write_text("\n".join(f"{user},1,1,5,0" for user in range(2000)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        rows = read_interaction_csv(spark, str(tmp_path)).selectExpr("user_id", "spark_partition_id()").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(user for user, _ in rows) == list(range(1, 2000)) and len({task for _, task in rows}) > 5
+
+
+def test_a_line_cannot_pass_as_complete_by_closing_brackets(spark, tmp_path):
+    # The broken lines are made up for the test.
+    endings = ['], "x": [1', '], "complete": true}', ', "complete": true}', ', {"book_id": "c"}', " x"]
+    lines = [' {"book_id": "a", "genres": {"noir": 2}} ', *('{"book_id": "b"}' + ending for ending in endings)]
+    folder = write_tables(tmp_path / "data", genre_lines=list(enumerate(lines)))
+    assert ingestion.ingest_genre_documents(spark, folder, genres=["noir"], workspace=tmp_path).collect() == [("a", 2)]
+    assert store.require(spark, f"{tmp_path}/genre_votes").settings["n_skipped"] == len(endings)

@@ -1,5 +1,7 @@
 """Streams reach the batch result whatever the arrival order, and however they are stopped and restarted."""
 
+import os
+import time
 from pathlib import Path
 
 import pandas as pd
@@ -9,7 +11,6 @@ from pyspark.errors import StreamingQueryException
 
 from shelfwise.plans import streams
 from shelfwise.plans.inputs_sql import LINKED_REVIEWS
-from shelfwise.sources import store
 from shelfwise.sources.catalog import table_path
 from shelfwise.streaming import sinks
 from shelfwise.streaming.reviews import unmapped_reviews
@@ -34,6 +35,11 @@ SELECT user_id, book_id, rating, review_id, updated_at, received_at
 FROM linked_reviews WHERE user_number IS NULL OR book_number IS NULL"""
 
 
+def back_date(path: str | Path) -> None:
+    """Make a file look 30 days old, as one does that was moved in from an archive."""
+    os.utime(path, (time.time() - 30 * 86_400,) * 2)
+
+
 @pytest.fixture
 def troubled_run(spark, tmp_path, monkeypatch):
     """Run a job through two failures, one before and one after a write, and a late delivery of the oldest rows."""
@@ -56,6 +62,7 @@ def troubled_run(spark, tmp_path, monkeypatch):
             with pytest.raises(StreamingQueryException, match="made-up failure"):
                 job(spark, data_dir, files_per_batch=1, workspace=tmp_path / "work")
         pq.write_table(arrow_table(feed, late), f"{table_path(data_dir, feed)}/late.parquet")
+        back_date(f"{table_path(data_dir, feed)}/late.parquet")
         return job(spark, data_dir, files_per_batch=1, workspace=tmp_path / "work")
 
     return run
@@ -96,21 +103,43 @@ def test_each_arriving_file_is_appended_once(spark, tmp_path):
     first = [("a 1+%.csv", 1, 2, 1, 5, 0)] * 2
     assert sorted_rows(streams.watch(spark, str(inbox), target)) == first
 
-    (inbox / "b.csv").write_text(f"{hostile_tables.HEADER}\n3,4,x")
+    (inbox / "b.csv").write_text(f"{hostile_tables.HEADER}\n3,4,x\n\t\n\x01")
+    back_date(inbox / "b.csv")
+    late = [("b.csv", 3, 4, None, None, None), *[("b.csv", *[None] * 5)] * 2]
     for _ in range(2):
-        assert sorted_rows(streams.watch(spark, str(inbox), target)) == [*first, ("b.csv", 3, 4, None, None, None)]
+        assert sorted_rows(streams.watch(spark, str(inbox), target)) == [*first, *late]
 
 
 def test_a_batched_table_compacts_its_layers_and_ignores_replays(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(sinks, "MAX_LAYERS", 2)
+    monkeypatch.setattr(sinks, "LAYERS_PER_TIER", 2)
     schema = "key int, age int, value string"
-    table = sinks.BatchedTable(spark, str(tmp_path), schema, keys=["key"], order=["age"])
+    table = sinks.BatchedTable(spark, str(tmp_path), schema, keys=["key"], order=["age"], n_buckets=1)
     assert table.read().isEmpty()
-    batches = [[(1, 5, "a"), (2, None, "b")], [(1, 4, "stale"), (2, 0, "c")], [(3, 1, "d")], [(3, 1, "e")]]
+    batches = [[(1, 5, "a"), (2, None, "b")], [(1, 4, "stale"), (2, 0, "c")], [(3, 1, "d")], [], [(3, 1, "e")]]
     for number, rows in enumerate(batches):
         table.apply(spark.createDataFrame(rows, schema), number)
-    table.apply(spark.createDataFrame([(1, 9, "replayed")], schema), 3)
+    table.apply(spark.createDataFrame([(1, 9, "replayed")], schema), 4)
     assert sorted_rows(sinks.BatchedTable.open(spark, str(tmp_path)).read()) == [(1, 5, "a"), (2, 0, "c"), (3, 1, "e")]
-    with pytest.raises(ValueError, match="kept by a stream"):
-        store.read(spark, str(tmp_path))
-    assert [Path(folder).name for folder in store.superseded(spark, str(tmp_path))] == ["v00000001", "v00000002"]
+    assert table.superseded() == sorted(map(str, tmp_path.iterdir()))[:4]
+
+
+def test_a_small_batch_touches_only_its_own_bucket_and_old_layers_go(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "LAYERS_PER_TIER", 2)
+    monkeypatch.setattr(sinks, "GRACE_BATCHES", 0)
+    table = sinks.BatchedTable(spark, str(tmp_path), "id bigint, value int", keys=["id"], n_buckets=8)
+    table.apply(spark.range(800).selectExpr("id", "0 AS value"), 0)
+    for number in range(1, 4):
+        table.apply(spark.range(1).selectExpr("id", f"{number} AS value"), number)
+
+    assert [len(list(layer.glob("rows/bucket=*"))) for layer in sorted(tmp_path.iterdir())] == [8, 1]
+    assert len(table.read(among=spark.range(1)).inputFiles()) == 1
+    assert sorted_rows(table.read().groupBy("value").count()) == [(0, 799), (3, 1)]
+
+
+def test_appended_rows_are_never_rewritten(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "LAYERS_PER_TIER", 2)
+    table = sinks.BatchedTable(spark, str(tmp_path), "id bigint")
+    for number in range(4):
+        table.apply(spark.range(3), number)
+    assert [pq.read_table(layer / "rows").num_rows for layer in tmp_path.iterdir()] == [3] * 4
+    assert table.read().count() == 12 and table.superseded() == []
