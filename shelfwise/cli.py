@@ -20,11 +20,14 @@ from shelfwise.plans import (
     exploration,
     fast_search,
     ingestion,
+    maps,
     preparation,
+    promotion,
     recommendation,
     stages,
     streams,
     training,
+    tuning,
 )
 from shelfwise.session import get_session
 from shelfwise.sources.scratch import remove_scratch
@@ -38,12 +41,15 @@ STAGES: tuple[Job, ...] = (
     stages.downsample,
     stages.split,
     stages.train,
+    tuning.tune,
     stages.import_model,
     stages.evaluate,
     stages.export,
     stages.index,
     stages.evaluate_with_index,
     experiments.experiment,
+    promotion.refresh,
+    maps.draw_map,
 )
 
 _MODULES = (
@@ -55,8 +61,11 @@ _MODULES = (
     evaluation,
     fast_search,
     experiments,
+    tuning,
+    promotion,
     cold_start,
     exploration,
+    maps,
     streams,
 )
 
@@ -64,9 +73,9 @@ _MODULES = (
 JOBS: tuple[Job, ...] = tuple(getattr(module, name) for module in _MODULES for name in module.__all__)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Job] = (*STAGES, *JOBS)) -> None:
     """Run one job, show or write its result, and remove the scratch tables that it made."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, output = options.pop("job"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("shelfwise").setLevel(logging.INFO)
@@ -80,11 +89,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         remove_scratch()
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Job] = (*STAGES, *JOBS)) -> argparse.ArgumentParser:
     """A parser made from the jobs' signatures and docstrings."""
     parser = argparse.ArgumentParser(prog="shelfwise", description="Book recommender jobs on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for job in (*STAGES, *JOBS):
+    for job in jobs:
         description = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -98,6 +107,9 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     flag, kind = f"--{parameter.name.replace('_', '-')}", parameter.annotation
     if parameter.kind is not parameter.KEYWORD_ONLY:
         command.add_argument(parameter.name)
+    elif parameter.name in ("workspace", "target"):
+        # Without one the job would store its outputs in scratch space, which is removed when the command ends.
+        command.add_argument(flag, required=True, help="the folder in which the job keeps its outputs")
     elif kind is bool:
         command.add_argument(flag, action="store_true")
     else:

@@ -1,9 +1,15 @@
 """The nearest-neighbour graph of a set of vectors."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.defaults import NEIGHBOURS
+from shelfwise.functions.arrays import from_matrix, to_matrix
 from shelfwise.operators.search import EUCLIDEAN, build_index, search_exact, search_index
+from shelfwise.operators.skew import lookup
+from shelfwise.sources.scratch import materialize
 
 
 def neighbour_lists(vectors: DataFrame, k: int, effort: float = 1.0, seed: int = 0) -> DataFrame:
@@ -37,3 +43,25 @@ def neighbour_overlap(lists: DataFrame, true_lists: DataFrame) -> DataFrame:
     both = found.join(true_lists.select("id", F.col("neighbours.neighbour_id").alias("wanted")), "id")
     overlap = F.try_divide(F.size(F.array_intersect("found", "wanted")), F.size("wanted"))
     return both.select("id", overlap.alias("overlap"))
+
+
+def place_among(visitors: DataFrame, hosts: DataFrame, points: DataFrame, seed: int, k: int = NEIGHBOURS) -> DataFrame:
+    """(id, x, y) for each visiting vector: where its ``k`` nearest ``hosts`` lie densest among their ``points``.
+
+    A map tears some neighbourhoods apart, so their mean position could be far from all of them.
+    """
+    lists = materialize(search_index(visitors, build_index(hosts, EUCLIDEAN, seed), k, 1.0), "hosts")
+    nearest = lists.select("id", F.posexplode("matches").alias("rank", "host"))
+    placed = lookup(nearest, points.selectExpr("id AS host", "array(x, y) AS point"), "host")
+    around = placed.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("rank", "point"))).alias("hosts"))
+    spot = F.arrow_udf(_densest_spot, "array<double>")(F.flatten("hosts.point"))
+    return around.select("id", spot[0].alias("x"), spot[1].alias("y"))
+
+
+def _densest_spot(coordinates: pa.Array) -> pa.Array:
+    """Per row of points, the mean of the third of them that lie closest together."""
+    points = to_matrix(coordinates).reshape(len(coordinates), -1, 2)
+    apart = np.linalg.norm(points[:, :, None] - points[:, None], axis=3)
+    closest = np.argsort(apart, axis=2, kind="stable")[:, :, : (points.shape[1] + 2) // 3]
+    rows, centres = np.arange(len(points)), np.take_along_axis(apart, closest, axis=2).sum(axis=2).argmin(axis=1)
+    return from_matrix(points[rows[:, None], closest[rows, centres]].mean(axis=1))

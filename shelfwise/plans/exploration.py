@@ -1,12 +1,13 @@
 """Jobs that explore the learned space: genres, neighbours, clusters and two-dimensional maps."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.defaults import MAP_BOOKS, MAP_SEED, NEIGHBOUR_EFFORT, NEIGHBOURS, SEED
-from shelfwise.functions.genres import top_genre, top_votes
+from shelfwise.functions.genres import GENRES, top_genre, top_votes
 from shelfwise.functions.vectors import spread
 from shelfwise.operators.clustering import cluster_vectors
 from shelfwise.operators.genres import (
@@ -143,14 +144,15 @@ def map_books_by_genre(
     *,
     size: int = MAP_BOOKS,
     seed: int = MAP_SEED,
+    genres: Sequence[str] = GENRES,
     model_path: str | None = None,
     workspace: str | None = None,
 ) -> DataFrame:
     """Store (book_id, genre, x, y) for a scatter plot of ``size`` books, labelled from the raw genre documents."""
     inputs = Inputs(spark, data_dir, model_path)
-    labels = genre_labels(newest_documents(read_genre_json(spark, inputs.genre_files())), inputs.book_map)
+    labels = genre_labels(newest_documents(read_genre_json(spark, inputs.genre_files(), genres)), inputs.book_map)
     drawn = sample_exactly(materialize(labelled_vectors(inputs.books, labels), "labelled-books"), "id", size, seed)
-    points = project(drawn, Plane.fit(drawn)).withColumnRenamed("id", "book_id")
+    points = project(drawn, Sheet.fit(drawn)).withColumnRenamed("id", "book_id")
     return store.publish(points, f"{workspace_or_scratch(spark, workspace)}/book_map", {"size": size, "seed": seed})
 
 

@@ -80,8 +80,8 @@ def export_model_factors(
 ) -> DataFrame:
     """Save the stored vectors as a model, export one table per side for other tools, and describe the two."""
     model, dataset = Inputs(spark, data_dir).model, Dataset.of_percent(workspace_or_scratch(spark, workspace))
-    model.save(dataset.model(model.rank, reg), rank=model.rank, reg=reg)
-    return stages.export(spark, dataset.folder, rank=model.rank, reg=reg)
+    model.save(dataset.model(model.rank, reg, "stored_model"), rank=model.rank, reg=reg)
+    return stages.export(spark, dataset.folder, rank=model.rank, reg=reg, kind="stored_model")
 
 
 def infer_ratings_from_reviews(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:

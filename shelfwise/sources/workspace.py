@@ -6,6 +6,9 @@ from pyspark.sql import SparkSession
 
 from shelfwise.sources.scratch import scratch_path
 
+# The kind of a data set's own model, which is fitted on its train split. Other kinds have folders of their own.
+MODEL = "model"
+
 
 def workspace_or_scratch(spark: SparkSession, workspace: str | None) -> str:
     """The given workspace, or a new one in scratch space."""
@@ -44,7 +47,7 @@ class Dataset:
     def tuning(self) -> str:
         return f"{self.folder}/tuning"
 
-    def model(self, rank: int, reg: float, kind: str = "model") -> str:
+    def model(self, rank: int, reg: float, kind: str = MODEL) -> str:
         return f"{self.folder}/{kind}_{setting_name(rank, reg)}"
 
     def metrics(self, rank: int, reg: float) -> str:

@@ -1,5 +1,6 @@
 """Helpers for building data folders, reading them without Spark, and comparing results."""
 
+import json
 import math
 from pathlib import Path
 
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfwise.operators.model import FactorModel
+from shelfwise.plans import evaluation_sql
 from shelfwise.sources.catalog import SCHEMAS, table_path
 
 
@@ -93,6 +96,25 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_rows(actual, expected)
 
 
+def outputs_written_by(work, workspace: Path) -> set[str]:
+    """The names of the outputs in a workspace that ``work`` makes or replaces."""
+
+    def versions() -> set[tuple[str, str]]:
+        manifests = (path for path in workspace.rglob("_manifest.json") if "_versions" not in path.parts)
+        return {(path.parent.name, json.loads(path.read_text())["token"]) for path in manifests}
+
+    before = versions()
+    work()
+    return {name for name, _ in versions() - before}
+
+
+def quality_in_sql(model: FactorModel, heldout: list[tuple], folder: Path) -> dict[str, dict]:
+    """A model's metrics per panel of the held-out rows, as DuckDB computes them."""
+    vectors = {"user_factors": sorted_rows(model.users), "book_factors": sorted_rows(model.books)}
+    data_dir = write_tables(folder, heldout_ratings=heldout, **vectors)
+    return {row["panel"]: row for row in run_sql(data_dir, evaluation_sql.QUALITY_PER_PANEL).to_pylist()}
+
+
 def _is_close(actual: object, expected: object, tolerance: float) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
         return math.isclose(actual, expected, rel_tol=tolerance, abs_tol=tolerance)

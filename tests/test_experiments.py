@@ -1,5 +1,6 @@
 """The staged experiment, restarts, model comparisons and the command line."""
 
+from datetime import datetime
 from functools import partial
 from pathlib import Path
 
@@ -8,31 +9,15 @@ from pyspark.ml.recommendation import ALS
 
 from shelfwise import cli
 from shelfwise.operators.model import FactorModel
-from shelfwise.plans import evaluation_sql, experiments, ingestion_sql, stages
+from shelfwise.plans import experiments, ingestion_sql, stages
 from shelfwise.sources import store
 from tests.hostile_tables import HEADER
-from tests.support import assert_same_rows, frame_of, run_sql, sorted_rows, to_pandas, write_tables
+from tests.support import assert_same_rows, frame_of, outputs_written_by, quality_in_sql, sorted_rows, to_pandas, write_tables
 
 MODEL_FOLDER, METRICS_FOLDER = "model_rank10_reg0.01", "metrics_rank10_reg0.01"
 METRICS = ("rmse", "precision_at_k", "mean_ap")
 
 
-def finished_versions(workspace: Path) -> set[str]:
-    return {"/".join(path.parts[-3:-1]) for path in workspace.rglob("_manifest.json")}
-
-
-def outputs_written_by(work, workspace: Path) -> set[str]:
-    before = finished_versions(workspace)
-    work()
-    return {version.partition("/")[0] for version in finished_versions(workspace) - before}
-
-
-def quality_in_sql(model: FactorModel, heldout: list[tuple], folder: Path) -> dict[str, dict]:
-    vectors = {"user_factors": sorted_rows(model.users), "book_factors": sorted_rows(model.books)}
-    data_dir = write_tables(folder, heldout_ratings=heldout, **vectors)
-    return {row["panel"]: row for row in run_sql(data_dir, evaluation_sql.QUALITY_PER_PANEL).to_pylist()}
-
-
 @pytest.fixture
 def csv_source(tmp_path) -> Path:
     source = tmp_path / "source"
@@ -53,9 +38,9 @@ def test_a_stopped_experiment_resumes_and_reports_its_stored_model(spark, tiny,
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up failure"):
         patch.setattr(store.Draft, "commit", stop_while_saving_the_model)
         experiments.run_experiment_end_to_end(spark, tiny, workspace=workspace)
-    before = finished_versions(workspace)
-    report = experiments.run_experiment_end_to_end(spark, tiny, workspace=workspace).collect()
-    assert finished_versions(workspace) - before == {f"{MODEL_FOLDER}/v00000002", f"{METRICS_FOLDER}/v00000001"}
+    resume = partial(experiments.run_experiment_end_to_end, spark, tiny, workspace=workspace)
+    assert outputs_written_by(resume, workspace) == {MODEL_FOLDER, METRICS_FOLDER}
+    report = resume().collect()
 
     log = frame_of(tiny, ingestion_sql.INGESTED_INTERACTIONS)
     sizes = log[(log.rating > 0) & log.book_id.notna()].groupby("user_id").size()
@@ -100,7 +85,7 @@ def test_the_stages_chain_from_the_command_line(spark, csv_source, tmp_path):
     exact, indexed = (spark.read.parquet(str(tmp_path / name)) for name in ("exact", "indexed"))
     assert exact.first().n_users > 0
     assert_same_rows(indexed, exact.select(*indexed.columns))
-    exported = spark.read.parquet(f"{dataset}/export_rank3_reg0.1/v00000001/book_factors_rank3_reg0.1_80_percent")
+    exported = spark.read.parquet(f"{dataset}/export_rank3_reg0.1/book_factors_rank3_reg0.1_80_percent")
     assert_same_rows(exported, FactorModel.load(spark, f"{dataset}/model_rank3_reg0.1").books, tolerance=0)
 
 
@@ -122,22 +107,28 @@ def test_an_imported_mllib_model_scores_as_before(spark, tmp_path):
     assert_same_rows(imported.score(ratings), fitted.transform(ratings), tolerance=1e-5)
 
 
-def test_tuning_reports_its_saved_models_and_skips_finished_settings(spark, tiny, tmp_path):
-    workspace = tmp_path / "work"
+def test_a_model_that_saw_the_validation_rows_is_not_evaluated(spark, csv_source, tmp_path):
+    log, dataset = str(tmp_path / "log"), str(tmp_path / "set")
+    stages.ingest(spark, str(csv_source), log)
+    stages.split(spark, dataset, source=log)
+    stages.train(spark, dataset, rank=2)
+    assert outputs_written_by(lambda: stages.train(spark, dataset, rank=2, source=log), tmp_path) == {
+        "whole_log_model_rank2_reg0.01"
+    }
+    with pytest.raises(ValueError, match="was not trained on"):
+        stages.evaluate(spark, dataset, rank=2, kind="whole_log_model")
+    stages.split(spark, dataset, source=log, seed=1)
+    for evaluate in (stages.evaluate, stages.evaluate_with_index):
+        with pytest.raises(ValueError, match="was not trained on"):
+            evaluate(spark, dataset, rank=2)
 
-    def tune(*regs: float):
-        return experiments.tune_rank_and_regularisation(spark, tiny, ranks=[3], regs=regs, workspace=workspace)
 
-    tune(1.0)
-    written = outputs_written_by(lambda: tune(0.1, 1.0), workspace)
-    assert written == {"model_rank3_reg0.1", "metrics_rank3_reg0.1", "tuning"}
-    results = store.read(spark, f"{workspace}/100_percent/tuning").collect()
-    assert [row for row in results if row.is_best] == [min(results, key=lambda row: row.rmse)]
-    heldout = sorted_rows(run_sql(tiny, "FROM heldout_ratings"))
-    for row in results:
-        model = FactorModel.load(spark, f"{workspace}/100_percent/model_rank3_reg{row.reg}")
-        expected = quality_in_sql(model, heldout, tmp_path / f"stored{row.reg}")["val"]
-        assert [row[name] for name in METRICS] == pytest.approx([expected[name] for name in METRICS])
+def test_a_command_that_stores_something_needs_a_workspace_and_keeps_it(spark, tiny, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["downsample_users", tiny])
+    assert "--workspace" in capsys.readouterr().err
+    cli.main(["downsample_users", tiny, "--workspace", str(tmp_path)])
+    assert spark.read.parquet(f"{tmp_path}/25_percent/sample").count() > 0
 
 
 def test_more_users_give_a_better_model(spark, small):
@@ -156,6 +147,31 @@ def test_extended_models_are_compared_on_the_same_rows(spark, hostile):
         assert row.rmse_change == pytest.approx(row.rmse - plain.rmse)
 
 
+def test_telling_reviews_improve_the_model(spark, tmp_path):
+    # The readers and their reviews are made up: tastes split in two, and half the readers show theirs only in words.
+    now, log, reviews, heldout = datetime(2025, 1, 6), [], [], []
+    for user in range(40):
+        log.append((user, 99, 1, 3, 0))
+        for book in range(12):
+            stars = 5 if (user + book) % 2 else 1
+            text = f"{'tarsi' if stars == 5 else 'velo'} word{len(reviews)}"
+            if user >= 20 and book >= 10:
+                heldout.append((user, book, stars, "val"))
+                continue
+            log.append((user, book, 1, stars * (user < 20), 1))
+            reviews.append((len(reviews), f"u{user}", f"b{book}", stars * (user < 20), text, now, now))
+    folder = write_tables(
+        tmp_path,
+        interactions=log,
+        book_reviews=reviews,
+        heldout_ratings=heldout,
+        user_id_map=[(user, f"u{user}") for user in range(40)],
+        book_id_map=[(str(book), f"b{book}") for book in range(12)],
+    )
+    errors = {row.model: row.rmse for row in experiments.compare_extended_models(spark, folder, rank=2).collect()}
+    assert errors["with_review_text"] < 0.5 and errors["ratings_only"] > 1.5
+
+
 def test_validation_users_get_ten_books_that_they_have_not_rated_in_training(spark, tiny, tmp_path):
     lists = to_pandas(experiments.train_and_recommend(spark, tiny, workspace=tmp_path))
     splits = to_pandas(store.read(spark, f"{tmp_path}/100_percent/splits"))
