@@ -23,6 +23,19 @@ from shelfwise.llm.url_filter import judge_urls
 from shelfwise.sources.catalog import table_path
 from shelfwise.sources.scratch import scratch_path
 
+__all__ = [
+    "balanced_shards",
+    "benchmark_contamination",
+    "jaccard_components",
+    "least_slack_packing",
+    "quality_verdicts",
+    "secret_findings",
+    "substring_dedup",
+    "token_counts",
+    "token_matrix_segments",
+    "url_verdicts",
+]
+
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
