@@ -72,7 +72,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_matrix_segments(
     spark: SparkSession, data_dir: str, *, capacity: int = 2048, target: str | None = None
 ) -> DataFrame:
-    """Write the corpus as packed token matrices, and list each segment found in the files with a checksum of its ids."""
+    """Write the corpus as packed token matrices, and list each segment in the files with a checksum of its ids."""
     tokenizer = tokenizer_file(BYTE_TOKENIZER)
     layout = MatrixFormat.for_tokenizer(tokenizer, capacity)
     docs = read_table(spark, data_dir, "documents")
@@ -133,8 +133,9 @@ def token_counts(spark: SparkSession, data_dir: str, *, limit: int = 1024) -> Da
 
 
 def secret_findings(spark: SparkSession, data_dir: str, *, ledger: str | None = None) -> DataFrame:
-    """List the secrets in every document as kind:start:end. With the ``ledger`` of earlier runs, scan only what is new."""
-    scanned = SecretLedger(spark, ledger or scratch_path(spark, "ledger")).scan(read_table(spark, data_dir, "documents"))
+    """List the secrets in every document as kind:start:end. With an earlier run's ``ledger``, scan only the new."""
+    docs = read_table(spark, data_dir, "documents")
+    scanned = SecretLedger(spark, ledger or scratch_path(spark, "ledger")).scan(docs)
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))

@@ -47,8 +47,8 @@ class Packets:
         """Shuffle the packets, and call ``work`` on each bucket with one array per field."""
 
         def unpack(bucket: pa.Table) -> pa.Table:
-            columns = (TextBlock.of(bucket[name].combine_chunks()).data.view(kind) for name, kind in self.fields.items())
-            return pa.Table.from_batches([work(*columns)])
+            columns = (TextBlock.of(bucket[name].combine_chunks()).data for name in self.fields)
+            return pa.Table.from_batches([work(*map(np.frombuffer, columns, self.fields.values()))])
 
         dealt = packets.repartitionById(shuffle_partitions(packets.sparkSession), "bucket")
         return dealt.groupBy("bucket").applyInArrow(unpack, schema)

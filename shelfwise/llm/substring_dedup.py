@@ -103,7 +103,8 @@ def _shared_passages(texts: DataFrame, width: int, spans: Packets) -> DataFrame:
 
     posted = texts.select("key", "content").mapInArrow(post_anchors, anchors.schema)
     shared = stage(_merged(anchors.per_bucket(posted, keep_shared, spans.schema), spans), "shared")
-    return stage(texts.select("key", "first_id", "content").join(shared, "key").mapInArrow(cut_out, _PASSAGES), "passages")
+    sharing = texts.select("key", "first_id", "content").join(shared, "key")
+    return stage(sharing.mapInArrow(cut_out, _PASSAGES), "passages")
 
 
 def _fragments(passages: DataFrame, width: int, n_buckets: int) -> DataFrame:

@@ -31,6 +31,8 @@ def edited(text: str, n_edits: int, seed: int) -> str:
 def odd_docs() -> list[Doc]:
     """Null, empty, blank and very long texts, every kind of white space, and null, repeated and extreme ids."""
     shared = prose(60, 901)
+    mixed = "É É é \u00a0 \u2003x\u3000 y\x85 z \x1c \x00 中文 😀"
+    mixed += " it's  we'll\n\n\n  1234 <|endoftext|> a<|endoftext|>b "
     return [
         (9001, None),
         (9002, ""),
@@ -45,7 +47,7 @@ def odd_docs() -> list[Doc]:
         (None, prose(30, 903)),
         (None, prose(30, 903)),
         (None, None),
-        (-(2**62), "É É é \u00a0 \u2003x\u3000 y\x85 z \x1c \x00 中文 😀 it's  we'll\n\n\n  1234 <|endoftext|> a<|endoftext|>b "),
+        (-(2**62), mixed),
         (2**62, prose(220_000, 904)),
         (9008, "a" * 30_000),
         (9009, "la " * 3_000),

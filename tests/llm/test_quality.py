@@ -17,6 +17,7 @@ from tests.llm.corpora import frame, in_order, odd_docs, prose, stored_docs
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 LABELS = "doc_id bigint, quality int"
+TEXTS = st.lists(st.sampled_from(["a ", "a ", "é", "\n", "\t", "#", "\0", "a a a a "])).map("".join)
 
 
 def plain_counts(text: str | None) -> tuple:
@@ -31,7 +32,7 @@ def plain_counts(text: str | None) -> tuple:
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(["a ", "a ", "é", "\n", "\t", "#", "\0", "a a a a "])).map("".join), min_size=1))
+@given(st.lists(TEXTS, min_size=1))
 def test_counts_equal_plain_python(texts):
     block = TextBlock.of(pa.array(texts))
     assert list(zip(*text_counts(block, *block.words()))) == [plain_counts(text) for text in texts]
@@ -56,7 +57,8 @@ def test_platt_scaling_recovers_a_known_line():
 def test_the_model_is_accurate_and_calibrated_on_unseen_labels(spark, small):
     docs, labels = read_table(spark, small, "documents"), read_table(spark, small, "labels")
     model = fit_quality_model(docs, labels.where("doc_id % 3 != 0"))
-    unseen = judge_quality(docs.join(labels.where("doc_id % 3 = 0"), "doc_id"), model).where("NOT base_failed").toPandas()
+    held_out = docs.join(labels.where("doc_id % 3 = 0"), "doc_id")
+    unseen = judge_quality(held_out, model).where("NOT base_failed").toPandas()
     assert unseen.kept[unseen.quality == 1].mean() > 0.98
     assert unseen.kept[unseen.quality == 0].mean() < 0.1
     assert ((unseen.quality_score - unseen.quality) ** 2).mean() < 0.02
@@ -64,7 +66,8 @@ def test_the_model_is_accurate_and_calibrated_on_unseen_labels(spark, small):
 
 def test_the_job_reports_every_document(spark, tiny):
     verdicts = jobs.quality_verdicts(spark, tiny).collect()
-    assert in_order(row[:6] for row in verdicts) == in_order((id_, *plain_counts(text)) for id_, text in stored_docs(tiny))
+    expected = in_order((id_, *plain_counts(text)) for id_, text in stored_docs(tiny))
+    assert in_order(row[:6] for row in verdicts) == expected
     for row in verdicts:
         assert row.base_failed == (row.n_words < 20 or 100 * row.n_repeat_words > 30 * row.n_words)
         assert row.kept == (not row.base_failed and row.quality_score >= 0.5)

@@ -1,5 +1,6 @@
 """The flow against its known optimum, and resharding as a round trip."""
 
+import zlib
 from collections import Counter
 
 import pytest
@@ -70,7 +71,8 @@ def test_all_rows_and_columns_survive(spark, tmp_path, rows):
 
 def test_the_job_balances_bytes_to_within_one_document(spark, small):
     rows = jobs.balanced_shards(spark, small).collect()
-    assert in_order(row[:2] for row in rows) == in_order((id_, len(text.encode()) + 16) for id_, text in stored_docs(small))
+    expected = in_order((id_, len(text.encode()) + 16, zlib.crc32(text.encode())) for id_, text in stored_docs(small))
+    assert in_order(row[:3] for row in rows) == expected
     assert_slots_are_gapless(rows)
     sizes = [sum(row.size for row in rows if row.shard == shard) for shard in range(40)]
     assert max(abs(size - sum(sizes) / 40) for size in sizes) <= max(row.size for row in rows)

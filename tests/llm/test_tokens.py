@@ -27,7 +27,8 @@ LIBRARY = {path: Tokenizer.from_file(path) for path in (BYTES, WORDS)}
 ENCODERS = {path: Encoder(Path(path).read_text("utf-8")) for path in (BYTES, WORDS)}
 COUNTER = TokenCounter(Path(BYTES).read_text("utf-8"))
 
-PIECES = [*"  \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000\u0301'sa1.Σİé中😀\0", "ll", "aaa", "the", "<|endoftext|>"]
+PIECES = [*"  \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000\u0301'sa1.Σİé中😀\0"]
+PIECES += ["ll", "aaa", "the", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(PIECES) | st.text(max_size=2), max_size=25).map("".join), min_size=1)
 
 
@@ -75,7 +76,8 @@ def test_counting_odd_rows(spark):
 
 
 def test_the_counting_job(spark, tiny):
-    expected = [(id_, len(text.encode()), n := len(library_ids(BYTES, text)), n > 1024) for id_, text in stored_docs(tiny)]
+    rows = stored_docs(tiny)
+    expected = [(id_, len(text.encode()), n := len(library_ids(BYTES, text)), n > 1024) for id_, text in rows]
     assert in_order(jobs.token_counts(spark, tiny)) == in_order(expected)
 
 
