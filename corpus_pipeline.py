@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but the last
-return rows with the columns of the documents.
+return rows with the columns that they were given, whatever those are called. Texts are processed whole, a null id
+is allowed and comes after all others, and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,28 +20,37 @@ from shelfwise.sources.scratch import scratch_path
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the plain rules or the quality model reject."""
+    """Drop the documents that the plain rules or the quality model reject.
+
+    Null, empty and very short texts go. A score equal to the threshold stays, and repeated rows share their verdict.
+    """
     return keep_good_documents(docs, fit_quality_model(docs, read_table(spark, sf_dir, "labels")))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the first document of each group of exact and near copies.
+
+    A similarity equal to the threshold links. Of repeated rows one stays, and texts without words stay once per id.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark passage."""
+    """Drop the documents that hold a benchmark passage. Null and empty texts stay, and so do clean repeats."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Blank out every secret, and keep the rest of its document."""
+    """Blank out every secret, and recount ``n_chars``. Every row stays, and a null text stays null."""
     redacted = SecretLedger(spark, scratch_path(spark, "ledger")).redact(docs)
     return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents in training sequences of 4096 tokens."""
+    """Place the documents in training sequences of 4096 tokens.
+
+    Only longer documents are cut. A null or empty text is one end token, and repeated rows are packed each time.
+    """
     return pack_with_least_slack(docs, tokenizer_file(WORD_TOKENIZER), capacity=4096)
 
 
