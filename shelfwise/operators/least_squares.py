@@ -71,7 +71,9 @@ def sum_links(
         yield ids[starts], np.diff(starts, append=len(ids)), np.vstack(sums).T
 
 
-def solutions(sums: np.ndarray, n_rows: np.ndarray, rank: int, reg: float, shared_gram: np.ndarray | None) -> np.ndarray:
+def solutions(
+    sums: np.ndarray, n_rows: np.ndarray, rank: int, reg: float, shared_gram: np.ndarray | None
+) -> np.ndarray:
     """The vector that each row of complete sums determines."""
     quadratic = _symmetric(sums, rank) + reg * n_rows[:, None, None] * np.eye(rank)
     if shared_gram is not None:

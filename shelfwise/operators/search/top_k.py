@@ -27,7 +27,7 @@ def search_exact(
 
 
 def search_exhaustive(queries: DataFrame, items: DataFrame, measure: Measure, k: int) -> DataFrame:
-    """The same lists from comparing every query with every item, tile by tile: the yardstick for what an index saves."""
+    """The same lists from comparing every query with every item, tile by tile: the yardstick for an index."""
     shards = Shards(items.selectExpr("0 AS shard", "0 AS cell", "id", "features"), {0: items.count()})
     visits = queries.selectExpr("id", "features", f"double('{NO_FLOOR}') AS floor", "0 AS home", "0 AS shard")
     lists = shards.visit(visits, {0: queries.count()}, Search(measure, k), None)

@@ -21,7 +21,9 @@ from shelfwise.sources.workspace import workspace_or_scratch
 __all__ = ["map_readers_among_books"]
 
 
-def draw_map(spark: SparkSession, genres: str, id_map: str, model: str, target: str, *, seed: int = MAP_SEED) -> DataFrame:
+def draw_map(
+    spark: SparkSession, genres: str, id_map: str, model: str, target: str, *, seed: int = MAP_SEED
+) -> DataFrame:
     """Store (side, id, genre, x, y) for a saved model, from JSON-lines ``genres`` and a CSV ``id_map`` of the books.
 
     The books that have a genre document lie on a curved sheet. Each user is then set down among the books nearest

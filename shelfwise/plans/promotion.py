@@ -66,7 +66,8 @@ def refresh_and_promote_model(
 ) -> DataFrame:
     """Take the delivered lines through to a refreshed model, and put it in service if it beats the stored one."""
     workspace = workspace_or_scratch(spark, workspace)
-    log, lines, labels = (table_path(data_dir, name) for name in ("interactions", "interaction_lines", "heldout_ratings"))
+    tables = ("interactions", "interaction_lines", "heldout_ratings")
+    log, lines, labels = (table_path(data_dir, name) for name in tables)
     model = Inputs(spark, data_dir, model_path).saved_model(workspace)
     return refresh(spark, log, lines, model, labels, f"{workspace}/refresh", reg=reg)
 

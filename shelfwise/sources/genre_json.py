@@ -45,5 +45,6 @@ def _document(line: Column, genres: Sequence[str] | None) -> Column:
 
     votes = "map<string, bigint>" if genres is None else votes_type(genres)
     listed = opened("[", "]", f"array<struct<book_id: string, genres: {votes}>>")
-    is_alone = listed["complete"] & (F.size(listed["content"]) == 1) & opened("", "", "struct<book_id: string>")["complete"]
+    bare = opened("", "", "struct<book_id: string>")
+    is_alone = listed["complete"] & (F.size(listed["content"]) == 1) & bare["complete"]
     return F.when(is_alone, F.get(listed["content"], 0))

@@ -12,7 +12,15 @@ from shelfwise.operators.model import FactorModel
 from shelfwise.plans import experiments, ingestion_sql, stages
 from shelfwise.sources import store
 from tests.hostile_tables import HEADER
-from tests.support import assert_same_rows, frame_of, outputs_written_by, quality_in_sql, sorted_rows, to_pandas, write_tables
+from tests.support import (
+    assert_same_rows,
+    frame_of,
+    outputs_written_by,
+    quality_in_sql,
+    sorted_rows,
+    to_pandas,
+    write_tables,
+)
 
 MODEL_FOLDER, METRICS_FOLDER = "model_rank10_reg0.01", "metrics_rank10_reg0.01"
 METRICS = ("rmse", "precision_at_k", "mean_ap")

@@ -207,8 +207,9 @@ def test_the_sweep_shows_what_effort_buys(spark, small, as_if_large):
     assert exhaustive.n_users == hasty.n_users > 0 and pruned.build_seconds > 0
 
 
-def test_a_stored_index_is_read_only_where_it_is_visited(spark, small, tmp_path, as_if_large):
+def test_a_stored_index_is_read_only_where_it_is_visited(spark, small, tmp_path, as_if_large, capsys):
     fast_search.build_search_index(spark, small, workspace=tmp_path)
     lists = BookIndex.load(spark, f"{tmp_path}/search_index").best_books(Inputs(spark, small).users.limit(2), 200)
-    plan = lists._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    lists.explain("formatted")
+    plan = capsys.readouterr().out
     assert re.search(r"/postings\]\nPartitionFilters: \[.*shard#\d+ (IN|=)", plan) and "id_map" not in plan

@@ -97,7 +97,7 @@ def test_both_models_rank_the_same_books_for_the_same_users(spark, tiny, tmp_pat
         for name, kind in (("ratings", "whole_log_model"), ("implicit", "implicit_model"))
     }
     shared_users, shared_books = (one.index.intersection(other.index) for one, other in zip(*models.values()))
-    liked = frame_of(tiny, "SELECT DISTINCT panel, user_id, book_id FROM heldout_ratings WHERE rating >= 3 AND book_id NOTNULL")
+    liked = frame_of(tiny, "SELECT DISTINCT panel, user_id, book_id FROM heldout_ratings WHERE rating >= 3").dropna()
     assert sorted(row[:2] for row in report) == [(name, panel) for name in sorted(models) for panel in ("test", "val")]
     for row in report:
         (users, books), precisions, average_precisions = models[row.model], [], []
@@ -113,7 +113,8 @@ def test_the_refreshed_model_is_promoted_only_if_it_is_better(spark, tiny, tmp_p
     report = {row.model: row for row in promotion.refresh_and_promote_model(spark, tiny, workspace=tmp_path).collect()}
     merged = f"FROM ({ingestion_sql.MERGED_INTERACTIONS}) WHERE rating > 0 AND user_id NOTNULL AND book_id NOTNULL"
     ratings, stored = frame_of(tiny, merged), [stored_vectors(tiny, side) for side in ("user", "book")]
-    start = pd.concat([stored[0], brute_force.fit_side(ratings[~ratings.user_id.isin(stored[0].index)], stored[1], "user")])
+    newcomers = brute_force.fit_side(ratings[~ratings.user_id.isin(stored[0].index)], stored[1], "user")
+    start = pd.concat([stored[0], newcomers])
     models = {"stored": stored, "refreshed": brute_force.alternate(ratings[ratings.user_id.isin(start.index)], start)}
 
     validation = validation_rows(tiny)
