@@ -20,11 +20,12 @@ from shelfwise.sources.scratch import scratch_path
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the plain rules or the quality model reject.
+    """Drop the documents that the plain rules reject, or a model of the folder's labelled documents.
 
     Null, empty and very short texts go. A score equal to the threshold stays, and repeated rows share their verdict.
     """
-    return keep_good_documents(docs, fit_quality_model(docs, read_table(spark, sf_dir, "labels")))
+    model = fit_quality_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    return keep_good_documents(docs, model)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
