@@ -7,24 +7,24 @@ two if the prefixes are one longer. The join treats sets by their size:
   subset are candidates. Subsets stay selective even when each single shingle is common.
 - A *heavy* set would have too many subsets. Its candidates are the inverted lists of the shingles in its prefix.
 
-The boundary is the size at which the estimated cost of both is least. Pairs are never written out. Lists with the
+The boundary is the size at which the estimated cost of both is least. Candidates are never written out. Lists with the
 same leading member merge into a *cell*, cells are cut into tiles of bounded size, and a task counts the exact
-overlaps within a tile by scanning inverted lists. It returns just enough links to connect what is similar.
+overlaps within a tile by scanning inverted lists. For classes, it returns just enough links to connect them.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.arrays import bounds_of, owners_of, ranges, runs, whole_groups
+from shelfwise.llm.arrays import runs, whole_groups
 from shelfwise.llm.blocks import WHITE_SPACE
 from shelfwise.llm.components import connected_components
+from shelfwise.llm.inverted_lists import Tile, is_similar
 from shelfwise.llm.packets import buckets_for
 from shelfwise.llm.shingle_sets import shingle_sets
 from shelfwise.llm.staging import (
@@ -37,7 +37,7 @@ from shelfwise.llm.staging import (
     text_bytes,
     unwrap,
 )
-from shelfwise.operators.skew import lookup
+from shelfwise.operators.skew import lookup, lookup_each
 
 # Shuffling one row costs about as much as scanning this many entries of an inverted list.
 ROW_COST = 500
@@ -75,20 +75,31 @@ def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, threshold:
     return rows.join(firsts, ["digest", "first_id"], "left").where(F.col("is_first") | ~has_words).select("doc.*")
 
 
+def similar_pairs(docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Every link between two different texts, once: ``doc_id``, the greater ``other_id``, and their ``similarity``.
+
+    A text goes by the least id among its copies. Sets, links and odd rows are as for ``near_duplicate_classes``.
+    A group of near copies has quadratically many links, so prefer the classes where they are enough.
+    """
+    ratio = _as_ratio(threshold)
+    texts, sets = _texts_and_sets(docs, shingle_words, ratio)
+    members = _cell_members(sets, ratio).join(sets.select("key", "size", "shared"), "key")
+    placed = stage(members.withColumn("settled", F.lit(False)), "cells")
+    links = _per_tile(placed, lambda tile: tile.all_links(ratio), "a bigint, b bigint, similarity double")
+    ids = {end: texts.selectExpr(f"key AS {end}", f"first_id AS {end}_id") for end in "ab"}
+    return lookup_each(stage(links.distinct(), "links"), ids).select(
+        F.nullif(F.least("a_id", "b_id"), F.lit(LAST_ID)).alias("doc_id"),
+        F.nullif(F.greatest("a_id", "b_id"), F.lit(LAST_ID)).alias("other_id"),
+        "similarity",
+    )
+
+
 def spanning_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of keys, ``a`` and ``b``, that connect the rows of ``shingle_sets`` exactly as all similar pairs would."""
-    sets = sets.where(F.size("shared") > 0)
-    members = _cell_members(_signatures(sets, threshold, choose_boundary(sets, threshold)))
+    members = _cell_members(sets, threshold)
     placed = stage(_settle_around_leaders(members, sets.select("key", "size", "shared"), threshold), "cells")
-
-    def join_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, "tile"):
-            tiles = zip(*runs(batch["tile"].to_numpy()))
-            yield pa.concat_batches([_scan_tile(batch.slice(start, n_sets), threshold) for start, n_sets in tiles])
-
-    tiles = _tiles(placed).repartition("tile").sortWithinPartitions("tile")
     settled = placed.where("settled").selectExpr("key AS a", "leader AS b")
-    return tiles.mapInArrow(join_tiles, "a bigint, b bigint").unionByName(settled)
+    return _per_tile(placed, lambda tile: tile.spanning_links(threshold), "a bigint, b bigint").unionByName(settled)
 
 
 def choose_boundary(sets: DataFrame, threshold: Fraction) -> int:
@@ -100,13 +111,21 @@ def choose_boundary(sets: DataFrame, threshold: Fraction) -> int:
     return sizes[np.argmax(np.cumsum(saved))]
 
 
-def _text_classes(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    """Per different text: ``digest``, set ``size``, ``component_id``, and whether it ``is_first`` in its class."""
+def _as_ratio(threshold: float) -> Fraction:
     if not 0.5 < threshold <= 1:
         raise ValueError("threshold must be above 0.5 and at most 1")
-    ratio = Fraction(threshold).limit_denominator(10_000)
+    return Fraction(threshold).limit_denominator(10_000)
+
+
+def _texts_and_sets(docs: DataFrame, shingle_words: int, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
     texts, total_bytes = distinct_texts(docs)
-    sets = shingle_sets(texts, shingle_words, ratio, buckets_for(docs.sparkSession, total_bytes))
+    return texts, shingle_sets(texts, shingle_words, threshold, buckets_for(docs.sparkSession, total_bytes))
+
+
+def _text_classes(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """Per different text: ``digest``, set ``size``, ``component_id``, and whether it ``is_first`` in its class."""
+    ratio = _as_ratio(threshold)
+    texts, sets = _texts_and_sets(docs, shingle_words, ratio)
     roots = connected_components(spanning_links(sets, ratio)).withColumnRenamed("node", "key")
 
     rooted = texts.drop("content").join(sets.select("key", "size"), "key").join(roots, "key", "left")
@@ -118,11 +137,6 @@ def _text_classes(docs: DataFrame, shingle_words: int, threshold: float) -> Data
     return stage(classes, "classes")
 
 
-def _is_similar(overlap, size, other_size, threshold: Fraction):
-    """The Jaccard test in whole numbers, for columns or arrays."""
-    return overlap * threshold.denominator >= (size + other_size - overlap) * threshold.numerator
-
-
 def _prefix_length(threshold: Fraction) -> Column:
     least_overlap = f"(size * {threshold.numerator} + {threshold.denominator - 1}) DIV {threshold.denominator}"
     return F.size("shared") - F.expr(least_overlap) + 1
@@ -145,9 +159,10 @@ def _signatures(sets: DataFrame, threshold: Fraction, boundary: int) -> DataFram
     return on_lists.unionByName(subsets)
 
 
-def _cell_members(signatures: DataFrame) -> DataFrame:
+def _cell_members(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Each ``key`` with the ``leader``, the most central member, of every list on which it has a candidate."""
-    signatures = stage(signatures, "signatures")
+    sets = sets.where(F.size("shared") > 0)
+    signatures = stage(_signatures(sets, threshold, choose_boundary(sets, threshold)), "signatures")
     lists = signatures.groupBy("signature").agg(
         F.max(F.struct("centrality", "key"))["key"].alias("leader"),
         (F.bool_or("probes") & (F.count("*") > 1)).alias("has_candidates"),
@@ -166,8 +181,8 @@ def _settle_around_leaders(members: DataFrame, sets: DataFrame, threshold: Fract
     leaders = stage(crowded.join(sets.toDF("leader", "leader_size", "leader_shared"), "leader"), "crowded")
     placed = lookup(members.join(sets, "key"), leaders, "leader", "left", hot=members)
     overlap = F.array_size(F.array_intersect("shared", "leader_shared")).cast("bigint")
-    is_similar = _is_similar(overlap, F.col("size"), F.col("leader_size"), threshold)
-    return placed.select("leader", *sets.columns, F.coalesce(is_similar, F.lit(False)).alias("settled"))
+    is_settled = is_similar(overlap, F.col("size"), F.col("leader_size"), threshold)
+    return placed.select("leader", *sets.columns, F.coalesce(is_settled, F.lit(False)).alias("settled"))
 
 
 def _tiles(placed: DataFrame) -> DataFrame:
@@ -193,27 +208,10 @@ def _tiles(placed: DataFrame) -> DataFrame:
     )
 
 
-def _scan_tile(tile: pa.RecordBatch, threshold: Fraction) -> pa.RecordBatch:
-    """Count each probing set's overlaps along the inverted lists of its shingles, and link every set to its class."""
-    keys, sizes, probes, is_listed = (
-        tile[name].to_numpy(zero_copy_only=False) for name in ("key", "size", "probes", "is_listed")
-    )
-    lengths = pc.list_value_length(tile["shared"]).to_numpy()
-    bounds, owners = bounds_of(lengths), owners_of(lengths)
-    vocabulary, shingles = np.unique(tile["shared"].flatten().to_numpy(), return_inverse=True)
-    listed = is_listed[owners]
-    entries = owners[listed][np.argsort(shingles[listed])]
-    list_lengths = np.bincount(shingles[listed], minlength=len(vocabulary))
-    list_starts = bounds_of(list_lengths)
-
-    classes = np.arange(len(keys))
-    for probe in np.flatnonzero(probes):
-        if (classes[is_listed] == classes[probe]).all():
-            continue
-        own = shingles[bounds[probe] : bounds[probe + 1]]
-        overlaps = np.bincount(entries[ranges(list_starts[own], list_lengths[own])], minlength=len(keys))
-        is_joined = np.zeros(len(keys), bool)
-        is_joined[classes[_is_similar(overlaps, sizes, sizes[probe], threshold)]] = True
-        classes[is_joined[classes]] = classes[probe]
-    moved = classes != np.arange(len(keys))
-    return pa.record_batch({"a": keys[moved], "b": keys[classes[moved]]})
+def _per_tile(placed: DataFrame, links_of: Callable[[Tile], pa.RecordBatch], schema: str) -> DataFrame:
+    def join_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, "tile"):
+            tiles = (Tile(batch.slice(start, n_sets)) for start, n_sets in zip(*runs(batch["tile"].to_numpy())))
+            yield pa.concat_batches(list(map(links_of, tiles)))
+
+    return _tiles(placed).repartition("tile").sortWithinPartitions("tile").mapInArrow(join_tiles, schema)

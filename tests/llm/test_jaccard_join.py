@@ -8,16 +8,18 @@ import pytest
 
 from shelfwise.llm import jaccard_join, jobs, shingle_sets
 from shelfwise.llm.components import connected_components
-from shelfwise.llm.jaccard_join import choose_boundary, drop_near_duplicates, near_duplicate_classes
+from shelfwise.llm.jaccard_join import choose_boundary, drop_near_duplicates, near_duplicate_classes, similar_pairs
 from tests.llm.corpora import edited, frame, in_order, odd_docs, prose, stored_docs, words
 
 
+def shingles_of(text: str | None, width: int) -> set[bytes]:
+    parts = (text or "").encode().lower().split()
+    starts = range(max(len(parts) - width + 1, min(len(parts), 1)))
+    return {b" ".join(parts[start : start + width]) for start in starts}
+
+
 def brute_force(docs: list, width: int, percent: int) -> list[tuple]:
-    sets = []
-    for _, text in docs:
-        parts = (text or "").encode().lower().split()
-        starts = range(max(len(parts) - width + 1, min(len(parts), 1)))
-        sets.append({b" ".join(parts[start : start + width]) for start in starts})
+    sets = [shingles_of(text, width) for _, text in docs]
     classes = list(range(len(docs)))
     for one, other in combinations(range(len(docs)), 2):
         overlap = len(sets[one] & sets[other])
@@ -62,6 +64,17 @@ def test_a_huge_group_is_settled_and_tiled(spark, monkeypatch, as_if_large):
     assert in_order(near_duplicate_classes(frame(spark, rows)).drop("text")) == in_order(expected)
 
 
+def test_no_link_between_different_texts_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 3)
+    rows = families()
+    first_ids = {text: id_ for id_, text in sorted(rows, reverse=True)}
+    sets = sorted((id_, shingles_of(text, 5)) for text, id_ in first_ids.items())
+    pairs = [(one, other, len(a & b) / len(a | b)) for (one, a), (other, b) in combinations(sets, 2)]
+    assert in_order(similar_pairs(frame(spark, [*rows, (None, None)]))) == in_order(
+        pair for pair in pairs if pair[2] >= 0.8
+    )
+
+
 def test_long_lists_raise_the_boundary(spark):
     def boundary(scan_cost: int) -> int:
         rows = [(size, list(range(size)), scan_cost) for size in (20, 100, 900)]
