@@ -17,8 +17,8 @@ from shelfwise.llm.blocks import valid_text
 from shelfwise.llm.staging import id_order, stage, unwrap
 from shelfwise.operators.skew import use_all_cores
 
-# A benchmark with up to this many seeds, some 60 bytes each, is broadcast. A larger one is joined by a shuffle.
-BROADCAST_SEEDS = 4_000_000
+# A benchmark with up to this many seeds, some 170 bytes each, is broadcast. A larger one is joined by a shuffle.
+BROADCAST_SEEDS = 1_000_000
 
 _ROW = ["row_id", "row_hash"]
 
@@ -63,21 +63,23 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, family: SeedFamily
     unchanged, and one shorter than every mask is too short to be evidence. Null and empty texts match nothing,
     an item with a null id matches like any other, and repeated rows get equal results.
     """
-    windows = _benchmark_windows(benchmark, family)
-    seeds = stage(_seeds(windows, family).select("seed", "window_id", F.col("position").alias("shift")), "seeds")
+    seeds = _seeds(_benchmark_windows(benchmark, family), family)
+    seeds = stage(seeds.selectExpr("seed", "item_id", "words AS wanted", "position AS shift"), "seeds")
     if seeds.count() <= BROADCAST_SEEDS:
-        windows, seeds = F.broadcast(windows), F.broadcast(seeds)
+        seeds = F.broadcast(seeds)
 
     text = valid_text()
     rows = docs.select(
         F.struct("*").alias("doc"), id_order().alias("row_id"), F.xxhash64(text).alias("row_hash"), text.alias("text")
     )
     worded = use_all_cores(rows.drop("doc")).select(*_ROW, _word_hashes(F.col("text")).alias("words"))
-    hit = F.struct((F.col("position") - F.col("shift")).alias("start"), "window_id")
-    hits = _seeds(worded, family).join(seeds, "seed").where(F.col("position") >= F.col("shift"))
-    hits = stage(hits.groupBy(*_ROW).agg(F.collect_set(hit).alias("hits")), "hits")
+    # A seed brings along the few words that a window around it can reach, so no text is fetched again for a hit.
+    reach = family.window - family.shortest
+    first = F.greatest(F.col("position") - reach, F.lit(0))
+    around = {"first": first, "words": F.slice("words", first + 1, reach + family.window)}
+    hits = _seeds(worded, family).withColumns(around).join(seeds, "seed")
 
-    overlaps = stage(_verified_overlaps(rows.drop("doc").join(hits, _ROW), windows, family), "overlaps")
+    overlaps = stage(_verified_overlaps(hits, family), "overlaps")
     return unwrap(
         rows.drop("text").join(overlaps, _ROW, "left"),
         contaminated=F.col("n_overlap_words").isNotNull(),
@@ -110,12 +112,11 @@ def _benchmark_windows(benchmark: DataFrame, family: SeedFamily) -> DataFrame:
     items = benchmark.select("item_id", _word_hashes(valid_text()).alias("words"))
     items = items.select("*", F.explode_outer(_starts(words, family.window)).alias("start"))
     window = F.slice(words, F.coalesce("start", F.lit(0)) + 1, family.window)
-    windows = items.groupBy(window.alias("words")).agg(F.min("item_id").alias("item_id"))
-    return stage(windows.withColumn("window_id", F.monotonically_increasing_id()), "windows")
+    return items.groupBy(window.alias("words")).agg(F.min("item_id").alias("item_id"))
 
 
 def _seeds(rows: DataFrame, family: SeedFamily) -> DataFrame:
-    """In place of ``words``, one row per ``position`` and mask with its ``seed``."""
+    """One row per ``position`` in the ``words`` and mask, with its ``seed``."""
     words, position = F.col("words"), F.col("position")
     seeds = (
         F.when(
@@ -125,22 +126,18 @@ def _seeds(rows: DataFrame, family: SeedFamily) -> DataFrame:
         for number, mask in enumerate(family.masks)
     )
     positions = rows.select("*", F.explode(_starts(words, family.shortest)).alias("position"))
-    return positions.withColumn("seed", F.explode(F.array(*seeds))).drop("words")
+    return positions.withColumn("seed", F.explode(F.array(*seeds)))
 
 
-def _verified_overlaps(rows: DataFrame, windows: DataFrame, family: SeedFamily) -> DataFrame:
+def _verified_overlaps(hits: DataFrame, family: SeedFamily) -> DataFrame:
     """Compare the words around each hit with the benchmark's window, and measure what the true matches cover."""
-    start, found, wanted = F.col("start"), F.col("found"), F.col("words")
-    around_hits = (
-        rows.select(*_ROW, "hits", _word_hashes(F.col("text")).alias("words"))
-        .select(*_ROW, "words", F.inline("hits"))
-        .select(*_ROW, "start", "window_id", F.slice("words", start + 1, family.window).alias("found"))
-    )
-    agreements = (F.when(F.get(found, nth) == F.get(wanted, nth), 1).otherwise(0) for nth in range(family.window))
+    start, around, wanted = F.col("position") - F.col("shift"), F.col("words"), F.col("wanted")
+    offset = start - F.col("first")
+    is_equal = (F.get(around, offset + nth) == F.get(wanted, nth) for nth in range(family.window))
+    n_equal = reduce(add, (F.when(condition, 1).otherwise(0) for condition in is_equal))
     tolerated = F.when(F.size(wanted) == family.window, family.substitutions).otherwise(0)
-    matches = around_hits.join(windows, "window_id").where(
-        (F.size(found) >= F.size(wanted)) & (reduce(add, agreements) >= F.size(wanted) - tolerated)
-    )
+    lies_inside = (start >= 0) & (offset + F.size(wanted) <= F.size(around))
+    matches = hits.where(lies_inside & (n_equal >= F.size(wanted) - tolerated))
     covered = matches.select(*_ROW, "item_id", F.explode(F.sequence(start, start + F.size(wanted) - 1)).alias("word"))
     return covered.groupBy(*_ROW).agg(
         F.count_distinct("word").alias("n_overlap_words"), F.min("item_id").alias("first_item_id")
