@@ -25,7 +25,7 @@ OTHER_SIDE = {"user": "book", "book": "user"}
 
 # The rows of a block, and the fewest that are worth a task of their own.
 BLOCK_ROWS = 2_000_000
-_FEWEST_ROWS = 40_000
+_FEWEST_ROWS = 100_000
 
 
 def star_feedback(ratings: DataFrame) -> DataFrame:

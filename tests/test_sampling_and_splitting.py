@@ -131,10 +131,19 @@ def test_the_dense_core_of_a_large_log(spark, hostile, as_if_large):
     assert rows_of(core) == rows_of(peel(training_ratings(hostile)))
 
 
-def test_the_dense_core_follows_a_long_cascade(spark):
+def test_the_dense_core_follows_a_long_cascade_on_one_scan_of_the_ratings(spark):
     solid = [(user, book, 5) for user in (-1, -2) for book in (0, -1)]
     chain = [(link, link + step, 4) for link in range(12) for step in (0, 1)]
-    core = dense_core(spark.createDataFrame(solid + chain, RATINGS_SCHEMA), min_ratings=2)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    ratings = spark.createDataFrame(solid + chain, RATINGS_SCHEMA).mapInArrow(counted, RATINGS_SCHEMA)
+    core = dense_core(ratings, min_ratings=2)
+    assert rows_read.value == len(solid + chain)
     assert sorted(sorted_rows(core)) == sorted(solid)
 
 
