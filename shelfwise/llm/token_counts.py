@@ -8,12 +8,13 @@ from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfwise.llm.blocks import TextBlock, with_text_measures
-from shelfwise.llm.tokenizing import BLOCK_BYTES, Chunks, PerWorker, respects_chunks
+from shelfwise.llm.tokenizing import BLOCK_BYTES, Chunks, Memo, PerWorker, respects_chunks
 
 # Settings of a tokenizer file under which merging alone would not give its tokens.
 _MODEL_EXTRAS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
@@ -74,13 +75,15 @@ class TokenCounter:
         self._added_token = re.compile("|".join(map(re.escape, added)) or "(?!)")
         self._split_words = tokenizer.pre_tokenizer.pre_tokenize_str
         self._at_words = respects_chunks(tokenizer)
-        self._memo: dict[bytes, int] = {}
+        self._memo = Memo(self._count_chunks, pa.int64())
 
     def count(self, block: TextBlock) -> np.ndarray:
         """The number of tokens in each text of a block."""
         chunks = Chunks.of(block, self._at_words)
-        counts = chunks.results(self._memo, lambda texts: list(map(self._count_text, texts)))
-        return chunks.sums(np.array(counts, np.int64))
+        return chunks.sums(self._memo.results(chunks.distinct).to_numpy())
+
+    def _count_chunks(self, chunks: pa.Array) -> pa.Array:
+        return pa.array(map(self._count_text, chunks.cast(pa.string()).to_numpy(zero_copy_only=False)), pa.int64())
 
     def _count_text(self, text: str) -> int:
         stretches = self._added_token.split(text)

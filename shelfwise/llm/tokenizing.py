@@ -1,27 +1,31 @@
-"""Tokenizing a corpus without tokenizing any word twice.
+"""Tokenizing a corpus by its different words.
 
-Texts are cut into *chunks*, each a word with the white space before it. Tokenizers that never merge across such
-a cut give the same tokens chunk by chunk as for the whole text, and most chunks have been seen before.
+Texts are cut into *chunks*, each a word with the white space before it, or the punctuation after a word.
+Tokenizers that never merge across such a cut give the same tokens chunk by chunk as for the whole text, and most
+chunks are repeats.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from shelfwise.llm.arrays import binary_array, bounds_of, owners_of, ranges
 from shelfwise.llm.blocks import TextBlock
+from shelfwise.llm.plain_words import PlainWords
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 4 << 20
 
 # A worker remembers this many chunks of up to this size. Others are worked out whenever a block holds them.
 MEMO_CHUNKS = 750_000
 MEMO_CHUNK_BYTES = 32
 
+_PUNCTUATION = b".,"
 _CHUNKS_PER_CALL = 2_000
 _PROBE = "It's  a\tprobe,\n\n 12 345 isn't  it?\r\nÉté é ́x 中文 ... \n"
 
@@ -48,43 +52,55 @@ class PerWorker:
 class Chunks:
     """A block as its ``distinct`` chunks, their ``order`` in it, and the ``bounds`` of each text in that order."""
 
-    distinct: list[bytes]
+    distinct: pa.Array
     order: np.ndarray
     bounds: np.ndarray
 
     @classmethod
     def of(cls, block: TextBlock, at_words: bool = True) -> "Chunks":
-        """Cut before ASCII white space that follows anything but white space; or only between the texts."""
+        """Cut between the texts, and ``at_words`` also where white space begins or punctuation follows a to z."""
         is_cut = np.zeros(len(block.data) + 1, bool)
         if at_words:
             # In UTF-8, all other white space starts with C2 (two bytes) or with E1 to E3 (three bytes).
             before = np.concatenate((np.zeros(3, np.uint8), block.data))
             may_follow_space = (before[2:-1] <= 32) | (before[1:-2] == 0xC2) | (before[:-3] - np.uint8(0xE1) < 3)
-            is_cut[:-1] = block.is_space() & ~may_follow_space
+            is_punctuation = np.logical_or.reduce([block.data == mark for mark in _PUNCTUATION])
+            follows_letter = before[2:-1] - np.uint8(ord("a")) < 26
+            is_cut[:-1] = block.is_space() & ~may_follow_space | is_punctuation & follows_letter
         is_cut[block.bounds] = True
         cuts = np.flatnonzero(is_cut)
         encoded = binary_array(block.data, cuts).dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        return cls(distinct, encoded.indices.to_numpy(), np.searchsorted(cuts, block.bounds))
-
-    def results(self, memo: dict, work: Callable[[list[str]], Sequence]) -> list:
-        """One result per distinct chunk: from the memo, or else from ``work``, and then remembered if there is room."""
-        found = list(map(memo.get, self.distinct))
-        missing = [place for place, result in enumerate(found) if result is None]
-        for first in range(0, len(missing), _CHUNKS_PER_CALL):
-            places = missing[first : first + _CHUNKS_PER_CALL]
-            chunks = [self.distinct[place] for place in places]
-            for place, chunk, result in zip(places, chunks, work([chunk.decode() for chunk in chunks]), strict=True):
-                found[place] = result
-                if len(chunk) <= MEMO_CHUNK_BYTES and len(memo) < MEMO_CHUNKS:
-                    memo[chunk] = result
-        return found
+        return cls(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(cuts, block.bounds))
 
     def sums(self, values: np.ndarray) -> np.ndarray:
         """Per text, the sum of a value given for each distinct chunk."""
         return np.diff(bounds_of(values[self.order])[self.bounds])
 
 
+class Memo:
+    """The results of ``work`` for the chunks that a worker has met, while there is room."""
+
+    def __init__(self, work: Callable[[pa.Array], pa.Array], result_type: pa.DataType):
+        self._work = work
+        self._chunks, self._results = pa.array([], pa.binary()), pa.array([], result_type)
+
+    def results(self, distinct: pa.Array) -> pa.Array:
+        """One result per chunk. Only the new chunks are worked out."""
+        places = pc.index_in(self._chunks, distinct).fill_null(-1).to_numpy()
+        entries = np.full(len(distinct), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+        is_new = entries < 0
+        known, new = self._results.take(entries[~is_new]), distinct.filter(is_new)
+        if not len(new):
+            return known
+        worked_out = self._work(new)
+        if len(self._chunks) < MEMO_CHUNKS:
+            is_short = pc.less_equal(pc.binary_length(new), MEMO_CHUNK_BYTES)
+            self._chunks = pa.concat_arrays([self._chunks, new.filter(is_short)])
+            self._results = pa.concat_arrays([self._results, worked_out.filter(is_short)])
+        return _interleaved(pa.concat_arrays([known, worked_out]), is_new)
+
+
 class Encoder:
     """The ids that a ``tokenizers`` definition gives, without added special tokens, truncation or padding."""
 
@@ -93,27 +109,37 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._at_words = respects_chunks(self._tokenizer)
-        self._memo: dict[bytes, bytes] = {}
+        self._plain_words = PlainWords.of(self._tokenizer)
+        self._memo = Memo(self._encode_chunks, pa.binary())
 
     def encode(self, block: TextBlock, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the number of them for each text."""
         chunks = Chunks.of(block, self._at_words)
-        encoded = TextBlock.of(pa.array(chunks.results(self._memo, self._encode_chunks), pa.large_binary()))
+        encoded = TextBlock.of(self._memo.results(chunks.distinct))
         starts, sizes = encoded.bounds[:-1] // 4, np.diff(encoded.bounds) // 4
         ids = encoded.data.view("<u4")[ranges(starts[chunks.order], sizes[chunks.order])]
         n_ids = chunks.sums(sizes)
         return np.insert(ids, np.cumsum(n_ids), end_id), n_ids + 1
 
-    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        is_plain = PlainWords.among(chunks) & (self._plain_words is not None)
+        others = chunks.filter(~is_plain).cast(pa.string()).to_pylist()
+        calls = range(0, len(others), _CHUNKS_PER_CALL)
+        encoded = [self._ask_library(others[first : first + _CHUNKS_PER_CALL]) for first in calls]
+        if is_plain.any():
+            encoded.append(self._plain_words.encode(chunks.filter(is_plain)))
+        return _interleaved(pa.concat_arrays(encoded), is_plain)
+
+    def _ask_library(self, chunks: list[str]) -> pa.Array:
         encoding = self._tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
         bounds = np.searchsorted(np.array(encoding.word_ids, np.int64), np.arange(len(chunks) + 1))
-        return binary_array(np.array(encoding.ids, "<u4"), bounds).to_numpy(zero_copy_only=False).tolist()
+        return binary_array(np.array(encoding.ids, "<u4"), bounds)
 
 
 def respects_chunks(tokenizer: Tokenizer) -> bool:
     """Whether a text with every kind of cut gives the same ids in chunks as whole. If not, texts are not cut."""
     chunks = Chunks.of(TextBlock.of(pa.array([_PROBE])))
-    in_order = [chunks.distinct[place].decode() for place in chunks.order]
+    in_order = chunks.distinct.take(chunks.order).cast(pa.string()).to_pylist()
     in_chunks = tokenizer.encode(in_order, is_pretokenized=True, add_special_tokens=False)
     return in_chunks.ids == tokenizer.encode(_PROBE, add_special_tokens=False).ids
 
@@ -137,3 +163,8 @@ def token_pieces(
                 "length": np.minimum(n_ids[row] - piece * capacity, capacity),
             }
             yield pa.record_batch(pieces), ids
+
+
+def _interleaved(both_kinds: pa.Array, is_second: np.ndarray) -> pa.Array:
+    """Values of a first kind and then of a second, put back into the order in which ``is_second`` marks them."""
+    return both_kinds.take(np.where(is_second, np.cumsum(is_second) + (~is_second).sum(), np.cumsum(~is_second)) - 1)

@@ -1,5 +1,7 @@
 """Token counts, packing and token matrices against the tokenizers library."""
 
+import random
+import string
 import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -15,6 +17,7 @@ from tokenizers import Tokenizer
 
 from shelfwise.llm import jobs
 from shelfwise.llm.blocks import TextBlock
+from shelfwise.llm.plain_words import PlainWords
 from shelfwise.llm.slack_packing import fullest_combination, pack_with_least_slack, plan_bins
 from shelfwise.llm.tables import tokenizer_file
 from shelfwise.llm.token_counts import TokenCounter, count_tokens
@@ -28,7 +31,7 @@ ENCODERS = {path: Encoder(Path(path).read_text("utf-8")) for path in (BYTES, WOR
 COUNTER = TokenCounter(Path(BYTES).read_text("utf-8"))
 
 PIECES = [*"  \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000\u0301'sa1.Σİé中😀\0"]
-PIECES += ["ll", "aaa", "the", "<|endoftext|>"]
+PIECES += [",", "ll", "aaa", "the", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(PIECES) | st.text(max_size=2), max_size=25).map("".join), min_size=1)
 
 
@@ -65,6 +68,16 @@ def test_counts_and_ids_equal_the_library(texts):
         assert encoder.encode(block, 1)[0].tolist() == [id_ for text in texts for id_ in (*library_ids(path, text), 1)]
 
 
+@pytest.mark.parametrize("path", [BYTES, WORDS])
+def test_plain_words_merge_as_in_the_library(path):
+    draw = random.Random(0)
+    alphabets = ["a", "ab", "etaoinshr", "TheÀÉßÿñüÞ" + string.ascii_letters]
+    words = [" " * (n % 3 > 0) + "".join(draw.choices(alphabets[n % 4], k=draw.randint(1, 25))) for n in range(20_000)]
+    assert PlainWords.among(pa.array(words)).all() and not PlainWords.among(pa.array([" ", "a\n", "a×", "  a"])).any()
+    encoded = PlainWords.of(LIBRARY[path]).encode(pa.array(words)).to_pylist()
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == [library_ids(path, word) for word in words]
+
+
 def test_counting_odd_rows(spark):
     rows = [*odd_docs(), (1, " a" * 5), (2, " a" * 6)]
     counted = count_tokens(frame(spark, rows, "n_tokens"), BYTES, limit=5)
