@@ -53,11 +53,17 @@ def pack_with_least_slack(docs: DataFrame, tokenizer_path: str, *, capacity: int
 def plan_bins(histogram: Mapping[int, int], capacity: int) -> Plan:
     """Fill bin after bin with the fullest combination of the lengths that are left.
 
-    Taking the fullest of all can use up the short pieces and strand the long ones. So a second plan starts each bin
-    with the longest piece (Fleszar and Hindi 2002). The plan with fewer bins wins.
+    Taking the fullest of all can use up the short pieces and strand the long ones. So a first plan starts each bin
+    with the longest piece (Fleszar and Hindi 2002). If it wastes a bin's worth, the free choice is tried too.
     """
-    plans = (_fill_bins(histogram, capacity, longest_first) for longest_first in (False, True))
-    return min(plans, key=lambda plan: sum(n_bins for _, n_bins in plan))
+
+    def slack_of(plan: Plan) -> int:
+        return sum(n_bins * (capacity - sum(content.elements())) for content, n_bins in plan)
+
+    plan = _fill_bins(histogram, capacity, longest_first=True)
+    if slack_of(plan) < capacity:
+        return plan
+    return min(plan, _fill_bins(histogram, capacity, longest_first=False), key=slack_of)
 
 
 def fullest_combination(available: Mapping[int, int], room: int) -> Counter:
