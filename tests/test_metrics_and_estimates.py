@@ -18,8 +18,10 @@ ROWS_WITHOUT_DATA = {
     "compare_extended_models": 5,
     "evaluate_model_approximate": 1,
     "learning_curve_by_sample": 4,
+    "refresh_and_promote_model": 2,
     "run_experiment_end_to_end": 2,
-    "search_efficiency_sweep": 9,
+    "search_efficiency_sweep": 10,
+    "tune_on_stored_splits": 9,
     "tune_rank_and_regularisation": 9,
 }
 
