@@ -1,9 +1,7 @@
 """Each corpus operator applied to a whole table of a data folder, with a compact report per row."""
 
-import zlib
+from dataclasses import replace
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from shelfwise.llm.quality import fit_quality_model, judge_quality
 from shelfwise.llm.resharding import ShardedCorpus
 from shelfwise.llm.secret_ledger import SecretLedger
 from shelfwise.llm.secret_rules import BASE_RULES
-from shelfwise.llm.slack_packing import pack_with_least_slack
+from shelfwise.llm.slack_packing import cut_into_pieces, pack_with_least_slack
 from shelfwise.llm.staging import text_bytes
 from shelfwise.llm.substring_dedup import remove_repeated_substrings
 from shelfwise.llm.tables import read_table, tokenizer_file
@@ -38,6 +36,7 @@ __all__ = [
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+WORD_END_ID = 1
 
 SITE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
@@ -66,7 +65,7 @@ def substring_dedup(spark: SparkSession, data_dir: str, *, min_bytes: int = 50)
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark the documents that hold a benchmark passage, even one with a few words replaced."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return find_contamination(docs, read_table(spark, data_dir, "benchmark")).drop("text")
+    return find_contamination(docs, read_table(spark, data_dir, "benchmark")).drop("text", "overlap_spans")
 
 
 def token_matrix_segments(
@@ -77,18 +76,12 @@ def token_matrix_segments(
     layout = MatrixFormat.for_tokenizer(tokenizer, capacity)
     docs = read_table(spark, data_dir, "documents")
     sequences = write_token_matrices(docs, tokenizer, target or scratch_path(spark, "matrices"), layout)
-
-    @F.arrow_udf("bigint")
-    def crc32_of_wide_ids(segments: pa.Array) -> pa.Array:
-        ids = (np.frombuffer(segment, layout.dtype).astype("<u4") for segment in segments.to_pylist())
-        return pa.array(map(zlib.crc32, ids), pa.int64())
-
     return segments_of(sequences, layout).select(
         "doc_id",
         F.floor(F.col("start") / capacity).cast("int").alias("piece"),
         "start",
         "length",
-        crc32_of_wide_ids("ids").alias("ids_crc32"),
+        layout.checksum("ids").alias("ids_crc32"),
         "sequence_id",
         "offset",
     )
@@ -104,8 +97,15 @@ def jaccard_components(
 
 def least_slack_packing(spark: SparkSession, data_dir: str, *, capacity: int = 4096) -> DataFrame:
     """Place every document, cut only if it is too long, in one of as few training sequences as possible."""
-    docs = read_table(spark, data_dir, "documents")
-    return pack_with_least_slack(docs, tokenizer_file(WORD_TOKENIZER), capacity=capacity)
+    pieces = checksummed_pieces(read_table(spark, data_dir, "documents"), capacity)
+    return pack_with_least_slack(pieces.drop("ids"), capacity)
+
+
+def checksummed_pieces(docs: DataFrame, capacity: int) -> DataFrame:
+    """The documents' pieces under the word tokenizer, with their two-byte ``ids`` and the checksum ``ids_crc32``."""
+    tokenizer = tokenizer_file(WORD_TOKENIZER)
+    layout = replace(MatrixFormat.for_tokenizer(tokenizer, capacity), end_id=WORD_END_ID)
+    return cut_into_pieces(docs, tokenizer, layout).withColumn("ids_crc32", layout.checksum("ids"))
 
 
 def balanced_shards(spark: SparkSession, data_dir: str, *, n_shards: int = 40, target: str | None = None) -> DataFrame:

@@ -2,22 +2,21 @@
 
 Pieces of equal length are interchangeable, so the whole corpus is packed at once from the histogram of lengths,
 which has at most ``capacity`` entries however large the corpus is. Spark then numbers the pieces by length, and
-each finds its place in the plan from its number.
+each finds its place in the plan from its number. The token ids stay out of that, and are joined on at the end.
 """
 
-import zlib
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.arrays import bounds_of
+from shelfwise.llm.arrays import binary_array, bounds_of
 from shelfwise.llm.blocks import valid_text
-from shelfwise.llm.staging import stage
+from shelfwise.llm.staging import stage, unwrap
+from shelfwise.llm.token_matrices import MatrixFormat
 from shelfwise.llm.tokenizing import Encoder, PerWorker, token_pieces
 from shelfwise.operators.numbering import number_globally
 from shelfwise.operators.skew import use_all_cores
@@ -25,29 +24,69 @@ from shelfwise.operators.skew import use_all_cores
 # How many pieces of each length one bin holds, and how many bins are filled like that.
 Plan = list[tuple[Counter, int]]
 
-_PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
+_PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
-def pack_with_least_slack(docs: DataFrame, tokenizer_path: str, *, capacity: int = 4096, end_id: int = 1) -> DataFrame:
-    """One row per piece of a document, with its ``sequence_id`` and its ``offset`` there, gapless from 0.
+def cut_into_pieces(docs: DataFrame, tokenizer_path: str, layout: MatrixFormat) -> DataFrame:
+    """One row per piece of a document: ``doc_id``, ``piece``, ``start``, ``length`` and the binary token ``ids``.
 
-    A document is its token ids and then ``end_id``, so a null or empty text is one token. Only documents longer
-    than ``capacity`` are cut, into full pieces and a rest. ``piece`` counts from 0, ``start`` is the number of the
-    document's ids before it, and ``ids_crc32`` covers its ids as little-endian 32-bit numbers. Repeated rows are
-    packed each time, and pieces of equal length take their places in the order of their ids, null first. Columns
-    other than ``doc_id`` and ``text`` are not read.
+    A document is its ids and then the layout's ``end_id``, so a null or empty text is one token. Only documents
+    longer than a sequence are cut, into full pieces and a rest. ``piece`` counts from 0, and ``start`` is the number
+    of the document's ids before it. Repeated rows are cut each time. Other columns are not read.
     """
     encoder = PerWorker(docs.sparkSession, tokenizer_path, Encoder)
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pieces, ids in token_pieces(batches, encoder.get(), capacity, end_id):
-            checksums = [zlib.crc32(ids[start:end]) for start, end in pairwise(bounds_of(pieces["length"].to_numpy()))]
-            yield pieces.append_column("ids_crc32", pa.array(checksums, pa.int64()))
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pieces, ids in token_pieces(batches, encoder.get(), layout.capacity, layout.end_id):
+            bounds = bounds_of(pieces["length"].to_numpy())
+            yield pieces.append_column("ids", binary_array(ids.astype(layout.dtype), bounds))
 
-    texts = use_all_cores(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), valid_text().alias("text")))
-    pieces = stage(texts.mapInArrow(describe, _PIECES), "pieces")
-    plan = plan_bins(dict(pieces.groupBy("length").count().collect()), capacity)
-    return _placed(number_globally(pieces, ["length", "doc_id", "piece", "ids_crc32"], "serial"), plan)
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), valid_text().alias("text"))
+    return use_all_cores(texts).mapInArrow(cut, _PIECES)
+
+
+def pack_with_least_slack(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Add to rows with ``doc_id``, ``piece`` and ``length`` a ``sequence_id`` and the ``offset`` there, gapless from 0.
+
+    Pieces of equal length take their places in the order of their ids, null first, and repeated rows are packed each
+    time. A row whose length is null, below 1 or above ``capacity`` fits nowhere, and gets nulls.
+    """
+    doc = F.struct(*(pieces[f"`{name}`"] for name in pieces.columns)).alias("doc")
+    order = ["length", "doc_id", "piece"]
+    keyed = stage(pieces.select(doc, *order, F.monotonically_increasing_id().alias("key")), "pieces")
+    fitting = keyed.drop("doc").where(F.col("length").between(1, capacity))
+    plan = plan_bins(dict(fitting.groupBy("length").count().collect()), capacity)
+    places = stage(_places(number_globally(fitting, [*order, "key"], "serial"), plan), "places")
+    return unwrap(keyed.join(places, "key", "left"), sequence_id=F.col("sequence_id"), offset=F.col("offset"))
+
+
+def assemble_sequences(packed: DataFrame, layout: MatrixFormat) -> DataFrame:
+    """Put packed pieces together: one row per sequence, with the columns and padding of ``write_token_matrices``.
+
+    Pieces without a sequence are left out. A group is one sequence, so it never exceeds the layout's capacity.
+    """
+
+    def literal(numbers: np.ndarray | list[int]) -> Column:
+        return F.lit(np.array(numbers, layout.dtype).tobytes())
+
+    def padded(parts: Column, padding: int) -> Column:
+        joined = F.aggregate(parts, literal([]), lambda so_far, part: F.concat(so_far, part))
+        return F.rpad(joined, layout.capacity * layout.id_bytes, literal([padding]))
+
+    def positions(length: Column) -> Column:
+        return F.substring(literal(np.arange(layout.capacity)), 1, (length * layout.id_bytes).cast("int"))
+
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "start", "ids")))
+    placed = packed.where(F.col("sequence_id").isNotNull())
+    sequences = placed.groupBy("sequence_id").agg(in_order.alias("parts"), F.sum("length").alias("filled"))
+    return sequences.select(
+        "sequence_id",
+        padded(F.col("parts.ids"), layout.end_id).alias("input_ids"),
+        padded(F.transform("parts.length", positions), 0).alias("position_ids"),
+        F.array_append("parts.offset", F.col("filled")).cast("array<int>").alias("cu_seqlens"),
+        F.col("parts.doc_id").alias("doc_ids"),
+        F.col("parts.start").alias("starts"),
+    )
 
 
 def plan_bins(histogram: Mapping[int, int], capacity: int) -> Plan:
@@ -111,8 +150,8 @@ def _fill_bins(histogram: Mapping[int, int], capacity: int, longest_first: bool)
     return plan
 
 
-def _placed(pieces: DataFrame, plan: Plan) -> DataFrame:
-    """Swap ``serial``, which numbers the pieces from 1 by length, for their sequences and offsets."""
+def _places(pieces: DataFrame, plan: Plan) -> DataFrame:
+    """The sequence and offset of each ``key``, from ``serial``, which numbers the pieces from 1 by length."""
     lots, first_bin = [], 0
     for content, n_bins in plan:
         offset = 0
@@ -128,7 +167,7 @@ def _placed(pieces: DataFrame, plan: Plan) -> DataFrame:
             serial = batch["serial"].to_numpy()
             lot = np.searchsorted(first_serials, serial, "right") - 1
             nth_bin, nth_piece = np.divmod(serial - first_serials[lot], per_bin[lot])
-            placed = batch.drop_columns("serial").append_column("sequence_id", pa.array(first_bins[lot] + nth_bin))
-            yield placed.append_column("offset", pa.array(offsets[lot] + nth_piece * lengths[lot]))
+            sequence_id, offset = first_bins[lot] + nth_bin, offsets[lot] + nth_piece * lengths[lot]
+            yield pa.record_batch({"key": batch["key"], "sequence_id": sequence_id, "offset": offset})
 
-    return pieces.mapInArrow(place, f"{_PIECES}, sequence_id bigint, offset bigint")
+    return pieces.select("key", "serial").mapInArrow(place, "key bigint, sequence_id bigint, offset bigint")

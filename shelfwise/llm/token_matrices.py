@@ -1,11 +1,12 @@
 """Training-ready token matrices, packed by best fit decreasing (Ding et al. 2024) so that few documents are cut."""
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -43,6 +44,16 @@ class MatrixFormat:
         """View ``input_ids`` or ``position_ids``, as a data loader reads them from Parquet, as a matrix."""
         return TextBlock.of(column).data.view(self.dtype).reshape(-1, self.capacity)
 
+    def checksum(self, ids: Column | str) -> Column:
+        """The CRC-32 of binary ids as little-endian 32-bit numbers, so the same for either width."""
+
+        @F.arrow_udf("bigint")
+        def crc32_of_wide_ids(runs: pa.Array) -> pa.Array:
+            widened = (np.frombuffer(run.as_buffer(), self.dtype).astype("<u4") for run in runs)
+            return pa.array(map(zlib.crc32, widened), pa.int64())
+
+        return crc32_of_wide_ids(ids)
+
 
 def write_token_matrices(
     docs: DataFrame, tokenizer_path: str, target: str, layout: MatrixFormat, *, pool_tokens: int = 1 << 24

@@ -3,7 +3,7 @@
 import random
 import string
 import zlib
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import combinations
 from pathlib import Path
 
@@ -18,7 +18,13 @@ from tokenizers import Tokenizer
 from shelfwise.llm import jobs
 from shelfwise.llm.blocks import TextBlock
 from shelfwise.llm.plain_words import PlainWords
-from shelfwise.llm.slack_packing import fullest_combination, pack_with_least_slack, plan_bins
+from shelfwise.llm.slack_packing import (
+    assemble_sequences,
+    cut_into_pieces,
+    fullest_combination,
+    pack_with_least_slack,
+    plan_bins,
+)
 from shelfwise.llm.tables import tokenizer_file
 from shelfwise.llm.token_counts import TokenCounter, count_tokens
 from shelfwise.llm.token_matrices import MatrixFormat, best_fit_decreasing, write_token_matrices
@@ -49,6 +55,22 @@ def expected_pieces(docs: list, path: str, capacity: int, end_id: int) -> list[t
     return in_order(pieces)
 
 
+def pieces_in(sequences: pa.Table, layout: MatrixFormat) -> list[tuple]:
+    """The pieces that a data loader finds in the matrices, whose positions and padding must be right."""
+    ids, positions = (layout.matrix(sequences[name].combine_chunks()) for name in ("input_ids", "position_ids"))
+    assert len(set(sequences["sequence_id"].to_pylist())) == len(ids)
+    pieces = []
+    for row, about in enumerate(sequences.select(["cu_seqlens", "doc_ids", "starts"]).to_pylist()):
+        bounds = about["cu_seqlens"]
+        assert bounds[0] == 0
+        assert (ids[row, bounds[-1] :] == layout.end_id).all() and not positions[row, bounds[-1] :].any()
+        for doc_id, start, first, end in zip(about["doc_ids"], about["starts"], bounds, bounds[1:]):
+            assert positions[row, first:end].tolist() == list(range(end - first))
+            checksum = zlib.crc32(ids[row, first:end].astype("<u4"))
+            pieces.append((doc_id, start // layout.capacity, start, end - first, checksum))
+    return in_order(pieces)
+
+
 def assert_is_packing(rows: list, expected: list, capacity: int, waste: float) -> None:
     assert in_order(row[:5] for row in rows) == expected
     filled = Counter()
@@ -121,9 +143,25 @@ def test_least_slack_beats_best_fit_where_that_is_greedy():
 
 def test_packing_odd_rows(spark, as_if_large):
     rows = [*odd_docs(), *((id_, "a " * id_) for id_ in (62, 63, 64, 127)), *[(7, "same")] * 200]
-    packed = pack_with_least_slack(frame(spark, rows, "length", "serial"), WORDS, capacity=64).collect()
-    assert_is_packing(packed, expected_pieces(rows, WORDS, 64, 1), 64, 0.001)
-    assert pack_with_least_slack(frame(spark, []), WORDS).collect() == []
+    pieces = jobs.checksummed_pieces(frame(spark, rows, "length", "serial"), 64).drop("ids")
+    assert_is_packing(pack_with_least_slack(pieces, 64).collect(), expected_pieces(rows, WORDS, 64, 1), 64, 0.001)
+    nothing = pack_with_least_slack(jobs.checksummed_pieces(frame(spark, []), 64), 64)
+    assert nothing.collect() == assemble_sequences(nothing, MatrixFormat(64, 1, 2)).collect() == []
+
+
+def test_packing_keeps_other_columns_and_rows_that_fit_nowhere(spark):
+    rows = [(id_, 0, length, "mine", "mine", "old") for id_, length in enumerate([6, 4, None, 0, 11])]
+    pieces = spark.createDataFrame(rows, "doc_id bigint, piece int, length int, key string, doc string, offset string")
+    places = [(0, 0), (0, 6), *[(None, None)] * 3]
+    assert in_order(pack_with_least_slack(pieces, 10)) == [(*row[:5], *place) for row, place in zip(rows, places)]
+
+
+@pytest.mark.parametrize("id_bytes", [2, 4])
+def test_assembled_sequences_give_back_every_document(spark, id_bytes):
+    rows = [*odd_docs(), *((id_, prose(id_, id_)) for id_ in range(100))]
+    layout = MatrixFormat(128, 1, id_bytes)
+    packed = pack_with_least_slack(cut_into_pieces(frame(spark, rows), WORDS, layout), 128)
+    assert pieces_in(assemble_sequences(packed, layout).toArrow(), layout) == expected_pieces(rows, WORDS, 128, 1)
 
 
 def test_the_packing_job(spark, tiny):
@@ -149,17 +187,7 @@ def test_matrices_give_back_every_document(spark, tmp_path, id_bytes):
     rows = [*odd_docs(), *((id_, prose(id_, id_)) for id_ in range(100))]
     layout = MatrixFormat(128, 50256, id_bytes)
     write_token_matrices(frame(spark, rows, "input_ids"), BYTES, str(tmp_path / "out"), layout, pool_tokens=1000)
-    table, pieces = pq.read_table(tmp_path / "out"), defaultdict(list)
-    ids, positions = (layout.matrix(table[name].combine_chunks()) for name in ("input_ids", "position_ids"))
-    assert len(set(table["sequence_id"].to_pylist())) == len(ids)
-    for row, about in enumerate(table.select(["cu_seqlens", "doc_ids", "starts"]).to_pylist()):
-        bounds = about["cu_seqlens"]
-        assert bounds[0] == 0 and (ids[row, bounds[-1] :] == 50256).all() and not positions[row, bounds[-1] :].any()
-        for doc_id, start, first, end in zip(about["doc_ids"], about["starts"], bounds, bounds[1:]):
-            assert positions[row, first:end].tolist() == list(range(end - first))
-            pieces[doc_id].append((start // 128, start, end - first, zlib.crc32(ids[row, first:end].astype("<u4"))))
-    found = in_order((doc_id, *piece) for doc_id, own in pieces.items() for piece in own)
-    assert found == expected_pieces(rows, BYTES, 128, 50256)
+    assert pieces_in(pq.read_table(tmp_path / "out"), layout) == expected_pieces(rows, BYTES, 128, 50256)
     assert write_token_matrices(frame(spark, []), BYTES, str(tmp_path / "none"), layout).collect() == []
 
 
