@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.decontamination import drop_contaminated
 from shelfwise.llm.jaccard_join import drop_near_duplicates
-from shelfwise.llm.jobs import WORD_TOKENIZER
+from shelfwise.llm.jobs import checksummed_pieces
 from shelfwise.llm.quality import fit_quality_model, keep_good_documents
 from shelfwise.llm.secret_ledger import SecretLedger
 from shelfwise.llm.slack_packing import pack_with_least_slack
 from shelfwise.llm.staging import stage
-from shelfwise.llm.tables import read_table, tokenizer_file
+from shelfwise.llm.tables import read_table
 from shelfwise.sources.scratch import scratch_path
 
+SEQUENCE_TOKENS = 4096
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the plain rules reject, or a model of the folder's labelled documents.
@@ -48,11 +50,12 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents in training sequences of 4096 tokens.
+    """Place the documents in training sequences of 4096 tokens: one row per piece, with its place and token ``ids``.
 
     Only longer documents are cut. A null or empty text is one end token, and repeated rows are packed each time.
     """
-    return pack_with_least_slack(docs, tokenizer_file(WORD_TOKENIZER), capacity=4096)
+    packed = pack_with_least_slack(checksummed_pieces(docs, SEQUENCE_TOKENS), SEQUENCE_TOKENS)
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [
