@@ -1,10 +1,13 @@
 """The stages in order, on a corpus with one planted case for each. The garbled texts and the secret are made up."""
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from corpus_pipeline import STAGES, run
+from shelfwise.llm.jobs import WORD_TOKENIZER
 from shelfwise.llm.staging import stage
-from shelfwise.llm.tables import SCHEMAS, read_table
+from shelfwise.llm.tables import SCHEMAS, read_table, tokenizer_file
 from shelfwise.sources.catalog import table_path
 from tests.llm.corpora import edited, frame, in_order, odd_docs, prose
 
@@ -30,7 +33,11 @@ def corpus(spark, tmp_path_factory) -> str:
 
 
 def test_the_pipeline_packs_exactly_the_clean_documents(spark, corpus):
-    assert sorted(row.doc_id for row in run(spark, corpus).collect()) == [*range(20), 43]
+    tokenizer = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
+    kept = [*CLEAN, (43, f"{prose(200, 43)} [REDACTED] end")]
+    expected = [(id_, [*tokenizer.encode(text, add_special_tokens=False).ids, 1]) for id_, text in kept]
+    packed = run(spark, corpus).collect()
+    assert sorted((row.doc_id, np.frombuffer(row.ids, "<u2").tolist()) for row in packed) == expected
 
 
 def test_each_stage_acts_on_its_own_cases_among_odd_rows(spark, corpus):
