@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.blocks import valid_text
 from shelfwise.llm.staging import id_order, stage, unwrap
-from shelfwise.operators.skew import use_all_cores
+from shelfwise.operators.skew import lookup, use_all_cores
 
 # A benchmark with up to this many seeds, some 170 bytes each, is broadcast. A larger one is joined by a shuffle.
 BROADCAST_SEEDS = 1_000_000
 
+# Ahead of that shuffle stands a broadcast Bloom filter of at most this many 64-bit cells, some 40 bytes each.
+FILTER_CELLS = 1 << 22
+
 _ROW = ["row_id", "row_hash"]
+_SPANS = "array<struct<start:int,end:int>>"
 
 
 def _ones(mask: str) -> list[int]:
@@ -55,18 +59,17 @@ class SeedFamily:
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFamily()) -> DataFrame:
-    """Add ``contaminated``, ``n_overlap_words`` and ``first_item_id``, the least benchmark item matched or null.
+    """Add ``contaminated``, ``n_overlap_words``, ``first_item_id`` (the least item matched) and ``overlap_spans``.
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits in lower case, so case and
     punctuation hide nothing. A document is contaminated if any of its windows matches one of an item;
-    ``n_overlap_words`` counts its words in such windows. An item shorter than a window must occur whole and
-    unchanged, and one shorter than every mask is too short to be evidence. Null and empty texts match nothing,
-    an item with a null id matches like any other, and repeated rows get equal results.
+    ``n_overlap_words`` counts its words in such windows, and the spans are their longest runs, as word numbers from 0
+    with the end exclusive. An item shorter than a window must occur whole and unchanged, and one shorter than every
+    mask is too short to be evidence. Null and empty texts match nothing, an item with a null id matches like any
+    other, and repeated rows get equal results.
     """
     seeds = _seeds(_benchmark_windows(benchmark, family), family)
     seeds = stage(seeds.selectExpr("seed", "item_id", "words AS wanted", "position AS shift"), "seeds")
-    if seeds.count() <= BROADCAST_SEEDS:
-        seeds = F.broadcast(seeds)
 
     text = valid_text()
     rows = docs.select(
@@ -77,7 +80,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, family: SeedFamily
     reach = family.window - family.shortest
     first = F.greatest(F.col("position") - reach, F.lit(0))
     around = {"first": first, "words": F.slice("words", first + 1, reach + family.window)}
-    hits = _seeds(worded, family).withColumns(around).join(seeds, "seed")
+    hits = _hits(_seeds(worded, family).withColumns(around), seeds)
 
     overlaps = stage(_verified_overlaps(hits, family), "overlaps")
     return unwrap(
@@ -85,6 +88,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, family: SeedFamily
         contaminated=F.col("n_overlap_words").isNotNull(),
         n_overlap_words=F.coalesce("n_overlap_words", F.lit(0)),
         first_item_id=F.col("first_item_id"),
+        overlap_spans=F.coalesce("overlap_spans", F.array().cast(_SPANS)),
     )
 
 
@@ -96,6 +100,27 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, family: SeedFamily
     return clean.select(*(F.col("others")[name].alias(name) if name in others else name for name in docs.columns))
 
 
+def likely_among(probes: DataFrame, seeds: DataFrame, n_cells: int) -> DataFrame:
+    """Every probe whose ``seed`` is one of ``seeds``, and few others, found without shuffling the probes.
+
+    This is a blocked Bloom filter (Putze, Sanders and Singler 2007) as a table: a seed sets four bits of one cell.
+    """
+    cell = F.pmod("seed", F.lit(n_cells))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(seed, {first}) & 63))" for first in (40, 46, 52, 58)))
+    cells = seeds.where(F.col("seed").isNotNull()).groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
+    tested = probes.withColumn("cell", cell).join(F.broadcast(cells), "cell")
+    return tested.where(F.col("bits").bitwiseAND(bits) == bits).select(*probes.columns)
+
+
+def _hits(probes: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Join the documents' seeds with the benchmark's. A passage that many documents share is spread over tasks."""
+    n_seeds = seeds.count()
+    if n_seeds <= BROADCAST_SEEDS:
+        return probes.join(F.broadcast(seeds), "seed")
+    likely = likely_among(probes, seeds, min(n_seeds // 4 + 1, FILTER_CELLS))
+    return lookup(stage(likely, "likely-hits"), seeds, "seed")
+
+
 def _word_hashes(text: Column) -> Column:
     words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), "")
     return F.transform(words, lambda word: F.xxhash64(word))
@@ -139,6 +164,15 @@ def _verified_overlaps(hits: DataFrame, family: SeedFamily) -> DataFrame:
     lies_inside = (start >= 0) & (offset + F.size(wanted) <= F.size(around))
     matches = hits.where(lies_inside & (n_equal >= F.size(wanted) - tolerated))
     covered = matches.select(*_ROW, "item_id", F.explode(F.sequence(start, start + F.size(wanted) - 1)).alias("word"))
-    return covered.groupBy(*_ROW).agg(
-        F.count_distinct("word").alias("n_overlap_words"), F.min("item_id").alias("first_item_id")
+    per_row = covered.groupBy(*_ROW).agg(
+        F.sort_array(F.collect_set("word")).alias("covered"), F.min("item_id").alias("first_item_id")
     )
+    n_words, spans = F.size("covered").cast("bigint"), _runs(F.col("covered"))
+    return per_row.select(*_ROW, n_words.alias("n_overlap_words"), "first_item_id", spans.alias("overlap_spans"))
+
+
+def _runs(numbers: Column) -> Column:
+    """The runs of consecutive numbers in an ascending array, as ``_SPANS``."""
+    firsts = F.filter(numbers, lambda number, nth: ~F.get(numbers, nth - 1).eqNullSafe(number - 1))
+    lasts = F.filter(numbers, lambda number, nth: ~F.get(numbers, nth + 1).eqNullSafe(number + 1))
+    return F.zip_with(firsts, lasts, lambda first, last: F.struct(first, last + 1)).cast(_SPANS)
