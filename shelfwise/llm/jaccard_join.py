@@ -83,17 +83,31 @@ def similar_pairs(docs: DataFrame, *, shingle_words: int = 5, threshold: float =
     """
     ratio = _as_ratio(threshold)
     texts, sets = _texts_and_sets(docs, shingle_words, ratio)
-    members = _cell_members(sets, ratio).join(sets.select("key", "size", "shared"), "key")
-    placed = stage(members.withColumn("settled", F.lit(False)), "cells")
-    links = _per_tile(placed, lambda tile: tile.all_links(ratio), "a bigint, b bigint, similarity double")
     ids = {end: texts.selectExpr(f"key AS {end}", f"first_id AS {end}_id") for end in "ab"}
-    return lookup_each(stage(links.distinct(), "links"), ids).select(
+    return lookup_each(_all_links(sets, ratio), ids).select(
         F.nullif(F.least("a_id", "b_id"), F.lit(LAST_ID)).alias("doc_id"),
         F.nullif(F.greatest("a_id", "b_id"), F.lit(LAST_ID)).alias("other_id"),
         "similarity",
     )
 
 
+def count_links(docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Add ``n_links``, the number of other rows that the document links with, its own copies among them.
+
+    Sets, links and odd rows are as for ``near_duplicate_classes``. Copies are counted and never paired, but every
+    link between different texts is listed on the way, as for ``similar_pairs``.
+    """
+    ratio = _as_ratio(threshold)
+    texts, sets = _texts_and_sets(docs, shingle_words, ratio)
+    copies = docs.groupBy(digest_of(text_bytes()).alias("digest")).agg(F.count("*").alias("n_copies"))
+    worded = texts.select("key", "digest").join(sets.where("size > 0"), "key", "left_semi")
+    copies = stage(worded.join(copies, "digest"), "copies")
+    ends = _all_links(sets, ratio).selectExpr("stack(2, a, b, b, a) AS (own, key)")
+    near = lookup(ends, copies.drop("digest"), "key").groupBy("own").sum("n_copies").toDF("key", "n_near")
+    counts = copies.join(near, "key", "left").selectExpr("digest", "n_copies - 1 + zeroifnull(n_near) AS n_links")
+    return unwrap(beside_text_results(docs, stage(counts, "link-counts")), n_links=F.zeroifnull("n_links"))
+
+
 def spanning_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of keys, ``a`` and ``b``, that connect the rows of ``shingle_sets`` exactly as all similar pairs would."""
     members = _cell_members(sets, threshold)
@@ -137,6 +151,14 @@ def _text_classes(docs: DataFrame, shingle_words: int, threshold: float) -> Data
     return stage(classes, "classes")
 
 
+def _all_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each similar pair of sets once: the lesser key ``a``, the greater ``b`` and their ``similarity``."""
+    members = _cell_members(sets, threshold).join(sets.select("key", "size", "shared"), "key")
+    placed = stage(members.withColumn("settled", F.lit(False)), "cells")
+    links = _per_tile(placed, lambda tile: tile.all_links(threshold), "a bigint, b bigint, similarity double")
+    return stage(links.distinct(), "links")
+
+
 def _prefix_length(threshold: Fraction) -> Column:
     least_overlap = f"(size * {threshold.numerator} + {threshold.denominator - 1}) DIV {threshold.denominator}"
     return F.size("shared") - F.expr(least_overlap) + 1

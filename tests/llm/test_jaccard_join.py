@@ -8,7 +8,13 @@ import pytest
 
 from shelfwise.llm import jaccard_join, jobs, shingle_sets
 from shelfwise.llm.components import connected_components
-from shelfwise.llm.jaccard_join import choose_boundary, drop_near_duplicates, near_duplicate_classes, similar_pairs
+from shelfwise.llm.jaccard_join import (
+    choose_boundary,
+    count_links,
+    drop_near_duplicates,
+    near_duplicate_classes,
+    similar_pairs,
+)
 from tests.llm.corpora import edited, frame, in_order, odd_docs, prose, stored_docs, words
 
 
@@ -75,6 +81,18 @@ def test_no_link_between_different_texts_is_lost(spark, monkeypatch):
     )
 
 
+def test_links_are_counted_with_copies_on_both_ends(spark):
+    rows = families() + families()[::7] + odd_docs()
+    sets = [shingles_of(text, 5) for _, text in rows]
+    expected = [0] * len(rows)
+    for (one, a), (other, b) in combinations(enumerate(sets), 2):
+        if (overlap := len(a & b)) and 5 * overlap >= 4 * (len(a) + len(b) - overlap):
+            expected[one] += 1
+            expected[other] += 1
+    counted = count_links(frame(spark, rows, "n_links", "digest", "n_copies"))
+    assert in_order(counted.select("doc_id", "n_links")) == in_order(zip((id_ for id_, _ in rows), expected))
+
+
 def test_long_lists_raise_the_boundary(spark):
     def boundary(scan_cost: int) -> int:
         rows = [(size, list(range(size)), scan_cost) for size in (20, 100, 900)]
