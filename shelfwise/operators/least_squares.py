@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.arrays import from_matrix, row_blocks, run_starts, to_entries, to_matrix
+from shelfwise.functions.arrays import from_matrix, run_starts, to_entries, to_matrix
 from shelfwise.operators.grouping import SUMS_SCHEMA, TableFunction, add_up
 from shelfwise.operators.skew import find_hot_keys, is_small, lookup
 
@@ -27,6 +27,10 @@ OTHER_SIDE = {"user": "book", "book": "user"}
 BLOCK_ROWS = 2_000_000
 _FEWEST_ROWS = 100_000
 
+# A target's links are padded to a power of this, and stacked up to about this many numbers, which stay in the cache.
+_PADDING = 1.25
+_STACK_NUMBERS = 1 << 16
+
 
 def star_feedback(ratings: DataFrame) -> DataFrame:
     """Ratings as (user_id, book_id, weight, value) feedback."""
@@ -58,17 +62,25 @@ def partial_sums(feedback: DataFrame, side: str, fixed: DataFrame) -> DataFrame:
 
 def sum_links(
     targets: np.ndarray, fixed: np.ndarray, sources: np.ndarray, weights: np.ndarray, values: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(targets, numbers of links, sums), stretch by stretch, of links that are sorted by target.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(targets, numbers of links, sums) of links that are sorted by target. A link's vector is ``fixed[source]``.
 
-    A link's fixed vector is ``fixed[source]``. A target may go on in the next stretch.
+    Targets with about equally many links are padded to one length, so that their sums are a stack of matrix products.
     """
-    for links in row_blocks(len(targets), fixed.shape[1]):
-        ids, dimensions = targets[links], np.ascontiguousarray(fixed.take(sources[links], axis=0).T)
-        starts, weighted = run_starts(ids), dimensions * weights[links]
-        sums = [np.add.reduceat(dimensions[i:] * weighted[i], starts, axis=1) for i in range(len(dimensions))]
-        sums.append(np.add.reduceat(dimensions * values[links], starts, axis=1))
-        yield ids[starts], np.diff(starts, append=len(ids)), np.vstack(sums).T
+    rank, starts = fixed.shape[1], run_starts(targets)
+    n_links = np.diff(starts, append=len(targets))
+    lengths = np.ceil(_PADDING ** np.ceil(np.log(n_links) / np.log(_PADDING))).astype(np.int64).clip(n_links)
+    sums, (rows, columns) = np.empty((len(starts), rank * (rank + 3) // 2)), np.triu_indices(rank)
+    for length in np.unique(lengths):
+        alike, steps = np.flatnonzero(lengths == length), np.arange(length)
+        for members in np.array_split(alike, min(len(alike), 1 + len(alike) * length * rank // _STACK_NUMBERS)):
+            is_link = steps < n_links[members, None]
+            links = starts[members, None] + steps * is_link
+            vectors = fixed.take(sources[links], axis=0)
+            weighted = vectors * (weights[links] * is_link)[:, :, None]
+            sums[members, :-rank] = (weighted.transpose(0, 2, 1) @ vectors)[:, rows, columns]
+            sums[members, -rank:] = ((values[links] * is_link)[:, None] @ vectors)[:, 0]
+    return targets[starts], n_links, sums
 
 
 def solutions(
@@ -105,19 +117,19 @@ def _sum_bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held.append(batch)
         n_links += len(batch["target"].values)
         if n_links > 2 * BLOCK_ROWS:
-            yield from _sums_per_target(pa.Table.from_batches(held))
+            yield _sums_per_target(pa.Table.from_batches(held))
             held, n_links = [], 0
     if held:
-        yield from _sums_per_target(pa.Table.from_batches(held))
+        yield _sums_per_target(pa.Table.from_batches(held))
 
 
-def _sums_per_target(bundles: pa.Table) -> Iterator[pa.RecordBatch]:
+def _sums_per_target(bundles: pa.Table) -> pa.RecordBatch:
     fixed = to_matrix(bundles["features"])
     bundle_of_link, targets = to_entries(bundles["target"])
     weights, values = (np.asarray(pc.list_flatten(bundles[name])) for name in ("weight", "value"))
     order = np.argsort(targets)
-    for ids, n_rows, sums in sum_links(targets[order], fixed, bundle_of_link[order], weights[order], values[order]):
-        yield pa.record_batch({"id": ids, "n_rows": n_rows, "sums": from_matrix(sums)})
+    ids, n_rows, sums = sum_links(targets[order], fixed, bundle_of_link[order], weights[order], values[order])
+    return pa.record_batch({"id": ids, "n_rows": n_rows, "sums": from_matrix(sums)})
 
 
 def _solver(rank: int, reg: float, shared_gram: np.ndarray | None) -> TableFunction:
