@@ -35,9 +35,15 @@ def by_numeric_id(records: DataFrame, book_map: DataFrame) -> DataFrame:
     return joined.withColumn("book_id", F.col("book_number")).select(*records.columns)
 
 
-def with_numeric_ids(rows: DataFrame, user_map: DataFrame, book_map: DataFrame) -> DataFrame:
-    """Replace the external ``user_id`` and ``book_id`` by numeric ones, or by null where there is none."""
-    joined = lookup_each(rows, {"user_id": _numbers(user_map, "user"), "book_id": _numbers(book_map, "book")}, "left")
+def with_numeric_ids(
+    rows: DataFrame, user_map: DataFrame, book_map: DataFrame, hot: DataFrame | None = None
+) -> DataFrame:
+    """Replace the external ``user_id`` and ``book_id`` by numeric ones, or by null where there is none.
+
+    ``hot`` is as for ``skew.lookup``.
+    """
+    numbers = {"user_id": _numbers(user_map, "user"), "book_id": _numbers(book_map, "book")}
+    joined = lookup_each(rows, numbers, "left", hot)
     return joined.withColumns({"user_id": F.col("user_number"), "book_id": F.col("book_number")}).select(*rows.columns)
 
 
