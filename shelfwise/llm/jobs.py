@@ -1,7 +1,5 @@
 """Each corpus operator applied to a whole table of a data folder, with a compact report per row."""
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,9 +100,8 @@ def least_slack_packing(spark: SparkSession, data_dir: str, *, capacity: int = 4
 
 
 def checksummed_pieces(docs: DataFrame, capacity: int) -> DataFrame:
-    """The documents' pieces under the word tokenizer, with their two-byte ``ids`` and the checksum ``ids_crc32``."""
-    tokenizer = tokenizer_file(WORD_TOKENIZER)
-    layout = replace(MatrixFormat.for_tokenizer(tokenizer, capacity), end_id=WORD_END_ID)
+    """The documents' pieces under the word tokenizer, with their four-byte ``ids`` and the checksum ``ids_crc32``."""
+    tokenizer, layout = tokenizer_file(WORD_TOKENIZER), MatrixFormat(capacity, WORD_END_ID, id_bytes=4)
     return cut_into_pieces(docs, tokenizer, layout).withColumn("ids_crc32", layout.checksum("ids"))
 
 

@@ -57,7 +57,9 @@ def pack_with_least_slack(pieces: DataFrame, capacity: int) -> DataFrame:
     fitting = keyed.drop("doc").where(F.col("length").between(1, capacity))
     plan = plan_bins(dict(fitting.groupBy("length").count().collect()), capacity)
     places = stage(_places(number_globally(fitting, [*order, "key"], "serial"), plan), "places")
-    return unwrap(keyed.join(places, "key", "left"), sequence_id=F.col("sequence_id"), offset=F.col("offset"))
+    # The places grow with the corpus, so they are never broadcast.
+    placed = keyed.join(places.hint("merge"), "key", "left")
+    return unwrap(placed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 
 def assemble_sequences(packed: DataFrame, layout: MatrixFormat) -> DataFrame:

@@ -46,6 +46,8 @@ class MatrixFormat:
 
     def checksum(self, ids: Column | str) -> Column:
         """The CRC-32 of binary ids as little-endian 32-bit numbers, so the same for either width."""
+        if self.id_bytes == 4:
+            return F.crc32(ids)
 
         @F.arrow_udf("bigint")
         def crc32_of_wide_ids(runs: pa.Array) -> pa.Array:

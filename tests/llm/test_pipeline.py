@@ -37,7 +37,7 @@ def test_the_pipeline_packs_exactly_the_clean_documents(spark, corpus):
     kept = [*CLEAN, (43, f"{prose(200, 43)} [REDACTED] end")]
     expected = [(id_, [*tokenizer.encode(text, add_special_tokens=False).ids, 1]) for id_, text in kept]
     packed = run(spark, corpus).collect()
-    assert sorted((row.doc_id, np.frombuffer(row.ids, "<u2").tolist()) for row in packed) == expected
+    assert sorted((row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in packed) == expected
 
 
 def test_each_stage_acts_on_its_own_cases_among_odd_rows(spark, corpus):
