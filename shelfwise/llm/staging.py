@@ -1,19 +1,14 @@
 """Intermediate tables of the corpus operators, and the way from results per text back to the documents."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.skew import lookup
-from shelfwise.sources.scratch import scratch_path
+from shelfwise.sources.scratch import releasing_shuffles, scratch_path
 
 # The place of a null id among the ids.
 LAST_ID = (1 << 63) - 1
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Write the rows to the shared checkpoint folder, where they outlive any executor, and read them back.
@@ -22,7 +17,7 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    with _releasing_shuffles(spark):
+    with releasing_shuffles(spark):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -70,13 +65,3 @@ def beside_text_results(docs: DataFrame, results: DataFrame) -> DataFrame:
     """Each document as the struct ``doc``, beside the row of ``results`` that has its text's ``digest``, if any."""
     wrapped = docs.select(F.struct("*").alias("doc"), digest_of(text_bytes()).alias("digest"))
     return lookup(wrapped, results, "digest", "left")
-
-
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
