@@ -60,6 +60,7 @@ def as_if_large(spark, monkeypatch):
     """Shrink every size limit, so that small tables take the paths meant for very large ones."""
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 40)
     monkeypatch.setattr(alternation, "PIECE_LINKS", 50)
+    monkeypatch.setattr(alternation, "CHUNK_LINKS", 1000)
     monkeypatch.setattr(least_squares, "BLOCK_ROWS", 1000)
     monkeypatch.setattr(index, "SHARD_ROWS", 150)
     monkeypatch.setattr(tiles, "TILE_QUERIES", 200)
