@@ -1,5 +1,6 @@
 """Assigning vectors to the nearest of a bounded set of centres."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -8,25 +9,78 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfwise.functions.arrays import best_partners, to_matrix
+from shelfwise.functions.arrays import best_partners, row_blocks, to_matrix
 from shelfwise.functions.vectors import elementwise
 
+# Up to this many centres, comparing a vector with all of them is faster than choosing among them.
+_FEW_CENTRES = 4096
+
+# More than the relative rounding error of a squared distance.
+_ROUNDING = 1e-9
+
+
+class NearestCentre:
+    """Finds each vector's nearest centre, the first of equally near ones.
+
+    Many centres are gathered into balls of neighbours. A vector searches the ball with the nearest middle, and then
+    only those that come as close to it as the centre found there. The others cannot hold a nearer one.
+    """
+
+    def __init__(self, centres: np.ndarray):
+        centres = np.ascontiguousarray(centres)
+        self.centres, self._lifted, self._balls = centres, _lifted(centres), []
+        if len(centres) > _FEW_CENTRES:
+            _, distinct = np.unique(centres, axis=0, return_index=True)
+            self._balls = list(_balls(centres, distinct, math.isqrt(len(centres))))
+            middles = np.array([centres[ball].mean(axis=0) for ball in self._balls])
+            offsets = (centres[ball] - middle for ball, middle in zip(self._balls, middles))
+            self._middles = _lifted(middles)
+            self._radii = np.array([np.linalg.norm(offset, axis=1).max() for offset in offsets]) * (1 + _ROUNDING)
+
+    def of(self, vectors: np.ndarray) -> np.ndarray:
+        """The number of each row's nearest centre."""
+        rows = np.column_stack([vectors, np.ones(len(vectors))])
+        if not self._balls:
+            return best_partners(rows, self._lifted)
+        cells, merits = np.zeros(len(rows), dtype=np.int32), np.full(len(rows), -np.inf)
+
+        def search(ball: np.ndarray, wanted: np.ndarray) -> None:
+            if len(visitors := np.flatnonzero(wanted)):
+                own = rows.take(visitors, axis=0)
+                found = ball[best_partners(own, self._lifted[ball])]
+                new, old = np.einsum("ij,ij->i", own, self._lifted.take(found, axis=0)), merits[visitors]
+                better = np.flatnonzero((new > old) | ((new == old) & (found < cells[visitors])))
+                cells[visitors[better]], merits[visitors[better]] = found[better], new[better]
+
+        homes = best_partners(rows, self._middles)
+        for number, ball in enumerate(self._balls):
+            search(ball, homes == number)
+
+        # One dot product gives half of (reach + radius)^2 - |vector - middle|^2.
+        reach, squares = np.linalg.norm(vectors - self.centres[cells], axis=1), np.square(vectors).sum(axis=1)
+        asking = np.vstack([rows.T, reach, (np.square(reach) * (1 + _ROUNDING) - squares * (1 - _ROUNDING)) / 2])
+        offering = np.column_stack([self._middles, self._radii, np.ones(len(self._balls))])
+        offering[:, -3] += np.square(self._radii) / 2
+        for block in row_blocks(len(self._balls), len(rows)):
+            for number, in_reach in enumerate(offering[block] @ asking >= 0, block.start):
+                search(self._balls[number], in_reach & (homes != number))
+        return cells
+
 
 def assign_to_centres(vectors: DataFrame, centres: np.ndarray, stretch: np.ndarray | None = None) -> DataFrame:
     """Add ``cell``, the number of the centre nearest to ``features``, and ``to_centre``, its distance.
 
     With ``stretch``, the centres are compared with the vectors multiplied by that matrix.
     """
-    shared = vectors.sparkSession.sparkContext.broadcast(centres)
+    shared = vectors.sparkSession.sparkContext.broadcast(NearestCentre(centres))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        points = shared.value
-        lifted = np.column_stack([points, -np.square(points).sum(axis=1) / 2])
+        nearest = shared.value
         for batch in batches:
             members = to_matrix(batch["features"])
             members = members if stretch is None else members @ stretch
-            cells = best_partners(np.column_stack([members, np.ones(len(members))]), lifted)
-            distances = np.linalg.norm(members - points[cells], axis=1)
+            cells = nearest.of(members)
+            distances = np.linalg.norm(members - nearest.centres[cells], axis=1)
             yield batch.append_column("cell", pa.array(cells)).append_column("to_centre", pa.array(distances))
 
     added = StructType.fromDDL("cell int, to_centre double")
@@ -37,3 +91,20 @@ def cell_means(assigned: DataFrame, rank: int) -> DataFrame:
     """(cell, size, centre): the number of members and the mean vector of each cell that has any."""
     mean = elementwise("avg(features[{i}])", rank)
     return assigned.groupBy("cell").agg(F.count("*").alias("size"), mean.alias("centre"))
+
+
+def _lifted(points: np.ndarray) -> np.ndarray:
+    """Rows whose dot products with a vector and a 1 are the larger the nearer the point is."""
+    return np.column_stack([points, -np.square(points).sum(axis=1) / 2])
+
+
+def _balls(centres: np.ndarray, members: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """Groups of at most ``size`` nearby members, each in ascending order, found by cutting across the main axis."""
+    if len(members) <= size:
+        yield np.sort(members)
+        return
+    offsets = centres[members] - centres[members].mean(axis=0)
+    along = offsets @ np.linalg.eigh(offsets.T @ offsets).eigenvectors[:, -1]
+    cut = np.clip(np.count_nonzero(along < 0), len(members) // 4, 3 * len(members) // 4)
+    for half in np.split(members[np.argsort(along)], [cut]):
+        yield from _balls(centres, half, size)
