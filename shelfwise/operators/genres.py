@@ -41,9 +41,11 @@ def open_genre_labels(documents: DataFrame, names: DataFrame, book_map: DataFram
     return by_numeric_id(newest_documents(documents).select("book_id", genre.alias("genre")), book_map)
 
 
-def with_genre(rows: DataFrame, labels: DataFrame, hot: DataFrame | None = None) -> DataFrame:
-    """Add the genre of each row's book; ``UNKNOWN_GENRE`` if the book has no label. ``hot`` is as for ``lookup``."""
-    joined = lookup(rows, measured(labels, "genre-labels"), "book_id", "left", hot)
+def with_genre(
+    rows: DataFrame, labels: DataFrame, hot: DataFrame | None = None, n_tasks: int | None = None
+) -> DataFrame:
+    """Add the genre of each row's book, or else ``UNKNOWN_GENRE``. ``hot`` and ``n_tasks`` are as for ``lookup``."""
+    joined = lookup(rows, measured(labels, "genre-labels"), "book_id", "left", hot, n_tasks)
     return joined.select(*rows.columns, F.coalesce("genre", F.lit(UNKNOWN_GENRE)).alias("genre"))
 
 

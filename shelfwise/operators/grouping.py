@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.arrays import from_matrix, run_starts, to_matrix
+from shelfwise.operators.skew import count_tasks, find_hot_keys
 
 # An array of sums over ``n_rows`` rows of one id.
 SUMS_SCHEMA = "id bigint, n_rows bigint, sums array<double>"
@@ -36,6 +37,18 @@ def top_k(
     return rows.withColumn(name, F.row_number().over(window)).where(F.col(name) <= k)
 
 
+def aggregate_in_bounded_tasks(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``groupBy(keys).agg(...)`` for keys that are nearly unique, where collapsing before the shuffle saves nothing.
+
+    The rows are first dealt to tasks of bounded size. Only the rows of hot keys collapse where they are read.
+    """
+    if not (n_tasks := count_tasks(rows)):
+        return rows.groupBy(*keys).agg(*aggregates)
+    hot = find_hot_keys(rows, keys)
+    ordinary = rows.where(~hot.condition).repartition(n_tasks, *keys).groupBy(*keys).agg(*aggregates)
+    return ordinary.union(rows.where(hot.condition).groupBy(*keys).agg(*aggregates)) if hot else ordinary
+
+
 def merge_partials(
     partials: DataFrame, key: str, merge: TableFunction, schema: str, finish: TableFunction | None = None
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Joins that hold up when one user, book or file owns a large share of the rows."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -15,6 +16,9 @@ HOT_KEY_ROWS = 25_000
 _HOT_KEYS_PER_PARTITION = 4
 _SAMPLED_ROWS_PER_HOT_KEY = 250
 
+# The rows of a task that sorts or hashes all of them.
+TASK_ROWS = 1_000_000
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -64,6 +68,7 @@ def lookup(
     on: str | Sequence[str],
     how: str = "inner",
     hot: HotKeys | DataFrame | None = None,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Join many rows to a table that has at most a few rows per key.
 
@@ -73,21 +78,29 @@ def lookup(
 
     Finding the hot keys computes ``rows`` once more. Where that is costly, pass as ``hot`` the keys themselves, or
     a cheaper DataFrame in which the same keys are hot, such as the scan that the rows come from.
+
+    With ``n_tasks``, the rows are always shuffled, and the result lies in at least that many partitions.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"cannot look up with a {how} join")
-    if is_small(table):
+    if is_small(table) and not n_tasks:
         return rows.join(F.broadcast(table), keys, how)
+
+    def join(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
+        if n_tasks:
+            left, right = left.repartition(n_tasks, *columns), right.repartition(n_tasks, *columns)
+        return left.join(right, columns, how)
+
     if not isinstance(hot, HotKeys):
         source = rows if hot is None else hot
         hot = HotKeys() if is_small(source) else find_hot_keys(source, keys)
     if not hot:
-        return rows.join(table, keys, how)
+        return join(rows, table, keys)
     n_salts = shuffle_partitions(rows.sparkSession)
     last_salt = F.when(hot.condition, n_salts - 1).otherwise(0)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return rows.withColumn("_salt", hot.salt(rows, n_salts)).join(copies, [*keys, "_salt"], how).drop("_salt")
+    return join(rows.withColumn("_salt", hot.salt(rows, n_salts)), copies, [*keys, "_salt"]).drop("_salt")
 
 
 def lookup_each(
@@ -120,6 +133,15 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if is_small(rows) else rows
 
 
+def count_tasks(rows: DataFrame) -> int | None:
+    """How many tasks keep each within ``TASK_ROWS`` and all cores busy; None if one could take all the rows.
+
+    Spark sizes tasks by compressed bytes, which for a narrow table come to tens of millions of rows each.
+    """
+    n_tasks = math.ceil(rows.count() / TASK_ROWS)
+    return max(n_tasks, rows.sparkSession.sparkContext.defaultParallelism) if n_tasks > 1 else None
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -10,7 +10,9 @@ from shelfwise.functions.ratings import is_rated
 from shelfwise.operators.dense_core import dense_core
 from shelfwise.operators.feedback import index_map, matrix_indices, strengths_of, with_indices
 from shelfwise.operators.genres import with_genre
+from shelfwise.operators.grouping import aggregate_in_bounded_tasks
 from shelfwise.operators.sampling import smallest_sample
+from shelfwise.operators.skew import count_tasks
 from shelfwise.operators.splitting import active_histories, cohort, is_odd_row, of_seen_books
 from shelfwise.plans import stages
 from shelfwise.plans.inputs import Inputs
@@ -113,15 +115,19 @@ def implicit_strength(
 def write_genre_subsets(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:
     """Cut the log into one folder per dominant genre, for smaller recommenders, and describe each subset.
 
-    Every task writes its own rows to all folders, so a genre that holds much of the log is no bottleneck.
+    Every task writes its own rows to all folders, so a genre that holds much of the log is no bottleneck. A task
+    sorts its rows by genre to do so, which is why it gets a bounded number of them.
     """
     inputs, target = Inputs(spark, data_dir), f"{workspace_or_scratch(spark, workspace)}/genre_subsets"
-    subsets = store.publish(with_genre(inputs.log, inputs.genre_labels), target, partition_by=["genre"])
-    return subsets.groupBy("genre").agg(
-        F.count("*").alias("n_rows"),
+    labelled = with_genre(inputs.log, inputs.genre_labels, n_tasks=count_tasks(inputs.log))
+    subsets = store.publish(labelled, target, partition_by=["genre"])
+    counts = F.count("*").alias("n_rows"), F.count_if(is_rated()).alias("n_rated")
+    pairs = aggregate_in_bounded_tasks(subsets, ["genre", "user_id", "book_id"], *counts)
+    return pairs.groupBy("genre").agg(
+        F.sum("n_rows").alias("n_rows"),
         F.count_distinct("user_id").alias("n_users"),
         F.count_distinct("book_id").alias("n_books"),
-        F.count_if(is_rated()).alias("n_rated"),
+        F.sum("n_rated").alias("n_rated"),
     )
 
 
