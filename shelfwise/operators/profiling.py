@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfwise.defaults import MIN_RATINGS
 from shelfwise.functions.ratings import has_both_ids, is_rated, is_set
 from shelfwise.operators.feedback import PAIR, of_side, rows_per_id
+from shelfwise.operators.grouping import aggregate_in_bounded_tasks
 from shelfwise.operators.numbering import rank_by_count
 from shelfwise.operators.skew import lookup, measured
 from shelfwise.sources.scratch import materialize
@@ -26,7 +27,7 @@ _QUANTILE_ACCURACY = 10_000
 
 
 def log_profile(log: DataFrame) -> DataFrame:
-    """One row of exact counts that describe the log's size, sparsity and faults, from one scan."""
+    """One row of exact counts that describe the log's size, sparsity and faults."""
     good_rating = F.col("rating").between(0, 5)
     good_flags = F.col("is_read").isin(0, 1) & F.col("is_reviewed").isin(0, 1)
     row_counts = {
@@ -35,8 +36,8 @@ def log_profile(log: DataFrame) -> DataFrame:
         "n_bad_ratings": ~good_rating.eqNullSafe(True),
         "n_bad_flags": ~good_flags.eqNullSafe(True),
     }
-    pairs = log.groupBy(*PAIR).agg(
-        F.count("*").alias("n_rows"), *(F.count_if(test).alias(name) for name, test in row_counts.items())
+    pairs = aggregate_in_bounded_tasks(
+        log, PAIR, F.count("*").alias("n_rows"), *(F.count_if(test).alias(name) for name, test in row_counts.items())
     )
     profile = pairs.agg(
         _total("n_rows"),
