@@ -27,6 +27,9 @@ OTHER_SIDE = {"user": "book", "book": "user"}
 BLOCK_ROWS = 2_000_000
 _FEWEST_ROWS = 100_000
 
+# Rows that arrive together with their vectors take more memory, so their blocks are smaller.
+_BUNDLED_SCALE = 0.5
+
 # A target's links are padded to a power of this, and stacked up to about this many numbers, which stay in the cache.
 _PADDING = 1.25
 _STACK_NUMBERS = 1 << 16
@@ -51,7 +54,7 @@ def partial_sums(feedback: DataFrame, side: str, fixed: DataFrame) -> DataFrame:
     together as a *bundle*, so that the vector travels once per block and not once per row.
     """
     rows = feedback.selectExpr(f"{side}_id AS target", f"{OTHER_SIDE[side]}_id AS id", "weight", "value")
-    n_blocks = count_blocks(rows.sparkSession, rows.count())
+    n_blocks = count_blocks(rows.sparkSession, rows.count(), _BUNDLED_SCALE)
     salt = find_hot_keys(rows, ["target"]).salt(rows, 16 * n_blocks)
     blocks = rows.withColumn("block", F.pmod(F.hash("target", salt), F.lit(n_blocks)))
     links = F.collect_list(F.struct("target", "weight", "value")).alias("links")
@@ -155,7 +158,7 @@ def _sum_bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         held.append(batch)
         n_links += len(batch["target"].values)
-        if n_links > 2 * BLOCK_ROWS:
+        if n_links > 2 * _BUNDLED_SCALE * BLOCK_ROWS:
             yield _sums_per_target(pa.Table.from_batches(held))
             held, n_links = [], 0
     if held:
@@ -163,11 +166,12 @@ def _sum_bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sums_per_target(bundles: pa.Table) -> pa.RecordBatch:
-    fixed = to_matrix(bundles["features"])
-    bundle_of_link, targets = to_entries(bundles["target"])
-    weights, values = (np.asarray(pc.list_flatten(bundles[name])) for name in ("weight", "value"))
+    fixed = np.asarray(pc.list_flatten(bundles["features"])).reshape(bundles.num_rows, -1)
+    sources, targets = to_entries(bundles["target"])
     order = np.argsort(targets)
-    ids, n_rows, sums = sum_links(targets[order], fixed, bundle_of_link[order], weights[order], values[order])
+    sources, targets = sources[order], targets[order]
+    weights, values = (np.asarray(pc.list_flatten(bundles[name]))[order] for name in ("weight", "value"))
+    ids, n_rows, sums = sum_links(targets, fixed, sources, weights, values)
     return pa.record_batch({"id": ids, "n_rows": n_rows, "sums": from_matrix(sums)})
 
 
