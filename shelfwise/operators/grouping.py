@@ -15,6 +15,9 @@ SUMS_SCHEMA = "id bigint, n_rows bigint, sums array<double>"
 
 TableFunction = Callable[[pa.Table], pa.Table]
 
+# Merging takes several times the size of the rows, so it is given about this many bytes of them at once.
+MERGE_BYTES = 4_000_000
+
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest ``order`` columns, null counting as the least."""
@@ -61,7 +64,7 @@ def merge_partials(
 
     def merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         unfinished = None
-        for batch in batches:
+        for batch in _in_slices(batches):
             rows = pa.Table.from_batches([batch])
             if unfinished is not None:
                 rows = pa.concat_tables([unfinished.cast(rows.schema), rows])
@@ -84,6 +87,12 @@ def add_up(partials: DataFrame, schema: str = SUMS_SCHEMA, finish: TableFunction
     return merge_partials(partials, "id", _add_runs, schema, finish)
 
 
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        step = 1 + MERGE_BYTES * batch.num_rows // max(batch.nbytes, 1)
+        yield from (batch.slice(start, step) for start in range(0, batch.num_rows, step))
+
+
 def _add_runs(partials: pa.Table) -> pa.Table:
     ids = np.asarray(partials["id"])
     starts = run_starts(ids)
