@@ -124,10 +124,10 @@ def write_genre_subsets(spark: SparkSession, data_dir: str, *, workspace: str |
     counts = F.count("*").alias("n_rows"), F.count_if(is_rated()).alias("n_rated")
     pairs = aggregate_in_bounded_tasks(subsets, ["genre", "user_id", "book_id"], *counts)
     return pairs.groupBy("genre").agg(
-        F.sum("n_rows").alias("n_rows"),
+        F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
         F.count_distinct("user_id").alias("n_users"),
         F.count_distinct("book_id").alias("n_books"),
-        F.sum("n_rated").alias("n_rated"),
+        F.coalesce(F.sum("n_rated"), F.lit(0)).alias("n_rated"),
     )
 
 
