@@ -3,6 +3,7 @@
 * ``index`` clusters the vectors into *cells* and packs nearby cells into *shards* that fit a task.
 * ``routing`` sends each query to its best shard, and then to those that can still improve its list.
 * ``favourites`` finds the vectors that fill most lists, if there are such, so that the search can start with them.
+* ``contenders`` then finds the few other vectors that a group of similar queries still has to meet.
 * ``tiles`` brings a block of queries and a shard together in a task, and ``selection`` is what that task does.
 * ``top_k`` puts these steps together.
 """

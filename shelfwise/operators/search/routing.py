@@ -19,9 +19,6 @@ from shelfwise.operators.search.measures import UPPER, Measure
 
 NO_FLOOR = float("-inf")
 
-# In place of the shard of a query that has not visited any yet.
-NO_SHARD = -1
-
 _VISITS_AT_ONCE = 512
 
 

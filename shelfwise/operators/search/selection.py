@@ -40,6 +40,19 @@ def best_in_tile(visits: pa.Table, items: pa.Table, search: Search) -> pa.Table:
     return pa.concat_tables(map(_Shard(items, search).best, _batches(visits, search.k)))
 
 
+def completed_in_tile(visits: pa.Table, items: pa.Table, search: Search) -> pa.Table:
+    """``best_in_tile``, merged with the lists that the visits carry in the columns of ``LISTS_SCHEMA``."""
+
+    def merged(found: pa.Table, carriers: pa.Table) -> pa.Table:
+        carried = carriers.select(found.column_names).cast(found.schema)
+        return merge_lists(pa.concat_tables([found, carried]).sort_by("id"), search.k)
+
+    if not visits.num_rows or not items.num_rows:
+        return merged(best_in_tile(visits, items, search), visits)
+    shard = _Shard(items, search)
+    return pa.concat_tables(merged(shard.best(batch), pa.table(batch)) for batch in _batches(visits, search.k))
+
+
 def floors_in_tile(visits: pa.Table, items: pa.Table, search: Search) -> pa.Table:
     """The visits as (id, features, floor, home), each with a merit that ``k`` of its allowed items reach."""
     floors = [np.full(visits.num_rows, NO_FLOOR)]

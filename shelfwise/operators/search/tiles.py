@@ -11,12 +11,12 @@ from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from shelfwise.operators.search import index
 from shelfwise.operators.search.routing import Search
-from shelfwise.operators.search.selection import LISTS_SCHEMA, best_in_tile, floors_in_tile
+from shelfwise.operators.search.selection import LISTS_SCHEMA, best_in_tile, completed_in_tile, floors_in_tile
 from shelfwise.operators.skew import lookup, measured
 
 # Bounds on the queries of a tile and on the matches that it returns.
@@ -27,10 +27,13 @@ _MAX_TASKS = 100_000
 
 
 class Shards:
-    """(shard, cell, id, features) postings, ready to be searched. ``sizes`` gives the vectors per shard."""
+    """(shard, cell, id, features) postings, ready to be searched. ``sizes`` gives the vectors per shard.
 
-    def __init__(self, postings: DataFrame, sizes: Mapping[int, int]):
-        self._postings = postings.selectExpr("shard", "cell", "id AS match", "features AS vector")
+    Where a shard is cut into parts, postings with the same ``lot`` stay together.
+    """
+
+    def __init__(self, postings: DataFrame, sizes: Mapping[int, int], lot: Column | str = "id"):
+        self.postings, self._lot = postings, lot
         self._parts = {shard: max(1, math.ceil(size / index.SHARD_ROWS)) for shard, size in sizes.items()}
 
     @property
@@ -38,10 +41,15 @@ class Shards:
         """Whether no shard is cut into parts, so that each visit gives exactly one list."""
         return max(self._parts.values()) == 1
 
+    @property
+    def _items(self) -> DataFrame:
+        with_lots = self.postings.withColumn("lot", F.xxhash64(self._lot))
+        return with_lots.selectExpr("shard", "cell", "lot", "id AS match", "features AS vector")
+
     def exclusion_sets(self, excluded: DataFrame) -> DataFrame:
         """(id, match) pairs as (id, shard, part, excluded). No set is larger than the vectors of one tile."""
-        sized = _with_constants(self._postings, shard=list(self._parts), parts=list(self._parts.values()))
-        places = measured(sized.selectExpr("match", "shard", "pmod(xxhash64(match), parts) AS part"), "places")
+        sized = _with_constants(self._items, shard=list(self._parts), parts=list(self._parts.values()))
+        places = measured(sized.selectExpr("match", "shard", "pmod(lot, parts) AS part"), "places")
         located = lookup(excluded.select("id", "match"), places, "match")
         return located.groupBy("id", "shard", "part").agg(F.collect_set("match").alias("excluded"))
 
@@ -60,6 +68,13 @@ class Shards:
         tiles = self._tiles(visits, load, n_matches or search.k, exclusion_sets)
         return tiles.applyInArrow(lambda queries, items: best_in_tile(queries, items, search), LISTS_SCHEMA)
 
+    def complete(
+        self, visits: DataFrame, load: Mapping[int, int], search: Search, exclusion_sets: DataFrame | None
+    ) -> DataFrame:
+        """The final lists of visits to a whole shard that bring along, as in ``LISTS_SCHEMA``, their other matches."""
+        tiles = self._tiles(visits, load, search.k, exclusion_sets, "matches", "merits", "n_compared")
+        return tiles.applyInArrow(lambda queries, items: completed_in_tile(queries, items, search), LISTS_SCHEMA)
+
     def learn_floors(
         self, visits: DataFrame, load: Mapping[int, int], search: Search, exclusion_sets: DataFrame | None
     ) -> DataFrame:
@@ -71,11 +86,11 @@ class Shards:
     def without(self, ids: DataFrame) -> "Shards":
         """The same shards less the vectors with these ids, which must be few enough to broadcast."""
         rest = copy.copy(self)
-        rest._postings = self._postings.join(F.broadcast(ids.selectExpr("id AS match")), "match", "left_anti")
+        rest.postings = self.postings.join(F.broadcast(ids.select("id")), "id", "left_anti")
         return rest
 
     def _tiles(
-        self, visits: DataFrame, load: Mapping[int, int], n_matches: int, exclusion_sets: DataFrame | None
+        self, visits: DataFrame, load: Mapping[int, int], n_matches: int, exclusion_sets: DataFrame | None, *extra: str
     ) -> PandasCogroupedOps:
         spark = visits.sparkSession
         blocks = _count_blocks(np.array(list(load.values())), n_matches, spark.sparkContext.defaultParallelism)
@@ -91,10 +106,10 @@ class Shards:
             asked = asked.selectExpr("*", "CAST(NULL AS array<bigint>) AS excluded")
         else:
             asked = asked.join(exclusion_sets, ["id", "shard", "part"], "left")
-        offered = _with_constants(self._postings, **layout).selectExpr(
-            "*", "pmod(xxhash64(match), parts) AS part", "explode(sequence(0, blocks - 1)) AS block"
+        offered = _with_constants(self._items, **layout).selectExpr(
+            "*", "pmod(lot, parts) AS part", "explode(sequence(0, blocks - 1)) AS block"
         )
-        queries = _by_tile(asked, n_tasks, "id", "features", "floor", "home", "excluded")
+        queries = _by_tile(asked, n_tasks, "id", "features", "floor", "home", "excluded", *extra)
         return queries.cogroup(_by_tile(offered, n_tasks, "cell", "match", "vector"))
 
 

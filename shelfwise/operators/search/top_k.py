@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.grouping import merge_partials, top_k
 from shelfwise.operators.search import index as indexing
+from shelfwise.operators.search.contenders import Contest, find_contenders
 from shelfwise.operators.search.favourites import Favourites, find_favourites
 from shelfwise.operators.search.measures import INNER_PRODUCT, Measure
-from shelfwise.operators.search.routing import NO_FLOOR, NO_SHARD, Search, further_visits, home_visits
+from shelfwise.operators.search.routing import NO_FLOOR, Search, further_visits, home_visits
 from shelfwise.operators.search.selection import LISTS_SCHEMA, merge_lists
 from shelfwise.operators.search.tiles import Shards
 from shelfwise.sources.scratch import materialize
@@ -93,23 +94,29 @@ def _from_favourites(
     search: Search,
     excluded: DataFrame | None,
 ) -> DataFrame:
-    """Learn each query's floor among the favourites, then gather what reaches it there and in all other vectors."""
+    """Learn each query's floor among the favourites, and gather the few other vectors that reach it.
+
+    These travel with the query to the favourites, where its list is made. So no full list is shuffled.
+    """
     front, rest = _as_one_shard(favourites.vectors, favourites.size), shards.without(favourites.vectors)
-    barred_in_front = barred = None
+    barred_in_front = None
     if excluded is not None:
         excluded = materialize(excluded, "excluded-pairs")
         barred_in_front = materialize(front.exclusion_sets(excluded), "exclusions")
-        barred = rest.exclusion_sets(excluded)
 
     in_front = {"load": {0: n_queries}, "search": Search(search.measure, search.k), "exclusion_sets": barred_in_front}
     floors = front.learn_floors(_first_visits(queries, search).withColumn("shard", F.lit(0)), **in_front)
-    further = visits = materialize(floors, "floors").withColumn("shard", F.lit(0))
+    floors = materialize(floors, "floors")
+    visits = floors.withColumn("shard", F.lit(0))
     if search.cell_table:
-        further = materialize(further_visits(visits.withColumn("shard", F.lit(NO_SHARD)), search), "further-visits")
+        contest = find_contenders(floors, n_queries, rest.postings, search.cells)
+    else:
+        contest = Contest(visits, {0: n_queries}, rest)
+    barred = None if excluded is None else contest.contenders.exclusion_sets(excluded)
     # Twice as many matches as are expected outside the favourites, since the floors are a little low.
     n_matches = min(search.k, math.ceil(2 * search.k * (1 / favourites.coverage - 1)))
-    others = rest.visit(further, _load(further), search, barred, n_matches)
-    return _merged(front.visit(visits, **in_front).unionByName(others), search.k)
+    others = _merged(contest.contenders.visit(contest.visits, contest.load, search, barred, n_matches), search.k)
+    return front.complete(visits.join(others, "id"), **in_front)
 
 
 def _as_one_shard(items: DataFrame, size: int) -> Shards:
