@@ -31,6 +31,12 @@ class Measure(ABC):
     ) -> np.ndarray:
         """Per query and cell, whether no member can reach the query's floor. ``homes`` are the best centres."""
 
+    def shortlist(
+        self, queries: np.ndarray, floors: np.ndarray, homes: np.ndarray, centres: np.ndarray, radii: np.ndarray
+    ) -> np.ndarray:
+        """The positions of the cells that cannot be ruled out for all these queries at once."""
+        return np.arange(len(centres))
+
     def stretch(self, sample: np.ndarray) -> np.ndarray:
         """The symmetric matrix by which vectors like these are multiplied before they are clustered."""
         return np.eye(sample.shape[1])
@@ -83,15 +89,29 @@ class Euclidean(Measure):
         return np.column_stack([items, _squares(items), np.ones(len(items))])
 
     def rules_out(self, queries, floors, homes, centres, radii):
-        reach = np.sqrt(-floors)[:, None]
-        lifted = -self.lift_items(centres).T
-        to_centre, limit = self.lift_queries(queries, UPPER) @ lifted, reach + radii
-        beyond_ball = to_centre > np.square(limit, out=limit)
+        has_floor = np.isfinite(floors)
+        reach = np.sqrt(-np.where(has_floor, floors, 0))
+        asking, lifted = self.lift_queries(queries, UPPER), -self.lift_items(centres).T
+        # One product gives |query - centre|^2 - (reach + radius)^2.
+        balls = np.vstack([lifted, -np.ones(len(radii)), -2 * radii, -np.square(radii)])
+        excess = np.column_stack([asking, np.square(reach), reach, np.ones(len(reach))]) @ balls
+        ruled_out = excess > 0
+
         # A member is no farther from its own centre than from the query's, so it lies beyond the plane midway.
-        to_centre -= _squares(queries - homes)[:, None]
-        apart = np.sqrt(np.matmul(self.lift_queries(homes, LOWER), lifted, out=limit), out=limit)
-        with np.errstate(invalid="ignore"):
-            return beyond_ball | (to_centre > np.multiply(apart, 2 * reach, out=limit))
+        # Both sides of that test are squared, which spares a root per pair.
+        asking[:, -1] += _squares(queries - homes)
+        farther = np.matmul(asking, lifted, out=excess)
+        limits = (self.lift_queries(homes, LOWER) * np.square(2 * reach)[:, None]) @ lifted
+        ruled_out |= (farther > 0) & (np.square(farther, out=farther) > limits)
+        ruled_out[~has_floor] = False
+        return ruled_out
+
+    def shortlist(self, queries, floors, homes, centres, radii):
+        """A run of queries with one home is judged as a single query there, which reaches as far as they all do."""
+        starts = np.flatnonzero(np.append(True, (homes[1:] != homes[:-1]).any(axis=1)))
+        reach = np.maximum.reduceat(np.sqrt(_squares(queries - homes)) + np.sqrt(-floors), starts)
+        widest = -np.square(reach) * (1 + _rounding(queries))
+        return np.flatnonzero(~self.rules_out(homes[starts], widest, homes[starts], centres, radii).all(axis=0))
 
 
 INNER_PRODUCT = InnerProduct()

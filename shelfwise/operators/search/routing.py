@@ -50,8 +50,11 @@ class Search:
         cells = self.cells
         queries, homes = cells.align(to_matrix(visits["features"])), cells.centres[np.asarray(visits["home"])]
         centres, radii = cells.centres[numbers], cells.radii[numbers] * self.effort
-        blocks = row_blocks(len(queries), len(numbers))
-        return ~np.vstack([self.measure.rules_out(queries[b], floors[b], homes[b], centres, radii) for b in blocks])
+        near = self.measure.shortlist(queries, floors, homes, centres, radii)
+        centres, radii, wanted = centres[near], radii[near], np.zeros((len(numbers), len(queries)), dtype=bool)
+        for rows in row_blocks(len(queries), len(near)):
+            wanted[near, rows] = ~self.measure.rules_out(queries[rows], floors[rows], homes[rows], centres, radii).T
+        return wanted.T
 
 
 def home_visits(queries: DataFrame, search: Search) -> DataFrame:
@@ -79,10 +82,10 @@ def further_visits(after_home: DataFrame, search: Search) -> DataFrame:
             for start in range(0, batch.num_rows, _VISITS_AT_ONCE):
                 visits = batch.slice(start, _VISITS_AT_ONCE)
                 cells = search.worth_visiting(visits, np.asarray(visits["floor"]), numbers)
-                wanted = np.logical_or.reduceat(cells, first_of_shard, axis=1)
+                wanted = np.column_stack([own.any(axis=1) for own in np.hsplit(cells, first_of_shard[1:])])
                 wanted &= np.arange(len(first_of_shard)) != np.asarray(visits["shard"])[:, None]
                 rows, others = np.nonzero(wanted)
                 yield visits.drop_columns("shard").take(rows).append_column("shard", pa.array(others, pa.int32()))
 
     visits = after_home.select("id", "features", "floor", "home", "shard")
-    return visits.mapInArrow(route, visits.schema)
+    return visits.sortWithinPartitions("home").mapInArrow(route, visits.schema)

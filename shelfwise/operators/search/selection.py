@@ -5,7 +5,6 @@ dimension by dimension. So a pair's merit is the same in every tile, and equal v
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +36,9 @@ def best_in_tile(visits: pa.Table, items: pa.Table, search: Search) -> pa.Table:
     if not visits.num_rows or not items.num_rows:
         nothing = np.zeros(0, dtype=np.int64)
         return _lists(visits["id"], nothing, nothing, np.zeros(0), np.zeros(visits.num_rows, dtype=np.int64))
+    if search.cell_table:
+        # Queries with the same home want much the same cells, so together they take fewer and larger products.
+        visits = visits.sort_by("home")
     return pa.concat_tables(map(_Shard(items, search).best, _batches(visits, search.k)))
 
 
@@ -172,7 +174,7 @@ class _Shard:
                 offered = self.lifted[:, first : min(first + width, stop)].astype(lifted.dtype)
                 for block in row_blocks(len(rows), offered.shape[1]):
                     with np.errstate(invalid="ignore"):
-                        products = lifted[rows[block]] @ offered
+                        products = lifted.take(rows[block], axis=0) @ offered
                     yield rows[block], first, products
 
     def _rank(self, queries, pending: list[np.ndarray], barred: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -217,13 +219,20 @@ def _true_places(mask: np.ndarray) -> np.ndarray:
 
 def _best_entries(rows: np.ndarray, ids: np.ndarray, merits: np.ndarray, k: int) -> np.ndarray:
     """The positions of each row's best ``k`` entries, ties going to the smaller id. ``rows`` is sorted."""
-    costs, best = -merits, [np.zeros(0, dtype=np.int64)]
-    for start, end in pairwise([*run_starts(rows).tolist(), len(rows)]):
-        own = np.arange(start, end)
-        if len(own) > k + 100:
-            own = own[costs[start:end] <= np.partition(costs[start:end], k - 1)[k - 1]]
-        best.append(own[np.lexsort((ids[own], costs[own]))[:k]])
-    return np.concatenate(best)
+    costs, starts = -merits, run_starts(rows)
+    lengths = np.diff(starts, append=len(rows))
+    n_kept, is_long = np.minimum(lengths, k), lengths > k + 100
+    places, best = np.cumsum(n_kept) - n_kept, np.empty(n_kept.sum(), dtype=np.int64)
+    for length in np.unique(lengths[~is_long]):
+        alike = np.flatnonzero(lengths == length)
+        own = starts[alike, None] + np.arange(length)
+        order = np.lexsort((ids[own], costs[own]))[:, :k]
+        best[places[alike, None] + np.arange(order.shape[1])] = starts[alike, None] + order
+    for start, length, place in zip(starts[is_long], lengths[is_long], places[is_long]):
+        own_costs = costs[start : start + length]
+        own = start + np.flatnonzero(~(own_costs > np.partition(own_costs, k - 1)[k - 1]))
+        best[place : place + k] = own[np.lexsort((ids[own], costs[own]))[:k]]
+    return best
 
 
 def _lists(ids, rows: np.ndarray, matches: np.ndarray, merits: np.ndarray, n_compared: np.ndarray) -> pa.Table:
