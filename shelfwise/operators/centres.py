@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +19,20 @@ _FEW_CENTRES = 4096
 # More than the relative rounding error of a squared distance.
 _ROUNDING = 1e-9
 
+# The same per dimension in single precision, and more than what underflow can take away there.
+_SINGLE_ROUNDING = 2.0**-21
+_SINGLE_UNDERFLOW = 1e-30
+
+# Each ball costs some time however few vectors search it, so several Arrow batches are assigned together.
+_BATCHES_AT_ONCE = 5
+
 
 class NearestCentre:
     """Finds each vector's nearest centre, the first of equally near ones.
 
     Many centres are gathered into balls of neighbours. A vector searches the ball with the nearest middle, and then
-    only those that come as close to it as the centre found there. The others cannot hold a nearer one.
+    only those that come as close to it as the centre found there. The others cannot hold a nearer one. Few of
+    these do either, which a product in single precision shows at a fraction of the cost.
     """
 
     def __init__(self, centres: np.ndarray):
@@ -44,8 +53,8 @@ class NearestCentre:
             return best_partners(rows, self._lifted)
         cells, merits = np.zeros(len(rows), dtype=np.int32), np.full(len(rows), -np.inf)
 
-        def search(ball: np.ndarray, wanted: np.ndarray) -> None:
-            if len(visitors := np.flatnonzero(wanted)):
+        def search(ball: np.ndarray, visitors: np.ndarray) -> None:
+            if len(visitors):
                 own = rows.take(visitors, axis=0)
                 found = ball[best_partners(own, self._lifted[ball])]
                 new, old = np.einsum("ij,ij->i", own, self._lifted.take(found, axis=0)), merits[visitors]
@@ -54,18 +63,31 @@ class NearestCentre:
 
         homes = best_partners(rows, self._middles)
         for number, ball in enumerate(self._balls):
-            search(ball, homes == number)
+            search(ball, np.flatnonzero(homes == number))
 
         # One dot product gives half of (reach + radius)^2 - |vector - middle|^2.
         reach, squares = np.linalg.norm(vectors - self.centres[cells], axis=1), np.square(vectors).sum(axis=1)
         asking = np.vstack([rows.T, reach, (np.square(reach) * (1 + _ROUNDING) - squares * (1 - _ROUNDING)) / 2])
         offering = np.column_stack([self._middles, self._radii, np.ones(len(self._balls))])
         offering[:, -3] += np.square(self._radii) / 2
+        rough_rows, rough_centres = self._in_single_precision(vectors, merits)
         for block in row_blocks(len(self._balls), len(rows)):
             for number, in_reach in enumerate(offering[block] @ asking >= 0, block.start):
-                search(self._balls[number], in_reach & (homes != number))
+                ball, visitors = self._balls[number], np.flatnonzero(in_reach & (homes != number))
+                gains = (rough_centres[ball] @ rough_rows.take(visitors, axis=0).T).max(axis=0)
+                search(ball, visitors[gains >= 0])
         return cells
 
+    def _in_single_precision(self, vectors: np.ndarray, merits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows for vectors and centres, whose product is negative only if the centre misses the vector's merit."""
+        largest = (np.abs(points).max(where=np.isfinite(points), initial=0) for points in (vectors, self.centres))
+        scale, leeway = max(largest) or 1.0, (vectors.shape[1] + 4) * _SINGLE_ROUNDING
+        vectors, centres = vectors / scale, _lifted(self.centres / scale)
+        shifts = leeway * np.square(vectors).sum(axis=1) + (leeway * np.abs(merits) - merits) / scale / scale
+        centres[:, -1] *= 1 - 2 * leeway
+        rows = np.column_stack([vectors, np.ones(len(vectors)), shifts + _SINGLE_UNDERFLOW])
+        return rows.astype(np.float32), np.column_stack([centres, np.ones(len(centres))]).astype(np.float32)
+
 
 def assign_to_centres(vectors: DataFrame, centres: np.ndarray, stretch: np.ndarray | None = None) -> DataFrame:
     """Add ``cell``, the number of the centre nearest to ``features``, and ``to_centre``, its distance.
@@ -76,7 +98,8 @@ def assign_to_centres(vectors: DataFrame, centres: np.ndarray, stretch: np.ndarr
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nearest = shared.value
-        for batch in batches:
+        while held := list(islice(batches, _BATCHES_AT_ONCE)):
+            batch = pa.concat_batches(held)
             members = to_matrix(batch["features"])
             members = members if stretch is None else members @ stretch
             cells = nearest.of(members)

@@ -34,3 +34,19 @@ def test_far_centres_are_not_compared(monkeypatch):
     monkeypatch.setattr(centres, "best_partners", counted)
     assert centres.NearestCentre(GRID).of(GRID + 0.25).tolist() == list(range(len(GRID)))
     assert sum(n_pairs) < len(GRID) ** 2 / 10
+
+
+@pytest.mark.parametrize("scale", [1e-30, 1, 1e30])
+def test_vectors_far_from_the_sheet_are_compared_exactly_with_few_centres(monkeypatch, scale):
+    n_pairs, random = [], np.random.default_rng(1)
+
+    def counted(rows, partners):
+        n_pairs.append(len(rows) * len(partners))
+        return best_partners(rows, partners)
+
+    monkeypatch.setattr(centres, "best_partners", counted)
+    sheet = np.column_stack([GRID, np.zeros(len(GRID))]) * scale
+    vectors = np.column_stack([random.uniform(0, 79, (400, 2)), np.full(400, 60)]) * scale
+    expected = [np.square(sheet - vector).sum(axis=1).argmin() for vector in vectors]
+    assert centres.NearestCentre(sheet).of(vectors).tolist() == expected
+    assert sum(n_pairs) < len(vectors) * len(sheet) / 20
