@@ -92,9 +92,10 @@ class Shards:
     def _tiles(
         self, visits: DataFrame, load: Mapping[int, int], n_matches: int, exclusion_sets: DataFrame | None, *extra: str
     ) -> PandasCogroupedOps:
-        spark = visits.sparkSession
-        blocks = _count_blocks(np.array(list(load.values())), n_matches, spark.sparkContext.defaultParallelism)
         parts = np.array([self._parts[shard] for shard in load], dtype=int)
+        # Every block costs a copy of its shard, and a shard's parts already keep as many cores busy.
+        cores_per_part = visits.sparkSession.sparkContext.defaultParallelism / parts
+        blocks = _count_blocks(np.array(list(load.values())), n_matches, cores_per_part)
         tiles = blocks * parts
         layout = {"shard": list(load), "blocks": blocks, "parts": parts, "first_tile": np.cumsum(tiles) - tiles}
         n_tasks = int(np.clip(tiles.sum(), 1, _MAX_TASKS))
@@ -113,7 +114,7 @@ class Shards:
         return queries.cogroup(_by_tile(offered, n_tasks, "cell", "match", "vector"))
 
 
-def _count_blocks(load: np.ndarray, k: int, n_cores: int) -> np.ndarray:
+def _count_blocks(load: np.ndarray, k: int, n_cores: int | np.ndarray) -> np.ndarray:
     """Per shard, enough blocks of queries to keep tiles within their bounds and all cores busy."""
     to_fit = np.ceil(load / max(1, min(TILE_QUERIES, TILE_MATCHES // k)))
     to_spread = np.minimum(load, np.rint(n_cores * load / max(load.sum(), 1)))
