@@ -16,6 +16,7 @@ from shelfwise.operators.feedback import liked_pairs, of_users
 from shelfwise.operators.model import FactorModel
 from shelfwise.operators.recommending import best_books, shortened
 from shelfwise.operators.skew import lookup
+from shelfwise.sources.scratch import materialize
 
 
 def rmse(score: Column | str = "score") -> Column:
@@ -122,7 +123,8 @@ def search_recall(exact: DataFrame, approximate: DataFrame) -> DataFrame:
 
     Books are judged by score, so one that ties with the last of the true list is no miss.
     """
-    return recall_at_cutoffs(cutoffs_of(exact), approximate)
+    # Once their size is known the cutoffs can be broadcast, which spares shuffling the far larger approximate lists.
+    return recall_at_cutoffs(materialize(cutoffs_of(exact), "cutoffs"), approximate)
 
 
 def cutoffs_of(exact: DataFrame) -> DataFrame:

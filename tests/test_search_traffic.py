@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from shelfwise.operators.evaluation import search_recall
 from shelfwise.operators.search import INNER_PRODUCT, index, search_exhaustive
 from tests.traffic import shuffled_by
 
@@ -14,3 +15,12 @@ def test_a_shard_with_a_part_for_every_core_is_not_copied(spark, monkeypatch):
     traffic = shuffled_by(spark, lambda: lists.extend(search_exhaustive(queries, items, INNER_PRODUCT, 2).collect()))
     assert [row.matches for row in lists] == [[n_items - 1, n_items - 2]] * 50
     assert 0 < traffic.n_rows < 1.5 * n_items
+
+
+def test_recall_brings_the_cutoffs_to_the_lists(spark):
+    users = spark.range(5_000_000).where("id % 10000 = 0").toDF("user_id")
+    lists = users.withColumn("scores", F.expr("transform(sequence(1, 200), place -> sin(user_id + place))"))
+    rows = []
+    traffic = shuffled_by(spark, lambda: rows.extend(search_recall(lists, lists).collect()))
+    assert [row.recall for row in rows] == [1.0] * 500
+    assert traffic.n_bytes == 0
