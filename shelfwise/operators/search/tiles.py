@@ -46,11 +46,17 @@ class Shards:
         with_lots = self.postings.withColumn("lot", F.xxhash64(self._lot))
         return with_lots.selectExpr("shard", "cell", "lot", "id AS match", "features AS vector")
 
-    def exclusion_sets(self, excluded: DataFrame) -> DataFrame:
-        """(id, match) pairs as (id, shard, part, excluded). No set is larger than the vectors of one tile."""
+    def exclusion_sets(self, excluded: DataFrame, visits: DataFrame | None = None) -> DataFrame:
+        """(id, match) pairs as (id, shard, part, excluded). No set is larger than the vectors of one tile.
+
+        Where a vector lies in many shards, ``visits`` limits a query's sets to the shard that it visits.
+        """
         sized = _with_constants(self._items, shard=list(self._parts), parts=list(self._parts.values()))
         places = measured(sized.selectExpr("match", "shard", "pmod(lot, parts) AS part"), "places")
-        located = lookup(excluded.select("id", "match"), places, "match")
+        pairs, keys = excluded.select("id", "match"), ["match"]
+        if visits is not None and len(self._parts) > 1:
+            pairs, keys = lookup(pairs, measured(visits.select("id", "shard"), "visited"), "id"), ["match", "shard"]
+        located = lookup(pairs, places, keys)
         return located.groupBy("id", "shard", "part").agg(F.collect_set("match").alias("excluded"))
 
     def visit(

@@ -112,7 +112,7 @@ def _from_favourites(
         contest = find_contenders(floors, n_queries, rest.postings, search.cells)
     else:
         contest = Contest(visits, {0: n_queries}, rest)
-    barred = None if excluded is None else contest.contenders.exclusion_sets(excluded)
+    barred = None if excluded is None else contest.contenders.exclusion_sets(excluded, contest.visits)
     # Twice as many matches as are expected outside the favourites, since the floors are a little low.
     n_matches = min(search.k, math.ceil(2 * search.k * (1 / favourites.coverage - 1)))
     others = _merged(contest.contenders.visit(contest.visits, contest.load, search, barred, n_matches), search.k)

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.evaluation import search_recall
 from shelfwise.operators.search import INNER_PRODUCT, index, search_exhaustive
+from shelfwise.operators.search.tiles import Shards
 from tests.traffic import shuffled_by
 
 
@@ -24,3 +25,12 @@ def test_recall_brings_the_cutoffs_to_the_lists(spark):
     traffic = shuffled_by(spark, lambda: rows.extend(search_recall(lists, lists).collect()))
     assert [row.recall for row in rows] == [1.0] * 500
     assert traffic.n_bytes == 0
+
+
+def test_exclusions_are_kept_only_for_the_shard_that_a_query_visits(spark):
+    in_every_shard = spark.range(30).selectExpr("int(id % 3) AS shard", "0 AS cell", "id DIV 3 AS id")
+    shards = Shards(in_every_shard.withColumn("features", F.array(F.lit(1.0))), dict.fromkeys(range(3), 10))
+    pairs = [(1, 4), (1, 4), (1, 5), (1, 99), (2, 6), (2, None), (3, 7)]
+    excluded = spark.createDataFrame(pairs, "id long, match long")
+    sets = shards.exclusion_sets(excluded, spark.createDataFrame([(1, 2), (2, 0)], "id long, shard int")).collect()
+    assert sorted((row.id, row.shard, sorted(row.excluded)) for row in sets) == [(1, 2, [4, 5]), (2, 0, [6])]
