@@ -31,11 +31,15 @@ def lists_to_evaluate(
     k: int,
     min_score: float | None = LIKED_STARS,
     exclude: DataFrame | None = None,
+    attach: DataFrame | None = None,
 ) -> DataFrame:
-    """The true top ``k`` of each user in ``rows`` who has a vector, less the books below ``min_score``."""
+    """The true top ``k`` of each user in ``rows`` who has a vector, less the books below ``min_score``.
+
+    ``exclude`` and ``attach`` are as for ``best_books``.
+    """
     if exclude is not None:
         exclude = of_users(exclude, rows)
-    return shortened(best_books(model.users_among(rows), model.books, k, exclude), min_score=min_score)
+    return shortened(best_books(model.users_among(rows), model.books, k, exclude, attach), min_score=min_score)
 
 
 def hits_in_lists(relevant: DataFrame, lists: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -28,10 +28,17 @@ from shelfwise.sources import store
 _LIST_COLUMNS = ("user_id", "books", "scores", "n_compared")
 
 
-def best_books(users: DataFrame, books: DataFrame, k: int, exclude: DataFrame | None = None) -> DataFrame:
-    """Each user's true ``k`` best books, leaving out the (user_id, book_id) pairs of ``exclude``."""
+def best_books(
+    users: DataFrame, books: DataFrame, k: int, exclude: DataFrame | None = None, attach: DataFrame | None = None
+) -> DataFrame:
+    """Each user's true ``k`` best books, leaving out the (user_id, book_id) pairs of ``exclude``.
+
+    The lists come joined with ``attach``, a table with one row per ``user_id``, which moves less than a later join.
+    """
     excluded = None if exclude is None else exclude.select("user_id", "book_id").toDF("id", "match")
-    return search_exact(users, books, INNER_PRODUCT, k, excluded).toDF(*_LIST_COLUMNS)
+    attached = None if attach is None else attach.withColumnRenamed("user_id", "id")
+    lists = search_exact(users, books, INNER_PRODUCT, k, excluded, attached)
+    return lists.toDF(*_LIST_COLUMNS, *lists.columns[len(_LIST_COLUMNS) :])
 
 
 def best_books_of_all(users: DataFrame, books: DataFrame, k: int) -> DataFrame:

@@ -7,12 +7,14 @@ parts. So both sides of a tile are bounded, however skewed the vectors are.
 
 import copy
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfwise.operators.search import index
 from shelfwise.operators.search.routing import Search
@@ -75,11 +77,28 @@ class Shards:
         return tiles.applyInArrow(lambda queries, items: best_in_tile(queries, items, search), LISTS_SCHEMA)
 
     def complete(
-        self, visits: DataFrame, load: Mapping[int, int], search: Search, exclusion_sets: DataFrame | None
+        self,
+        visits: DataFrame,
+        load: Mapping[int, int],
+        search: Search,
+        exclusion_sets: DataFrame | None,
+        kept: Sequence[str] = (),
     ) -> DataFrame:
-        """The final lists of visits to a whole shard that bring along, as in ``LISTS_SCHEMA``, their other matches."""
-        tiles = self._tiles(visits, load, search.k, exclusion_sets, "matches", "merits", "n_compared")
-        return tiles.applyInArrow(lambda queries, items: completed_in_tile(queries, items, search), LISTS_SCHEMA)
+        """The final lists of visits to a whole shard that bring along, as in ``LISTS_SCHEMA``, their other matches.
+
+        The ``kept`` columns of a visit are returned beside its list.
+        """
+
+        def finish(queries: pa.Table, items: pa.Table) -> pa.Table:
+            lists = completed_in_tile(queries, items, search)
+            owners = pc.index_in(lists["id"], queries["id"])
+            for name in kept:
+                lists = lists.append_column(queries.field(name), queries[name].take(owners))
+            return lists
+
+        tiles = self._tiles(visits, load, search.k, exclusion_sets, "matches", "merits", "n_compared", *kept)
+        fields = [*StructType.fromDDL(LISTS_SCHEMA), *(visits.schema[name] for name in kept)]
+        return tiles.applyInArrow(finish, StructType(fields))
 
     def learn_floors(
         self, visits: DataFrame, load: Mapping[int, int], search: Search, exclusion_sets: DataFrame | None

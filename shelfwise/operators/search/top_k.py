@@ -3,6 +3,9 @@
 Queries and items are (id, features) tables with distinct ids. A search returns one row per query:
 (id, matches, merits, n_compared), best match first and ties going to the smaller id. ``excluded`` takes
 (id, match) pairs that must not be returned; they are removed before the cut to ``k``.
+
+``attached`` takes a table with distinct ids to join the lists with. Where it can, the search brings its rows to where
+the lists are made, since a join afterwards would shuffle every list.
 """
 
 import math
@@ -23,10 +26,15 @@ from shelfwise.sources.scratch import materialize
 
 
 def search_exact(
-    queries: DataFrame, items: DataFrame, measure: Measure, k: int, excluded: DataFrame | None = None
+    queries: DataFrame,
+    items: DataFrame,
+    measure: Measure,
+    k: int,
+    excluded: DataFrame | None = None,
+    attached: DataFrame | None = None,
 ) -> DataFrame:
     """The true top ``k``, through an index that skips only the cells which cannot matter."""
-    return search_index(queries, indexing.build_index(items, measure, seed=0), k, 1.0, excluded)
+    return search_index(queries, indexing.build_index(items, measure, seed=0), k, 1.0, excluded, attached)
 
 
 def search_exhaustive(queries: DataFrame, items: DataFrame, measure: Measure, k: int) -> DataFrame:
@@ -36,7 +44,12 @@ def search_exhaustive(queries: DataFrame, items: DataFrame, measure: Measure, k:
 
 
 def search_index(
-    queries: DataFrame, index: indexing.VectorIndex, k: int, effort: float, excluded: DataFrame | None = None
+    queries: DataFrame,
+    index: indexing.VectorIndex,
+    k: int,
+    effort: float,
+    excluded: DataFrame | None = None,
+    attached: DataFrame | None = None,
 ) -> DataFrame:
     """Search an index. ``effort`` 1 is exact; less skips more cells and may miss some of the best matches.
 
@@ -47,13 +60,19 @@ def search_index(
     search = Search(index.measure, k, effort, queries.sparkSession.sparkContext.broadcast(vars(index.cells)))
     sizes = index.cells.shard_sizes()
     if not sizes:
-        return search_exhaustive(queries, index.postings, index.measure, k)
+        return _joined(search_exhaustive(queries, index.postings, index.measure, k), attached)
     shards = _without_spare_copies(index, k) if excluded is None else Shards(index.postings, sizes)
-    return _search(queries, index.postings, shards, len(sizes), search, excluded)
+    return _search(queries, index.postings, shards, len(sizes), search, excluded, attached)
 
 
 def _search(
-    queries: DataFrame, items: DataFrame, shards: Shards, n_shards: int, search: Search, excluded: DataFrame | None
+    queries: DataFrame,
+    items: DataFrame,
+    shards: Shards,
+    n_shards: int,
+    search: Search,
+    excluded: DataFrame | None,
+    attached: DataFrame | None = None,
 ) -> DataFrame:
     queries = queries.select("id", "features")
     from_home = partial(_from_home, shards=shards, n_shards=n_shards, search=search)
@@ -61,8 +80,8 @@ def _search(
         queries = materialize(queries, "queries")
         n_queries = queries.count()
         if favourites := find_favourites(queries, n_queries, items, search.k, from_home):
-            return _from_favourites(queries, n_queries, favourites, shards, search, excluded)
-    return from_home(queries, excluded=excluded)
+            return _from_favourites(queries, n_queries, favourites, shards, search, excluded, attached)
+    return _joined(from_home(queries, excluded=excluded), attached)
 
 
 def _from_home(
@@ -93,6 +112,7 @@ def _from_favourites(
     shards: Shards,
     search: Search,
     excluded: DataFrame | None,
+    attached: DataFrame | None,
 ) -> DataFrame:
     """Learn each query's floor among the favourites, and gather the few other vectors that reach it.
 
@@ -116,7 +136,12 @@ def _from_favourites(
     # Twice as many matches as are expected outside the favourites, since the floors are a little low.
     n_matches = min(search.k, math.ceil(2 * search.k * (1 / favourites.coverage - 1)))
     others = _merged(contest.contenders.visit(contest.visits, contest.load, search, barred, n_matches), search.k)
-    return front.complete(visits.join(others, "id"), **in_front)
+    kept = [] if attached is None else attached.drop("id").columns
+    return front.complete(_joined(visits.join(others, "id"), attached), **in_front, kept=kept)
+
+
+def _joined(rows: DataFrame, attached: DataFrame | None) -> DataFrame:
+    return rows if attached is None else rows.join(attached, "id")
 
 
 def _as_one_shard(items: DataFrame, size: int) -> Shards:

@@ -102,8 +102,8 @@ def recommendation_and_truth_lists(
     """Pair each user's ranked list with their relevant books, as arrays that any ranking metric can take."""
     inputs = Inputs(spark, data_dir, model_path)
     heldout = inputs.panel(panel)
-    lists = lists_to_evaluate(inputs.model, liked_pairs(heldout), k)
-    return lists.select("user_id", F.col("books").alias("predicted"), "scores").join(truth_lists(heldout), "user_id")
+    lists = lists_to_evaluate(inputs.model, liked_pairs(heldout), k, attach=truth_lists(heldout))
+    return lists.select("user_id", F.col("books").alias("predicted"), "scores", "relevant", "relevant_distinct")
 
 
 def recommendation_exposure(
