Search without sending a null exclusion column

Symptom: neighbour_genre_mix took 15 times the CPU for 10 times the books, much of it in the JVM side of the tile stages.
Evidence: in a profile of the neighbour search, 1,195 of 2,966 JVM task samples were in Arrow's ListVector.setValueCount. Every visit carried a null list of exclusions, and the writer walks a run of null lists again at each row.
Fix: visits carry the column only when the search has exclusions; tiles read its absence as none.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1271 -> 909 s, shuffle 3.91 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.89 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 352 -> 201 MB; at 6 GB of input CPU 12178 -> 6872 s, shuffle 42.45 -> 24.97 GB, spill 24.70 -> 10.19 GB, read 5.42 -> 5.71 GB, longest task 86 -> 25 s, peak JVM execution memory of a task 2081 -> 1376 MB; with hot keys, at 1 GB of input CPU 1252 -> 865 s, shuffle 3.91 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.89 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 352 -> 201 MB.

@@ -32,7 +32,7 @@ _LARGEST, _SMALLEST = 1e15, 1e-35
 
 
 def best_in_tile(visits: pa.Table, items: pa.Table, search: Search) -> pa.Table:
-    """The lists of (id, features, floor, home, excluded) visits among (cell, match, vector) items."""
+    """The lists of (id, features, floor, home) visits among (cell, match, vector) items, less any ``excluded``."""
     if not visits.num_rows or not items.num_rows:
         nothing = np.zeros(0, dtype=np.int64)
         return _lists(visits["id"], nothing, nothing, np.zeros(0), np.zeros(visits.num_rows, dtype=np.int64))
@@ -96,12 +96,12 @@ class _Shard:
 
     def floors(self, visits: pa.RecordBatch) -> np.ndarray:
         queries = to_matrix(visits["features"])
-        depths = self.search.k + np.bincount(to_entries(visits["excluded"])[0], minlength=len(queries))
+        depths = self.search.k + np.bincount(_exclusions(visits)[0], minlength=len(queries))
         return self._learn_floors(queries, depths, self._opening_cells(queries, depths))
 
     def best(self, visits: pa.RecordBatch) -> pa.Table:
         queries, floors = to_matrix(visits["features"]), np.array(visits["floor"])
-        barred_rows, barred_ids = to_entries(visits["excluded"])
+        barred_rows, barred_ids = _exclusions(visits)
         barred = barred_rows * len(self.ids) + np.searchsorted(self.ids, barred_ids)
         # Looking deeper by the number of exclusions leaves k matches once those are gone.
         depths = self.search.k + np.bincount(barred_rows, minlength=len(queries))
@@ -199,6 +199,13 @@ def _batches(visits: pa.Table, k: int) -> list[pa.RecordBatch]:
     return visits.combine_chunks().to_batches(min(_QUERIES_AT_ONCE, 1 + _PAIRS_AT_ONCE // (8 * k)))
 
 
+def _exclusions(visits: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The (row number, id) entries of the column ``excluded``; none if the visits lack it."""
+    if "excluded" in visits.column_names:
+        return to_entries(visits["excluded"])
+    return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+
+
 def _earlier_copies(vectors: np.ndarray) -> np.ndarray:
     """Per row, at most the number of equal rows before it. Rows are grouped by an arbitrary weighted sum."""
     order = np.argsort((vectors * np.cos(np.arange(vectors.shape[1]))).sum(axis=1), kind="stable")

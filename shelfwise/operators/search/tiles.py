@@ -128,14 +128,13 @@ class Shards:
         asked = _with_constants(visits, **layout).selectExpr(
             "*", "pmod(xxhash64(id), blocks) AS block", "explode(sequence(0, parts - 1)) AS part"
         )
-        if exclusion_sets is None:
-            asked = asked.selectExpr("*", "CAST(NULL AS array<bigint>) AS excluded")
-        else:
-            asked = asked.join(exclusion_sets, ["id", "shard", "part"], "left")
+        # No column of nulls stands in for absent exclusions: at each row, Spark's Arrow writer revisits a run of them.
+        if exclusion_sets is not None:
+            asked, extra = asked.join(exclusion_sets, ["id", "shard", "part"], "left"), ("excluded", *extra)
         offered = _with_constants(self._items, **layout).selectExpr(
             "*", "pmod(lot, parts) AS part", "explode(sequence(0, blocks - 1)) AS block"
         )
-        queries = _by_tile(asked, n_tasks, "id", "features", "floor", "home", "excluded", *extra)
+        queries = _by_tile(asked, n_tasks, "id", "features", "floor", "home", *extra)
         return queries.cogroup(_by_tile(offered, n_tasks, "cell", "match", "vector"))
 
 

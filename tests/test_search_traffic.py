@@ -1,9 +1,11 @@
 """Searching and judging lists make no more copies of vectors, lists and exclusions than they need."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from shelfwise.operators.evaluation import search_recall
-from shelfwise.operators.search import INNER_PRODUCT, index, search_exhaustive
+from shelfwise.operators.search import EUCLIDEAN, INNER_PRODUCT, index, search_exact, search_exhaustive
 from shelfwise.operators.search.tiles import Shards
 from tests.traffic import shuffled_by
 
@@ -18,6 +20,16 @@ def test_a_shard_with_a_part_for_every_core_is_not_copied(spark, monkeypatch):
     assert 0 < traffic.n_rows < 1.5 * n_items
 
 
+def test_a_search_without_exclusions_sends_no_column_for_them(spark, capsys):
+    items = spark.createDataFrame([(1, [0.0]), (2, [1.0]), (2, [1.0]), (3, [5.0])], "id long, features array<float>")
+    queries = spark.createDataFrame([(None, [4.0]), (7, [0.0]), (7, [0.0])], items.schema)
+    lists = search_exact(queries, items, EUCLIDEAN, 3)
+    lists.explain()
+    (tiles,) = re.findall("FlatMapCoGroupsInArrow.*", capsys.readouterr().out)
+    assert [row[:2] for row in lists.orderBy("id").collect()] == [(None, [3, 2, 2]), (7, [1, 2, 2]), (7, [1, 2, 2])]
+    assert "floor" in tiles and "excluded" not in tiles
+
+
 def test_recall_brings_the_cutoffs_to_the_lists(spark):
     users = spark.range(5_000_000).where("id % 10000 = 0").toDF("user_id")
     lists = users.withColumn("scores", F.expr("transform(sequence(1, 200), place -> sin(user_id + place))"))
