Join genres to neighbour ids, without the distances

Symptom: neighbour_genre_mix shuffled 44 MB of neighbour lists only to attach each book's genre, in the stage with its largest task.
Evidence: the lists crossed that join with all their distances, which the count never reads; Spark does not prune fields inside an array there.
Fix: select the neighbour ids before the join. Unless the labels are broadcast, keep the session's shuffle partitions, so that narrower rows do not mean more edges per task.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1271 -> 909 s, shuffle 3.91 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.89 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 352 -> 201 MB; at 6 GB of input CPU 12178 -> 6872 s, shuffle 42.45 -> 24.97 GB, spill 24.70 -> 10.19 GB, read 5.42 -> 5.71 GB, longest task 86 -> 25 s, peak JVM execution memory of a task 2081 -> 1376 MB; with hot keys, at 1 GB of input CPU 1252 -> 865 s, shuffle 3.91 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.89 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 352 -> 201 MB.

@@ -7,7 +7,7 @@ from shelfwise.functions.genres import NO_GENRE, UNKNOWN_GENRE, top_genre, top_g
 from shelfwise.operators.feedback import liked_pairs
 from shelfwise.operators.grouping import latest
 from shelfwise.operators.identity import by_numeric_id
-from shelfwise.operators.skew import lookup, measured
+from shelfwise.operators.skew import is_small, lookup, measured, shuffle_partitions
 
 
 def newest_documents(documents: DataFrame) -> DataFrame:
@@ -68,7 +68,11 @@ def favourite_genres(log: DataFrame, labels: DataFrame) -> DataFrame:
 def genre_pairs(neighbour_lists: DataFrame, books: DataFrame) -> DataFrame:
     """(genre, neighbour_genre, n_pairs) over the edges of a neighbour graph of (id, genre) books."""
     labels = books.select("id", "genre")
-    edges = neighbour_lists.join(labels, "id").select("genre", F.inline("neighbours"))
+    lists = neighbour_lists.select("id", F.col("neighbours.neighbour_id").alias("neighbour_ids"))
+    if not is_small(labels):
+        # Spark merges partitions by their bytes, which for such narrow lists leaves a task too many edges to count.
+        lists = lists.repartition(shuffle_partitions(lists.sparkSession), "id")
+    edges = lists.join(labels, "id").select("genre", F.explode("neighbour_ids").alias("neighbour_id"))
     # Counting first leaves a few rows per neighbour, even for a book that is everybody's neighbour.
     pointed_at = edges.groupBy("genre", "neighbour_id").count()
     labelled = pointed_at.join(labels.toDF("neighbour_id", "neighbour_genre"), "neighbour_id")
