Store eligible users in one file per bucket

Symptom: stream_user_eligibility spent more JVM time on writing and reading back 81,588 users than on scanning and summing 8 million interactions.
Evidence: Spark ignores the rebalance hint in a stream with state, and buckets used another hash than the state's partitions. So each of 12 tasks wrote to all 12 buckets, a file count that grows with the square of the partitions.
Fix: a new table of eligible users takes its buckets from Spark's shuffle hash, so each task writes one file, with no further shuffle. The hash is stored with the table; existing tables keep theirs and resume as before.
Effect: at 1 GB of input CPU 1015 -> 240 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.35 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1239 -> 447 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 2.10 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 103 -> 103 MB; with hot keys, at 1 GB of input CPU 1158 -> 258 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.36 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -8,7 +8,7 @@ from shelfwise.functions.ratings import is_liked
 from shelfwise.operators.feedback import ratings_of
 from shelfwise.operators.least_squares import partial_sums, solve_keeping_sums, star_feedback
 from shelfwise.operators.model import rank_of
-from shelfwise.streaming.sinks import BatchedTable, run_batches
+from shelfwise.streaming.sinks import SHUFFLE_HASH, BatchedTable, run_batches
 
 
 def track_eligible_users(
@@ -19,7 +19,8 @@ def track_eligible_users(
         F.count("*").alias("n_rated"), F.count_if(is_liked()).alias("n_liked"), F.avg("rating").alias("mean_rating")
     )
     schema = "user_id bigint, n_rated bigint, n_liked bigint, mean_rating double"
-    table = BatchedTable(log.sparkSession, target, schema, keys=["user_id"])
+    # The totals are partitioned by user already, so each task holds exactly one bucket and writes one file.
+    table = BatchedTable(log.sparkSession, target, schema, keys=["user_id"], key_hash=SHUFFLE_HASH)
     return run_batches(totals, table, lambda users, _: users.where(F.col("n_rated") >= min_ratings), interval)
 
 

@@ -20,6 +20,11 @@ LAYERS_PER_TIER = 8
 # A layer that is no longer needed stays for so many batches, for readers that began before.
 GRACE_BATCHES = 16
 
+# The hash by which Spark deals keys to shuffle partitions. Spark does not rebalance the output of a stream with state,
+# so under any other hash each of its tasks writes a file to every bucket.
+SHUFFLE_HASH = "hash"
+_DEFAULT_HASH = "xxhash64"
+
 _COMMIT = "_commit.json"
 
 
@@ -30,6 +35,8 @@ class BatchedTable:
     hashed into buckets, by default one per shuffle partition. A batch reads and merges only the buckets that it
     touches, and only layers of like age, so a row is rewritten a logarithmic number of times. Without keys, rows are
     appended and never rewritten. The batch number is committed with the rows, so a replayed batch changes nothing.
+
+    ``key_hash`` names the SQL function that hashes the keys. An existing table keeps the one that it began with.
     """
 
     def __init__(
@@ -40,12 +47,19 @@ class BatchedTable:
         keys: Sequence[str] = (),
         order: Sequence[str] = (),
         n_buckets: int | None = None,
+        key_hash: str = _DEFAULT_HASH,
     ):
         self.path = path
         self._spark, self._keys, self._order = spark, list(keys), list(order)
         self._schema = StructType.fromDDL(f"{schema}, _batch bigint")
         n_buckets = n_buckets or shuffle_partitions(spark)
-        definition = {"schema": schema, "keys": self._keys, "order": self._order, "n_buckets": n_buckets}
+        definition = {
+            "schema": schema,
+            "keys": self._keys,
+            "order": self._order,
+            "n_buckets": n_buckets,
+            "key_hash": key_hash,
+        }
         # ``buckets`` lists, for each bucket, the name and tier of its layers, oldest first.
         self._state = _last_commit(spark, path) or {"definition": definition, "batch_id": -1, "buckets": {}}
         self._own_layers: dict[str, tuple[files.OwnFolder, int]] = {}
@@ -134,7 +148,9 @@ class BatchedTable:
     @cached_property
     def _bucket(self) -> Column:
         keys = (F.col(key).cast(self._schema[key].dataType) for key in self._keys)
-        return F.pmod(F.xxhash64(*keys), F.lit(self._state["definition"]["n_buckets"])).cast("string")
+        definition = self._state["definition"]
+        digest = F.call_function(definition.get("key_hash", _DEFAULT_HASH), *keys)
+        return F.pmod(digest, F.lit(definition["n_buckets"])).cast("string")
 
     def _buckets_of(self, rows: DataFrame) -> list[str]:
         return rows.agg(F.collect_set(self._bucket)).first()[0]

@@ -1,5 +1,6 @@
 """Streams reach the batch result whatever the arrival order, and however they are stopped and restarted."""
 
+import json
 import os
 import time
 from pathlib import Path
@@ -12,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from shelfwise.plans import streams
 from shelfwise.plans.inputs_sql import LINKED_REVIEWS
 from shelfwise.sources.catalog import table_path
-from shelfwise.streaming import sinks
+from shelfwise.streaming import interactions, sinks
 from shelfwise.streaming.reviews import unmapped_reviews
 from tests import brute_force, hostile_tables
 from tests.sql_cases import SQL_OF_JOB
@@ -96,6 +97,33 @@ def test_refreshed_vectors_fit_all_ratings_so_far(troubled_run, hostile):
     pd.testing.assert_frame_equal(by_id(refreshed, "user_id"), expected, rtol=0, atol=1e-10)
 
 
+def test_eligible_users_are_stored_in_one_file_per_bucket(spark, tmp_path):
+    log = [(user, 1, 1, rating, 0) for user in range(200) for rating in [2] * 10 + [13]]
+    log += [(None, 1, 1, 5, 0), (1, None, 1, 5, 0), (2, 1, 1, None, 0), (3, 1, 1, 0, 0)] * 11 + [(200, 1, 1, 5, 0)] * 10
+    users = streams.stream_user_eligibility(spark, write_tables(tmp_path, interactions=log))
+    assert sorted(users.collect()) == [(user, 11, 1, 3.0) for user in range(200)]
+    buckets = [Path(file).parent.name for file in users.inputFiles()]
+    assert len(buckets) == len(set(buckets)) > 1
+
+
+def test_a_table_that_names_no_hash_keeps_its_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "LAYERS_PER_TIER", 2)
+    data_dir = write_tables(tmp_path / "data", interactions=[(user, 1, 1, 4, 0) for user in range(40)] * 11)
+    with monkeypatch.context() as earlier:
+        earlier.setattr(interactions, "SHUFFLE_HASH", "xxhash64")
+        streams.stream_user_eligibility(spark, data_dir, workspace=tmp_path / "work")
+    (commit,) = tmp_path.rglob("_commit.json")
+    state = json.loads(commit.read_text())
+    del state["definition"]["key_hash"]
+    commit.write_text(json.dumps(state))
+    commit.with_name("._commit.json.crc").unlink(missing_ok=True)
+
+    late = arrow_table("interactions", [(0, 2, 1, 4, 0), (1, 2, 1, 4, 0)])
+    pq.write_table(late, f"{table_path(data_dir, 'interactions')}/late.parquet")
+    users = streams.stream_user_eligibility(spark, data_dir, workspace=tmp_path / "work")
+    assert sorted(users.select("user_id", "n_rated").collect()) == [(user, 11 + (user < 2)) for user in range(40)]
+
+
 def test_each_arriving_file_is_appended_once(spark, tmp_path):
     inbox, target = tmp_path / "inbox", str(tmp_path / "table")
     (inbox / "monday").mkdir(parents=True)
