@@ -1,6 +1,7 @@
 """Top-k search among vectors, exact or approximate, without a cross join.
 
 * ``index`` clusters the vectors into *cells* and packs nearby cells into *shards* that fit a task.
+* ``boxes`` gives the shards flat borders instead, where that spares an exact search by distance many visits.
 * ``routing`` sends each query to its best shard, and then to those that can still improve its list.
 * ``favourites`` finds the vectors that fill most lists, if there are such, so that the search can start with them.
 * ``contenders`` then finds the few other vectors that a group of similar queries still has to meet.

Give exact neighbour search shards with flat borders

Symptom: book_neighbours_exact shuffled 124 MB for 3.4 MB of vectors, and more per book the more books there were.
Evidence: shards of whole cells have ragged borders, so 221,136 books made 350,474 visits to other shards. Each visit moves a query and a partial list, and each block of visits a copy of the shard.
Fix: exact search by distance cuts the space into boxes along its principal axes, and a query visits only the boxes within its reach. The old shards stay where a trial shows no gain, as at a high rank, and where ids repeat. A box touches more cells, so a tile picks its opening cells without sorting them all.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1126 -> 787 s, shuffle 3.07 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.80 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 336 -> 168 MB; at 6 GB of input CPU 13931 -> 6614 s, shuffle 42.09 -> 21.57 GB, spill 28.13 -> 11.45 GB, read 5.24 -> 5.29 GB, longest task 112 -> 22 s, peak JVM execution memory of a task 1947 -> 1074 MB; with hot keys, at 1 GB of input CPU 1203 -> 776 s, shuffle 3.07 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.80 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 336 -> 168 MB.

@@ -9,10 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.arrays import from_matrix, to_matrix
+from shelfwise.functions.arrays import from_matrix, run_starts, to_matrix
 from shelfwise.functions.draws import uniform
 from shelfwise.operators.centres import assign_to_centres, cell_means
-from shelfwise.operators.search.measures import Measure
+from shelfwise.operators.search.boxes import Boxes
+from shelfwise.operators.search.measures import EUCLIDEAN, Measure
 from shelfwise.sources.scratch import materialize
 
 # The most vectors that one task searches.
@@ -20,6 +21,9 @@ SHARD_ROWS = 100_000
 
 _TRAINING_PASSES = 1
 
+# So many vectors stand in for the queries when two layouts of the shards are compared.
+_PROBES = 256
+
 
 @dataclass(frozen=True)
 class Cells:
@@ -63,11 +67,31 @@ class Cells:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The cells, and ``postings``: (shard, cell, id, features) for every indexed vector."""
+    """The cells, and ``postings``: (shard, cell, id, features) for every indexed vector.
+
+    A vector's shard is that of its cell or, with ``boxes``, the box that holds it.
+    """
 
     measure: Measure
     cells: Cells
     postings: DataFrame
+    boxes: Boxes | None = None
+
+    def shard_sizes(self) -> dict[int, int]:
+        """The number of vectors in each shard."""
+        if not self.boxes:
+            return self.cells.shard_sizes()
+        return dict.fromkeys(range(self.boxes.count), 0) | dict(self.postings.groupBy("shard").count().collect())
+
+    def in_boxes(self, boxes: Boxes) -> "VectorIndex":
+        """The same index with these boxes for shards."""
+
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.add_column(0, "shard", pa.array(boxes.of(to_matrix(batch["features"]))))
+
+        placed = self.postings.drop("shard").mapInArrow(place, self.postings.schema)
+        return VectorIndex(self.measure, self.cells, materialize(placed, "boxed-postings"), boxes)
 
 
 def build_index(vectors: DataFrame, measure: Measure, seed: int, n_cells: int | None = None) -> VectorIndex:
@@ -98,6 +122,25 @@ def build_index(vectors: DataFrame, measure: Measure, seed: int, n_cells: int |
     return VectorIndex(measure, cells, placed.selectExpr("shard", "number AS cell", "id", "features"))
 
 
+def better_boxes(index: VectorIndex) -> Boxes | None:
+    """Boxes in which a search by distance makes fewer visits than in the cells' own shards; None if it would not.
+
+    It would not at a high rank, or if the vectors form separate clusters. Both layouts are tried with a few of the
+    vectors, each reaching half its cell's radius. They decide where work runs, never what it returns.
+    """
+    cells = index.cells
+    if not cells.shards.any() or not np.isfinite(cells.radii).all():
+        return None
+    # The size of a box is only estimated, so it aims at half of what a task may search.
+    boxes = Boxes.around(cells.centres, cells.sizes, SHARD_ROWS / 2)
+    drawn = index.postings.orderBy(uniform("probes", 0, "id"), "id").limit(_PROBES).toArrow()
+    probes, homes = to_matrix(drawn["features"]), np.asarray(drawn["cell"])
+    reach = cells.radii[homes] / 2
+    near_cells = ~EUCLIDEAN.rules_out(probes, -np.square(reach), cells.centres[homes], cells.centres, cells.radii)
+    near_shards = np.logical_or.reduceat(near_cells, run_starts(cells.shards), axis=1)
+    return boxes if boxes.within(probes, reach).sum() < near_shards.sum() else None
+
+
 def _train_centres(
     vectors: DataFrame, measure: Measure, n_vectors: int, n_cells: int, seed: int
 ) -> tuple[np.ndarray, np.ndarray]:

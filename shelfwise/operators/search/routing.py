@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from shelfwise.functions.arrays import best_partners, row_blocks, run_starts, to_matrix
+from shelfwise.operators.search.boxes import Boxes
 from shelfwise.operators.search.index import Cells
 from shelfwise.operators.search.measures import UPPER, Measure
 
@@ -30,6 +31,7 @@ class Search:
     k: int
     effort: float = 1.0
     cell_table: Broadcast | None = None
+    boxes: Boxes | None = None
 
     def __post_init__(self):
         if self.k < 1:
@@ -56,17 +58,27 @@ class Search:
             wanted[near, rows] = ~self.measure.rules_out(queries[rows], floors[rows], homes[rows], centres, radii).T
         return wanted.T
 
+    def shards_worth_visiting(self, visits: pa.RecordBatch) -> np.ndarray:
+        """Per visit and shard, whether the shard may hold a match that reaches the visit's floor."""
+        floors, shards = np.asarray(visits["floor"]), self.cells.shards
+        if self.boxes:
+            return self.boxes.within(to_matrix(visits["features"]), np.sqrt(-floors))
+        cells = self.worth_visiting(visits, floors, np.arange(len(shards)))
+        return np.column_stack([own.any(axis=1) for own in np.hsplit(cells, run_starts(shards)[1:])])
+
 
 def home_visits(queries: DataFrame, search: Search) -> DataFrame:
-    """One visit per (id, features) query: to the shard of its home cell, without a floor."""
+    """One visit per (id, features) query: to its box or else the shard of its home cell, without a floor."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells, measure = search.cells, search.measure
         centres = measure.lift_items(cells.centres)
         for batch in batches:
-            homes = best_partners(measure.lift_queries(cells.align(to_matrix(batch["features"])), UPPER), centres)
+            vectors = to_matrix(batch["features"])
+            homes = best_partners(measure.lift_queries(cells.align(vectors), UPPER), centres)
             floors = np.full(len(homes), NO_FLOOR)
-            yield pa.record_batch([*batch.columns, floors, homes, cells.shards[homes]], schema.names)
+            shards = search.boxes.of(vectors) if search.boxes else cells.shards[homes]
+            yield pa.record_batch([*batch.columns, floors, homes, shards], schema.names)
 
     schema = StructType(queries.schema.fields + StructType.fromDDL("floor double, home int, shard int").fields)
     return queries.mapInArrow(route, schema)
@@ -76,14 +88,11 @@ def further_visits(after_home: DataFrame, search: Search) -> DataFrame:
     """From home visits with the floors that they found, the visits to each other shard that is worth one."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shards = search.cells.shards
-        numbers, first_of_shard = np.arange(len(shards)), run_starts(shards)
         for batch in batches:
             for start in range(0, batch.num_rows, _VISITS_AT_ONCE):
                 visits = batch.slice(start, _VISITS_AT_ONCE)
-                cells = search.worth_visiting(visits, np.asarray(visits["floor"]), numbers)
-                wanted = np.column_stack([own.any(axis=1) for own in np.hsplit(cells, first_of_shard[1:])])
-                wanted &= np.arange(len(first_of_shard)) != np.asarray(visits["shard"])[:, None]
+                wanted = search.shards_worth_visiting(visits)
+                wanted &= np.arange(wanted.shape[1]) != np.asarray(visits["shard"])[:, None]
                 rows, others = np.nonzero(wanted)
                 yield visits.drop_columns("shard").take(rows).append_column("shard", pa.array(others, pa.int32()))
 

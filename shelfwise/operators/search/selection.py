@@ -127,19 +127,19 @@ class _Shard:
                 pending, n_pending = [self._rank(queries, pending, barred)[0]], 0
         pairs, merits = self._rank(queries, pending, barred)
         rows, items = np.divmod(pairs, len(self.ids))
-        return _lists(visits["id"], rows, self.ids[items], merits, wanted @ self.sizes)
+        return _lists(visits["id"], rows, self.ids[items], merits, np.einsum("ij,j->i", wanted, self.sizes))
 
     def _opening_cells(self, queries: np.ndarray, depths: np.ndarray) -> np.ndarray:
         """Per query and cell, whether the cell is one of the query's best few."""
         if not self.search.cell_table:
             return np.ones((len(queries), 1), dtype=bool)
-        table = self.search.cells
-        at_centre = self.search.measure.bound(table.align(queries), table.centres[self.cells], UPPER)
-        ranked, rows = np.argsort(-at_centre, axis=1), np.arange(len(queries))
+        table, bound = self.search.cells, self.search.measure.bound
+        queries, centres = table.align(queries), table.centres[self.cells]
         n_vectors = np.clip(_OPENING_SHARE * len(self.ids), *np.outer(_OPENING_LISTS, depths))
-        n_needed = (np.cumsum(self.sizes[ranked], axis=1) < n_vectors[:, None]).sum(axis=1) + 1
-        last = ranked[rows, np.minimum(np.maximum(n_needed, _OPENING_CELLS), len(self.cells)) - 1]
-        return at_centre >= at_centre[rows, last][:, None]
+        opening = np.empty((len(queries), len(centres)), dtype=bool)
+        for rows in row_blocks(*opening.shape):
+            opening[rows] = _best_cells(bound(queries[rows], centres, UPPER), self.sizes, n_vectors[rows])
+        return opening
 
     def _learn_floors(self, queries: np.ndarray, depths: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """A merit that ``depth`` vectors reach: they fall into slots, and this is the depth-th best slot's best."""
@@ -199,6 +199,19 @@ def _batches(visits: pa.Table, k: int) -> list[pa.RecordBatch]:
     return visits.combine_chunks().to_batches(min(_QUERIES_AT_ONCE, 1 + _PAIRS_AT_ONCE // (8 * k)))
 
 
+def _best_cells(at_centre: np.ndarray, sizes: np.ndarray, n_vectors: np.ndarray) -> np.ndarray:
+    """Per row, its best cells up to ``n_vectors`` members. A box has too many cells to sort them for so few."""
+    rows, missing = np.arange(len(at_centre)), n_vectors.copy()
+    untaken, last = at_centre.copy(), np.empty(len(at_centre))
+    for n_taken in range(1, len(sizes) + 1):
+        best = untaken[rows].argmax(axis=1)
+        last[rows], untaken[rows, best] = untaken[rows, best], -np.inf
+        missing[rows] -= sizes[best]
+        if n_taken >= _OPENING_CELLS and not len(rows := rows[missing[rows] > 0]):
+            break
+    return at_centre >= last[:, None]
+
+
 def _exclusions(visits: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The (row number, id) entries of the column ``excluded``; none if the visits lack it."""
     if "excluded" in visits.column_names:

@@ -18,7 +18,7 @@ from shelfwise.operators.grouping import merge_partials, top_k
 from shelfwise.operators.search import index as indexing
 from shelfwise.operators.search.contenders import Contest, find_contenders
 from shelfwise.operators.search.favourites import Favourites, find_favourites
-from shelfwise.operators.search.measures import INNER_PRODUCT, Measure
+from shelfwise.operators.search.measures import EUCLIDEAN, INNER_PRODUCT, Measure
 from shelfwise.operators.search.routing import NO_FLOOR, Search, further_visits, home_visits
 from shelfwise.operators.search.selection import LISTS_SCHEMA, merge_lists
 from shelfwise.operators.search.tiles import Shards
@@ -34,7 +34,11 @@ def search_exact(
     attached: DataFrame | None = None,
 ) -> DataFrame:
     """The true top ``k``, through an index that skips only the cells which cannot matter."""
-    return search_index(queries, indexing.build_index(items, measure, seed=0), k, 1.0, excluded, attached)
+    index = indexing.build_index(items, measure, seed=0)
+    # Lists from several shards meet by id, so those of a repeated id would change with the shards.
+    if measure is EUCLIDEAN and (boxes := indexing.better_boxes(index)) and _have_distinct_ids(queries):
+        index = index.in_boxes(boxes)
+    return search_index(queries, index, k, 1.0, excluded, attached)
 
 
 def search_exhaustive(queries: DataFrame, items: DataFrame, measure: Measure, k: int) -> DataFrame:
@@ -57,11 +61,11 @@ def search_index(
     searches the favourites or, without such, its home shard. The k-th merit found there decides which shards are
     worth a visit.
     """
-    search = Search(index.measure, k, effort, queries.sparkSession.sparkContext.broadcast(vars(index.cells)))
-    sizes = index.cells.shard_sizes()
+    cell_table = queries.sparkSession.sparkContext.broadcast(vars(index.cells))
+    search, sizes = Search(index.measure, k, effort, cell_table, index.boxes), index.shard_sizes()
     if not sizes:
         return _joined(search_exhaustive(queries, index.postings, index.measure, k), attached)
-    shards = _without_spare_copies(index, k) if excluded is None else Shards(index.postings, sizes)
+    shards = _without_spare_copies(index, sizes, k) if excluded is None else Shards(index.postings, sizes)
     return _search(queries, index.postings, shards, len(sizes), search, excluded, attached)
 
 
@@ -140,6 +144,10 @@ def _from_favourites(
     return front.complete(_joined(visits.join(others, "id"), attached), **in_front, kept=kept)
 
 
+def _have_distinct_ids(rows: DataFrame) -> bool:
+    return rows.groupBy("id").count().where(F.col("count") > 1).count() == 0
+
+
 def _joined(rows: DataFrame, attached: DataFrame | None) -> DataFrame:
     return rows if attached is None else rows.join(attached, "id")
 
@@ -162,14 +170,13 @@ def _merged(lists: DataFrame, k: int) -> DataFrame:
     return merge_partials(lists, "id", partial(merge_lists, k=k), LISTS_SCHEMA)
 
 
-def _without_spare_copies(index: indexing.VectorIndex, k: int) -> Shards:
+def _without_spare_copies(index: indexing.VectorIndex, sizes: dict[int, int], k: int) -> Shards:
     """Thin out oversized shards. Equal vectors tie, so only the ``k`` smallest ids among them can be listed."""
-    sizes = index.cells.shard_sizes()
     oversized = [shard for shard, size in sizes.items() if size > indexing.SHARD_ROWS]
     if not oversized:
         return Shards(index.postings, sizes)
     is_oversized = F.col("shard").isin(oversized)
     thinned = top_k(index.postings.where(is_oversized), ["features"], [F.asc("id")], k).drop("rank")
     thinned = materialize(thinned, "thinned-postings")
-    sizes.update(thinned.groupBy("shard").count().collect())
+    sizes = sizes | dict(thinned.groupBy("shard").count().collect())
     return Shards(index.postings.where(~is_oversized).unionByName(thinned), sizes)
