Keep each query beside its home list in place of a join

Symptom: book_neighbours_exact shuffled every vector once more between its two search passes, in the stage with its largest task.
Evidence: a sort-merge join of 12 MB did nothing but bring each query together with the last distance of its own home list.
Fix: among boxes, the home tile returns the query with its list, and further visits are routed straight from that table, without join or sort.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1126 -> 787 s, shuffle 3.07 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.80 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 336 -> 168 MB; at 6 GB of input CPU 13931 -> 6614 s, shuffle 42.09 -> 21.57 GB, spill 28.13 -> 11.45 GB, read 5.24 -> 5.29 GB, longest task 112 -> 22 s, peak JVM execution memory of a task 1947 -> 1074 MB; with hot keys, at 1 GB of input CPU 1203 -> 776 s, shuffle 3.07 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.80 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 336 -> 168 MB.

@@ -97,4 +97,5 @@ def further_visits(after_home: DataFrame, search: Search) -> DataFrame:
                 yield visits.drop_columns("shard").take(rows).append_column("shard", pa.array(others, pa.int32()))
 
     visits = after_home.select("id", "features", "floor", "home", "shard")
-    return visits.sortWithinPartitions("home").mapInArrow(route, visits.schema)
+    # Cells are ruled out for whole runs of queries with one home. Boxes need no such order.
+    return (visits if search.boxes else visits.sortWithinPartitions("home")).mapInArrow(route, visits.schema)

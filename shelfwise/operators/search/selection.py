@@ -4,7 +4,7 @@ The matrix product, in single precision, only screens. The pairs that pass are s
 dimension by dimension. So a pair's merit is the same in every tile, and equal vectors tie exactly.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -31,15 +31,22 @@ _OPENING_SPAN = 32
 _LARGEST, _SMALLEST = 1e15, 1e-35
 
 
-def best_in_tile(visits: pa.Table, items: pa.Table, search: Search) -> pa.Table:
-    """The lists of (id, features, floor, home) visits among (cell, match, vector) items, less any ``excluded``."""
+def best_in_tile(visits: pa.Table, items: pa.Table, search: Search, kept: Sequence[str] = ()) -> pa.Table:
+    """The lists of (id, features, floor, home) visits among (cell, match, vector) items, less any ``excluded``.
+
+    The ``kept`` columns of a visit are returned beside its list.
+    """
     if not visits.num_rows or not items.num_rows:
         nothing = np.zeros(0, dtype=np.int64)
-        return _lists(visits["id"], nothing, nothing, np.zeros(0), np.zeros(visits.num_rows, dtype=np.int64))
-    if search.cell_table:
-        # Queries with the same home want much the same cells, so together they take fewer and larger products.
-        visits = visits.sort_by("home")
-    return pa.concat_tables(map(_Shard(items, search).best, _batches(visits, search.k)))
+        lists = _lists(visits["id"], nothing, nothing, np.zeros(0), np.zeros(visits.num_rows, dtype=np.int64))
+    else:
+        if search.cell_table:
+            # Queries with the same home want much the same cells, so together they take fewer and larger products.
+            visits = visits.sort_by("home")
+        lists = pa.concat_tables(map(_Shard(items, search).best, _batches(visits, search.k)))
+    for name in kept:
+        lists = lists.append_column(visits.field(name), visits[name])
+    return lists
 
 
 def completed_in_tile(visits: pa.Table, items: pa.Table, search: Search) -> pa.Table:

@@ -68,13 +68,16 @@ class Shards:
         search: Search,
         exclusion_sets: DataFrame | None,
         n_matches: int | None = None,
+        kept: Sequence[str] = (),
     ) -> DataFrame:
         """The best matches per visit and part, as rows of ``LISTS_SCHEMA``. ``load`` gives the visits per shard.
 
-        Tiles are sized for ``n_matches`` matches per visit, by default for full lists.
+        Tiles are sized for ``n_matches`` matches per visit, by default for full lists. The ``kept`` columns of a visit
+        are returned beside its list.
         """
-        tiles = self._tiles(visits, load, n_matches or search.k, exclusion_sets)
-        return tiles.applyInArrow(lambda queries, items: best_in_tile(queries, items, search), LISTS_SCHEMA)
+        tiles = self._tiles(visits, load, n_matches or search.k, exclusion_sets, *kept)
+        schema = _lists_schema(visits, kept)
+        return tiles.applyInArrow(lambda queries, items: best_in_tile(queries, items, search, kept), schema)
 
     def complete(
         self,
@@ -97,8 +100,7 @@ class Shards:
             return lists
 
         tiles = self._tiles(visits, load, search.k, exclusion_sets, "matches", "merits", "n_compared", *kept)
-        fields = [*StructType.fromDDL(LISTS_SCHEMA), *(visits.schema[name] for name in kept)]
-        return tiles.applyInArrow(finish, StructType(fields))
+        return tiles.applyInArrow(finish, _lists_schema(visits, kept))
 
     def learn_floors(
         self, visits: DataFrame, load: Mapping[int, int], search: Search, exclusion_sets: DataFrame | None
@@ -134,10 +136,14 @@ class Shards:
         offered = _with_constants(self._items, **layout).selectExpr(
             "*", "pmod(lot, parts) AS part", "explode(sequence(0, blocks - 1)) AS block"
         )
-        queries = _by_tile(asked, n_tasks, "id", "features", "floor", "home", *extra)
+        queries = _by_tile(asked, n_tasks, *dict.fromkeys(["id", "features", "floor", "home", *extra]))
         return queries.cogroup(_by_tile(offered, n_tasks, "cell", "match", "vector"))
 
 
+def _lists_schema(visits: DataFrame, kept: Sequence[str]) -> StructType:
+    return StructType([*StructType.fromDDL(LISTS_SCHEMA), *(visits.schema[name] for name in kept)])
+
+
 def _count_blocks(load: np.ndarray, k: int, n_cores: int | np.ndarray) -> np.ndarray:
     """Per shard, enough blocks of queries to keep tiles within their bounds and all cores busy."""
     to_fit = np.ceil(load / max(1, min(TILE_QUERIES, TILE_MATCHES // k)))

@@ -9,6 +9,7 @@ the lists are made, since a join afterwards would shuffle every list.
 """
 
 import math
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -98,14 +99,21 @@ def _from_home(
         lists = shards.visit(homes, {0: queries.count()}, search, barred)
         return lists if shards.are_whole else _merged(lists, k)
 
-    def visit(visits: DataFrame) -> DataFrame:
-        return shards.visit(visits, _load(visits), search, barred)
+    def visit(visits: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
+        return shards.visit(visits, _load(visits), search, barred, kept=kept)
 
     barred = None if barred is None else materialize(barred, "exclusions")
     homes = materialize(homes, "home-visits")
-    at_home = materialize(visit(homes) if shards.are_whole else _merged(visit(homes), k), "home-lists")
-    floors = at_home.select("id", F.coalesce(F.get("merits", k - 1), F.lit(NO_FLOOR)).alias("floor"))
-    further = materialize(further_visits(homes.drop("floor").join(floors, "id"), search), "further-visits")
+    floor = F.coalesce(F.get("merits", k - 1), F.lit(NO_FLOOR)).alias("floor")
+    if search.boxes and shards.are_whole:
+        # Here every id has exactly one home list, so a query can stay beside it rather than be joined to its floor.
+        kept = ["features", "home", "shard"]
+        stored = materialize(visit(homes, kept), "home-lists")
+        at_home, after_home = stored.drop(*kept), stored.select("id", floor, *kept)
+    else:
+        at_home = materialize(visit(homes) if shards.are_whole else _merged(visit(homes), k), "home-lists")
+        after_home = homes.drop("floor").join(at_home.select("id", floor), "id")
+    further = materialize(further_visits(after_home, search), "further-visits")
     return _merged(at_home.unionByName(visit(further)), k)
 
 

@@ -34,6 +34,16 @@ def test_an_exact_search_shuffles_less_than_among_shards_of_whole_cells(spark, m
     assert found[0] == found[1] and flat < ragged
 
 
+def test_queries_are_not_shuffled_again_to_meet_their_floors(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(index, "SHARD_ROWS", 700)
+    vectors = vector_table(spark, CLOUD).coalesce(1)
+    built = build_index(vectors, EUCLIDEAN, seed=0)
+    boxed = built.in_boxes(Boxes.around(built.cells.centres, built.cells.sizes, box_rows=50))
+    up_to_routing = shuffled_by(spark, lambda: search_index(vectors, boxed, 3, 1.0))
+    # Each vector goes to its home tile once as a query and once as an item.
+    assert up_to_routing.n_rows < 3 * len(CLOUD)
+
+
 @pytest.mark.parametrize("items", [GRID, awkward_vectors(600, seed=1)], ids=["ties at borders", "a third equal"])
 def test_lists_from_boxes_equal_brute_force(spark, as_if_large, items):
     queries = np.vstack([items, 3 * items[:20] + 100])
